@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsweep.jobs.run import PurgeRun
 from callsweep.operators.frames import union_all
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sources.dataset import Frames
-from callsweep.sources.schemas import RecordTable
+from callsweep.sources.schemas import RECORD_TABLES, RecordTable
 
 
 def purge_findings(
@@ -46,10 +47,24 @@ def purge_findings(
     )
 
 
-def _fingerprint(columns: list[str]) -> Column:
+def run_findings(run: PurgeRun) -> DataFrame:
+    """``purge_findings`` of all record tables of a finished run, by table name and ``row_uuid``."""
+    source, plan = run.purge.source, run.purge.plan
+    purged_tables = {name for names in run.jobs.values() for name in names}
+    return union_all(
+        purge_findings(source.table(table.name), run.store.table(table.name), table, plan)
+        .withColumnRenamed(table.key, "row_uuid")
+        .select(F.lit(table.name).alias("table_name"), "*")
+        for table in RECORD_TABLES
+        if table.name in purged_tables
+    )
+
+
+def _fingerprint(names: list[str]) -> Column:
     """A hash of the row, wide enough to be summed.
 
     The hash function skips nulls, so it is also told which columns are null; otherwise a value
     that moved into an empty neighbouring column would go unnoticed.
     """
+    columns = [F.col(f"`{name}`") for name in names]
     return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.times import due_date
+from callsweep.operators.joins import join_tenants
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.sources.dataset import Dataset
@@ -57,10 +58,11 @@ def purge_volume_spikes(
 
     ``usual_rows`` is the median over the ``lookback_days`` before, quiet days counting as 0.
     """
+    dataset = Dataset(spark, data_dir)
+    covered = dataset.table("domains").where(policy.covers_tenant())
     daily = (
-        Purge.by_policy(Dataset(spark, data_dir), policy, presets.AS_OF)
-        .judged(CDR)
-        .select("domain_uuid", due_date(CDR.time(), F.col("retention_days")).alias("due_date"))
+        join_tenants(dataset.table(CDR.name), covered, "left_semi")
+        .select("domain_uuid", due_date(CDR.time(), F.lit(policy.days)).alias("due_date"))
         .where(F.col("due_date").isNotNull())
         .groupBy("domain_uuid", "due_date")
         .agg(F.count("*").alias("rows_due"))

@@ -11,7 +11,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from callsweep import presets
+from callsweep.audits.verification import run_findings
 from callsweep.catalog import NAMED_JOBS
+from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.functions.times import UTC, as_utc
 from callsweep.jobs.live_database import purge_database
 from callsweep.jobs.policy import start_policy_run
@@ -74,6 +76,14 @@ def _resume(options: Namespace, store: TableStore) -> ExitStatus:
     return _finish(PurgeRun(store))
 
 
+def _verify(options: Namespace, store: TableStore) -> ExitStatus:
+    """Check a finished run's survivors against its input; any finding counts as a failure."""
+    store.save(findings=run_findings(PurgeRun(store)))
+    findings = store.table("findings")
+    findings.groupBy("table_name", "finding").count().show()
+    return ExitStatus.OK if findings.isEmpty() else ExitStatus.JOB_FAILED
+
+
 def _job(options: Namespace, store: TableStore) -> ExitStatus:
     """Run a named job or report, and publish its result under that name."""
     job = NAMED_JOBS[options.name]
@@ -84,6 +94,8 @@ def _job(options: Namespace, store: TableStore) -> ExitStatus:
         "layout": _layout(options),
         "output": options.output,
     }
+    if "days" in taken:
+        options.domains = options.domains or ALL_KEYWORD
     if taken.keys() & {"policy", "arguments", "days"}:
         policy = _policy(options, Dataset(store.spark, options.data))
         settings |= {"policy": policy, "days": policy.days, "names": policy.names}
@@ -117,7 +129,7 @@ def _follow(options: Namespace, store: TableStore) -> ExitStatus:
         tenants = dataset.table("domains")
     else:
         tenants = schedule_plan(dataset, options.schedule, options.as_of)
-    follow(*streams, tenants, store.root, options.every).awaitTermination()
+    follow(*streams, tenants, store, options.every).awaitTermination()
     return ExitStatus.OK
 
 
@@ -191,6 +203,7 @@ def _parser() -> ArgumentParser:
     add(_run, data, policy, time, zone, layout)
     add(_schedule, data, schedule, time, zone, layout)
     add(_resume)
+    add(_verify)
     add(_job, data, policy, schedule, time, layout).add_argument("name", choices=NAMED_JOBS)
     database = add(_database, policy, time, zone, layout)
     database.add_argument("--url", required=True, help=f"JDBC URL; password in {PASSWORD_VARIABLE}")

@@ -9,7 +9,7 @@ from callsweep import presets
 from callsweep.functions.times import days_before, instant
 from callsweep.operators.joins import join_skewed
 from callsweep.operators.media import has_file, listed_sizes
-from callsweep.sinks.store import open_store
+from callsweep.sinks.store import TableStore, open_store
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import RECORDINGS
@@ -32,12 +32,17 @@ def estimate_recording_sizes(
     held out, and ``size_errors`` is written with the mean absolute error on them of the model
     and of a baseline that always predicts the mean size.
     """
-    examples = Workspace(spark, "sizes").keep(_examples(Dataset(spark, data_dir), test_days, as_of))
+    store = open_store(spark, output)
+    with Workspace(spark, "sizes") as workspace:
+        examples = workspace.keep(_examples(Dataset(spark, data_dir), test_days, as_of))
+        _publish_estimates(examples, store)
+    return store.table("size_estimates")
+
+
+def _publish_estimates(examples: DataFrame, store: TableStore) -> None:
     training = examples.where(F.col("row_use") == "train")
     median_rate = F.percentile_approx(F.col("listed_bytes") / F.col("seconds"), 0.5)
     overall_rate, mean_size = training.agg(median_rate, F.avg("listed_bytes")).first()
-
-    store = open_store(spark, output)
     rates = store.stage(
         "format_rates",
         training.groupBy("format")
@@ -64,7 +69,6 @@ def estimate_recording_sizes(
         )
     )
     store.publish(replace=[rates, estimates, store.stage("size_errors", errors)])
-    return store.table("size_estimates")
 
 
 def _examples(dataset: Dataset, test_days: int, as_of: datetime) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.aggregates import total
+from callsweep.jobs.survivors import is_stored_by_day, stage_by_day, stage_survivors
 from callsweep.operators.frames import union_all
 from callsweep.operators.joins import join_skewed
 from callsweep.operators.purge import Purge
-from callsweep.plans.retention import Policy, RetentionPlan
+from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
 from callsweep.sinks.store import LatestTables, TableStore, open_store
 from callsweep.sources.dataset import Dataset, TableSource
 from callsweep.sources.schemas import CDR, RecordTable
@@ -24,11 +25,16 @@ def archive_name(table: RecordTable) -> str:
 def archive_expired(
     original: TableSource, store: TableStore, table: RecordTable, plan: RetentionPlan
 ) -> None:
-    """Move the expired rows of the live table to its archive, with all their columns."""
+    """Move the expired rows of the live table to its archive, with all their columns.
+
+    Rows that were restored from the archive are still in it, and are not added again.
+    """
     purge = Purge(LatestTables(store, original), plan)
-    archived = store.stage(archive_name(table), purge.purged(table))
-    live = store.stage(table.name, purge.survivors(table))
-    store.publish(replace=[live], append=[archived])
+    expired = purge.purged(table)
+    if store.parts(_restored_keys_name(table)):
+        expired = _without(expired, store.table(_restored_keys_name(table)), table)
+    archived = store.stage(archive_name(table), expired)
+    store.publish(replace=stage_survivors(purge, table, store), append=[archived])
 
 
 def restore(store: TableStore, table: RecordTable, plan: RetentionPlan) -> None:
@@ -40,14 +46,15 @@ def restore(store: TableStore, table: RecordTable, plan: RetentionPlan) -> None:
 
     def within_retention(name: str) -> DataFrame:
         rows = store.table(name)
-        return plan.attach(rows, "inner").where(table.time() > F.col("cutoff")).select(rows.columns)
+        young = plan.attach_cutoff(rows, "inner").where(table.time() > F.col(CUTOFF))
+        return young.select(rows["*"])
 
-    live_keys = within_retention(table.name).select(table.key).distinct()
-    archived = within_retention(archive_name(table))
-    missing = join_skewed(archived, live_keys, [table.key], "left_anti").select(archived.columns)
-    restored = store.stage(table.name, missing)
-    if not store.read(restored).isEmpty():
-        store.publish(append=[restored])
+    missing = _without(within_retention(archive_name(table)), within_retention(table.name), table)
+    by_day = is_stored_by_day(store, table)
+    restored = stage_by_day(store, table, missing) if by_day else store.stage(table.name, missing)
+    keys = store.read(restored).select(table.key)
+    if not keys.isEmpty():
+        store.publish(append=[restored, store.stage(_restored_keys_name(table), keys)])
 
 
 def archive_and_restore_cdr(
@@ -63,7 +70,7 @@ def archive_and_restore_cdr(
 
     The restore is run twice, as after a retry. ``restored_rows`` are both live and archived.
     """
-    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
+    dataset, store = Dataset(spark, data_dir, whole_rows=True), open_store(spark, output)
     domains = dataset.table("domains")
     archive_expired(dataset, store, CDR, policy.plan(domains, as_of))
     for _ in range(2):
@@ -83,3 +90,13 @@ def archive_and_restore_cdr(
             total("live", where=F.col("archived") > 0).alias("restored_rows"),
         )
     )
+
+
+def _restored_keys_name(table: RecordTable) -> str:
+    return f"{table.name}_restored_keys"
+
+
+def _without(rows: DataFrame, others: DataFrame, table: RecordTable) -> DataFrame:
+    """The ``rows`` whose key is not among the ``others``, copies included."""
+    keys = others.select(table.key).distinct()
+    return join_skewed(rows, keys, [table.key], "left_anti").select(rows["*"])

@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.times import instant
-from callsweep.jobs.run import stage_manifests
+from callsweep.jobs.survivors import stage_survivors
+from callsweep.operators.manifests import manifests_of
 from callsweep.operators.purge import Purge
+from callsweep.parallel import in_parallel
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import LatestTables, TableStore, open_store
 from callsweep.sources.dataset import Dataset, TableSource
 from callsweep.sources.schemas import AUDIO_TABLES, DEFAULT_LAYOUT, RecordTable, StorageLayout
 
-_LEDGER_KEY = ("run_date", "table_name", "domain_uuid")
+LEDGER = "ledger"
 
 
 def purge_survivors(
@@ -28,34 +31,34 @@ def purge_survivors(
 ) -> None:
     """Purge the survivors that ``store`` holds, or the ``original`` tables the first time.
 
-    The new survivors, manifests and ledger entries are published in one step, so a day can be
-    repeated or missed. A table in which nothing has expired since is not rewritten.
+    The new survivors, the added manifests and the merged ``ledger`` are published in one step, so
+    a day can be repeated or missed. A table in which nothing has expired since is left as it is.
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
-    entries = store.stage(
-        "ledger_entries",
-        purge.expired_records(tables)
-        .withColumn("run_date", instant(as_of).cast("date"))
-        .groupBy(*_LEDGER_KEY)
-        .agg(F.count("*").alias("rows_purged"), F.max("row_time").alias("newest_purged")),
+    changed = [
+        table
+        for table in tables
+        if not (store.parts(LEDGER) and store.parts(table.name) and purge.expired(table).isEmpty())
+    ]
+    if not changed:
+        return
+    entries = purge.expired_records(changed).select(
+        instant(as_of).cast("date").alias("run_date"),
+        "table_name",
+        "domain_uuid",
+        F.lit(1).alias("rows_purged"),
+        F.col("row_time").alias("newest_purged"),
     )
-    touched = {name for (name,) in store.read(entries).select("table_name").distinct().collect()}
-    changed = [table for table in tables if table.name in touched or not store.parts(table.name)]
-    if changed:
-        manifests = stage_manifests(purge, changed, store, layout)
-        survivors = store.stage_all({table.name: purge.survivors(table) for table in changed})
-        store.publish(replace=survivors, append=[entries, *manifests.values()])
-
-
-def read_ledger(store: TableStore) -> DataFrame:
-    """The rows purged per run date, table and tenant; several runs on one date are merged."""
-    return (
-        store.table("ledger_entries")
-        .groupBy(*_LEDGER_KEY)
+    ledger = (
+        store.with_published(LEDGER, entries)
+        .groupBy("run_date", "table_name", "domain_uuid")
         .agg(
             F.sum("rows_purged").alias("rows_purged"), F.max("newest_purged").alias("newest_purged")
         )
     )
+    merged, *manifests = store.stage_all({LEDGER: ledger, **manifests_of(purge, changed, layout)})
+    kept = in_parallel(store.spark, lambda table: stage_survivors(purge, table, store), changed)
+    store.publish(replace=[merged, *chain(*kept)], append=manifests)
 
 
 def consecutive_daily_runs(
@@ -71,7 +74,7 @@ def consecutive_daily_runs(
 
     ``day_offsets`` counts from ``as_of``. By default one day is repeated and three are missed.
     """
-    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
+    dataset, store = Dataset(spark, data_dir, whole_rows=True), open_store(spark, output)
     for offset in day_offsets:
         purge_survivors(dataset, store, policy, as_of + timedelta(days=offset))
-    return read_ledger(store)
+    return store.table(LEDGER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callsweep import presets
 from callsweep.jobs.policy import start_policy_run
 from callsweep.jobs.run import ALL_JOBS, PurgeRun
+from callsweep.operators.manifests import MEDIA_MANIFEST
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore, open_store
 from callsweep.sources.dataset import Dataset
@@ -53,7 +54,7 @@ def resume_stopped_run(
 
     store = PurgeRun(TableStore(spark, stopped.store.root)).finish_or_raise().store
     files = (
-        store.table("media_manifest")
+        store.table(MEDIA_MANIFEST)
         .groupBy("table_name")
         .agg(F.count_distinct("file_path").alias("files_listed"))
     )

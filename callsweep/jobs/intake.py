@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 
 from callsweep.operators.frames import union_all
 from callsweep.plans.requests import ACCEPTED, check_requests
-from callsweep.sinks.store import open_store
-from callsweep.sinks.workspace import Workspace
+from callsweep.sinks.store import Part, TableStore, open_store
 from callsweep.sources.dataset import Dataset
 
 
+def stage_checked_requests(
+    requests: DataFrame, domains: DataFrame, store: TableStore
+) -> list[Part]:
+    """Stage ``requests`` with their status, as ``accepted_requests`` and ``rejected_requests``."""
+    return store.stage_split(
+        check_requests(requests, domains),
+        passes=F.col("status") == ACCEPTED,
+        passed="accepted_requests",
+        set_aside="rejected_requests",
+        why=["first_unknown"],
+    )
+
+
 def validate_purge_requests(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -18,12 +30,6 @@ def validate_purge_requests(
     The requests are written, whole, to ``accepted_requests`` or ``rejected_requests``.
     """
     dataset, store = Dataset(spark, data_dir), open_store(spark, output)
-    checked = Workspace(spark, "intake").keep(
-        check_requests(dataset.table("purge_requests"), dataset.table("domains"))
-    )
-    accepted = F.col("status") == ACCEPTED
-    store.save(
-        accepted_requests=checked.where(accepted), rejected_requests=checked.where(~accepted)
-    )
-    sorted_requests = union_all(map(store.table, ["accepted_requests", "rejected_requests"]))
-    return sorted_requests.select("request_id", "status", "first_unknown")
+    parts = stage_checked_requests(dataset.table("purge_requests"), dataset.table("domains"), store)
+    store.publish(replace=parts)
+    return union_all(map(store.read, parts)).select("request_id", "status", "first_unknown")

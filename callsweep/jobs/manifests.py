@@ -13,7 +13,6 @@ from callsweep.operators.purge import Purge, is_from
 from callsweep.operators.voicemail import match_files, voicemail_manifest
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import LatestTables, TableStore, open_store
-from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset, TableSource
 from callsweep.sources.schemas import CDR, DEFAULT_LAYOUT, FAX_FILES, RECORDINGS, StorageLayout
 
@@ -73,10 +72,15 @@ def shared_file_conflicts(
     The purged rows' other files are written as ``safe_manifest``.
     """
     purge = Purge.by_policy(Dataset(spark, data_dir), policy, as_of)
-    due = Workspace(spark, "owners").keep(file_owners(purge).where(F.col("purged_rows") > 0))
-    shared = F.col("kept_rows") > 0
     store = open_store(spark, output)
-    store.save(held_back=due.where(shared), safe_manifest=due.where(~shared).select("file_path"))
+    parts = store.stage_split(
+        file_owners(purge).where(F.col("purged_rows") > 0),
+        passes=F.col("kept_rows") == 0,
+        passed="safe_manifest",
+        set_aside="held_back",
+        why=["kept_rows", "newest_kept"],
+    )
+    store.publish(replace=parts)
     return store.table("held_back")
 
 
@@ -94,19 +98,16 @@ def unsafe_manifest_paths(
     The other paths are written as ``screened_manifest``.
     """
     purge = Purge.by_policy(Dataset(spark, data_dir), policy, as_of)
-    screened = Workspace(spark, "screening").keep(
-        media_manifest(purge)
-        .groupBy("file_path")
-        .agg(
-            path_problem(F.col("file_path"), layout.media_root).alias("problem"),
-            F.count("*").alias("purged_rows"),
-        )
-    )
-    safe = F.col("problem").isNull()
+    problem = path_problem(F.col("file_path"), layout.media_root).alias("problem")
     store = open_store(spark, output)
-    store.save(
-        quarantine=screened.where(~safe), screened_manifest=screened.where(safe).drop("problem")
+    parts = store.stage_split(
+        media_manifest(purge).groupBy("file_path").agg(problem, F.count("*").alias("purged_rows")),
+        passes=F.col("problem").isNull(),
+        passed="screened_manifest",
+        set_aside="quarantine",
+        why=["problem"],
     )
+    store.publish(replace=parts)
     return store.table("quarantine")
 
 

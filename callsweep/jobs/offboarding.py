@@ -40,7 +40,7 @@ def offboard_disabled_tenants(
         .agg(
             F.count_if("purged").alias("rows_purged"),
             F.count_if(F.col("row_time").isNull()).alias("rows_undated"),
-            F.count_if(F.col("row_time") > F.col("cutoff")).alias("rows_future"),
+            F.count_if(F.col("age_days") < 0).alias("rows_future"),
         )
     )
     lines = domains.where(departed).select(

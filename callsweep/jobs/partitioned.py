@@ -1,52 +1,18 @@
 """Purging a stored table that is partitioned by day, at the cost of only the days that change."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
+from callsweep.jobs.survivors import DAY, stage_by_day, stage_survivors
 from callsweep.operators.purge import Purge
-from callsweep.plans.retention import Policy, RetentionPlan
-from callsweep.sinks.store import Part, TableStore
+from callsweep.plans.retention import Policy
+from callsweep.sinks.store import LatestTables, TableStore
 from callsweep.sinks.workspace import Workspace
-from callsweep.sources.dataset import Dataset, Frames
-from callsweep.sources.schemas import CDR, RecordTable
-
-DAY = "start_day"
-
-
-def store_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> None:
-    """Append ``rows`` to the stored table, partitioned by their UTC date.
-
-    Rebalancing gives a quiet day one file and splits a busy day over several tasks.
-    """
-    by_day = rows.withColumn(DAY, table.time().cast("date")).hint("rebalance", DAY)
-    store.publish(append=[store.stage(table.name, by_day, partition_by=DAY)])
-
-
-def purge_days(store: TableStore, table: RecordTable, plan: RetentionPlan) -> None:
-    """Take the expired rows out of a table written by ``store_by_day``.
-
-    Days after the cutoff are not even read. A day with no expired row keeps its files, one with
-    no other row is dropped, and the rest are rewritten to a new folder. The table changes in one
-    last step, so a purge that stops midway loses nothing. The folders that it leaves behind are
-    listed by ``TableStore.unused_folders``.
-    """
-    old_days = store.table(table.name).where(F.col(DAY) <= plan.latest_cutoff().cast("date"))
-    expired = Purge(Frames({table.name: old_days}), plan).expired(table)
-    # One row per calendar day, whatever the size of the table.
-    days = expired.select(F.col(DAY).cast("string")).distinct().collect()
-    if not days:
-        return
-    parts = store.parts(table.name)
-    changed = {f"{DAY}={day}" for (day,) in days}
-    untouched = {name for part in parts for name in part.partitions} - changed
-    changed_days = store.read(*_narrowed(parts, changed))
-    survivors = Purge(Frames({table.name: changed_days}), plan).survivors(table)
-    rewritten = store.stage(table.name, survivors, partition_by=DAY)
-    store.publish(replace=[*_narrowed(parts, untouched), rewritten])
+from callsweep.sources.dataset import Dataset
+from callsweep.sources.schemas import CDR
 
 
 def purge_partitioned_cdr(
@@ -60,11 +26,12 @@ def purge_partitioned_cdr(
 
     The table is this run's own, so the dropped and replaced folders are removed at once.
     """
-    dataset, workspace = Dataset(spark, data_dir), Workspace(spark, "cdr-by-day")
+    dataset, workspace = Dataset(spark, data_dir, whole_rows=True), Workspace(spark, "cdr-by-day")
     store = TableStore(spark, workspace.path)
     legs = dataset.table(CDR.name)
-    store_by_day(store, CDR, legs)
-    purge_days(store, CDR, policy.plan(dataset.table("domains"), as_of))
+    store.publish(replace=[stage_by_day(store, CDR, legs)])
+    purge = Purge.by_policy(LatestTables(store, dataset), policy, as_of)
+    store.publish(replace=stage_survivors(purge, CDR, store))
     workspace.discard(store.unused_folders())
 
     before = legs.groupBy(CDR.time().cast("date").alias(DAY)).agg(F.count("*").alias("rows_before"))
@@ -78,9 +45,3 @@ def purge_partitioned_cdr(
     return before.join(after, F.col(DAY).eqNullSafe(F.col("day_left")), "left").select(
         DAY, "rows_before", rows_after.alias("rows_after"), outcome.alias("outcome")
     )
-
-
-def _narrowed(parts: list[Part], folders: set[str]) -> list[Part]:
-    """The parts that have some of the day ``folders``, cut down to those."""
-    cut = [replace(part, partitions=sorted(folders & set(part.partitions))) for part in parts]
-    return [part for part in cut if part.partitions]

@@ -12,6 +12,7 @@ from callsweep.functions.times import UTC
 from callsweep.jobs.run import ALL_JOBS, REPORT_SCHEMA, PurgeRun, TableCounts
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.logs import expired_logs, log_manifest
+from callsweep.operators.manifests import LOG_MANIFEST, VOICEMAIL_FILE_MANIFEST, VOICEMAIL_MANIFEST
 from callsweep.plans.requests import PolicyRejected, parse_policy
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore, open_store
@@ -116,9 +117,9 @@ def clean_voicemail_messages(
     A message whose mailbox is gone or has no number is purged too, but is not ``in_manifest``.
     """
     run = _run_one_job("voicemail", Dataset(spark, data_dir), policy, as_of, output)
-    manifest = run.store.table("voicemail_manifest").withColumn("in_manifest", F.lit(True))
+    manifest = run.store.table(VOICEMAIL_MANIFEST).withColumn("in_manifest", F.lit(True))
     file_counts = (
-        run.store.table("voicemail_file_manifest")
+        run.store.table(VOICEMAIL_FILE_MANIFEST)
         .groupBy(MESSAGES.key)
         .agg(F.count("*").alias("files_matched"))
     )
@@ -153,7 +154,7 @@ def clean_rotated_logs(
     listing = Dataset(spark, data_dir).table(LOG_FILES)
     store = open_store(spark, output)
     store.save(log_manifest=log_manifest(expired_logs(listing, days, as_of, layout)))
-    return store.table("log_manifest")
+    return store.table(LOG_MANIFEST)
 
 
 def _run_one_job(

@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame
 
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.logs import expired_logs, log_manifest
-from callsweep.operators.media import media_manifest
+from callsweep.operators.manifests import (
+    LOG_MANIFEST,
+    MEDIA_MANIFEST,
+    VOICEMAIL_FILE_MANIFEST,
+    VOICEMAIL_MANIFEST,
+    manifests_of,
+)
 from callsweep.operators.purge import Purge, is_from
-from callsweep.operators.voicemail import match_files, voicemail_manifest
+from callsweep.operators.voicemail import match_files
 from callsweep.parallel import in_parallel
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import Part, TableStore
@@ -80,18 +86,6 @@ class StagedJob(NamedTuple):
     counts: list[TableCounts]
 
 
-def stage_manifests(
-    purge: Purge, tables: Sequence[RecordTable], store: TableStore, layout: StorageLayout
-) -> dict[str, Part]:
-    """Write the manifests of the files that the purged rows of ``tables`` own."""
-    manifests = {}
-    if with_paths := [table for table in tables if table.file_columns]:
-        manifests["media_manifest"] = media_manifest(purge, with_paths)
-    if MESSAGES in tables:
-        manifests["voicemail_manifest"] = voicemail_manifest(purge, layout)
-    return {part.table: part for part in store.stage_all(manifests)}
-
-
 class PurgeRun:
     """The run that ``store`` holds, rebuilt from its stored state alone.
 
@@ -111,8 +105,9 @@ class PurgeRun:
         days = store.table("tenant_days")
         as_of = datetime.fromisoformat(settings["as_of"])
         plan = RetentionPlan(days, days, as_of, settings["zone"], settings["least_days"])
+        dataset = Dataset(store.spark, settings["folder"], settings["locations"], whole_rows=True)
         self.store = store
-        self.purge = Purge(Dataset(store.spark, settings["folder"], settings["locations"]), plan)
+        self.purge = Purge(dataset, plan)
         self.jobs: Mapping[str, Sequence[str]] = settings["jobs"]
         self.log_days: int | None = settings["log_days"]
         self.layout = StorageLayout(**settings["layout"])
@@ -200,20 +195,21 @@ class PurgeRun:
 
     def _stage_records(self, tables: Sequence[RecordTable]) -> StagedJob:
         store, source = self.store, self.purge.source
-        manifests = stage_manifests(self.purge, tables, store, self.layout)
+        staged = store.stage_all(manifests_of(self.purge, tables, self.layout))
+        manifests = {part.table: part for part in staged}
         if MESSAGES in tables:
-            directories = store.read(manifests["voicemail_manifest"])
+            directories = store.read(manifests[VOICEMAIL_MANIFEST])
             matches = match_files(directories, source.table("voicemail_files"))
-            manifests["voicemail_file_manifest"] = store.stage("voicemail_file_manifest", matches)
+            manifests[VOICEMAIL_FILE_MANIFEST] = store.stage(VOICEMAIL_FILE_MANIFEST, matches)
         survivors = store.stage_all({table.name: self.purge.survivors(table) for table in tables})
 
         def count(pair: tuple[RecordTable, Part]) -> TableCounts:
             table, kept_rows = pair
             frames = [source.table(table.name), store.read(kept_rows)]
             if table.file_columns:
-                frames.append(store.read(manifests["media_manifest"]).where(is_from(table)))
+                frames.append(store.read(manifests[MEDIA_MANIFEST]).where(is_from(table)))
             elif table == MESSAGES:
-                frames.append(store.read(manifests["voicemail_manifest"]))
+                frames.append(store.read(manifests[VOICEMAIL_MANIFEST]))
             before, kept, *listed = count_each(frames)
             return TableCounts(table.name, before, before - kept, kept, sum(listed))
 
@@ -223,7 +219,7 @@ class PurgeRun:
     def _stage_logs(self) -> StagedJob:
         listing = self.purge.source.table(LOG_FILES)
         expired = expired_logs(listing, self.log_days, self.purge.plan.as_of, self.layout)
-        manifest = self.store.stage("log_manifest", log_manifest(expired))
+        manifest = self.store.stage(LOG_MANIFEST, log_manifest(expired))
         before, purged = count_each([listing, expired])
         counts = TableCounts(LOG_FILES, before, purged, before - purged, purged)
         return StagedJob([manifest], [counts])

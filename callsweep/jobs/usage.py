@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
-from callsweep.operators.frames import union_all
+from callsweep.jobs.survivors import stage_survivors
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import LatestTables, TableStore, open_store
@@ -29,8 +29,7 @@ def purge_into_totals(
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
     expired = purge.expired(CDR)
-    earlier = [store.table(TOTALS)] if store.parts(TOTALS) else []
-    if earlier and expired.isEmpty():
+    if store.parts(TOTALS) and expired.isEmpty():
         return
     legs = expired.select(
         CDR.key,
@@ -42,12 +41,12 @@ def purge_into_totals(
         CDR.file_path().isNotNull().cast("int").alias("recorded_legs"),
     ).distinct()
     merged = (
-        union_all([legs.drop(CDR.key), *earlier])
+        store.with_published(TOTALS, legs.drop(CDR.key))
         .groupBy(*_KEY)
         .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
     )
     totals = store.stage(TOTALS, merged)
-    store.publish(replace=[totals, store.stage(CDR.name, purge.survivors(CDR))])
+    store.publish(replace=[totals, *stage_survivors(purge, CDR, store)])
 
 
 def usage_totals_before_purge(
@@ -64,7 +63,7 @@ def usage_totals_before_purge(
     ``day_offsets`` counts from ``as_of``. By default the first purge cuts through a month, which
     the second adds to, and the second is repeated.
     """
-    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
+    dataset, store = Dataset(spark, data_dir, whole_rows=True), open_store(spark, output)
     for offset in day_offsets:
         purge_into_totals(dataset, store, policy, as_of + timedelta(days=offset))
     return store.table(TOTALS)

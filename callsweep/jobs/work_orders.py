@@ -37,7 +37,7 @@ def removal_work_orders(
 
     The decision is ``remove``, ``still_needed`` if a kept record also owns the file, or what is
     unsafe about its path. The paths to remove are also written as NUL-terminated text, ready for
-    ``xargs -0``: to ``orders/shared`` and, for logs, to ``orders/nodes/node_name=<server>``.
+    ``xargs -0``: to ``orders/shared`` and, for logs, as ``<server><path>`` to ``orders/nodes``.
     """
     dataset, store = Dataset(spark, data_dir), open_store(spark, output)
     purge = Purge.by_policy(dataset, policy, as_of)
@@ -54,8 +54,8 @@ def removal_work_orders(
     due = store.read(staged).where(F.col("decision") == REMOVE)
     shared = F.col("node_name").isNull()
     due.where(shared).select("file_path").write.text(f"{store.root}/orders/shared", lineSep="\0")
-    by_node = due.where(~shared).select("node_name", "file_path").hint("rebalance", "node_name")
-    by_node.write.partitionBy("node_name").text(f"{store.root}/orders/nodes", lineSep="\0")
+    on_nodes = due.where(~shared).select(F.concat("node_name", "file_path"))
+    on_nodes.write.text(f"{store.root}/orders/nodes", lineSep="\0")
     store.publish(replace=[staged])
     return store.table("work_orders")
 

@@ -79,7 +79,7 @@ def split_hot_keys(
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         sized = frame.join(salts_by_key, F.xxhash64(*on) == F.col("_key"), "left")
-        return sized.select(*frame.columns, salt.alias("_salt"))
+        return sized.select(frame["*"], salt.alias("_salt"))
 
     return (
         salted(rows, F.spark_partition_id() % salts),

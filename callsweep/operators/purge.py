@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callsweep.functions.times import instant
 from callsweep.operators.frames import union_all
-from callsweep.plans.retention import Policy, RetentionPlan
+from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
 from callsweep.plans.schedules import schedule_plan
 from callsweep.sources.dataset import TableSource
 from callsweep.sources.schemas import RECORD_TABLES, RecordTable
@@ -72,12 +72,15 @@ class Purge:
 
     def purged(self, table: RecordTable) -> DataFrame:
         """The rows that go, as they are stored."""
-        return self.expired(table).select(self.source.table(table.name).columns)
+        rows = self._candidates(table)
+        gone = self.plan.attach_cutoff(rows, "inner").where(table.time() <= F.col(CUTOFF))
+        return gone.select(rows["*"])
 
     def survivors(self, table: RecordTable) -> DataFrame:
         """The rows that stay, as they are stored."""
-        kept = self.judged(table).where(~F.col("purged"))
-        return kept.select(self.source.table(table.name).columns)
+        rows = self.source.table(table.name)
+        kept = self.plan.attach_cutoff(rows, "left").where(~_has_expired(table.time()))
+        return kept.select(rows["*"])
 
     def judged_records(self, tables: Sequence[RecordTable] = RECORD_TABLES) -> DataFrame:
         """``judged`` over several tables, shaped by ``as_records``."""
@@ -94,12 +97,14 @@ class Purge:
         return self.source.table(table.name).where(table.at_or_before(self.plan.latest_cutoff()))
 
     def _keep_expired(self, rows: DataFrame, time: Column) -> DataFrame:
-        return self.plan.attach(rows, "inner").where(time <= F.col("cutoff"))
+        return self.plan.attach(rows, "inner").where(time <= F.col(CUTOFF))
 
     def _judge(self, rows: DataFrame, time: Column) -> DataFrame:
         return self.plan.attach(rows, "left").withColumns(
-            {
-                "tenant_known": F.col("tenant_known").isNotNull(),
-                "purged": F.coalesce(time <= F.col("cutoff"), F.lit(False)),
-            }
+            {"tenant_known": F.col("tenant_known").isNotNull(), "purged": _has_expired(time)}
         )
+
+
+def _has_expired(time: Column) -> Column:
+    """False, not null, without a time or a cutoff, so that its negation keeps the row."""
+    return F.coalesce(time <= F.col(CUTOFF), F.lit(False))

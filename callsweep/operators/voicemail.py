@@ -22,7 +22,7 @@ def mailbox_directories(
     numbers = mailboxes.select("voicemail_uuid", "voicemail_id").dropna()
     directory = join_path(F.lit(layout.voicemail_root), F.col("domain_name"), F.col("voicemail_id"))
     return join_skewed(messages, numbers, ["voicemail_uuid"], "inner").select(
-        *messages.columns, directory.alias("mailbox_dir")
+        messages["*"], directory.alias("mailbox_dir")
     )
 
 

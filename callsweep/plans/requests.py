@@ -9,6 +9,7 @@ from callsweep.operators.frames import local_rows
 from callsweep.operators.joins import join_tenants
 from callsweep.plans.retention import LONGEST_RETENTION_DAYS, Policy
 from callsweep.plans.scope import ALL, EXCLUDE, INCLUDE
+from callsweep.sources.dataset import TableSource
 from callsweep.sources.schemas import SCHEMAS
 
 ACCEPTED = "ok"
@@ -97,21 +98,25 @@ def check_requests(requests: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
-def accepted_policies(checked: DataFrame) -> DataFrame:
-    """The accepted rows of ``check_requests`` as policies.
+def as_policies(accepted: DataFrame) -> DataFrame:
+    """Requests that passed ``check_requests``, as policies.
 
     Columns: ``request_id``, ``requested_at``, ``retention_days``, ``scope_mode``, ``names`` and
     ``cutoff``. Days and cutoff are null where the period is too long to reach any record.
     """
     policy_columns = _policy_columns()
     cutoff = days_before(F.col("requested_at"), F.col("retention_days"))
-    return (
-        checked.where(F.col("status") == ACCEPTED)
-        .withColumns(policy_columns)
-        .select("request_id", "requested_at", *policy_columns, cutoff.alias("cutoff"))
+    return accepted.withColumns(policy_columns).select(
+        "request_id", "requested_at", *policy_columns, cutoff.alias("cutoff")
     )
 
 
+def requested_policies(source: TableSource) -> DataFrame:
+    """All valid purge requests of ``source``, shaped by ``as_policies``."""
+    checked = check_requests(source.table("purge_requests"), source.table("domains"))
+    return as_policies(checked.where(F.col("status") == ACCEPTED))
+
+
 def _argument(name: str) -> Column:
     return arguments.single_line(F.col(name))
 

@@ -11,6 +11,7 @@ from callsweep.operators.joins import join_tenants
 from callsweep.plans.scope import ALL, SCOPE_MODES, covers
 
 LONGEST_RETENTION_DAYS = 2**31 - 1
+CUTOFF = "_cutoff"
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,18 @@ class RetentionPlan:
         return self.cutoff(F.lit(self.least_days))
 
     def attach(self, rows: DataFrame, how: str) -> DataFrame:
-        """``rows`` with their tenant's name, days and ``cutoff``, and ``tenant_known``."""
-        tenants = self.tenant_days.withColumns(
-            {"cutoff": self.cutoff(F.col("retention_days")), "tenant_known": F.lit(True)}
-        )
-        return join_tenants(rows, tenants, how, sized_by=self.sized_by)
+        """``rows`` with their tenant's name, days and ``CUTOFF``, and ``tenant_known``.
+
+        These take the place of any columns of ``rows`` that have the same names.
+        """
+        tenants = self._cutoffs().withColumn("tenant_known", F.lit(True))
+        own = rows.drop("domain_name", "retention_days", "tenant_known")
+        return join_tenants(own, tenants, how, sized_by=self.sized_by)
+
+    def attach_cutoff(self, rows: DataFrame, how: str) -> DataFrame:
+        """``rows``, with all their own columns, and their tenant's ``CUTOFF``."""
+        cutoffs = self._cutoffs().select("domain_uuid", CUTOFF)
+        return join_tenants(rows, cutoffs, how, sized_by=self.sized_by)
+
+    def _cutoffs(self) -> DataFrame:
+        return self.tenant_days.withColumn(CUTOFF, self.cutoff(F.col("retention_days")))

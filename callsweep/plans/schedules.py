@@ -27,7 +27,7 @@ def check_policies(source: TableSource, *schedules: str) -> DataFrame:
     policies = source.table("retention_policies")
     if schedules:
         policies = policies.where(F.col("schedule_name").isin(*schedules))
-    has_list = F.col("scope_mode") != ALL
+    has_list = ~F.col("scope_mode").eqNullSafe(ALL)
     policies = policies.withColumn(
         "names", F.when(has_list, arguments.list_items(F.col("domain_list")))
     )

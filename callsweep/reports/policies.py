@@ -8,17 +8,35 @@ from pyspark.sql import functions as F
 from callsweep import presets
 from callsweep.functions.aggregates import total
 from callsweep.functions.arguments import ALL_KEYWORD, is_tenant_name
+from callsweep.operators.frames import union_all
 from callsweep.operators.purge import all_records
 from callsweep.plans.schedules import check_policies, governing_policy, is_valid, valid_coverage
 from callsweep.plans.scope import INCLUDE, covered_tenants
 from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import CDR
+from callsweep.sources.schemas import CDR, RECORD_TABLE_NAMES
 
 
 def policy_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policies that a run would skip, each with the first thing wrong with it."""
-    invalid = check_policies(Dataset(spark, data_dir)).where(~is_valid())
-    return invalid.select("policy_id", "schedule_name", "problem")
+    """The policies that a run skips, with the first thing wrong with each and what is at stake.
+
+    ``tenants_listed`` counts the existing tenants on the policy's list, and ``records_held`` their
+    rows in all record tables, so that the policy that matters most can be mended first.
+    """
+    dataset = Dataset(spark, data_dir)
+    by_name = (
+        dataset.table("domains")
+        .join(_records_held(dataset), "domain_uuid", "left")
+        .groupBy("domain_name")
+        .agg(F.count("*").alias("tenants"), total("records_held").alias("records"))
+    )
+    return (
+        check_policies(dataset)
+        .where(~is_valid())
+        .withColumn("domain_name", F.explode_outer(F.array_distinct("names")))
+        .join(by_name, "domain_name", "left")
+        .groupBy("policy_id", "schedule_name", "problem")
+        .agg(total("tenants").alias("tenants_listed"), total("records").alias("records_held"))
+    )
 
 
 def policy_tenant_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +117,20 @@ def unaddressable_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(name == ALL_KEYWORD, "keyword")
         .when(F.col("count").isNotNull(), "shared_name")
     )
-    held = (
-        all_records(dataset, presets.AS_OF)
-        .groupBy("domain_uuid")
-        .agg(F.count("*").alias("records_held"))
-    )
     return (
         domains.join(shared_names, "domain_name", "left")
         .select("domain_uuid", "domain_name", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
-        .join(held, "domain_uuid", "left")
+        .join(_records_held(dataset), "domain_uuid", "left")
         .fillna(0)
     )
 
 
+def _records_held(dataset: Dataset) -> DataFrame:
+    owners = union_all(dataset.table(name).select("domain_uuid") for name in RECORD_TABLE_NAMES)
+    return owners.groupBy("domain_uuid").agg(F.count("*").alias("records_held"))
+
+
 def _legs_by_age(dataset: Dataset, as_of: datetime) -> DataFrame:
     """Call records counted per tenant and day of age, which is all that a period can tell apart."""
     return (

@@ -6,5 +6,11 @@ SELECT policy_id, schedule_name,
             SELECT policy_id FROM policy_items WHERE NOT regexp_full_match(item, '[A-Za-z0-9.-]+')
         ) THEN 'bad_list'
         ELSE 'unknown_domain'
-    END AS problem
+    END AS problem,
+    count(DISTINCT domain_uuid) AS tenants_listed, count(row_uuid) AS records_held
 FROM retention_policies ANTI JOIN valid_policies USING (policy_id)
+LEFT JOIN (
+    SELECT DISTINCT policy_id, domain_uuid FROM policy_items JOIN domains ON item = domain_name
+) USING (policy_id)
+LEFT JOIN records USING (domain_uuid)
+GROUP BY ALL

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from callsweep.functions.times import age_days, epoch_micros, instant
 from callsweep.operators.asof import aggregate_as_of
 from callsweep.operators.joins import join_tenants
+from callsweep.plans.requests import requested_policies
 from callsweep.plans.scope import covered_audiences, tenant_audiences
-from callsweep.reports.requests import requested_policies
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR
@@ -41,7 +41,7 @@ def replay_purge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFrame) -> DataFrame:
     """Per leg that a policy reaches: the ``request_id`` and time of the first, ties to the lowest.
 
-    ``policies`` are rows of ``accepted_policies`` with a cutoff in year 1 or later, so the
+    ``policies`` are rows of ``requested_policies`` with a cutoff in year 1 or later, so the
     calendar bounds the number of different periods among them.
     """
     periods = {days for (days,) in policies.select("retention_days").distinct().collect()}

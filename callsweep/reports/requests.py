@@ -7,7 +7,7 @@ from callsweep.functions.aggregates import total
 from callsweep.functions.times import epoch_micros
 from callsweep.operators.asof import aggregate_as_of
 from callsweep.operators.joins import join_tenants
-from callsweep.plans.requests import accepted_policies, check_requests, unknown_items
+from callsweep.plans.requests import requested_policies, unknown_items
 from callsweep.plans.scope import ALL, EXCLUDE, INCLUDE, name_audience
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset
@@ -18,12 +18,6 @@ _UNNAMED = "unnamed"
 _BEFORE_ALL_TIMES = -(2**63)
 
 
-def requested_policies(dataset: Dataset) -> DataFrame:
-    """The valid purge requests, as the policies of ``accepted_policies``."""
-    checked = check_requests(dataset.table("purge_requests"), dataset.table("domains"))
-    return accepted_policies(checked)
-
-
 def normalize_purge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request as a typed policy, with a scope mode and a tidy tenant list."""
     return requested_policies(Dataset(spark, data_dir)).select(

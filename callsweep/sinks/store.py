@@ -4,7 +4,7 @@ Overwriting a Parquet folder loses data if the job dies halfway, and a purge has
 several tables at once: a manifest, the survivors, a ledger. So every write goes to a new folder,
 and one small numbered JSON file then says which folders make up each table::
 
-    <root>/<table>/<part id>/[<column>=<value>/]*.parquet
+    <root>/<table>/<random id>/[<column>=<value>/]*.parquet
     <root>/_published/0000000007.json
 
 Nothing is overwritten or removed. A store takes one writing process at a time.
@@ -13,11 +13,12 @@ Nothing is overwritten or removed. A store takes one writing process at a time.
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsweep.operators.frames import local_rows, union_all
@@ -29,13 +30,22 @@ from callsweep.sources.dataset import TableSource
 
 @dataclass(frozen=True)
 class Part:
-    """The result of one write. ``partitions`` names the subfolders in use, if it has any."""
+    """Rows of ``table`` from one write: a ``folder`` of the store, or its named ``partitions``."""
 
     table: str
-    part_id: str
+    folder: str
     schema: str
     partitions: Sequence[str] | None = None
 
+    def fields(self) -> StructType:
+        """The columns of the rows."""
+        return StructType.fromJson(json.loads(self.schema))
+
+    def only(self, partitions: Collection[str]) -> "Part":
+        """This part, cut down to those of the ``partitions`` that it has."""
+        kept = [name for name in self.partitions if name in partitions]
+        return Part(self.table, self.folder, self.schema, kept)
+
 
 class TableStore:
     """The published tables under ``root``, and ``notes`` on the progress of their writer."""
@@ -55,16 +65,31 @@ class TableStore:
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Part:
         """Write ``rows`` to a new folder, which stays out of ``table`` until it is published."""
-        part_id = uuid.uuid4().hex
-        folder = f"{self.root}/{table}/{part_id}"
-        rows.write.parquet(folder, partitionBy=partition_by)
-        partitions = filesystem.child_names(self.spark, folder) if partition_by else None
-        return Part(table, part_id, rows.schema.json(), partitions)
+        folder = f"{table}/{uuid.uuid4().hex}"
+        path = f"{self.root}/{folder}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        partitions = filesystem.child_names(self.spark, path) if partition_by else None
+        return Part(table, folder, rows.schema.json(), partitions)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Part]:
         """Stage several tables at the same time."""
         return in_parallel(self.spark, lambda name: self.stage(name, tables[name]), tables)
 
+    def stage_split(
+        self, rows: DataFrame, passes: Column, passed: str, set_aside: str, why: Sequence[str] = ()
+    ) -> list[Part]:
+        """Stage ``rows`` as two tables in a single write: those that pass, and the others.
+
+        The ``why`` columns say why a row was set aside, and belong to that table only.
+        """
+        routed = rows.withColumn("goes_to", F.when(passes, passed).otherwise(set_aside))
+        both = self.stage(f"{passed}_and_{set_aside}", routed, partition_by="goes_to")
+        schemas = {passed: rows.drop(*why).schema, set_aside: rows.schema}
+        return [
+            Part(table, both.folder, schema.json(), both.partitions).only([f"goes_to={table}"])
+            for table, schema in schemas.items()
+        ]
+
     def publish(
         self,
         replace: Sequence[Part] = (),
@@ -99,25 +124,30 @@ class TableStore:
             raise KeyError(f"no table {name} is published in {self.root}")
         return self.read(*self.parts(name))
 
+    def with_published(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the published rows of a table, if there is one yet."""
+        return rows.unionByName(self.table(name)) if self.parts(name) else rows
+
     def read(self, *parts: Part) -> DataFrame:
         """The rows of some parts of one table, published or not."""
-        schema = StructType.fromJson(json.loads(parts[0].schema))
-        if parts[0].partitions is None:
-            return self.spark.read.schema(schema).parquet(*map(self._base, parts))
-        pieces = [
+        schema = parts[0].fields()
+        scans = [
             self.spark.read.schema(schema)
-            .option("basePath", self._base(part))
+            .option("basePath", self._path(part))
             .parquet(*self.folders_of(part))
+            .select(schema.names)
             for part in parts
             if part.partitions
         ]
-        return union_all(pieces) if pieces else local_rows(self.spark, [], schema)
+        if whole := [self._path(part) for part in parts if part.partitions is None]:
+            scans.append(self.spark.read.schema(schema).parquet(*whole))
+        return union_all(scans) if scans else local_rows(self.spark, [], schema)
 
     def folders_of(self, part: Part) -> list[str]:
         """The folders that hold the files of ``part``."""
         if part.partitions is None:
-            return [self._base(part)]
-        return [f"{self._base(part)}/{name}" for name in part.partitions]
+            return [self._path(part)]
+        return [f"{self._path(part)}/{name}" for name in part.partitions]
 
     def unused_folders(self) -> list[str]:
         """Folders of published tables that hold replaced or unfinished data.
@@ -125,20 +155,22 @@ class TableStore:
         They still hold purged rows, so whoever owns the storage should remove them. Ask only
         while no job is writing, because staged parts look unfinished.
         """
-        in_use = {self._base(part): part for part in self._parts}
+        writes = {self._path(part) for part in self._parts}
+        in_use = {folder for part in self._parts for folder in self.folders_of(part)}
         unused = []
-        for table in self.table_names():
-            for part_id in filesystem.child_names(self.spark, f"{self.root}/{table}"):
-                folder = f"{self.root}/{table}/{part_id}"
-                if folder not in in_use:
-                    unused.append(folder)
-                elif (partitions := in_use[folder].partitions) is not None:
-                    dropped = set(filesystem.child_names(self.spark, folder)) - set(partitions)
-                    unused += [f"{folder}/{name}" for name in sorted(dropped)]
+        for home in sorted({write.rpartition("/")[0] for write in writes}):
+            for write in self._children(home):
+                if write not in writes:
+                    unused.append(write)
+                elif write not in in_use:
+                    unused += [folder for folder in self._children(write) if folder not in in_use]
         return unused
 
-    def _base(self, part: Part) -> str:
-        return f"{self.root}/{part.table}/{part.part_id}"
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in filesystem.child_names(self.spark, folder)]
+
+    def _path(self, part: Part) -> str:
+        return f"{self.root}/{part.folder}"
 
     def _state_path(self, version: int) -> str:
         return f"{self.root}/_published/{version:010d}.json"

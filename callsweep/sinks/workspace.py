@@ -26,12 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new folder of this run's own, and the only place where the library removes anything."""
+    """A new folder of this run's own, and the only place where the library removes anything.
+
+    Used in a ``with`` block, it is removed at the end. Otherwise it stays, for results that are
+    read lazily.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self.path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self.path)
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and read it back.
 
@@ -47,5 +57,8 @@ class Workspace:
             inner = folder.removeprefix(f"{self.path}/")
             if inner == folder or ".." in inner.split("/"):
                 raise ValueError(f"{folder} is not inside the workspace {self.path}")
-            storage, location = filesystem.locate(self._spark, folder)
-            storage.delete(location, True)
+            self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        storage, location = filesystem.locate(self._spark, folder)
+        storage.delete(location, True)

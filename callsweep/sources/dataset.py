@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from callsweep.sources.schemas import SCHEMAS
+from callsweep.sources.schemas import SCHEMAS, schema_of
 
 
 class TableSource(Protocol):
@@ -20,12 +21,14 @@ class TableSource(Protocol):
 class Dataset:
     """Tables at ``<folder>/<name>.parquet``, each one file or a directory of files.
 
-    ``locations`` names the tables that lie elsewhere.
+    ``locations`` names the tables that lie elsewhere. A job that rewrites tables sets
+    ``whole_rows``, so that stored columns beyond the declared ones are carried along, not lost.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    whole_rows: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -35,10 +38,18 @@ class Dataset:
         from the same rows, even if new files arrive in between.
         """
         if name not in self._opened:
-            location = self.locations.get(name, f"{self.folder}/{name}.parquet")
-            self._opened.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(location))
+            self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
+    def _read(self, name: str) -> DataFrame:
+        location = self.locations.get(name, f"{self.folder}/{name}.parquet")
+        if not self.whole_rows:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(location)
+        declared = schema_of(name)
+        stored = self.spark.read.parquet(location, mergeSchema=True).schema
+        further = [column for column in stored if column.name.lower() not in declared.names]
+        return self.spark.read.schema(StructType([*declared, *further])).parquet(location)
+
 
 @dataclass(frozen=True)
 class Frames:

@@ -54,7 +54,12 @@ def scan_storage(store: TableStore, mounts: Mounts, layout: StorageLayout = DEFA
     roots = [mounts.shared + layout.media_root, mounts.nodes]
     if not layout.voicemail_root.startswith(f"{layout.media_root}/"):
         roots.append(mounts.shared + layout.voicemail_root)
-    entries = walk(store.spark, roots).withColumn("is_file", F.col("kind") == "file")
+    with Workspace(store.spark, "walk") as workspace:
+        store.save(**_listings(walk(store.spark, roots, workspace), mounts, layout))
+
+
+def _listings(entries: DataFrame, mounts: Mounts, layout: StorageLayout) -> dict[str, DataFrame]:
+    entries = entries.withColumn("is_file", F.col("kind") == "file")
 
     def under(mount: str, root: str = "") -> DataFrame:
         inner_path = F.substr("path", F.lit(len(mount) + 1))
@@ -64,7 +69,7 @@ def scan_storage(store: TableStore, mounts: Mounts, layout: StorageLayout = DEFA
     file_name = F.substring_index(path, "/", -1).alias("file_name")
     node_name = F.get(F.split(path, "/"), 1)
     log_dir = parent_directory(F.substr(path, F.length(node_name) + 2))
-    store.save(
+    return dict(
         media_files=under(mounts.shared, layout.media_root)
         .where(F.col("is_file") & ~_lies_under(layout.voicemail_root))
         .select(path.alias("file_path"), "size_bytes", "mtime"),
@@ -85,7 +90,7 @@ def scan_storage(store: TableStore, mounts: Mounts, layout: StorageLayout = DEFA
     )
 
 
-def walk(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+def walk(spark: SparkSession, roots: Sequence[str], workspace: Workspace) -> DataFrame:
     """Every entry below ``roots``: ``path``, ``kind``, ``size_bytes``, ``mtime`` and ``error``.
 
     ``kind`` is ``file``, ``directory`` or ``other``; links are not followed. A directory that
@@ -95,7 +100,6 @@ def walk(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     and hands back the rest to be shared out again. Sizes and times, which cost a request per
     file, are fetched last and evenly, so a huge directory does not hold up one task.
     """
-    workspace = Workspace(spark, "walk")
     frontier = local_rows(spark, zip(roots), "path string")
     found = []
     while not found or not frontier.isEmpty():

@@ -38,10 +38,10 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The exported records in the declared ``schema``, with their ``status`` and ``raw_line``.
+    """The exported records in the declared ``schema``, with their ``status``.
 
     A record is quarantined if it has the wrong number of fields, or a field that is not of its
-    type; such a field is null and the others are kept.
+    type; such a field is null, the others are kept, and ``raw_line`` has the line as it was.
     """
     lines = spark.read.text(folder).select(
         F.col("value").alias("raw_line"), F.split("value", rf"\{_SEPARATOR}").alias("fields")
@@ -58,7 +58,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
         *(value.alias(name) for value, name in zip(values, schema.names, strict=True)),
         F.when(broken, QUARANTINED).otherwise(LOADED).alias("status"),
         "raw_line",
-    )
+    ).withColumn("raw_line", F.when(F.col("status") == QUARANTINED, F.col("raw_line")))
 
 
 def load_export(folder: str, schema: StructType, store: TableStore, table: str) -> DataFrame:
@@ -66,13 +66,12 @@ def load_export(folder: str, schema: StructType, store: TableStore, table: str)
 
     Returns this export's records as they were stored, with their ``status``.
     """
-    records = read_export(store.spark, folder, schema)
-    readable = F.col("status") == LOADED
-    parts = store.stage_all(
-        {
-            table: records.where(readable).select(schema.names),
-            f"{table}_quarantine": records.where(~readable).drop("status"),
-        }
+    parts = store.stage_split(
+        read_export(store.spark, folder, schema),
+        passes=F.col("status") == LOADED,
+        passed=table,
+        set_aside=f"{table}_quarantine",
+        why=["status", "raw_line"],
     )
     store.publish(append=parts)
     return union_all(

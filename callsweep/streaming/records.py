@@ -1,12 +1,13 @@
 """Streams of call records and recordings.
 
-Exports overlap, so a row may come again in any later batch. Each stream remembers the keys that
+Exports overlap, so a row may come again in any later batch. Each stream remembers the rows that
 it has seen, and counts a row once however late its copy is.
 """
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,102 +16,99 @@ from callsweep.operators.media import has_file
 from callsweep.operators.purge import Purge, is_from
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import TableStore
-from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Frames
 from callsweep.sources.schemas import AUDIO_TABLES, CDR, RECORDINGS
-from callsweep.streaming.runner import UpsertTable, start
+from callsweep.streaming.runner import RunningTotals, StagedBatch, first_arrivals, follow
 
-_MANIFEST_SCHEMA = (
-    "xml_cdr_uuid string, domain_uuid string, start_stamp timestamp_ntz, file_path string"
+CDR_MANIFEST = "cdr_manifest"
+EXPIRY_LEDGER = RunningTotals(
+    "expiry_ledger",
+    key=("domain_uuid", "due_date"),
+    merges={"legs_due": F.sum, "recorded_legs": F.sum, "arrived_overdue": F.sum},
+)
+FILE_REFERENCES = RunningTotals(
+    "file_references",
+    key=("file_path",),
+    merges={
+        "recording_rows": F.sum,
+        "cdr_rows": F.sum,
+        "last_reference": F.max,
+        "removable": F.bool_and,
+    },
 )
 
 
 def follow_cdr_manifest(
-    legs: DataFrame, plan: RetentionPlan, output: str, every: str | None = None
+    legs: DataFrame, plan: RetentionPlan, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Start appending the file of each expired call record, exactly once, to a stored manifest."""
-    spark = legs.sparkSession
-    # A stored copy spares every batch the work of resolving the policies again.
-    tenant_days = Workspace(spark, "plan").keep(plan.tenant_days)
-    purge = Purge(Frames({CDR.name: legs}), replace(plan, tenant_days=tenant_days))
+    """Start appending the file of each expired call record, exactly once, to ``CDR_MANIFEST``."""
     manifest = (
-        purge.expired(CDR)
+        Purge(Frames({CDR.name: legs}), _stored(plan, store))
+        .expired(CDR)
         .select(CDR.key, "domain_uuid", "start_stamp", CDR.file_path().alias("file_path"))
         .where(has_file())
-        .dropDuplicates([CDR.key])
     )
-    writer = manifest.writeStream.format("parquet").option("path", f"{output}/cdr_manifest")
-    return start(spark, writer, output, every)
-
-
-def read_cdr_manifest(spark: SparkSession, output: str) -> DataFrame:
-    """What ``follow_cdr_manifest`` has committed so far."""
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{output}/cdr_manifest")
 
+    def stage(batch: DataFrame) -> StagedBatch:
+        return StagedBatch(append=[store.stage(CDR_MANIFEST, batch)])
 
-def expiry_ledger(spark: SparkSession, output: str) -> UpsertTable:
-    """The table that ``follow_expiry_ledger`` keeps in ``output``."""
-    return UpsertTable(TableStore(spark, output), "expiry_ledger", ("domain_uuid", "due_date"))
+    return follow(first_arrivals(manifest), stage, store, every)
 
 
 def follow_expiry_ledger(
-    legs: DataFrame, plan: RetentionPlan, output: str, every: str | None = None
+    legs: DataFrame, plan: RetentionPlan, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Start counting the call records that fall due per tenant and midnight purge.
+    """Start counting in ``EXPIRY_LEDGER`` the call records due per tenant and midnight purge.
 
     ``arrived_overdue`` counts those that were stored only after that midnight.
     """
-    ledger = expiry_ledger(legs.sparkSession, output)
     overdue = F.col("insert_date") > F.col("due_date").cast("timestamp_ntz")
-    counts = (
-        plan.attach(legs, "inner")
+    entries = (
+        _stored(plan, store)
+        .attach(legs, "inner")
         .withColumn("due_date", due_date(CDR.time(), F.col("retention_days")))
         .where(F.col("due_date").isNotNull())
         .select(
             CDR.key,
-            *ledger.key,
-            CDR.file_path().isNotNull().alias("recorded"),
-            overdue.alias("overdue"),
-        )
-        .dropDuplicates([CDR.key])
-        .groupBy(*ledger.key)
-        .agg(
-            F.count("*").alias("legs_due"),
-            F.count_if("recorded").alias("recorded_legs"),
-            F.count_if("overdue").alias("arrived_overdue"),
+            *EXPIRY_LEDGER.key,
+            F.lit(1).alias("legs_due"),
+            CDR.file_path().isNotNull().cast("int").alias("recorded_legs"),
+            F.when(overdue, 1).otherwise(0).alias("arrived_overdue"),
         )
     )
-    return ledger.follow(counts, every)
-
-
-def file_references(spark: SparkSession, output: str) -> UpsertTable:
-    """The table that ``follow_file_references`` keeps in ``output``."""
-    return UpsertTable(TableStore(spark, output), "file_references", ("file_path",))
+    return follow(first_arrivals(entries), partial(EXPIRY_LEDGER.stage_upsert, store), store, every)
 
 
 def follow_file_references(
     recordings: DataFrame,
     legs: DataFrame,
     plan: RetentionPlan,
-    output: str,
+    store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start tracking the rows that name each audio file.
+    """Start tracking in ``FILE_REFERENCES`` the rows that name each audio file.
 
     A file is ``removable`` while all of them have expired, so a late kept row withdraws that.
     """
-    purge = Purge(Frames({RECORDINGS.name: recordings, CDR.name: legs}), plan)
-    files = (
-        purge.judged_records(AUDIO_TABLES)
+    owners = (
+        Purge(Frames({RECORDINGS.name: recordings, CDR.name: legs}), _stored(plan, store))
+        .judged_records(AUDIO_TABLES)
         .where(has_file())
-        .select("table_name", "row_uuid", "file_path", "row_time", "purged")
-        .dropDuplicates(["table_name", "row_uuid"])
-        .groupBy("file_path")
-        .agg(
-            F.count_if(is_from(RECORDINGS)).alias("recording_rows"),
-            F.count_if(is_from(CDR)).alias("cdr_rows"),
-            F.max("row_time").alias("last_reference"),
-            F.bool_and("purged").alias("removable"),
+        .select(
+            "row_uuid",
+            "file_path",
+            is_from(RECORDINGS).cast("int").alias("recording_rows"),
+            is_from(CDR).cast("int").alias("cdr_rows"),
+            F.col("row_time").alias("last_reference"),
+            F.col("purged").alias("removable"),
         )
     )
-    return file_references(legs.sparkSession, output).follow(files, every)
+    upsert = partial(FILE_REFERENCES.stage_upsert, store)
+    return follow(first_arrivals(owners), upsert, store, every)
+
+
+def _stored(plan: RetentionPlan, store: TableStore) -> RetentionPlan:
+    """``plan`` with its tenant table published, so that no batch resolves the policies again."""
+    store.save(tenant_days=plan.tenant_days)
+    tenant_days = store.table("tenant_days")
+    return replace(plan, tenant_days=tenant_days, sized_by=tenant_days)

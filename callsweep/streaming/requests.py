@@ -5,53 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsweep.functions.times import UNIX_EPOCH, instant
-from callsweep.operators.frames import union_all
-from callsweep.plans.requests import ACCEPTED, accepted_policies, check_requests
+from callsweep.jobs.intake import stage_checked_requests
+from callsweep.plans.requests import as_policies
 from callsweep.plans.scope import covered_audiences, tenant_audiences
 from callsweep.sinks.store import TableStore
-from callsweep.streaming.runner import start
+from callsweep.streaming.runner import StagedBatch, follow
 
 CUTOFFS = "requested_cutoffs"
-QUARANTINE = "rejected_requests"
 
 
 def follow_request_cutoffs(
-    requests: DataFrame, domains: DataFrame, output: str, every: str | None = None
+    requests: DataFrame, domains: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Start merging arriving requests into the tables of ``merge_requests`` in ``output``."""
-    store = TableStore(requests.sparkSession, output)
-    writer = requests.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_requests(batch, batch_id, domains, store)
-    )
-    return start(requests.sparkSession, writer, output, every)
-
-
-def merge_requests(batch: DataFrame, batch_id: int, domains: DataFrame, store: TableStore) -> None:
-    """Quarantine a batch's invalid requests, and merge the others into the stored cutoffs.
+    """Start sorting arriving requests, and merging the accepted ones into ``CUTOFFS``.
 
-    Per tenant the cutoffs hold ``request_count``, the latest cutoff as ``purged_through``, and
-    the lowest ``request_id`` with it. Requests that reach back before 1970 are left out. The
-    batch's number is published with its results, so that a replayed batch is skipped.
+    Per tenant that table holds ``request_count``, the latest cutoff as ``purged_through``, which
+    therefore never moves back, and the lowest ``request_id`` with it. Requests that reach back
+    before 1970 are left out. Invalid requests are quarantined in ``rejected_requests``.
     """
-    if batch_id <= store.notes.get("last_batch", -1):
-        return
-    checked = check_requests(batch, domains)
-    policies = accepted_policies(checked).where(F.col("cutoff") >= instant(UNIX_EPOCH))
-    reached = covered_audiences(policies, domains).withColumns(
-        {"request_count": F.lit(1), "purged_through": F.col("cutoff")}
-    )
     members = domains.select(
         "domain_uuid", F.explode(tenant_audiences(F.col("domain_name"))).alias("audience")
     )
-    arrived = _furthest(reached, "audience").join(members, "audience")
-    earlier = [store.table(CUTOFFS)] if store.parts(CUTOFFS) else []
-    rejected, cutoffs = store.stage_all(
-        {
-            QUARANTINE: checked.where(F.col("status") != ACCEPTED),
-            CUTOFFS: _furthest(union_all([arrived, *earlier]), "domain_uuid"),
-        }
-    )
-    store.publish(replace=[cutoffs], append=[rejected], notes={"last_batch": batch_id})
+
+    def stage(batch: DataFrame) -> StagedBatch:
+        accepted, rejected = stage_checked_requests(batch, domains, store)
+        policies = as_policies(store.read(accepted)).where(F.col("cutoff") >= instant(UNIX_EPOCH))
+        reached = covered_audiences(policies, domains).withColumns(
+            {"request_count": F.lit(1), "purged_through": F.col("cutoff")}
+        )
+        arrived = _furthest(reached, "audience").join(members, "audience").drop("audience")
+        cutoffs = _furthest(store.with_published(CUTOFFS, arrived), "domain_uuid")
+        return StagedBatch(replace=[store.stage(CUTOFFS, cutoffs)], append=[accepted, rejected])
+
+    return follow(requests, stage, store, every)
 
 
 def _furthest(cutoffs: DataFrame, key: str) -> DataFrame:

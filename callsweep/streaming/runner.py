@@ -1,82 +1,118 @@
-"""Reading arriving files, starting streams, and keeping their results in a stored table."""
+"""Reading arriving files, telling new rows from copies, and storing each batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import Part, TableStore
 from callsweep.sources.schemas import SCHEMAS
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class StagedBatch(NamedTuple):
+    """What one batch has written: parts that replace their table, and parts that add to it."""
+
+    replace: Sequence[Part] = ()
+    append: Sequence[Part] = ()
+
+
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream in the schema of ``table``."""
+    """The Parquet files that arrive in ``folder``, as a stream in the schema of ``table``.
+
+    A file is read however old its time stamp is; Spark would skip one over a week behind.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         .parquet(folder)
     )
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, only in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges
+    them first. The current time is the batch's own, which is saved with the stream's progress, so
+    a row is new as long as all its sightings are in one batch.
+    """
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def follow(
+    rows: DataFrame,
+    stage_batch: Callable[[DataFrame], StagedBatch],
+    store: TableStore,
+    every: str | None,
 ) -> StreamingQuery:
-    """Start a stream that saves its progress under ``output``.
+    """Start publishing what ``stage_batch`` makes of each batch, saving progress in ``store``.
 
-    It looks for new files ``every`` so often, such as ``"5 minutes"``; without that it works off
-    what has arrived and stops. No row is ever too late, so state has no watermark to expire by,
-    and is kept in RocksDB rather than on the heap unless the session has made its own choice.
+    A batch's number is published with its results, so a batch that is replayed after a crash is
+    not stored twice. The stream looks for new files ``every`` so often, such as ``"5 minutes"``;
+    without that it works off what has arrived and stops. No row is ever too late, so state has no
+    watermark to expire by, and is kept in RocksDB unless the session has made its own choice.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/_progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.notes.get("last_batch", -1):
+            store.publish(*stage_batch(batch), notes={"last_batch": batch_id})
+        else:
+            # The stream's state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", f"{store.root}/_progress")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    settings = rows.sparkSession.conf
+    if settings.get(_STATE_STORE_SETTING, None):
         return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        settings.unset(_STATE_STORE_SETTING)
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A stored table that holds the latest row of each ``key`` from a stream in update mode.
+class RunningTotals:
+    """A stored table with one row per ``key``, into which batches are upserted.
 
-    A batch appends only its changed rows, and reading picks the newest per key, so the cost of a
-    batch does not grow with the table and a replayed batch does no harm. Once there are
-    ``most_parts`` of them, they are compacted into one.
+    ``merges`` gives the aggregate that combines the values of each other column. A batch only
+    appends its own totals and reading merges them, so its cost does not grow with the table. Once
+    there are ``most_parts`` of them, they are merged for good.
     """
 
-    store: TableStore
     name: str
     key: Sequence[str]
+    merges: Mapping[str, Callable[[str], Column]]
     most_parts: int = 32
 
-    def follow(self, updates: DataFrame, every: str | None) -> StreamingQuery:
-        """Start keeping the table up to date with a streaming aggregate."""
-        writer = updates.writeStream.outputMode("update").foreachBatch(self.upsert)
-        return start(updates.sparkSession, writer, self.store.root, every)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Put ``changes`` in the place of the rows that have the same key."""
-        store = self.store
-        versioned = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.publish(append=[store.stage(self.name, versioned)])
-        if len(store.parts(self.name)) >= self.most_parts:
-            store.publish(replace=[store.stage(self.name, self._newest())])
+    def stage_upsert(self, store: TableStore, rows: DataFrame) -> StagedBatch:
+        """Stage the addition of ``rows`` to the totals of their keys."""
+        totals = self._merged(rows)
+        if len(store.parts(self.name)) < self.most_parts:
+            return StagedBatch(append=[store.stage(self.name, totals)])
+        compacted = self._merged(store.with_published(self.name, totals))
+        return StagedBatch(replace=[store.stage(self.name, compacted)])
 
-    def read(self) -> DataFrame:
+    def read(self, store: TableStore) -> DataFrame:
         """The current row of each key."""
-        return self._newest().drop("batch_id")
+        return self._merged(store.table(self.name))
 
-    def _newest(self) -> DataFrame:
-        versions = self.store.table(self.name)
-        values = F.struct(*(name for name in versions.columns if name not in self.key))
-        newest = versions.groupBy(*self.key).agg(F.max_by(values, "batch_id").alias("newest"))
-        return newest.select(*self.key, "newest.*")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merged = (merge(column).alias(column) for column, merge in self.merges.items())
+        return rows.groupBy(*self.key).agg(*merged)

@@ -80,10 +80,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """``frame`` has the same columns, types and multiset of rows as the SQL's result."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """``frame`` has the SQL's columns, types and multiset of rows. Returns how many there are."""
     found, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = (Counter(zip(*t.to_pydict().values())) for t in (found, expected))
     surplus, lacking = list(found_rows - expected_rows), list(expected_rows - found_rows)
     assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+    return found.num_rows
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text: the initial one before the frame has been collected, then the final one."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
+
+
+def file_states(folder: str | Path) -> dict[str, tuple[int, int]]:
+    """The size and time of change of every file under ``folder``."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
