@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
+from callsweep.functions.text import ascii_lower
 from callsweep.operators.frames import union_all
 from callsweep.operators.joins import join_skewed, join_tenants
 from callsweep.operators.logs import is_old_file
@@ -76,7 +77,7 @@ def stranded_voicemail_files(
     directories = mailbox_directories(
         join_tenants(messages, dataset.table("domains")), dataset.table("voicemails"), layout
     )
-    found_uuid = F.lower(F.regexp_extract("file_name", UUID_PATTERN, 0))
+    found_uuid = ascii_lower(F.regexp_extract("file_name", UUID_PATTERN, 0))
     unmatched = (
         listing.select("dir_path", "file_name", "size_bytes", found_uuid.alias("found_uuid"))
         .where(F.col("found_uuid") != "")

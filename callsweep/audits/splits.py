@@ -45,7 +45,7 @@ def recording_cdr_mismatches(
     )
     return (
         side(RECORDINGS, "recording")
-        .join(side(CDR, "call").distinct(), "call_uuid", "full")
+        .join(side(CDR, "call").dropDuplicates(["call_uuid"]), "call_uuid", "full")
         .select("call_uuid", finding.alias("finding"), "recording_purged", "call_purged")
         .where(F.col("finding").isNotNull())
     )
@@ -114,7 +114,7 @@ def call_chains_split_by_purge(
         Purge.by_policy(dataset, policy, as_of)
         .judged(CDR)
         .select(F.col(CDR.key).alias("node"), "domain_uuid", "start_stamp", "purged")
-        .distinct()
+        .dropDuplicates(["node"])
     )
     return (
         legs.join(label_chains(links), "node")

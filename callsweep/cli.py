@@ -16,16 +16,15 @@ from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.functions.times import UTC, as_utc
 from callsweep.jobs.live_database import purge_database
-from callsweep.jobs.policy import start_policy_run
+from callsweep.jobs.policy import run_typed_policy
 from callsweep.jobs.run import ExitStatus, PurgeRun
 from callsweep.jobs.schedule import start_schedule_run, write_policy_report
 from callsweep.plans.requests import PolicyRejected, parse_policy
-from callsweep.plans.retention import Policy
-from callsweep.plans.schedules import schedule_plan
+from callsweep.plans.schedules import is_valid, schedule_plan
 from callsweep.session import build_session
 from callsweep.sinks.store import TableStore
 from callsweep.sources.database import Database
-from callsweep.sources.dataset import Dataset, TableSource
+from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR, RECORDINGS, SCHEMAS, StorageLayout, schema_of
 from callsweep.sources.storage_tree import Mounts, scan_storage
 from callsweep.sources.text_export import load_export
@@ -58,17 +57,29 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(options: Namespace, store: TableStore) -> ExitStatus:
     """Purge all record tables and the rotated logs under one policy."""
-    dataset = Dataset(store.spark, options.data)
-    policy = _policy(options, dataset)
-    settings = {"zone": options.zone, "layout": _layout(options)}
-    return _finish(start_policy_run(dataset, policy, options.as_of, store, **settings))
+    status = run_typed_policy(
+        Dataset(store.spark, options.data),
+        store,
+        options.days,
+        options.domains,
+        options.exclude,
+        as_of=options.as_of,
+        zone=options.zone,
+        layout=_layout(options),
+    )
+    if status != ExitStatus.REJECTED:
+        store.table("report").show(truncate=False)
+    return status
 
 
 def _schedule(options: Namespace, store: TableStore) -> ExitStatus:
     """Purge under all valid policies of a schedule."""
     dataset = Dataset(store.spark, options.data)
     settings = {"zone": options.zone, "layout": _layout(options)}
-    return _finish(start_schedule_run(dataset, options.schedule, options.as_of, store, **settings))
+    run = start_schedule_run(dataset, options.schedule, options.as_of, store, **settings)
+    print("Invalid policies, which are skipped:")
+    store.table("policies").where(~is_valid()).select("policy_id", "problem").show()
+    return _finish(run)
 
 
 def _resume(options: Namespace, store: TableStore) -> ExitStatus:
@@ -94,12 +105,12 @@ def _job(options: Namespace, store: TableStore) -> ExitStatus:
         "layout": _layout(options),
         "output": options.output,
     }
-    if "days" in taken:
-        options.domains = options.domains or ALL_KEYWORD
-    if taken.keys() & {"policy", "arguments", "days"}:
-        policy = _policy(options, Dataset(store.spark, options.data))
-        settings |= {"policy": policy, "days": policy.days, "names": policy.names}
-        settings["arguments"] = (options.days, options.domains, options.exclude)
+    if taken.keys() & {"policy", "days"}:
+        scoped = taken.keys() & {"policy", "domains", "names"}
+        typed = {"domains": options.domains if scoped else ALL_KEYWORD, "exclude": options.exclude}
+        tenants = Dataset(store.spark, options.data).table("domains")
+        policy = parse_policy(tenants, options.days, **typed)
+        settings |= {"policy": policy, "days": policy.days, "names": policy.names, **typed}
     result = job(store.spark, options.data, **{k: v for k, v in settings.items() if k in taken})
     store = TableStore(store.spark, store.root)
     store.save(**{options.name: result})
@@ -113,7 +124,8 @@ def _database(options: Namespace, store: TableStore) -> ExitStatus:
     properties = {} if password is None else {"password": password}
     database = Database(store.spark, options.url, properties, options.table_prefix, options.slices)
     settings = {"zone": options.zone, "layout": _layout(options)}
-    purge_database(database, _policy(options, database), options.as_of, store, **settings).show()
+    policy = parse_policy(database.table("domains"), options.days, options.domains, options.exclude)
+    purge_database(database, policy, options.as_of, store, **settings).show()
     return ExitStatus.OK
 
 
@@ -165,10 +177,6 @@ def _finish(run: PurgeRun) -> ExitStatus:
     return status
 
 
-def _policy(options: Namespace, source: TableSource) -> Policy:
-    return parse_policy(source.table("domains"), options.days, options.domains, options.exclude)
-
-
 def _layout(options: Namespace) -> StorageLayout:
     return StorageLayout(*(getattr(options, setting.name) for setting in fields(StorageLayout)))
 

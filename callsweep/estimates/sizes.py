@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
+from callsweep.functions.text import ascii_lower
 from callsweep.functions.times import days_before, instant
 from callsweep.operators.joins import join_skewed
 from callsweep.operators.media import has_file, listed_sizes
@@ -86,7 +87,7 @@ def _examples(dataset: Dataset, test_days: int, as_of: datetime) -> DataFrame:
     ending = F.regexp_extract("call_recording_name", r"\.(\w+)\s*\z", 1)
     return join_skewed(recordings, listed_sizes(dataset), ["file_path"], "left").select(
         RECORDINGS.key,
-        F.lower(ending).alias("format"),
+        ascii_lower(ending).alias("format"),
         F.col("call_recording_length").alias("seconds"),
         row_use.alias("row_use"),
         F.col("size_bytes").alias("listed_bytes"),

@@ -3,19 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted syntax: the keyword for every tenant, the characters that trimming removes, and
-# the patterns of a number of days and of a tenant name.
+from callsweep.functions.text import trimmed
+
+# The accepted syntax: the keyword for every tenant, a number of days, and a tenant name.
 ALL_KEYWORD = "all"
-_ASCII_WHITE_SPACE = " \t\n\v\f\r"
 _DAYS_PATTERN = r"\A[0-9]+\z"
 _NAME_PATTERN = r"\A[A-Za-z0-9.-]+\z"
 
 
-def trimmed(text: Column) -> Column:
-    """``text`` without outer ASCII white space."""
-    return F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
-
-
 def single_line(text: Column) -> Column:
     """``text``, or null if it holds a line feed."""
     return F.when(~text.contains("\n"), text)

@@ -60,7 +60,7 @@ def from_epoch(seconds: Column) -> Column:
 
 def days_before(time: Column, days: Column) -> Column:
     """Exactly ``days`` times 24 hours earlier; null, so that nothing is that old, if too far."""
-    return F.when(days <= _RANGE_DAYS, time - F.make_dt_interval(days.try_cast("int")))
+    return F.when(F.abs(days) <= _RANGE_DAYS, time - F.make_dt_interval(days.try_cast("int")))
 
 
 def calendar_days_before(time: Column, days: Column, zone: str) -> Column:

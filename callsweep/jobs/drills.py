@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.jobs.policy import start_policy_run
-from callsweep.jobs.run import ALL_JOBS, PurgeRun
+from callsweep.jobs.run import ALL_JOBS, RECORD_JOBS, PurgeRun
 from callsweep.operators.manifests import MEDIA_MANIFEST
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore, open_store
@@ -26,8 +26,10 @@ def run_with_failed_job(
 ) -> DataFrame:
     """Run all jobs while one job's tables are out of reach, and return each job's outcome."""
     store = open_store(spark, output)
-    unreachable = {name: f"{store.root}/unreachable/{name}" for name in ALL_JOBS[failing_job]}
-    start_policy_run(Dataset(spark, data_dir, unreachable), policy, as_of, store).finish()
+    jobs = {**RECORD_JOBS, "logs": ALL_JOBS["logs"]}
+    unreachable = {name: f"{store.root}/unreachable/{name}" for name in jobs[failing_job]}
+    dataset = Dataset(spark, data_dir, unreachable)
+    start_policy_run(dataset, policy, as_of, store, jobs=jobs).finish()
     return store.table("job_outcomes").drop("error")
 
 

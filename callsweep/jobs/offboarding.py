@@ -11,7 +11,7 @@ from callsweep.operators.frames import each_of
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import open_store
 from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import RECORD_TABLE_NAMES
+from callsweep.sources.schemas import DEFAULT_LAYOUT, RECORD_TABLE_NAMES, StorageLayout
 
 
 def offboard_disabled_tenants(
@@ -19,6 +19,7 @@ def offboard_disabled_tenants(
     data_dir: str,
     *,
     as_of: datetime = presets.AS_OF,
+    layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
     """Purge the records of disabled tenants with a zero-day period, and show what is left.
@@ -26,12 +27,12 @@ def offboard_disabled_tenants(
     Tenants are chosen by key, so an odd or shared name does not matter, and the logs are left
     alone. Undated rows and rows dated after ``as_of`` outlast even this purge.
     """
-    dataset = Dataset(spark, data_dir)
+    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
     domains = dataset.table("domains")
     departed = ~F.col("domain_enabled")
     plan = RetentionPlan.uniform(domains, departed, 0, as_of)
     run = PurgeRun.start(
-        dataset, plan, open_store(spark, output), reason="offboarding", jobs=RECORD_JOBS
+        dataset, plan, store, reason="offboarding", jobs=RECORD_JOBS, layout=layout
     ).finish_or_raise()
     counts = (
         run.purge.judged_records()

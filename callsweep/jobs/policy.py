@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
+from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.functions.times import UTC
-from callsweep.jobs.run import ALL_JOBS, REPORT_SCHEMA, PurgeRun, TableCounts
+from callsweep.jobs.run import ALL_JOBS, REPORT_SCHEMA, ExitStatus, PurgeRun, TableCounts
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.logs import expired_logs, log_manifest
 from callsweep.operators.manifests import LOG_MANIFEST, VOICEMAIL_FILE_MANIFEST, VOICEMAIL_MANIFEST
@@ -48,30 +49,51 @@ def start_policy_run(
     )
 
 
+def run_typed_policy(
+    dataset: Dataset,
+    store: TableStore,
+    days: int | str | None,
+    domains: str | None,
+    exclude: str | None = None,
+    *,
+    as_of: datetime,
+    zone: str = UTC,
+    layout: StorageLayout = DEFAULT_LAYOUT,
+) -> ExitStatus:
+    """Check a policy as an operator typed it and, unless it is rejected, run all jobs under it."""
+    try:
+        policy = parse_policy(dataset.table("domains"), days, domains, exclude)
+    except PolicyRejected as rejection:
+        logger.error("policy rejected, so nothing is written: %s", rejection)
+        return ExitStatus.REJECTED
+    return start_policy_run(dataset, policy, as_of, store, zone=zone, layout=layout).finish()
+
+
 def retention_run(
     spark: SparkSession,
     data_dir: str,
     *,
-    arguments: Sequence[str | None] = presets.STANDARD_ARGUMENTS,
+    days: int | str = presets.STANDARD_POLICY.days,
+    domains: str = ALL_KEYWORD,
+    exclude: str | None = presets.STANDARD_EXCLUSIONS,
     as_of: datetime = presets.AS_OF,
+    layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
     """Check one policy, run all jobs under it, and report the counts of each table.
 
-    ``arguments`` are the days, the domains and, optionally, the exclusions, as typed. If they are
-    rejected, nothing is written and the report shows that nothing was purged.
+    If the policy is rejected, nothing is written and the report shows that nothing was purged.
     """
-    dataset = Dataset(spark, data_dir)
-    try:
-        policy = parse_policy(dataset.table("domains"), *arguments)
-    except PolicyRejected as rejection:
-        logger.error("policy rejected, so nothing is purged: %s", rejection)
+    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
+    status = run_typed_policy(dataset, store, days, domains, exclude, as_of=as_of, layout=layout)
+    if status == ExitStatus.REJECTED:
         names = [*RECORD_TABLE_NAMES, LOG_FILES]
-        sizes = count_each([dataset.table(name) for name in names])
-        lines = [TableCounts(name, size, 0, size, 0) for name, size in zip(names, sizes)]
+        sizes = dict(zip(names, count_each([dataset.table(name) for name in names]), strict=True))
+        lines = [TableCounts(name, size, 0, size, 0) for name, size in sizes.items()]
         return local_rows(spark, lines, REPORT_SCHEMA)
-    run = start_policy_run(dataset, policy, as_of, open_store(spark, output))
-    return run.finish_or_raise().store.table("report")
+    if status == ExitStatus.JOB_FAILED:
+        raise PurgeRun(store).failure()
+    return store.table("report")
 
 
 def clean_recordings_and_cdr(
@@ -110,13 +132,14 @@ def clean_voicemail_messages(
     *,
     policy: Policy = presets.ALL_TENANTS_POLICY,
     as_of: datetime = presets.AS_OF,
+    layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
     """Purge old voicemail, and return each purged message with its directory and file count.
 
     A message whose mailbox is gone or has no number is purged too, but is not ``in_manifest``.
     """
-    run = _run_one_job("voicemail", Dataset(spark, data_dir), policy, as_of, output)
+    run = _run_one_job("voicemail", Dataset(spark, data_dir), policy, as_of, output, layout)
     manifest = run.store.table(VOICEMAIL_MANIFEST).withColumn("in_manifest", F.lit(True))
     file_counts = (
         run.store.table(VOICEMAIL_FILE_MANIFEST)
@@ -158,8 +181,13 @@ def clean_rotated_logs(
 
 
 def _run_one_job(
-    job: str, dataset: Dataset, policy: Policy, as_of: datetime, output: str | None
+    job: str,
+    dataset: Dataset,
+    policy: Policy,
+    as_of: datetime,
+    output: str | None,
+    layout: StorageLayout = DEFAULT_LAYOUT,
 ) -> PurgeRun:
     store = open_store(dataset.spark, output)
-    run = start_policy_run(dataset, policy, as_of, store, jobs={job: ALL_JOBS[job]})
+    run = start_policy_run(dataset, policy, as_of, store, jobs={job: ALL_JOBS[job]}, layout=layout)
     return run.finish_or_raise()

@@ -39,18 +39,20 @@ from callsweep.sources.schemas import (
     MESSAGES,
     RECORD_TABLES,
     RECORDINGS,
+    VOICEMAIL_FILES,
     RecordTable,
     StorageLayout,
 )
 
 logger = logging.getLogger(__name__)
 
+# Each job with the tables that it works on. The record jobs need no storage listing.
 RECORD_JOBS = {
     "recordings_and_cdr": (RECORDINGS.name, CDR.name),
     "fax": (FAX_FILES.name, FAX_LOGS.name),
     "voicemail": (MESSAGES.name,),
 }
-ALL_JOBS = {**RECORD_JOBS, "logs": (LOG_FILES,)}
+ALL_JOBS = {**RECORD_JOBS, "voicemail": (MESSAGES.name, VOICEMAIL_FILES), "logs": (LOG_FILES,)}
 
 REPORT_SCHEMA = (
     "table_name string, rows_before bigint, rows_purged bigint, rows_kept bigint, "
@@ -160,10 +162,14 @@ class PurgeRun:
     def finish_or_raise(self) -> "PurgeRun":
         """``finish``, for a caller that has no use for a partial result."""
         if self.finish() != ExitStatus.OK:
-            errors = {job: self._note(job)["error"] for job in self.unfinished_jobs()}
-            raise RuntimeError(f"the run in {self.store.root} has failed jobs: {errors}")
+            raise self.failure()
         return self
 
+    def failure(self) -> RuntimeError:
+        """An error that tells which jobs have failed, and why."""
+        errors = {job: self._note(job).get("error") for job in self.unfinished_jobs()}
+        return RuntimeError(f"the run in {self.store.root} has failed jobs: {errors}")
+
     def unfinished_jobs(self) -> list[str]:
         """The jobs that failed or were never completed."""
         return [job for job in self.jobs if self._note(job).get("status") != "ok"]
@@ -182,47 +188,43 @@ class PurgeRun:
             self.store.publish(append=staged.parts, notes={f"job:{job}": outcome})
 
     def stage_job(self, job: str) -> StagedJob:
-        """Write one job's outputs without publishing them."""
-        pieces = []
-        if tables := [table for table in RECORD_TABLES if table.name in self.jobs[job]]:
-            pieces.append(self._stage_records(tables))
-        if LOG_FILES in self.jobs[job]:
-            pieces.append(self._stage_logs())
-        return StagedJob(
-            [part for piece in pieces for part in piece.parts],
-            [counts for piece in pieces for counts in piece.counts],
-        )
-
-    def _stage_records(self, tables: Sequence[RecordTable]) -> StagedJob:
-        store, source = self.store, self.purge.source
-        staged = store.stage_all(manifests_of(self.purge, tables, self.layout))
-        manifests = {part.table: part for part in staged}
-        if MESSAGES in tables:
-            directories = store.read(manifests[VOICEMAIL_MANIFEST])
-            matches = match_files(directories, source.table("voicemail_files"))
-            manifests[VOICEMAIL_FILE_MANIFEST] = store.stage(VOICEMAIL_FILE_MANIFEST, matches)
+        """Write one job's manifests and then its survivors, without publishing them."""
+        names, store = self.jobs[job], self.store
+        tables = [table for table in RECORD_TABLES if table.name in names]
+        manifests = manifests_of(self.purge, tables, self.layout)
+        if LOG_FILES in names:
+            manifests[LOG_MANIFEST] = log_manifest(self.expired_logs())
+        parts = {part.table: part for part in store.stage_all(manifests)}
+        if VOICEMAIL_FILES in names:
+            listing = self.purge.source.table(VOICEMAIL_FILES)
+            matches = match_files(store.read(parts[VOICEMAIL_MANIFEST]), listing)
+            parts[VOICEMAIL_FILE_MANIFEST] = store.stage(VOICEMAIL_FILE_MANIFEST, matches)
         survivors = store.stage_all({table.name: self.purge.survivors(table) for table in tables})
+        parts |= {part.table: part for part in survivors}
 
-        def count(pair: tuple[RecordTable, Part]) -> TableCounts:
-            table, kept_rows = pair
-            frames = [source.table(table.name), store.read(kept_rows)]
-            if table.file_columns:
-                frames.append(store.read(manifests[MEDIA_MANIFEST]).where(is_from(table)))
-            elif table == MESSAGES:
-                frames.append(store.read(manifests[VOICEMAIL_MANIFEST]))
-            before, kept, *listed = count_each(frames)
-            return TableCounts(table.name, before, before - kept, kept, sum(listed))
-
-        counts = in_parallel(store.spark, count, zip(tables, survivors, strict=True))
-        return StagedJob([*manifests.values(), *survivors], counts)
+        counts = in_parallel(store.spark, lambda table: self._count_records(table, parts), tables)
+        if LOG_FILES in names:
+            counts.append(self._count_logs())
+        return StagedJob(list(parts.values()), counts)
 
-    def _stage_logs(self) -> StagedJob:
+    def expired_logs(self) -> DataFrame:
+        """The rows of the log listing that this run purges."""
         listing = self.purge.source.table(LOG_FILES)
-        expired = expired_logs(listing, self.log_days, self.purge.plan.as_of, self.layout)
-        manifest = self.store.stage(LOG_MANIFEST, log_manifest(expired))
-        before, purged = count_each([listing, expired])
-        counts = TableCounts(LOG_FILES, before, purged, before - purged, purged)
-        return StagedJob([manifest], [counts])
+        return expired_logs(listing, self.log_days, self.purge.plan.as_of, self.layout)
+
+    def _count_records(self, table: RecordTable, parts: Mapping[str, Part]) -> TableCounts:
+        """Counts of what was in fact written. No column of the records is read for them."""
+        frames = [self.purge.source.table(table.name), self.store.read(parts[table.name])]
+        if table.file_columns:
+            frames.append(self.store.read(parts[MEDIA_MANIFEST]).where(is_from(table)))
+        elif table == MESSAGES:
+            frames.append(self.store.read(parts[VOICEMAIL_MANIFEST]))
+        before, kept, *listed = count_each(frames)
+        return TableCounts(table.name, before, before - kept, kept, sum(listed))
+
+    def _count_logs(self) -> TableCounts:
+        before, purged = count_each([self.purge.source.table(LOG_FILES), self.expired_logs()])
+        return TableCounts(LOG_FILES, before, purged, before - purged, purged)
 
     def _note(self, job: str) -> Mapping:
         return self.store.notes.get(f"job:{job}", {})

@@ -17,7 +17,6 @@ from callsweep.functions.times import (
 )
 from callsweep.jobs.run import PurgeRun
 from callsweep.operators.frames import each_of, union_all
-from callsweep.operators.logs import expired_logs
 from callsweep.plans.schedules import (
     check_policies,
     governing_policy,
@@ -73,6 +72,7 @@ def daily_schedule_run(
     *,
     schedule: str = presets.SCHEDULE_IN_FORCE,
     as_of: datetime = presets.AS_OF,
+    layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
     """Run a schedule over all tables, and report what each of its policies purged.
@@ -80,7 +80,8 @@ def daily_schedule_run(
     The tables are rewritten once, not once per policy. The counts are still those of running the
     policies in order of ``policy_id``, each on what the earlier ones left.
     """
-    run = start_schedule_run(Dataset(spark, data_dir), schedule, as_of, open_store(spark, output))
+    store = open_store(spark, output)
+    run = start_schedule_run(Dataset(spark, data_dir), schedule, as_of, store, layout=layout)
     write_policy_report(run.finish_or_raise())
     return run.store.table("policy_report")
 
@@ -134,12 +135,8 @@ def _purged_by_policy(run: PurgeRun, policies: DataFrame) -> DataFrame:
     purge, plan = run.purge, run.purge.plan
     age = calendar_age_days(F.col("row_time"), instant(plan.as_of), plan.zone)
     records = purge.expired_records().select("table_name", "domain_uuid", age.alias("age_days"))
-    logs = expired_logs(purge.source.table(LOG_FILES), run.log_days, plan.as_of, run.layout)
-    ages = (
-        union_all([records, logs.select(F.lit(LOG_FILES).alias("table_name"), "age_days")])
-        .groupBy("table_name", "domain_uuid", "age_days")
-        .count()
-    )
+    logs = run.expired_logs().select(F.lit(LOG_FILES).alias("table_name"), "age_days")
+    ages = union_all([records, logs]).groupBy("table_name", "domain_uuid", "age_days").count()
     thresholds = union_all(
         [valid_coverage(policies, plan.tenant_days), policies.where(is_valid())]
     ).select("domain_uuid", "policy_id", F.col("retention_days").alias("age_days"))

@@ -14,44 +14,50 @@ def label_chains(links: DataFrame) -> DataFrame:
     ``links`` has one row per ``node`` that has a ``parent``. Following parents leads either to a
     root, which names the group, or into a loop, whose least node does.
 
-    Each node keeps a pointer ``ahead`` and the ``least`` node passed on the way there. Every pass
-    doubles the stride, so a depth of n takes about log2(n) passes, and writes only the nodes that
-    were still open.
+    Each open node keeps a pointer ``ahead`` and the ``least`` node passed on the way there. Every
+    pass doubles the stride, so a depth of n takes about log2(n) passes. A pass reads only what the
+    one before it wrote, so a few deep chains do not cost a shuffle of all nodes each time.
     """
     workspace = Workspace(links.sparkSession, "chains")
-    open_nodes = workspace.keep(
+    nothing = F.lit(None).cast(links.schema["node"].dataType)
+    nodes = workspace.keep(
         links.select(
             "node",
             F.col("parent").alias("ahead"),
             F.col("node").alias("least"),
-            F.lit(None).cast(links.schema["node"].dataType).alias("chain"),
+            nothing.alias("chain"),
         )
     )
-    settled: list[DataFrame] = []
-    while not settled or not open_nodes.isEmpty():
-        advanced = workspace.keep(_advance(open_nodes, union_all([open_nodes, *settled])))
-        settled.append(advanced.where(F.col("chain").isNotNull()))
-        open_nodes = advanced.where(F.col("chain").isNull())
+    is_open = F.col("chain").isNull()
+    settled, targets = [], nodes
+    while not settled or not nodes.where(is_open).isEmpty():
+        nodes = workspace.keep(_advance(nodes.where(is_open), targets))
+        settled.append(nodes.where(~is_open))
+        # Of the nodes that settled earlier, only those just inherited from can be pointed at.
+        earlier = nodes.select(F.col("inherited_from").alias("node"), "chain").dropna()
+        targets = union_all([nodes, earlier.distinct()])
     # Roots have no link of their own, and appear only as the name of their chain.
     members = F.explode(F.array("node", "chain")).alias("node")
-    return union_all(settled).select(members, "chain").distinct()
+    return union_all(settled).select(members, "chain").dropDuplicates(["node"])
 
 
-def _advance(open_nodes: DataFrame, all_nodes: DataFrame) -> DataFrame:
+def _advance(open_nodes: DataFrame, targets: DataFrame) -> DataFrame:
     """Move each pointer to where its target points, and settle the nodes whose end is in sight."""
-    targets = all_nodes.select(
+    by_pointer = targets.select(
         F.col("node").alias("ahead"), F.struct("ahead", "least", "chain").alias("target")
     )
+    inherits = F.col("target.chain").isNotNull()
     # A node that is the least of two successive stretches was passed twice, so the whole loop
     # lies within them and it is the loop's least node.
     chain = (
         F.when(F.col("target").isNull(), F.col("ahead"))
-        .when(F.col("target.chain").isNotNull(), F.col("target.chain"))
+        .when(inherits, F.col("target.chain"))
         .when(F.col("target.least") == F.col("least"), F.col("least"))
     )
-    return join_skewed(open_nodes, targets, ["ahead"], "left").select(
+    return join_skewed(open_nodes, by_pointer, ["ahead"], "left").select(
         "node",
         F.col("target.ahead").alias("ahead"),
         F.least("least", "target.least").alias("least"),
         chain.alias("chain"),
+        F.when(inherits, F.col("ahead")).alias("inherited_from"),
     )

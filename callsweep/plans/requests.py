@@ -25,12 +25,11 @@ class PolicyRejected(ValueError):
 
 
 def parse_policy(
-    tenants: DataFrame, days: str | None, domains: str | None, exclude: str | None = None
+    tenants: DataFrame, days: int | str | None, domains: str | None, exclude: str | None = None
 ) -> Policy:
     """The policy that one set of arguments stands for. Raises ``PolicyRejected``."""
-    request = local_rows(
-        tenants.sparkSession, [(0, None, days, domains, exclude)], SCHEMAS["purge_requests"]
-    )
+    typed = (None if days is None else str(days), domains, exclude)
+    request = local_rows(tenants.sparkSession, [(0, None, *typed)], SCHEMAS["purge_requests"])
     (checked,) = check_requests(request, tenants).withColumns(_policy_columns()).collect()
     if checked.status != ACCEPTED:
         raise PolicyRejected(checked.status, checked.first_unknown)

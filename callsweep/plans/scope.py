@@ -25,11 +25,13 @@ def covers(scope_mode: Column, names: Column, domain_name: Column) -> Column:
     return ((scope_mode == ALL) | (listed == (scope_mode == INCLUDE))).eqNullSafe(True)
 
 
-def tenant_audiences(domain_name: Column) -> Column:
-    """The audiences that a tenant is in."""
-    return F.when(domain_name.isNull(), F.array(F.lit(_UNNAMED_GROUP))).otherwise(
-        F.array(_group_audience(domain_name), name_audience(domain_name))
+def audience_members(domains: DataFrame) -> DataFrame:
+    """One row per tenant (``domain_uuid``, ``domain_name``) and ``audience`` that it is in."""
+    name = F.col("domain_name")
+    audiences = F.when(name.isNull(), F.array(F.lit(_UNNAMED_GROUP))).otherwise(
+        F.array(_group_audience(name), name_audience(name))
     )
+    return domains.select("domain_uuid", name, F.explode(audiences).alias("audience"))
 
 
 def name_audience(domain_name: Column) -> Column:
@@ -39,11 +41,7 @@ def name_audience(domain_name: Column) -> Column:
 
 def covered_tenants(policies: DataFrame, domains: DataFrame) -> DataFrame:
     """One row per policy and tenant (``domain_uuid``, ``domain_name``) that it covers."""
-    members = domains.select(
-        "domain_uuid",
-        "domain_name",
-        F.explode(tenant_audiences(F.col("domain_name"))).alias("audience"),
-    )
+    members = audience_members(domains)
     return (
         join_tenants(_addressed(policies), members, on="audience", sized_by=domains)
         .where(covers(F.col("scope_mode"), F.col("names"), F.col("domain_name")))

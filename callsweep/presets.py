@@ -16,6 +16,4 @@ HALF_YEAR_POLICY = Policy(180, INCLUDE, ("alder.example",))
 FULL_YEAR_POLICY = Policy(365, INCLUDE, ("birch.example", "cedar.example", "dune.example"))
 STANDARD_POLICY = Policy(90, EXCLUDE, HALF_YEAR_POLICY.names + FULL_YEAR_POLICY.names)
 ALL_TENANTS_POLICY = Policy(90)
-
-# The standard policy as an operator types it: days, domains and exclusions.
-STANDARD_ARGUMENTS = (str(STANDARD_POLICY.days), "all", ", ".join(STANDARD_POLICY.names))
+STANDARD_EXCLUSIONS = ", ".join(STANDARD_POLICY.names)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.aggregates import total
+from callsweep.functions.text import ascii_lower
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.sources.dataset import Dataset
@@ -129,7 +130,7 @@ def mailbox_purge_summary(
     Messages are counted before the join, so a crowded mailbox brings one row per tenant to it.
     """
     dataset = Dataset(spark, data_dir)
-    saved = F.translate("message_status", "SAVED", "saved") == "saved"
+    saved = ascii_lower(F.col("message_status")) == "saved"
     counts = (
         Purge.by_policy(dataset, policy, as_of)
         .judged(MESSAGES)

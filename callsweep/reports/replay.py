@@ -12,7 +12,7 @@ nested bands of a Fenwick tree (Fenwick, 1994): a request joins about log2(perio
 stored on time probes two, and a late one a few more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.ml.feature import Bucketizer
@@ -23,7 +23,7 @@ from callsweep.functions.times import age_days, epoch_micros, instant
 from callsweep.operators.asof import aggregate_as_of
 from callsweep.operators.joins import join_tenants
 from callsweep.plans.requests import requested_policies
-from callsweep.plans.scope import covered_audiences, tenant_audiences
+from callsweep.plans.scope import audience_members, covered_audiences
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR
@@ -47,26 +47,21 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
     periods = {days for (days,) in policies.select("retention_days").distinct().collect()}
     bands = _PeriodBands(sorted(periods | {0}))
 
-    # Positions are negated, because the lookups go forward in time.
-    entries = bands.of_request(
-        by_time=-epoch_micros(F.col("requested_at")), by_cutoff=-epoch_micros(F.col("cutoff"))
-    )
-    points = covered_audiences(bands.rank(policies, F.col("retention_days")), domains).select(
-        "audience", F.struct("requested_at", "request_id").alias("value"), F.inline(entries)
+    reached = covered_audiences(policies, domains).select(
+        "audience",
+        F.struct("requested_at", "request_id").alias("value"),
+        *_coordinates(F.col("retention_days"), F.col("requested_at"), F.col("cutoff")),
     )
 
     start = CDR.time()
     stored = F.greatest(start, "insert_date")
-    lookups = bands.of_leg(by_time=-epoch_micros(stored), by_cutoff=-epoch_micros(start))
-    tenants = domains.withColumn("audiences", tenant_audiences(F.col("domain_name")))
-    dated = join_tenants(legs.where(start.isNotNull()), tenants, sized_by=domains)
-    probes = (
-        bands.rank(dated, age_days(start, stored))
-        .select(CDR.key, "audiences", F.inline(lookups))
-        .select(CDR.key, F.explode("audiences").alias("audience"), "band", "position")
+    members = audience_members(domains).drop("domain_name")
+    dated = legs.where(start.isNotNull()).select(
+        CDR.key, "domain_uuid", *_coordinates(age_days(start, stored), stored, start)
     )
+    waiting = join_tenants(dated, members, sized_by=domains).drop("domain_uuid")
     return (
-        aggregate_as_of(probes, points, ["audience", "band"], F.min)
+        aggregate_as_of(bands.probes(waiting), bands.points(reached), ["audience", "band"], F.min)
         .where(F.col("value").isNotNull())
         .groupBy(CDR.key)
         .agg(F.min("value").alias("first"))
@@ -74,52 +69,59 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
     )
 
 
+def _coordinates(days: Column, time: Column, cutoff: Column) -> list[Column]:
+    """What ``_PeriodBands`` places a row by. Times are negated, as the lookups go forward."""
+    return [
+        days.alias("days"),
+        (-epoch_micros(time)).alias("by_time"),
+        (-epoch_micros(cutoff)).alias("by_cutoff"),
+    ]
+
+
 class _PeriodBands:
     """Bands over the ranks 1 to n of the sorted ``periods``, the first of which is 0.
 
-    Band ``b > 0`` is a Fenwick node over the ranks from the shortest period up, and band ``-b``
-    one from the longest down. The second tree is aligned so that all periods but 0 form one band.
+    Band ``b > 0`` is a node of a Fenwick tree over the ranks from the shortest period up, and band
+    ``-b`` a node of one from the longest down. The second tree is padded to a power of two, so
+    that all periods but 0 form a single band.
     """
 
     def __init__(self, periods: Sequence[int]) -> None:
-        self._splits = [float("-inf"), *periods, float("inf")]
-        self._last_rank = len(periods)
-        self._width = 1 << (max(len(periods) - 1, 1) - 1).bit_length()
+        splits = [float("-inf"), *periods, float("inf")]
+        self._ranker = Bucketizer(splits=splits, inputCol="days", outputCol="rank")
+        self._width = 1 << max(len(periods) - 2, 0).bit_length()
         self._bits = range((self._width + 1).bit_length())
 
-    def rank(self, rows: DataFrame, days: Column) -> DataFrame:
-        """``rows`` with ``rank``: how many periods are at most ``days``."""
-        bucketizer = Bucketizer(splits=self._splits, inputCol="days", outputCol="bucket")
-        ranked = bucketizer.transform(rows.withColumn("days", days))
-        return ranked.withColumn("rank", F.col("bucket").cast("int")).drop("days", "bucket")
-
-    def of_request(self, by_time: Column, by_cutoff: Column) -> Column:
-        """The ``band`` and ``position`` entries of the bands that hold a request's rank."""
-
-        def holding(index: Column, last: int) -> Column:
-            nodes = (F.shiftleft(F.shiftright(index - 1, bit) + 1, bit) for bit in self._bits)
-            return F.filter(F.array_distinct(F.array(*nodes)), lambda node: node <= last)
-
-        rank = F.col("rank")
-        short, long = holding(rank, self._last_rank), holding(self._width + 2 - rank, self._width)
-        return self._placed(short, by_time, long, by_cutoff)
-
-    def of_leg(self, by_time: Column, by_cutoff: Column) -> Column:
-        """The entries of bands that tile the ranks up to a leg's rank, and those above it."""
-
-        def tiling(count: Column) -> Column:
-            nodes = (F.shiftleft(F.shiftright(count, bit), bit) for bit in self._bits)
-            return F.array_remove(F.array_distinct(F.array(*nodes)), 0)
-
-        rank = F.col("rank")
-        return self._placed(tiling(rank), by_time, tiling(self._width + 1 - rank), by_cutoff)
-
-    @staticmethod
-    def _placed(short: Column, by_time: Column, long: Column, by_cutoff: Column) -> Column:
-        def entry(band: Column, position: Column) -> Column:
-            return F.struct(band.alias("band"), position.alias("position"))
-
-        return F.concat(
-            F.transform(short, lambda node: entry(node, by_time)),
-            F.transform(long, lambda node: entry(-node, by_cutoff)),
+    def points(self, requests: DataFrame) -> DataFrame:
+        """Each request once for every ``band`` that holds the rank of its days."""
+
+        def holding(index: Column, last: int) -> Iterator[Column]:
+            for bit in self._bits:
+                node = F.shiftleft(F.shiftright(index - 1, bit) + 1, bit)
+                yield F.when((F.getbit(node, F.lit(bit)) == 1) & (node <= last), node)
+
+        rank, width = F.col("rank").cast("int"), self._width
+        return self._placed(requests, holding(rank, width + 1), holding(width + 2 - rank, width))
+
+    def probes(self, legs: DataFrame) -> DataFrame:
+        """Each leg once for every ``band`` that tiles the ranks up to its age, and those above."""
+
+        def tiling(count: Column) -> Iterator[Column]:
+            for bit in self._bits:
+                node = F.shiftleft(F.shiftright(count, bit), bit)
+                yield F.when(F.getbit(node, F.lit(bit)) == 1, node)
+
+        rank = F.col("rank").cast("int")
+        return self._placed(legs, tiling(rank), tiling(self._width + 1 - rank))
+
+    def _placed(
+        self, rows: DataFrame, short: Iterable[Column], long: Iterable[Column]
+    ) -> DataFrame:
+        position = F.when(F.col("band") > 0, F.col("by_time")).otherwise(F.col("by_cutoff"))
+        return (
+            self._ranker.transform(rows)
+            .withColumn("band", F.explode(F.array(*short, *(-node for node in long))))
+            .where(F.col("band").isNotNull())
+            .withColumn("position", position)
+            .drop("days", "rank", "by_time", "by_cutoff")
         )

@@ -60,14 +60,14 @@ def purge_request_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         "tenant_set", epoch_micros(CDR.time()).alias("position"), F.lit(1).alias("value")
     )
     cutoff = F.coalesce(epoch_micros(F.col("cutoff")), F.lit(_BEFORE_ALL_TIMES))
-    terms = Workspace(spark, "request-terms").keep(
-        requested_policies(dataset).select(
-            "request_id", cutoff.alias("position"), F.inline(_signed_sets())
-        )
+    terms = requested_policies(dataset).select(
+        "request_id", cutoff.alias("position"), F.inline(_signed_sets())
+    )
+    sized_terms = Workspace(spark, "request-terms").keep(
+        join_tenants(terms, set_sizes, "left", on="tenant_set", sized_by=domains)
     )
-    counted = aggregate_as_of(terms, points, ["tenant_set"], F.sum)
     return (
-        join_tenants(counted, set_sizes, "left", on="tenant_set", sized_by=domains)
+        aggregate_as_of(sized_terms, points, ["tenant_set"], F.sum)
         .withColumns({name: F.col("sign") * F.col(name) for name in ("tenants", "value")})
         .groupBy("request_id")
         .agg(total("tenants").alias("tenants_covered"), total("value").alias("cdr_rows"))

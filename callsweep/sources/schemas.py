@@ -131,6 +131,7 @@ MEDIA_TABLES = tuple(table for table in RECORD_TABLES if table.file_columns)
 CALLER_TABLES = tuple(table for table in RECORD_TABLES if table.caller_column)
 AUDIO_TABLES = (RECORDINGS, CDR)
 RECORD_TABLE_NAMES = tuple(table.name for table in RECORD_TABLES)
+VOICEMAIL_FILES = "voicemail_files"
 LOG_FILES = "log_files"
 
 

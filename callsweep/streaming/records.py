@@ -1,17 +1,19 @@
 """Streams of call records and recordings.
 
 Exports overlap, so a row may come again in any later batch. Each stream remembers the rows that
-it has seen, and counts a row once however late its copy is.
+it has seen, and counts a row once however late its copy is. A row keeps the period that its
+tenant had when it arrived.
 """
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsweep.functions.times import due_date
+from callsweep.functions.times import days_before, due_date, instant
 from callsweep.operators.media import has_file
 from callsweep.operators.purge import Purge, is_from
 from callsweep.plans.retention import RetentionPlan
@@ -33,7 +35,8 @@ FILE_REFERENCES = RunningTotals(
         "recording_rows": F.sum,
         "cdr_rows": F.sum,
         "last_reference": F.max,
-        "removable": F.bool_and,
+        "last_expiry": F.max,
+        "all_expire": F.bool_and,
     },
 )
 
@@ -52,7 +55,7 @@ def follow_cdr_manifest(
     def stage(batch: DataFrame) -> StagedBatch:
         return StagedBatch(append=[store.stage(CDR_MANIFEST, batch)])
 
-    return follow(first_arrivals(manifest), stage, store, every)
+    return follow(first_arrivals(manifest, [CDR.key]), stage, store, every)
 
 
 def follow_expiry_ledger(
@@ -76,7 +79,8 @@ def follow_expiry_ledger(
             F.when(overdue, 1).otherwise(0).alias("arrived_overdue"),
         )
     )
-    return follow(first_arrivals(entries), partial(EXPIRY_LEDGER.stage_upsert, store), store, every)
+    new_entries = first_arrivals(entries, [CDR.key])
+    return follow(new_entries, partial(EXPIRY_LEDGER.stage_upsert, store), store, every)
 
 
 def follow_file_references(
@@ -86,25 +90,35 @@ def follow_file_references(
     store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start tracking in ``FILE_REFERENCES`` the rows that name each audio file.
-
-    A file is ``removable`` while all of them have expired, so a late kept row withdraws that.
-    """
+    """Start tracking the rows that name each audio file, for ``read_file_references``."""
+    expiry = days_before(F.col("row_time"), -F.col("retention_days"))
     owners = (
         Purge(Frames({RECORDINGS.name: recordings, CDR.name: legs}), _stored(plan, store))
         .judged_records(AUDIO_TABLES)
         .where(has_file())
         .select(
+            "table_name",
             "row_uuid",
             "file_path",
             is_from(RECORDINGS).cast("int").alias("recording_rows"),
             is_from(CDR).cast("int").alias("cdr_rows"),
             F.col("row_time").alias("last_reference"),
-            F.col("purged").alias("removable"),
+            expiry.alias("last_expiry"),
+            expiry.isNotNull().alias("all_expire"),
         )
     )
-    upsert = partial(FILE_REFERENCES.stage_upsert, store)
-    return follow(first_arrivals(owners), upsert, store, every)
+    new_owners = first_arrivals(owners, ["table_name", "row_uuid"])
+    return follow(new_owners, partial(FILE_REFERENCES.stage_upsert, store), store, every)
+
+
+def read_file_references(store: TableStore, as_of: datetime) -> DataFrame:
+    """Each tracked file with the rows that name it, and whether it is ``removable`` at ``as_of``.
+
+    It is once all those rows have expired, so a late row that has not withdraws that again.
+    """
+    removable = F.col("all_expire") & (F.col("last_expiry") <= instant(as_of))
+    files = FILE_REFERENCES.read(store)
+    return files.withColumn("removable", removable).drop("all_expire", "last_expiry")
 
 
 def _stored(plan: RetentionPlan, store: TableStore) -> RetentionPlan:

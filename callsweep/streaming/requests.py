@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callsweep.functions.times import UNIX_EPOCH, instant
 from callsweep.jobs.intake import stage_checked_requests
 from callsweep.plans.requests import as_policies
-from callsweep.plans.scope import covered_audiences, tenant_audiences
+from callsweep.plans.scope import audience_members, covered_audiences
 from callsweep.sinks.store import TableStore
 from callsweep.streaming.runner import StagedBatch, follow
 
@@ -23,9 +23,7 @@ def follow_request_cutoffs(
     therefore never moves back, and the lowest ``request_id`` with it. Requests that reach back
     before 1970 are left out. Invalid requests are quarantined in ``rejected_requests``.
     """
-    members = domains.select(
-        "domain_uuid", F.explode(tenant_audiences(F.col("domain_name"))).alias("audience")
-    )
+    members = audience_members(domains).drop("domain_name")
 
     def stage(batch: DataFrame) -> StagedBatch:
         accepted, rejected = stage_checked_requests(batch, domains, store)

@@ -1,6 +1,7 @@
 """Reading arriving files, telling new rows from copies, and storing each batch exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,8 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from callsweep.sinks.store import Part, TableStore
 from callsweep.sources.schemas import SCHEMAS
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StagedBatch(NamedTuple):
@@ -34,19 +39,20 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     )
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, only in the batch that first brings it.
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of a stream per ``key``, only in the batch that first brings it.
 
     ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges
     them first. The current time is the batch's own, which is saved with the stream's progress, so
     a row is new as long as all its sightings are in one batch.
     """
+    others = (F.first(name).alias(name) for name in rows.columns if name not in key)
     return (
         rows.withColumn("seen_at", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .groupBy(*key)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"), *others)
         .where("is_new")
-        .drop("is_new")
+        .select(rows.columns)
     )
 
 
@@ -77,14 +83,21 @@ def follow(
         .option("checkpointLocation", f"{store.root}/_progress")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    with _session_defaults(rows.sparkSession, _STATE_SETTINGS):
         return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set those ``settings`` that are unset, for as long as a stream needs to take its copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,9 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from callsweep.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from callsweep.session import local_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "4",
     }
-    return local_session(4, settings)
+    return local_session(8, settings)
 
 
 @pytest.fixture
@@ -44,10 +44,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Makes small tables take the way of large ones: nothing is broadcast and keys are salted."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 0, HOT_KEY_SETTING: 2}
-    )
+    """Applies ``AS_IF_LARGE`` for the length of one test."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

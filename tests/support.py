@@ -11,11 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from callsweep.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from callsweep.presets import AS_OF
 from callsweep.sources.schemas import SCHEMAS
 
 TICK = timedelta(microseconds=1)
 
+# With these settings small tables go the way of large ones: no broadcasts, and salted keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_LIMIT_SETTING: 0,
+    HOT_KEY_SETTING: 2,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
@@ -86,7 +94,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = (Counter(zip(*t.to_pydict().values())) for t in (found, expected))
     surplus, lacking = list(found_rows - expected_rows), list(expected_rows - found_rows)
-    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+    assert not surplus and not lacking, f"{data_dir}: surplus {surplus[:3]}, lacking {lacking[:3]}"
     return found.num_rows
 
 

@@ -3,15 +3,19 @@
 import pytest
 
 from callsweep.catalog import NAMED_JOBS
+from callsweep.parallel import in_parallel
 from callsweep.plain_sql import plain_sql, sql_path
-from tests.support import assert_matches_sql, given_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, given_tables
 
 WITH_SQL = [name for name, job in NAMED_JOBS.items() if sql_path(job).exists()]
 
 
-def matching_rows(spark, name, data_dir):
-    job = NAMED_JOBS[name]
-    return assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
+@pytest.fixture(scope="module")
+def spark_as_if_large(spark):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 def test_only_estimates_and_samples_lack_sql():
@@ -24,15 +28,12 @@ def test_only_estimates_and_samples_lack_sql():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_shared_tables(spark, name):
-    assert matching_rows(spark, name, given_tables("sf0.01")) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_without_broadcasts(spark, as_if_large, awkward_dir, name):
-    assert matching_rows(spark, name, awkward_dir) > 0
+def test_on_shared_awkward_and_empty_tables(spark, spark_as_if_large, awkward_dir, empty_dir, name):
+    job = NAMED_JOBS[name]
+    sessions = {given_tables("sf0.01"): spark, awkward_dir: spark_as_if_large, empty_dir: spark}
 
+    def matching_rows(data_dir):
+        return assert_matches_sql(job(sessions[data_dir], data_dir), plain_sql(job), data_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    matching_rows(spark, name, empty_dir)
+    shared, awkward, _ = in_parallel(spark, matching_rows, sessions)
+    assert shared > 0 and awkward > 0

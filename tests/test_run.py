@@ -75,15 +75,15 @@ def test_manifests_are_complete_before_survivors_are_written(dataset, store, mon
         return part
 
     monkeypatch.setattr(store, "stage", recorded)
-    jobs = {"both": ["xml_cdr", "voicemail_messages"]}
+    jobs = {"both": ["xml_cdr", "voicemail_messages", "voicemail_files"]}
     start_policy_run(dataset, Policy(90), AS_OF, store, jobs=jobs).finish_or_raise()
     manifests = ("media_manifest", "voicemail_manifest", "voicemail_file_manifest")
     last_manifest = max(events.index(f"end {name}") for name in manifests)
-    assert last_manifest < min(events.index(f"begin {name}") for name in jobs["both"])
+    assert last_manifest < min(events.index(f"begin {name}") for name in jobs["both"][:2])
 
 
 def test_a_rejected_policy_writes_and_purges_nothing(spark, dataset, output):
-    report = retention_run(spark, dataset.folder, arguments=("0", "all", "typo"), output=output)
+    report = retention_run(spark, dataset.folder, days=0, exclude="typo", output=output)
     assert rows_of(report) == [(name, size, 0, size, 0) for name, size, *_ in FULL_REPORT]
     assert not Path(output).exists()
 
@@ -112,7 +112,7 @@ def test_a_job_that_fails_midway_publishes_nothing_and_is_redone_alone(spark, da
 def test_a_named_job_does_not_hide_a_failure(spark, dataset):
     Path(dataset.folder, "log_files.parquet").write_text("damage made up for the test")
     with pytest.raises(RuntimeError, match="logs"):
-        retention_run(spark, dataset.folder, arguments=("90", "all"))
+        retention_run(spark, dataset.folder, exclude=None)
 
 
 def test_a_stopped_run_keeps_its_tenants_and_a_further_restart_changes_nothing(

@@ -16,10 +16,10 @@ from callsweep.sinks.store import TableStore
 from callsweep.streaming.records import (
     CDR_MANIFEST,
     EXPIRY_LEDGER,
-    FILE_REFERENCES,
     follow_cdr_manifest,
     follow_expiry_ledger,
     follow_file_references,
+    read_file_references,
 )
 from callsweep.streaming.requests import CUTOFFS, follow_request_cutoffs
 from callsweep.streaming.runner import read_arrivals
@@ -60,9 +60,9 @@ def domains(spark):
 def catch_up(spark, inbox, domains, output):
     """Starts a stream afresh from its saved progress, and lets it work off what has arrived."""
 
-    def run(follow, *tables):
+    def run(follow, *tables, days=90):
         takes_plan = follow is not follow_request_cutoffs
-        tenants = Policy(90).plan(domains, AS_OF) if takes_plan else domains
+        tenants = Policy(days).plan(domains, AS_OF) if takes_plan else domains
         follow(*map(inbox.stream, tables), tenants, TableStore(spark, output)).awaitTermination()
         return TableStore(spark, output)
 
@@ -109,7 +109,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(inbox, catch_up, monkeypatch,
 def test_a_late_kept_row_withdraws_removability(inbox, catch_up, as_if_large):
     def files():
         store = catch_up(follow_file_references, "call_recordings", "xml_cdr")
-        return rows_of(FILE_REFERENCES.read(store))
+        return rows_of(read_file_references(store, AS_OF))
 
     inbox.deliver("call_recordings", FIRST)
     inbox.deliver("xml_cdr", FIRST, SECOND)
@@ -118,6 +118,26 @@ def test_a_late_kept_row_withdraws_removability(inbox, catch_up, as_if_large):
     assert files() == [("/rec/own.wav", 0, 1, OLD, True), ("/rec/room.wav", 1, 2, OLD, False)]
 
 
+def test_a_file_becomes_removable_with_time_and_a_new_period_doubles_no_row(inbox, catch_up):
+    inbox.deliver("call_recordings")
+    inbox.deliver("xml_cdr", FIRST)
+    catch_up(follow_file_references, "call_recordings", "xml_cdr", days=80)
+    inbox.deliver("xml_cdr", FIRST)
+    store = catch_up(follow_file_references, "call_recordings", "xml_cdr", days=70)
+    for as_of, removable in {days_ago(10) - TICK: False, days_ago(10): True}.items():
+        files = read_file_references(store, as_of)
+        assert rows_of(files, "cdr_rows", "removable") == [(1, removable)]
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, inbox, domains, output):
+    inbox.deliver("xml_cdr", FIRST)
+    settings, plan = spark.conf.getAll, Policy(90).plan(domains, AS_OF)
+    stream = follow_cdr_manifest(inbox.stream("xml_cdr"), plan, TableStore(spark, output))
+    stream.awaitTermination()
+    assert "rocksdb" in stream.lastProgress.json
+    assert spark.conf.getAll == settings
+
+
 def test_a_requested_cutoff_never_moves_back(inbox, catch_up):
     inbox.deliver("purge_requests", (5, AS_OF, "30", "all", "b.test"), (6, AS_OF, "x", "all"))
     catch_up(follow_request_cutoffs, "purge_requests")
