@@ -1,8 +1,7 @@
 """The command line. Exit status: 0 done, 2 bad usage, 3 policy rejected, 4 some job failed."""
 
-import inspect
+import json
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -10,38 +9,18 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from callsweep import presets
-from callsweep.audits.verification import run_findings
+from callsweep import commands, presets
 from callsweep.catalog import NAMED_JOBS
-from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.functions.times import UTC, as_utc
-from callsweep.jobs.live_database import purge_database
-from callsweep.jobs.policy import run_typed_policy
-from callsweep.jobs.run import ExitStatus, PurgeRun
-from callsweep.jobs.schedule import start_schedule_run, write_policy_report
-from callsweep.plans.requests import PolicyRejected, parse_policy
-from callsweep.plans.schedules import is_valid, schedule_plan
+from callsweep.jobs.run import ExitStatus
+from callsweep.plans.requests import PolicyRejected
 from callsweep.session import build_session
 from callsweep.sinks.store import TableStore
 from callsweep.sources.database import Database
-from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import CDR, RECORDINGS, SCHEMAS, StorageLayout, schema_of
-from callsweep.sources.storage_tree import Mounts, scan_storage
-from callsweep.sources.text_export import load_export
-from callsweep.streaming import records, requests
-from callsweep.streaming.runner import read_arrivals
+from callsweep.sources.schemas import RECORD_TABLE_NAMES, SCHEMAS, StorageLayout
 
 logger = logging.getLogger(__name__)
 
-PASSWORD_VARIABLE = "CALLSWEEP_DB_PASSWORD"
-
-_STREAMS = {
-    "cdr_manifest": (records.follow_cdr_manifest, [CDR.name]),
-    "expiry_ledger": (records.follow_expiry_ledger, [CDR.name]),
-    "file_references": (records.follow_file_references, [RECORDINGS.name, CDR.name]),
-    "request_cutoffs": (requests.follow_request_cutoffs, ["purge_requests"]),
-}
-
 Command = Callable[[Namespace, TableStore], ExitStatus]
 
 
@@ -55,130 +34,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return ExitStatus.REJECTED
 
 
-def _run(options: Namespace, store: TableStore) -> ExitStatus:
-    """Purge all record tables and the rotated logs under one policy."""
-    status = run_typed_policy(
-        Dataset(store.spark, options.data),
-        store,
-        options.days,
-        options.domains,
-        options.exclude,
-        as_of=options.as_of,
-        zone=options.zone,
-        layout=_layout(options),
-    )
-    if status != ExitStatus.REJECTED:
-        store.table("report").show(truncate=False)
-    return status
-
-
-def _schedule(options: Namespace, store: TableStore) -> ExitStatus:
-    """Purge under all valid policies of a schedule."""
-    dataset = Dataset(store.spark, options.data)
-    settings = {"zone": options.zone, "layout": _layout(options)}
-    run = start_schedule_run(dataset, options.schedule, options.as_of, store, **settings)
-    print("Invalid policies, which are skipped:")
-    store.table("policies").where(~is_valid()).select("policy_id", "problem").show()
-    return _finish(run)
-
-
-def _resume(options: Namespace, store: TableStore) -> ExitStatus:
-    """Finish a run that failed or was stopped, with its original settings."""
-    return _finish(PurgeRun(store))
-
-
-def _verify(options: Namespace, store: TableStore) -> ExitStatus:
-    """Check a finished run's survivors against its input; any finding counts as a failure."""
-    store.save(findings=run_findings(PurgeRun(store)))
-    findings = store.table("findings")
-    findings.groupBy("table_name", "finding").count().show()
-    return ExitStatus.OK if findings.isEmpty() else ExitStatus.JOB_FAILED
-
-
-def _job(options: Namespace, store: TableStore) -> ExitStatus:
-    """Run a named job or report, and publish its result under that name."""
-    job = NAMED_JOBS[options.name]
-    taken = inspect.signature(job).parameters
-    settings = {
-        "as_of": options.as_of,
-        "schedule": options.schedule,
-        "layout": _layout(options),
-        "output": options.output,
-    }
-    if taken.keys() & {"policy", "days"}:
-        scoped = taken.keys() & {"policy", "domains", "names"}
-        typed = {"domains": options.domains if scoped else ALL_KEYWORD, "exclude": options.exclude}
-        tenants = Dataset(store.spark, options.data).table("domains")
-        policy = parse_policy(tenants, options.days, **typed)
-        settings |= {"policy": policy, "days": policy.days, "names": policy.names, **typed}
-    result = job(store.spark, options.data, **{k: v for k, v in settings.items() if k in taken})
-    store = TableStore(store.spark, store.root)
-    store.save(**{options.name: result})
-    store.table(options.name).show(truncate=False)
-    return ExitStatus.OK
-
-
-def _database(options: Namespace, store: TableStore) -> ExitStatus:
-    """Delete the expired rows from the live database, after listing their files."""
-    password = os.environ.get(PASSWORD_VARIABLE)
-    properties = {} if password is None else {"password": password}
-    database = Database(store.spark, options.url, properties, options.table_prefix, options.slices)
-    settings = {"zone": options.zone, "layout": _layout(options)}
-    policy = parse_policy(database.table("domains"), options.days, options.domains, options.exclude)
-    purge_database(database, policy, options.as_of, store, **settings).show()
-    return ExitStatus.OK
-
-
-def _follow(options: Namespace, store: TableStore) -> ExitStatus:
-    """Follow the files that arrive in INBOX/<table>, under the policies of a schedule."""
-    spark, dataset = store.spark, Dataset(store.spark, options.data)
-    follow, tables = _STREAMS[options.name]
-    streams = [
-        read_arrivals(spark, table, f"{options.inbox}/{table}", options.files_per_batch)
-        for table in tables
-    ]
-    if follow is requests.follow_request_cutoffs:
-        tenants = dataset.table("domains")
-    else:
-        tenants = schedule_plan(dataset, options.schedule, options.as_of)
-    follow(*streams, tenants, store, options.every).awaitTermination()
-    return ExitStatus.OK
-
-
-def _scan(options: Namespace, store: TableStore) -> ExitStatus:
-    """Walk the mounted storage and publish the three file listings."""
-    scan_storage(store, Mounts(options.shared_mount, options.nodes_mount), _layout(options))
-    return ExitStatus.OK
-
-
-def _load(options: Namespace, store: TableStore) -> ExitStatus:
-    """Append a delimited text export to a typed table, setting unreadable records aside."""
-    loaded = load_export(options.export, schema_of(options.table), store, options.table)
-    loaded.groupBy("status").count().show()
-    return ExitStatus.OK
-
-
-def _folders(options: Namespace, store: TableStore) -> ExitStatus:
-    """Print the folders of each published table, and those that are no longer in use."""
-    for table in store.table_names():
-        for part in store.parts(table):
-            for folder in store.folders_of(part):
-                print(f"{table}\t{folder}")
-    for folder in store.unused_folders():
-        print(f"(unused)\t{folder}")
-    return ExitStatus.OK
-
-
-def _finish(run: PurgeRun) -> ExitStatus:
-    status = run.finish()
-    if status == ExitStatus.OK:
-        write_policy_report(run)
-    run.store.table("report").show(truncate=False)
-    return status
-
-
-def _layout(options: Namespace) -> StorageLayout:
-    return StorageLayout(*(getattr(options, setting.name) for setting in fields(StorageLayout)))
+def _time(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else a time."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, _time(value)
 
 
 def _parser() -> ArgumentParser:
@@ -186,7 +52,7 @@ def _parser() -> ArgumentParser:
     data.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     time.add_argument(
         "--as-of",
-        type=lambda text: as_utc(datetime.fromisoformat(text)),
+        type=_time,
         default=as_utc(datetime.now(timezone.utc)),
         help="ISO time from which ages are counted, UTC unless it has an offset (default: now)",
     )
@@ -199,34 +65,56 @@ def _parser() -> ArgumentParser:
         layout.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default)
 
     parser = ArgumentParser(prog="callsweep", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *groups: ArgumentParser) -> ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
-        added = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
+        name, purpose = command.__name__, command.__doc__
+        added = subparsers.add_parser(name, parents=groups, help=purpose, description=purpose)
         added.add_argument("--output", required=True, help="folder of the published tables")
         added.set_defaults(command=command)
         return added
 
-    add(_run, data, policy, time, zone, layout)
-    add(_schedule, data, schedule, time, zone, layout)
-    add(_resume)
-    add(_verify)
-    add(_job, data, policy, schedule, time, layout).add_argument("name", choices=NAMED_JOBS)
-    database = add(_database, policy, time, zone, layout)
-    database.add_argument("--url", required=True, help=f"JDBC URL; password in {PASSWORD_VARIABLE}")
+    add(commands.run, data, policy, time, zone, layout)
+    add(commands.schedule, data, schedule, time, zone, layout)
+    add(commands.resume)
+    add(commands.verify)
+    add(commands.orders)
+
+    job = add(commands.job, data, policy, schedule, time, layout)
+    job.add_argument("name", choices=NAMED_JOBS, metavar="NAME", help="one of: %(choices)s")
+    job.add_argument(
+        "--set",
+        dest="settings",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further keyword setting of the job, as JSON or an ISO time",
+    )
+
+    for command in (commands.archive, commands.restore):
+        add(command, data, policy, time, zone).add_argument("table", choices=RECORD_TABLE_NAMES)
+
+    database = add(commands.database, policy, time, zone, layout)
+    database.add_argument(
+        "--url", required=True, help=f"JDBC URL; the password is in ${commands.PASSWORD_VARIABLE}"
+    )
     database.add_argument("--table-prefix", default=Database.table_prefix)
     database.add_argument("--slices", type=int, default=Database.slices, help="reads per table")
-    follow = add(_follow, data, schedule, time)
-    follow.add_argument("name", choices=_STREAMS)
+
+    follow = add(commands.follow, data, schedule, time)
+    follow.add_argument("name", choices=commands.STREAMS)
     follow.add_argument("--inbox", required=True)
     follow.add_argument("--files-per-batch", type=int, default=1000)
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    scan = add(_scan, layout)
+
+    scan = add(commands.scan, layout)
     scan.add_argument("--shared-mount", default="", help="where the media storage's / is mounted")
     scan.add_argument("--nodes-mount", required=True, help="folder with each server's / in it")
-    load = add(_load)
+
+    load = add(commands.load)
     load.add_argument("table", choices=SCHEMAS)
     load.add_argument("--export", required=True, help="folder of the text files")
-    add(_folders)
+
+    add(commands.folders)
     return parser

@@ -37,7 +37,7 @@ def archive_expired(
     store.publish(replace=stage_survivors(purge, table, store), append=[archived])
 
 
-def restore(store: TableStore, table: RecordTable, plan: RetentionPlan) -> None:
+def restore_archived(store: TableStore, table: RecordTable, plan: RetentionPlan) -> None:
     """Copy back the archived rows that ``plan`` covers but would not have purged.
 
     The archive keeps them. Rows that are live already are skipped, so a second restore changes
@@ -74,7 +74,7 @@ def archive_and_restore_cdr(
     domains = dataset.table("domains")
     archive_expired(dataset, store, CDR, policy.plan(domains, as_of))
     for _ in range(2):
-        restore(store, CDR, correction.plan(domains, as_of))
+        restore_archived(store, CDR, correction.plan(domains, as_of))
 
     def keys(name: str, live: bool) -> DataFrame:
         return store.table(name).select("domain_uuid", CDR.key, F.lit(live).alias("is_live"))

@@ -7,7 +7,9 @@ WITH owners(file_kind, node_name, file_path, gone) AS (
     SELECT 'log', node_name, dir_path || '/' || file_name, purged FROM rotated_logs
 )
 SELECT file_kind, node_name, file_path,
-    coalesce(any_value(problem), if(bool_and(gone), 'remove', 'still_needed')) AS decision
+    CASE WHEN NOT regexp_full_match(node_name, '\w[\w.-]*') THEN 'odd_node_name'
+        ELSE coalesce(any_value(problem), if(bool_and(gone), 'remove', 'still_needed'))
+    END AS decision
 FROM owners JOIN path_problems USING (file_kind, file_path)
-GROUP BY ALL
+GROUP BY file_kind, node_name, file_path
 HAVING bool_or(gone)

@@ -166,9 +166,9 @@ class PurgeRun:
         return self
 
     def failure(self) -> RuntimeError:
-        """An error that tells which jobs have failed, and why."""
+        """An error that tells which jobs have not finished, and why."""
         errors = {job: self._note(job).get("error") for job in self.unfinished_jobs()}
-        return RuntimeError(f"the run in {self.store.root} has failed jobs: {errors}")
+        return RuntimeError(f"the run in {self.store.root} has unfinished jobs: {errors}")
 
     def unfinished_jobs(self) -> list[str]:
         """The jobs that failed or were never completed."""

@@ -1,9 +1,10 @@
 """Runs of a whole schedule, and the cutoff table that a schedule comes down to."""
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsweep import presets
@@ -29,6 +30,8 @@ from callsweep.sinks.store import TableStore, open_store
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import DEFAULT_LAYOUT, LOG_FILES, RECORD_TABLE_NAMES, StorageLayout
 
+logger = logging.getLogger(__name__)
+
 
 def start_schedule_run(
     dataset: Dataset,
@@ -46,7 +49,11 @@ def start_schedule_run(
     """
     staged = store.stage("policies", check_policies(dataset, schedule))
     policies = store.read(staged)
-    (least_days,) = policies.where(is_valid()).agg(F.min("retention_days")).first()
+    least_days, invalid = policies.agg(_least_valid_days(), F.count_if(~is_valid())).first()
+    if invalid:
+        logger.warning("skipping %d invalid policies; the table 'policies' says why", invalid)
+    if least_days is None:
+        logger.warning("schedule %s has no valid policy, so nothing is purged", schedule)
     plan = plan_of_policies(policies, dataset.table("domains"), as_of, zone)
     return PurgeRun.start(
         dataset,
@@ -102,8 +109,7 @@ def resolve_tenant_cutoffs(
     policies = check_policies(dataset)
     # A placeholder policy per schedule gives every tenant a row, and carries the log period.
     placeholders = policies.groupBy("schedule_name").agg(
-        F.min(F.when(is_valid(), F.col("retention_days"))).alias("log_days"),
-        F.lit(ALL).alias("scope_mode"),
+        _least_valid_days().alias("log_days"), F.lit(ALL).alias("scope_mode")
     )
     candidates = union_all([policies.where(is_valid()), placeholders])
     period_seconds = F.col("governing.retention_days").cast("bigint") * SECONDS_PER_DAY
@@ -126,6 +132,10 @@ def resolve_tenant_cutoffs(
     return store.table("tenant_cutoffs")
 
 
+def _least_valid_days() -> Column:
+    return F.min(F.when(is_valid(), F.col("retention_days")))
+
+
 def _purged_by_policy(run: PurgeRun, policies: DataFrame) -> DataFrame:
     """Credit each purged row to the first of its tenant's policies for which it is old enough.
 

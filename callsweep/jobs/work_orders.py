@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.paths import join_path, path_problem
+from callsweep.jobs.run import PurgeRun
 from callsweep.operators.frames import union_all
 from callsweep.operators.logs import expired_logs, log_manifest
 from callsweep.operators.media import file_owners
 from callsweep.operators.purge import Purge
 from callsweep.operators.voicemail import mailbox_directories, match_files
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import open_store
+from callsweep.sinks.store import TableStore, open_store
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import DEFAULT_LAYOUT, LOG_FILES, MESSAGES, StorageLayout
 
@@ -33,23 +34,40 @@ def removal_work_orders(
     layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
-    """Every media, voicemail and log file that a policy reaches, once, with a ``decision``.
+    """Every file that a policy reaches, screened and listed by ``write_work_orders``."""
+    dataset = Dataset(spark, data_dir)
+    purge = Purge.by_policy(dataset, policy, as_of)
+    old_logs = expired_logs(dataset.table(LOG_FILES), policy.days, as_of, layout)
+    return write_work_orders(purge, old_logs, layout, open_store(spark, output))
+
+
+def write_run_orders(run: PurgeRun) -> DataFrame:
+    """``write_work_orders`` for a run, which must have dropped all its rows first."""
+    if run.unfinished_jobs():
+        raise run.failure()
+    return write_work_orders(run.purge, run.expired_logs(), run.layout, run.store)
+
+
+def write_work_orders(
+    purge: Purge, old_logs: DataFrame, layout: StorageLayout, store: TableStore
+) -> DataFrame:
+    """Publish and return each media, voicemail and log file that is due, with a ``decision``.
 
     The decision is ``remove``, ``still_needed`` if a kept record also owns the file, or what is
     unsafe about its path. The paths to remove are also written as NUL-terminated text, ready for
     ``xargs -0``: to ``orders/shared`` and, for logs, as ``<server><path>`` to ``orders/nodes``.
     """
-    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
-    purge = Purge.by_policy(dataset, policy, as_of)
-    old_logs = expired_logs(dataset.table(LOG_FILES), policy.days, as_of, layout)
     logs = log_manifest(old_logs).withColumns({"purged_rows": F.lit(1), "kept_rows": F.lit(0)})
     decided = [
         _decide(file_owners(purge), "media", layout.media_root),
         _decide(_voicemail_owners(purge, layout), "voicemail", layout.voicemail_root),
         _decide(logs, "log", layout.log_dir),
     ]
+    # A server's name becomes a directory of the order, so it must not lead anywhere else.
+    odd_node = ~F.col("node_name").rlike(r"\A\w[\w.-]*\z")
+    decision = F.when(odd_node, "odd_node_name").otherwise(F.col("decision")).alias("decision")
     staged = store.stage(
-        "work_orders", union_all(decided).select("file_kind", "node_name", "file_path", "decision")
+        "work_orders", union_all(decided).select("file_kind", "node_name", "file_path", decision)
     )
     due = store.read(staged).where(F.col("decision") == REMOVE)
     shared = F.col("node_name").isNull()

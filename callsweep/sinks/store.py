@@ -11,6 +11,7 @@ Nothing is overwritten or removed. A store takes one writing process at a time.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -27,6 +28,8 @@ from callsweep.sinks import filesystem
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import TableSource
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Part:
@@ -190,4 +193,6 @@ class LatestTables:
 
 def open_store(spark: SparkSession, output: str | None) -> TableStore:
     """The store at ``output``, or a new one in the shared scratch space."""
-    return TableStore(spark, output or Workspace(spark, "output").path)
+    store = TableStore(spark, output or Workspace(spark, "output").path)
+    logger.info("outputs go to %s", store.root)
+    return store

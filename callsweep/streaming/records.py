@@ -7,7 +7,6 @@ tenant had when it arrived.
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,13 @@ from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import TableStore
 from callsweep.sources.dataset import Frames
 from callsweep.sources.schemas import AUDIO_TABLES, CDR, RECORDINGS
-from callsweep.streaming.runner import RunningTotals, StagedBatch, first_arrivals, follow
+from callsweep.streaming.runner import (
+    RunningTotals,
+    StagedBatch,
+    first_arrivals,
+    follow,
+    stage_appended,
+)
 
 CDR_MANIFEST = "cdr_manifest"
 EXPIRY_LEDGER = RunningTotals(
@@ -53,9 +58,9 @@ def follow_cdr_manifest(
     )
 
     def stage(batch: DataFrame) -> StagedBatch:
-        return StagedBatch(append=[store.stage(CDR_MANIFEST, batch)])
+        return stage_appended(store, [store.stage(CDR_MANIFEST, batch)])
 
-    return follow(first_arrivals(manifest, [CDR.key]), stage, store, every)
+    return follow(CDR_MANIFEST, first_arrivals(manifest, [CDR.key]), stage, store, every)
 
 
 def follow_expiry_ledger(
@@ -79,8 +84,7 @@ def follow_expiry_ledger(
             F.when(overdue, 1).otherwise(0).alias("arrived_overdue"),
         )
     )
-    new_entries = first_arrivals(entries, [CDR.key])
-    return follow(new_entries, partial(EXPIRY_LEDGER.stage_upsert, store), store, every)
+    return EXPIRY_LEDGER.follow(first_arrivals(entries, [CDR.key]), store, every)
 
 
 def follow_file_references(
@@ -107,8 +111,7 @@ def follow_file_references(
             expiry.isNotNull().alias("all_expire"),
         )
     )
-    new_owners = first_arrivals(owners, ["table_name", "row_uuid"])
-    return follow(new_owners, partial(FILE_REFERENCES.stage_upsert, store), store, every)
+    return FILE_REFERENCES.follow(first_arrivals(owners, ["table_name", "row_uuid"]), store, every)
 
 
 def read_file_references(store: TableStore, as_of: datetime) -> DataFrame:

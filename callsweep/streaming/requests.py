@@ -9,7 +9,7 @@ from callsweep.jobs.intake import stage_checked_requests
 from callsweep.plans.requests import as_policies
 from callsweep.plans.scope import audience_members, covered_audiences
 from callsweep.sinks.store import TableStore
-from callsweep.streaming.runner import StagedBatch, follow
+from callsweep.streaming.runner import StagedBatch, follow, stage_appended
 
 CUTOFFS = "requested_cutoffs"
 
@@ -33,9 +33,10 @@ def follow_request_cutoffs(
         )
         arrived = _furthest(reached, "audience").join(members, "audience").drop("audience")
         cutoffs = _furthest(store.with_published(CUTOFFS, arrived), "domain_uuid")
-        return StagedBatch(replace=[store.stage(CUTOFFS, cutoffs)], append=[accepted, rejected])
+        compacted, appended = stage_appended(store, [accepted, rejected])
+        return StagedBatch([store.stage(CUTOFFS, cutoffs), *compacted], appended)
 
-    return follow(requests, stage, store, every)
+    return follow(CUTOFFS, requests, stage, store, every)
 
 
 def _furthest(cutoffs: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from callsweep.sinks.store import Part, TableStore
 from callsweep.sources.schemas import SCHEMAS
 
+MOST_PARTS = 100
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +29,17 @@ class StagedBatch(NamedTuple):
     append: Sequence[Part] = ()
 
 
+def stage_appended(
+    store: TableStore,
+    parts: Sequence[Part],
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StagedBatch:
+    """Append ``parts`` to their tables, rewriting a table through ``merge`` once it has many."""
+    crowded = [part for part in parts if len(store.parts(part.table)) >= MOST_PARTS]
+    compacted = {p.table: merge(store.read(*store.parts(p.table), p)) for p in crowded}
+    return StagedBatch(store.stage_all(compacted), [part for part in parts if part not in crowded])
+
+
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream in the schema of ``table``.
 
@@ -57,6 +70,7 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def follow(
+    name: str,
     rows: DataFrame,
     stage_batch: Callable[[DataFrame], StagedBatch],
     store: TableStore,
@@ -64,15 +78,17 @@ def follow(
 ) -> StreamingQuery:
     """Start publishing what ``stage_batch`` makes of each batch, saving progress in ``store``.
 
-    A batch's number is published with its results, so a batch that is replayed after a crash is
-    not stored twice. The stream looks for new files ``every`` so often, such as ``"5 minutes"``;
-    without that it works off what has arrived and stops. No row is ever too late, so state has no
-    watermark to expire by, and is kept in RocksDB unless the session has made its own choice.
+    A batch's number is published with its results, under the stream's ``name``, so a batch that
+    is replayed after a crash is not stored twice. The stream looks for new files ``every`` so
+    often, such as ``"5 minutes"``; without that it works off what has arrived and stops. No row
+    is ever too late, so state has no watermark to expire by, and is kept in RocksDB unless the
+    session has made its own choice.
     """
+    last_batch = f"last_batch:{name}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get("last_batch", -1):
-            store.publish(*stage_batch(batch), notes={"last_batch": batch_id})
+        if batch_id > store.notes.get(last_batch, -1):
+            store.publish(*stage_batch(batch), notes={last_batch: batch_id})
         else:
             # The stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -80,7 +96,7 @@ def follow(
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(process)
-        .option("checkpointLocation", f"{store.root}/_progress")
+        .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _session_defaults(rows.sparkSession, _STATE_SETTINGS):
@@ -105,22 +121,20 @@ class RunningTotals:
     """A stored table with one row per ``key``, into which batches are upserted.
 
     ``merges`` gives the aggregate that combines the values of each other column. A batch only
-    appends its own totals and reading merges them, so its cost does not grow with the table. Once
-    there are ``most_parts`` of them, they are merged for good.
+    appends its own totals and reading merges them, so its cost does not grow with the table.
     """
 
     name: str
     key: Sequence[str]
     merges: Mapping[str, Callable[[str], Column]]
-    most_parts: int = 32
+
+    def follow(self, rows: DataFrame, store: TableStore, every: str | None) -> StreamingQuery:
+        """Start upserting each batch of the stream ``rows``."""
+        return follow(self.name, rows, lambda batch: self.stage_upsert(store, batch), store, every)
 
     def stage_upsert(self, store: TableStore, rows: DataFrame) -> StagedBatch:
         """Stage the addition of ``rows`` to the totals of their keys."""
-        totals = self._merged(rows)
-        if len(store.parts(self.name)) < self.most_parts:
-            return StagedBatch(append=[store.stage(self.name, totals)])
-        compacted = self._merged(store.with_published(self.name, totals))
-        return StagedBatch(replace=[store.stage(self.name, compacted)])
+        return stage_appended(store, [store.stage(self.name, self._merged(rows))], self._merged)
 
     def read(self, store: TableStore) -> DataFrame:
         """The current row of each key."""

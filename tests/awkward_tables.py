@@ -177,7 +177,7 @@ def _logs(draw: _Draw) -> list[tuple]:
     near_misses = ["switch.log", "switch.log.", "switch.log-3", "switch_log.3", "Switch.log.3"]
     return [
         (node, directory, name, draw.flag(), draw.size(), draw.time())
-        for node in ("one", "two")
+        for node in ("one", "../two")
         for name in rotated + near_misses
         for directory in (home, draw.choice([f"{home}/archive", f"{home}-old"]))
     ]

@@ -70,6 +70,43 @@ def test_verify_compares_a_run_with_its_input(spark, command, published, data_di
     assert published("findings", "finding") == ["left_over", "missing"]
 
 
+def test_orders_are_written_only_for_a_finished_run(spark, command, published, data_dir, output):
+    faxes = Path(data_dir, "fax_files.parquet")
+    faxes.write_text("damage made up for the test")
+    assert command("run", "--days", "90", "--domains", "all") == 4
+    write_table(faxes, "fax_files", SMALL_SYSTEM["fax_files"])
+    with pytest.raises(RuntimeError, match="unfinished"):
+        main(["orders", "--output", output], spark)
+    assert main(["resume", "--output", output], spark) == 0
+    assert main(["orders", "--output", output], spark) == 0
+    assert published("work_orders", "decision").count("remove") == 3
+
+
+def test_a_daily_job_purges_only_the_given_day_unless_told_more(command, published):
+    daily = ["job", "consecutive_daily_runs", "--days", "90", "--domains", "all"]
+    assert command(*daily) == 0
+    assert published("xml_cdr", "xml_cdr_uuid") == ["young"]
+    assert command(*daily, "--set", "day_offsets=[1]") == 0
+    assert published("xml_cdr", "xml_cdr_uuid") == []
+
+
+def test_archive_and_restore(command, published):
+    assert command("archive", "xml_cdr", "--days", "0", "--domains", "all") == 0
+    assert published("xml_cdr", "xml_cdr_uuid") == []
+    assert command("restore", "xml_cdr", "--days", "365", "--domains", "b.test") == 0
+    assert published("xml_cdr", "xml_cdr_uuid") == ["other"]
+
+
+def test_a_scan_fails_on_a_missing_mount(spark, tmp_path, output):
+    mounts = ["--shared-mount", f"{tmp_path}/", "--nodes-mount", f"{tmp_path}/nodes"]
+    layout = ["--media-root", "/media", "--voicemail-root", "/vm"]
+    scan = ["scan", *mounts, *layout, "--output", output]
+    assert main(scan, spark) == 4
+    for name in ("nodes", "media", "vm"):
+        (tmp_path / name).mkdir()
+    assert main(scan, spark) == 0
+
+
 def test_a_named_job_takes_the_typed_policy(command, published):
     assert command("job", "clean_fax", "--days", "1", "--domains", "a.test") == 0
     assert published("clean_fax", "row_uuid") == ["old", "old", "young", "young"]

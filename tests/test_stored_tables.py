@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from callsweep.jobs.archive import archive_expired, restore
+from callsweep.jobs.archive import archive_expired, restore_archived
 from callsweep.jobs.daily import LEDGER, purge_survivors
 from callsweep.jobs.survivors import DAY, stage_by_day, stage_survivors
 from callsweep.jobs.usage import TOTALS, purge_into_totals
@@ -134,9 +134,9 @@ def test_a_restore_brings_back_every_copy_once(dataset, store):
     domains = dataset.table("domains")
     archive_expired(dataset, store, CDR, Policy(90).plan(domains, AS_OF))
     correction = Policy(180, INCLUDE, ("a.test",)).plan(domains, AS_OF)
-    restore(store, CDR, correction)
+    restore_archived(store, CDR, correction)
     parts = store.parts(CDR.name)
-    restore(store, CDR, correction)
+    restore_archived(store, CDR, correction)
     assert store.parts(CDR.name) == parts
     expected = dataset.table(CDR.name).where(f"{CDR.key} NOT IN ('ancient', 'edge')")
     assert rows_of(store.table(CDR.name).drop(DAY)) == rows_of(expected)
@@ -146,7 +146,7 @@ def test_a_restore_brings_back_every_copy_once(dataset, store):
 def test_a_restored_row_that_expires_again_is_not_archived_twice(spark, dataset, output):
     store, domains = TableStore(spark, output), dataset.table("domains")
     archive_expired(dataset, store, CDR, Policy(90).plan(domains, AS_OF))
-    restore(store, CDR, Policy(180).plan(domains, AS_OF))
+    restore_archived(store, CDR, Policy(180).plan(domains, AS_OF))
     archive_expired(dataset, store, CDR, Policy(80).plan(domains, AS_OF))
     archived = values_of(store.table("xml_cdr_archive"), CDR.key)
     assert archived == ["ancient", "edge", "next", "old", "old"]

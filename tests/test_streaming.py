@@ -1,7 +1,6 @@
 """Streams: copies in later batches, late rows, restarts and replays."""
 
 import os
-from dataclasses import replace
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -87,7 +86,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(inbox, catch_up, monkeypatch,
     publish = TableStore.publish
 
     def crash_in_second_batch(store, *parts, notes=None, **named):
-        crashes = notes == {"last_batch": 1}
+        crashes = notes == {"last_batch:expiry_ledger": 1}
         if published or not crashes:
             publish(store, *parts, notes=notes, **named)
         if crashes:
@@ -106,6 +105,13 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(inbox, catch_up, monkeypatch,
     ]
 
 
+def test_streams_that_share_an_output_keep_their_own_progress(inbox, catch_up):
+    inbox.deliver("xml_cdr", FIRST)
+    catch_up(follow_cdr_manifest, "xml_cdr")
+    store = catch_up(follow_expiry_ledger, "xml_cdr")
+    assert store.table(CDR_MANIFEST).count() == EXPIRY_LEDGER.read(store).count() == 1
+
+
 def test_a_late_kept_row_withdraws_removability(inbox, catch_up, as_if_large):
     def files():
         store = catch_up(follow_file_references, "call_recordings", "xml_cdr")
@@ -138,7 +144,8 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, inbox, d
     assert spark.conf.getAll == settings
 
 
-def test_a_requested_cutoff_never_moves_back(inbox, catch_up):
+def test_a_requested_cutoff_never_moves_back(inbox, catch_up, monkeypatch):
+    monkeypatch.setattr("callsweep.streaming.runner.MOST_PARTS", 1)
     inbox.deliver("purge_requests", (5, AS_OF, "30", "all", "b.test"), (6, AS_OF, "x", "all"))
     catch_up(follow_request_cutoffs, "purge_requests")
     inbox.deliver(
@@ -157,8 +164,9 @@ def test_a_requested_cutoff_never_moves_back(inbox, catch_up):
     assert values_of(store.table("rejected_requests"), "request_id") == [6]
 
 
-def test_running_totals_are_compacted_without_changing(spark, output):
-    store, ledger = TableStore(spark, output), replace(EXPIRY_LEDGER, most_parts=2)
+def test_running_totals_are_compacted_without_changing(spark, output, monkeypatch):
+    monkeypatch.setattr("callsweep.streaming.runner.MOST_PARTS", 2)
+    store, ledger = TableStore(spark, output), EXPIRY_LEDGER
     schema = "domain_uuid string, due_date date, " + ", ".join(f"{n} int" for n in ledger.merges)
     for tenant in "aabaa":
         batch = local_rows(spark, [(tenant, None, 2, 1, 0)], schema)
