@@ -20,7 +20,13 @@ from callsweep.plans.schedules import schedule_plan
 from callsweep.sinks.store import TableStore
 from callsweep.sources.database import Database
 from callsweep.sources.dataset import Dataset, TableSource
-from callsweep.sources.schemas import CDR, RECORD_TABLES, RECORDINGS, StorageLayout, schema_of
+from callsweep.sources.schemas import (
+    CDR,
+    RECORD_TABLES_BY_NAME,
+    RECORDINGS,
+    StorageLayout,
+    schema_of,
+)
 from callsweep.sources.storage_tree import Mounts, scan_storage
 from callsweep.sources.text_export import load_export
 from callsweep.streaming import records, requests
@@ -35,8 +41,6 @@ STREAMS = {
     "request_cutoffs": (requests.follow_request_cutoffs, ["purge_requests"]),
 }
 
-_RECORD_TABLES = {table.name: table for table in RECORD_TABLES}
-
 
 def run(options: Namespace, store: TableStore) -> ExitStatus:
     """Purge all record tables and the rotated logs under one policy."""
@@ -110,7 +114,7 @@ def archive(options: Namespace, store: TableStore) -> ExitStatus:
     """Move a table's expired rows to an archive, from which they can be restored."""
     dataset = Dataset(store.spark, options.data, whole_rows=True)
     plan = _policy(options, dataset).plan(dataset.table("domains"), options.as_of, options.zone)
-    archive_expired(dataset, store, _RECORD_TABLES[options.table], plan)
+    archive_expired(dataset, store, RECORD_TABLES_BY_NAME[options.table], plan)
     return ExitStatus.OK
 
 
@@ -118,7 +122,7 @@ def restore(options: Namespace, store: TableStore) -> ExitStatus:
     """Copy back the archived rows that the given, longer policy would have kept."""
     dataset = Dataset(store.spark, options.data)
     plan = _policy(options, dataset).plan(dataset.table("domains"), options.as_of, options.zone)
-    restore_archived(store, _RECORD_TABLES[options.table], plan)
+    restore_archived(store, RECORD_TABLES_BY_NAME[options.table], plan)
     return ExitStatus.OK
 
 

@@ -14,6 +14,9 @@ from callsweep.sinks.store import open_store
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR
 
+# How steep a real trend tends to be: it adds or takes the tenant's present volume in two years.
+_USUAL_DOUBLING_DAYS = 730
+
 
 def forecast_tenant_volume(
     spark: SparkSession,
@@ -67,8 +70,8 @@ def trend_forecast(day: Column, count: Column, history_days: int, horizon_days:
     """Aggregate: the expected sum of ``count`` over the ``horizon_days`` from day 0 on.
 
     A line is fitted to the ``history_days`` before day 0, absent days counting as 0, by least
-    squares with weights that halve every two horizons. Its slope is then shrunk by the part that
-    Poisson noise would explain, so that a few calls do not make a trend. The fit is linear in the
+    squares with weights that halve every two horizons. Its slope is then shrunk as far as Poisson
+    noise outweighs a usual trend, so that a few calls do not make one. The fit is linear in the
     counts, which is why two weighted sums are all that Spark has to gather.
     """
     if history_days < 2 or horizon_days < 1:
@@ -87,7 +90,7 @@ def trend_forecast(day: Column, count: Column, history_days: int, horizon_days:
 
     level = weighted_sum(count) / float(weights.sum())
     slope = weighted_sum(count * (day - centre)) / spread
-    confidence = F.try_divide(slope**2, slope**2 + level * slope_noise)
+    confidence = level / (level + slope_noise * _USUAL_DOUBLING_DAYS**2)
     mid_horizon = (horizon_days - 1) / 2
     rate = level + confidence * slope * (mid_horizon - centre)
     return F.greatest(rate * horizon_days, F.lit(0.0))

@@ -12,8 +12,8 @@ from callsweep.operators.frames import union_all
 from callsweep.operators.joins import join_skewed
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
-from callsweep.sinks.store import LatestTables, TableStore, open_store
-from callsweep.sources.dataset import Dataset, TableSource
+from callsweep.sinks.store import TableStore, open_store
+from callsweep.sources.dataset import Dataset, LatestTables, TableSource
 from callsweep.sources.schemas import CDR, RecordTable
 
 

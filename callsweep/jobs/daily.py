@@ -14,9 +14,15 @@ from callsweep.operators.manifests import manifests_of
 from callsweep.operators.purge import Purge
 from callsweep.parallel import in_parallel
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import LatestTables, TableStore, open_store
-from callsweep.sources.dataset import Dataset, TableSource
-from callsweep.sources.schemas import AUDIO_TABLES, DEFAULT_LAYOUT, RecordTable, StorageLayout
+from callsweep.sinks.store import TableStore, open_store
+from callsweep.sources.dataset import Dataset, LatestTables, TableSource
+from callsweep.sources.schemas import (
+    AUDIO_TABLES,
+    DEFAULT_LAYOUT,
+    RECORD_TABLES_BY_NAME,
+    RecordTable,
+    StorageLayout,
+)
 
 LEDGER = "ledger"
 
@@ -35,11 +41,12 @@ def purge_survivors(
     a day can be repeated or missed. A table in which nothing has expired since is left as it is.
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
-    changed = [
-        table
-        for table in tables
-        if not (store.parts(LEDGER) and store.parts(table.name) and purge.expired(table).isEmpty())
-    ]
+
+    def is_up_to_date(table: RecordTable) -> bool:
+        purged_before = bool(store.parts(LEDGER) and store.parts(table.name))
+        return purged_before and purge.expired(table).isEmpty()
+
+    changed = [table for table in tables if not is_up_to_date(table)]
     if not changed:
         return
     entries = purge.expired_records(changed).select(
@@ -66,15 +73,18 @@ def consecutive_daily_runs(
     data_dir: str,
     *,
     day_offsets: Sequence[int] = (0, 1, 1, 5),
+    table_names: Sequence[str] = tuple(table.name for table in AUDIO_TABLES),
     policy: Policy = presets.ALL_TENANTS_POLICY,
     as_of: datetime = presets.AS_OF,
+    layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
-    """Purge recordings and call records on a series of days, and return the ledger.
+    """Purge some record tables on a series of days, and return the ledger.
 
     ``day_offsets`` counts from ``as_of``. By default one day is repeated and three are missed.
     """
     dataset, store = Dataset(spark, data_dir, whole_rows=True), open_store(spark, output)
+    tables = [RECORD_TABLES_BY_NAME[name] for name in table_names]
     for offset in day_offsets:
-        purge_survivors(dataset, store, policy, as_of + timedelta(days=offset))
+        purge_survivors(dataset, store, policy, as_of + timedelta(days=offset), tables, layout)
     return store.table(LEDGER)

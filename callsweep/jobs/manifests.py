@@ -12,8 +12,8 @@ from callsweep.operators.media import file_owners, listed_sizes, media_manifest
 from callsweep.operators.purge import Purge, is_from
 from callsweep.operators.voicemail import match_files, voicemail_manifest
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import LatestTables, TableStore, open_store
-from callsweep.sources.dataset import Dataset, TableSource
+from callsweep.sinks.store import TableStore, open_store
+from callsweep.sources.dataset import Dataset, LatestTables, TableSource
 from callsweep.sources.schemas import CDR, DEFAULT_LAYOUT, FAX_FILES, RECORDINGS, StorageLayout
 
 

@@ -37,7 +37,7 @@ from callsweep.sources.schemas import (
     FAX_LOGS,
     LOG_FILES,
     MESSAGES,
-    RECORD_TABLES,
+    RECORD_TABLES_BY_NAME,
     RECORDINGS,
     VOICEMAIL_FILES,
     RecordTable,
@@ -134,6 +134,8 @@ class PurgeRun:
         """
         if "run" in store.notes:
             raise ValueError(f"{store.root} already holds a run: resume it or use another folder")
+        if store.table_names():
+            raise ValueError(f"{store.root} holds other tables: a run needs a folder of its own")
         settings = {
             "reason": reason,
             "folder": dataset.folder,
@@ -151,8 +153,7 @@ class PurgeRun:
 
     def finish(self) -> ExitStatus:
         """Run every job that has not finished yet, and write the reports."""
-        pending = self.unfinished_jobs()
-        in_parallel(self.store.spark, self.run_job, pending)
+        in_parallel(self.store.spark, self.run_job, self.unfinished_jobs())
         status = ExitStatus.JOB_FAILED if self.unfinished_jobs() else ExitStatus.OK
         if self.store.notes.get("exit_status") != ExitStatus.OK:
             reports = {"report": self._report(), "job_outcomes": self._outcomes(status)}
@@ -190,7 +191,7 @@ class PurgeRun:
     def stage_job(self, job: str) -> StagedJob:
         """Write one job's manifests and then its survivors, without publishing them."""
         names, store = self.jobs[job], self.store
-        tables = [table for table in RECORD_TABLES if table.name in names]
+        tables = [RECORD_TABLES_BY_NAME[name] for name in names if name in RECORD_TABLES_BY_NAME]
         manifests = manifests_of(self.purge, tables, self.layout)
         if LOG_FILES in names:
             manifests[LOG_MANIFEST] = log_manifest(self.expired_logs())

@@ -10,8 +10,8 @@ from callsweep import presets
 from callsweep.jobs.survivors import stage_survivors
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import LatestTables, TableStore, open_store
-from callsweep.sources.dataset import Dataset, TableSource
+from callsweep.sinks.store import TableStore, open_store
+from callsweep.sources.dataset import Dataset, LatestTables, TableSource
 from callsweep.sources.schemas import CDR
 
 TOTALS = "usage_totals"

@@ -26,7 +26,6 @@ from callsweep.operators.frames import local_rows, union_all
 from callsweep.parallel import in_parallel
 from callsweep.sinks import filesystem
 from callsweep.sinks.workspace import Workspace
-from callsweep.sources.dataset import TableSource
 
 logger = logging.getLogger(__name__)
 
@@ -179,18 +178,6 @@ class TableStore:
         return f"{self.root}/_published/{version:010d}.json"
 
 
-@dataclass(frozen=True)
-class LatestTables:
-    """Each table as last published in ``store``, or from ``original`` until then."""
-
-    store: TableStore
-    original: TableSource
-
-    def table(self, name: str) -> DataFrame:
-        """The newest version of the table."""
-        return (self.store if self.store.parts(name) else self.original).table(name)
-
-
 def open_store(spark: SparkSession, output: str | None) -> TableStore:
     """The store at ``output``, or a new one in the shared scratch space."""
     store = TableStore(spark, output or Workspace(spark, "output").path)

@@ -1,12 +1,14 @@
-"""The phone system's tables as a folder of Parquet data."""
+"""Sources of the phone system's tables: a folder, a job's earlier output, or DataFrames."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from callsweep.sinks.store import TableStore
 from callsweep.sources.schemas import SCHEMAS, schema_of
 
 
@@ -21,8 +23,9 @@ class TableSource(Protocol):
 class Dataset:
     """Tables at ``<folder>/<name>.parquet``, each one file or a directory of files.
 
-    ``locations`` names the tables that lie elsewhere. A job that rewrites tables sets
-    ``whole_rows``, so that stored columns beyond the declared ones are carried along, not lost.
+    A table that a job has published into ``folder`` takes precedence, and ``locations`` names
+    the tables that lie elsewhere. A job that rewrites tables sets ``whole_rows``, so that stored
+    columns beyond the declared ones are carried along, not lost.
     """
 
     spark: SparkSession
@@ -41,7 +44,13 @@ class Dataset:
             self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
+    @cached_property
+    def _published(self) -> TableStore:
+        return TableStore(self.spark, self.folder)
+
     def _read(self, name: str) -> DataFrame:
+        if name not in self.locations and self._published.parts(name):
+            return self._published.table(name)
         location = self.locations.get(name, f"{self.folder}/{name}.parquet")
         if not self.whole_rows:
             return self.spark.read.schema(SCHEMAS[name]).parquet(location)
@@ -51,6 +60,18 @@ class Dataset:
         return self.spark.read.schema(StructType([*declared, *further])).parquet(location)
 
 
+@dataclass(frozen=True)
+class LatestTables:
+    """Each table as last published in ``store``, or from ``original`` until then."""
+
+    store: TableStore
+    original: TableSource
+
+    def table(self, name: str) -> DataFrame:
+        """The newest version of the table."""
+        return (self.store if self.store.parts(name) else self.original).table(name)
+
+
 @dataclass(frozen=True)
 class Frames:
     """Tables that the caller already holds as DataFrames, whether batches or streams."""

@@ -130,7 +130,8 @@ RECORD_TABLES = (RECORDINGS, CDR, FAX_FILES, FAX_LOGS, MESSAGES)
 MEDIA_TABLES = tuple(table for table in RECORD_TABLES if table.file_columns)
 CALLER_TABLES = tuple(table for table in RECORD_TABLES if table.caller_column)
 AUDIO_TABLES = (RECORDINGS, CDR)
-RECORD_TABLE_NAMES = tuple(table.name for table in RECORD_TABLES)
+RECORD_TABLES_BY_NAME = {table.name: table for table in RECORD_TABLES}
+RECORD_TABLE_NAMES = tuple(RECORD_TABLES_BY_NAME)
 VOICEMAIL_FILES = "voicemail_files"
 LOG_FILES = "log_files"
 

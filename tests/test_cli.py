@@ -6,6 +6,7 @@ import pytest
 
 from callsweep.cli import main
 from callsweep.sinks.store import TableStore
+from callsweep.sources.dataset import Dataset
 from tests.small_system import SMALL_SYSTEM
 from tests.support import rows_of, values_of, write_table
 
@@ -124,6 +125,19 @@ def test_follow_works_off_an_inbox(command, published, tmp_path):
     assert published("cdr_manifest", "xml_cdr_uuid") == ["old"]
 
 
+def test_loads_and_daily_purges_can_share_the_data_folder(spark, data_dir, tmp_path):
+    in_place = ["--data", data_dir, "--output", data_dir, "--days", "90", "--domains", "all"]
+    for day in ("2024-01-01", "2024-06-01"):
+        export = tmp_path / f"{day}.txt"
+        export.write_text(f"{day}|a|{day} 00:00:00|/fax.tif|true|done\n")
+        assert main(["load", "fax_logs", "--export", str(export), "--output", data_dir], spark) == 0
+        daily = ["consecutive_daily_runs", "--as-of", day, "--set", 'table_names=["fax_logs"]']
+        assert main(["job", *daily, *in_place], spark) == 0
+        assert values_of(Dataset(spark, data_dir).table("fax_logs"), "fax_log_uuid") == [day]
+    with pytest.raises(ValueError, match="folder of its own"):
+        main(["run", *in_place], spark)
+
+
 def test_load_appends_an_export(spark, tmp_path, output):
     export = tmp_path / "export.txt"
     export.write_text("a|a.test|true\n")

@@ -12,8 +12,8 @@ from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.plans.scope import INCLUDE
 from callsweep.presets import AS_OF
-from callsweep.sinks.store import LatestTables, TableStore
-from callsweep.sources.dataset import Dataset
+from callsweep.sinks.store import TableStore
+from callsweep.sources.dataset import Dataset, LatestTables
 from callsweep.sources.schemas import CDR
 from tests.support import TICK, days_ago, file_states, rows_of, values_of
 
