@@ -26,8 +26,8 @@ def purge_audit_sample(
     """A uniform, repeatable sample of ``size`` expiring call records from each tenant.
 
     The sample is the legs with the least hash of their key, so row order plays no part. Spark
-    applies the limit within each task before the shuffle, so a large tenant is never sorted in
-    one place.
+    applies a size of up to 1,000 within each task before the shuffle, so a large tenant is not
+    sorted in one place.
     """
     legs = (
         Purge.by_policy(Dataset(spark, data_dir), policy, as_of)

@@ -17,6 +17,7 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 # A timestamp reaches about 106 million days either side of 1970.
 _RANGE_DAYS = 100_000_000
+_ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -38,7 +39,7 @@ def floor_div(dividend: Column, divisor: int) -> Column:
 
 def micros_between(earlier: Column, later: Column) -> Column:
     """Microseconds from ``earlier`` to ``later``."""
-    return F.call_function("div", later - earlier, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", later - earlier, F.expr(_ONE_MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:
@@ -58,6 +59,11 @@ def from_epoch(seconds: Column) -> Column:
     return instant(UNIX_EPOCH) + F.expr("INTERVAL '1' SECOND") * within_range
 
 
+def from_zoned(timestamp: Column) -> Column:
+    """A ``timestamp`` with a zone as a UTC time. A cast would give the session's local time."""
+    return instant(UNIX_EPOCH) + F.expr(_ONE_MICROSECOND) * F.unix_micros(timestamp)
+
+
 def days_before(time: Column, days: Column) -> Column:
     """Exactly ``days`` times 24 hours earlier; null, so that nothing is that old, if too far."""
     return F.when(F.abs(days) <= _RANGE_DAYS, time - F.make_dt_interval(days.try_cast("int")))

@@ -39,7 +39,8 @@ def match_files(directories: DataFrame, listing: DataFrame) -> DataFrame:
     and has the message id anywhere in its name. Testing that pair by pair is quadratic in a busy
     mailbox. Instead each name gives up the stretches that could be an id, and those are joined by
     equality: the stretches shaped like a uuid and, if some ids have another shape, all stretches
-    as long as one of those.
+    as long as one of those. Should one message own a great many files, adaptive execution splits
+    that part of the join.
     """
     other_lengths = directories.where(~F.col(MESSAGES.key).rlike(rf"\A{UUID_PATTERN}\z")).agg(
         F.collect_set(F.length(MESSAGES.key))

@@ -131,10 +131,11 @@ def mailbox_purge_summary(
     """
     dataset = Dataset(spark, data_dir)
     saved = ascii_lower(F.col("message_status")) == "saved"
+    purging_tenant = F.when(F.col("purged"), F.col("domain_uuid"))
     counts = (
         Purge.by_policy(dataset, policy, as_of)
         .judged(MESSAGES)
-        .groupBy("voicemail_uuid", F.col("domain_uuid").alias("message_tenant"))
+        .groupBy("voicemail_uuid", purging_tenant.alias("message_tenant"))
         .agg(
             F.count_if("purged").alias("gone"),
             F.count_if(~F.col("purged")).alias("kept"),

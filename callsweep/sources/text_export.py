@@ -1,8 +1,8 @@
 r"""Delimited text exports that survive any content.
 
 Each record is one UTF-8 line of ``|``-separated fields, so large files can be split among tasks.
-Null is ``\N``, and the characters that would break a line or a field are octal escapes, as in
-PostgreSQL's ``COPY`` text format. Nothing is trimmed or quoted.
+Null is ``\N``, and the characters that would break a line or a field are octal escapes, which
+is a subset of PostgreSQL's ``COPY`` text format. Nothing is trimmed or quoted.
 """
 
 from functools import reduce
@@ -29,6 +29,7 @@ _ESCAPES = {
     "\r": r"\015",
     "\N{BYTE ORDER MARK}": r"\357\273\277",
 }
+_UNKNOWN_ESCAPE = r"\\(?!N|134|174|012|015|357|273|277)"
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -40,8 +41,9 @@ def write_export(rows: DataFrame, folder: str) -> None:
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The exported records in the declared ``schema``, with their ``status``.
 
-    A record is quarantined if it has the wrong number of fields, or a field that is not of its
-    type; such a field is null, the others are kept, and ``raw_line`` has the line as it was.
+    A record is quarantined if it has the wrong number of fields, an escape of another format, or a
+    field that is not of its type. Such a field is null, the others are kept, and ``raw_line`` has
+    the line as it was.
     """
     lines = spark.read.text(folder).select(
         F.col("value").alias("raw_line"), F.split("value", rf"\{_SEPARATOR}").alias("fields")
@@ -53,7 +55,8 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
         for text, value, field in zip(texts, values, schema, strict=True)
         if field.dataType.typeName() != "string"
     ]
-    broken = reduce(or_, unreadable, F.size("fields") != len(schema))
+    misshapen = (F.size("fields") != len(schema)) | F.col("raw_line").rlike(_UNKNOWN_ESCAPE)
+    broken = reduce(or_, unreadable, misshapen)
     return lines.select(
         *(value.alias(name) for value, name in zip(values, schema.names, strict=True)),
         F.when(broken, QUARANTINED).otherwise(LOADED).alias("status"),
@@ -64,8 +67,12 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def load_export(folder: str, schema: StructType, store: TableStore, table: str) -> DataFrame:
     """Append an export to the typed ``table``, and its unreadable records to a quarantine.
 
-    Returns this export's records as they were stored, with their ``status``.
+    Returns this export's records as they were stored, with their ``status``. An export can be
+    loaded only once, so that a retry does not double its rows.
     """
+    loaded_note = f"loaded:{table}:{folder.rstrip('/')}"
+    if loaded_note in store.notes:
+        raise ValueError(f"{folder} has already been loaded into {table}")
     parts = store.stage_split(
         read_export(store.spark, folder, schema),
         passes=F.col("status") == LOADED,
@@ -73,7 +80,7 @@ def load_export(folder: str, schema: StructType, store: TableStore, table: str)
         set_aside=f"{table}_quarantine",
         why=["status", "raw_line"],
     )
-    store.publish(append=parts)
+    store.publish(append=parts, notes={loaded_note: True})
     return union_all(
         store.read(part).select(*schema.names, F.lit(status).alias("status"))
         for part, status in zip(parts, (LOADED, QUARANTINED), strict=True)

@@ -8,12 +8,14 @@ import pytest
 from callsweep.audits.volume import purge_audit_sample
 from callsweep.catalog import NAMED_JOBS
 from callsweep.jobs.manifests import voicemail_files_to_remove
+from callsweep.operators.frames import local_rows
 from callsweep.operators.media import media_manifest
 from callsweep.operators.purge import Purge
+from callsweep.operators.voicemail import match_files
 from callsweep.presets import AS_OF, STANDARD_POLICY
 from callsweep.reports.previews import purge_preview_by_tenant
 from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import CDR, RECORD_TABLES
+from callsweep.sources.schemas import CDR, MESSAGES, RECORD_TABLES
 from tests.support import given_tables, physical_plan
 
 REPORTS = [
@@ -66,6 +68,25 @@ def test_voicemail_files_are_joined_by_message_and_not_only_by_directory(spark,
     assert re.search(r"Join \[voicemail_message_uuid#\d+, dir_path#\d+\]", plan)
 
 
+def test_the_files_of_one_message_are_matched_in_several_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    message = "00000000-1111-2222-3333-444444444444"
+    listing = spark.range(20_000).selectExpr(
+        "'/vm' AS dir_path", f"id || '_{message}' AS file_name", "id AS size_bytes"
+    )
+    homes = local_rows(spark, [(message, "/vm")], f"{MESSAGES.key} string, mailbox_dir string")
+    matches = match_files(homes, listing)
+    assert len(matches.collect()) == 20_000
+    assert "skew=true" in physical_plan(matches)
+
+
 def test_the_sample_is_cut_down_before_its_shuffle(spark, data_dir):
     plan = physical_plan(purge_audit_sample(spark, data_dir))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)

@@ -39,13 +39,16 @@ def test_text_that_looks_like_escapes_comes_back_unchanged(spark, output):
 
 
 def test_unreadable_records_are_quarantined_with_their_line(spark, tmp_path, output):
-    # Damaged lines made up for the test: a bad time, a missing field and a surplus one.
-    lines = ["a|2024-03-10 02:30:00.000001", r"b|\N", "c|unknown", "d", "e|2024-01-01 00:00:00|x"]
+    # Damaged lines made up for the test: a bad time, too few and too many fields, an odd escape.
+    damaged = ["c|unknown", "d", r"e|\N|x", r"f\t|\N"]
+    lines = ["a|2024-03-10 02:30:00.000001", r"b|\N", *damaged]
     (tmp_path / "export.txt").write_text("\n".join(lines))
     store, schema = TableStore(spark, output), StructType.fromDDL("key string, at timestamp_ntz")
     load_export(str(tmp_path / "export.txt"), schema, store, "legs")
     assert rows_of(store.table("legs")) == [("a", datetime(2024, 3, 10, 2, 30, 0, 1)), ("b", None)]
-    assert values_of(store.table("legs_quarantine"), "raw_line") == lines[2:]
+    assert values_of(store.table("legs_quarantine"), "raw_line") == damaged
+    with pytest.raises(ValueError, match="already been loaded"):
+        load_export(str(tmp_path / "export.txt"), schema, store, "legs")
 
 
 def make_file(path: Path, content: str = "") -> None:
