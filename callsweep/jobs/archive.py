@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.functions.aggregates import total
-from callsweep.jobs.survivors import is_stored_by_day, stage_by_day, stage_survivors
+from callsweep.jobs.survivors import stage_as_read, stage_survivors
 from callsweep.operators.frames import union_all
 from callsweep.operators.joins import join_skewed
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
 from callsweep.sinks.store import TableStore, open_store
 from callsweep.sources.dataset import Dataset, LatestTables, TableSource
-from callsweep.sources.schemas import CDR, RecordTable
+from callsweep.sources.schemas import CDR, DAY, RecordTable
 
 
 def archive_name(table: RecordTable) -> str:
@@ -33,7 +33,7 @@ def archive_expired(
     expired = purge.purged(table)
     if store.parts(_restored_keys_name(table)):
         expired = _without(expired, store.table(_restored_keys_name(table)), table)
-    archived = store.stage(archive_name(table), expired)
+    archived = stage_as_read(store, archive_name(table), expired)
     store.publish(replace=stage_survivors(purge, table, store), append=[archived])
 
 
@@ -50,8 +50,9 @@ def restore_archived(store: TableStore, table: RecordTable, plan: RetentionPlan)
         return young.select(rows["*"])
 
     missing = _without(within_retention(archive_name(table)), within_retention(table.name), table)
-    by_day = is_stored_by_day(store, table)
-    restored = stage_by_day(store, table, missing) if by_day else store.stage(table.name, missing)
+    if DAY in missing.columns:
+        missing = missing.hint("rebalance", DAY)
+    restored = stage_as_read(store, table.name, missing)
     keys = store.read(restored).select(table.key)
     if not keys.isEmpty():
         store.publish(append=[restored, store.stage(_restored_keys_name(table), keys)])

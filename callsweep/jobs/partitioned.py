@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
-from callsweep.jobs.survivors import DAY, stage_by_day, stage_survivors
+from callsweep.jobs.survivors import stage_by_day, stage_survivors
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset, LatestTables
-from callsweep.sources.schemas import CDR
+from callsweep.sources.schemas import CDR, DAY
 
 
 def purge_partitioned_cdr(

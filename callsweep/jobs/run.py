@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from callsweep.jobs.survivors import stage_as_read
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.logs import expired_logs, log_manifest
 from callsweep.operators.manifests import (
@@ -200,28 +201,29 @@ class PurgeRun:
             listing = self.purge.source.table(VOICEMAIL_FILES)
             matches = match_files(store.read(parts[VOICEMAIL_MANIFEST]), listing)
             parts[VOICEMAIL_FILE_MANIFEST] = store.stage(VOICEMAIL_FILE_MANIFEST, matches)
-        survivors = store.stage_all({table.name: self.purge.survivors(table) for table in tables})
-        parts |= {part.table: part for part in survivors}
-
-        counts = in_parallel(store.spark, lambda table: self._count_records(table, parts), tables)
+        purged = in_parallel(store.spark, lambda table: self._stage_survivors(table, parts), tables)
+        counts = [table_counts for _, table_counts in purged]
         if LOG_FILES in names:
             counts.append(self._count_logs())
-        return StagedJob(list(parts.values()), counts)
+        return StagedJob([*parts.values(), *(survivors for survivors, _ in purged)], counts)
 
     def expired_logs(self) -> DataFrame:
         """The rows of the log listing that this run purges."""
         listing = self.purge.source.table(LOG_FILES)
         return expired_logs(listing, self.log_days, self.purge.plan.as_of, self.layout)
 
-    def _count_records(self, table: RecordTable, parts: Mapping[str, Part]) -> TableCounts:
-        """Counts of what was in fact written. No column of the records is read for them."""
-        frames = [self.purge.source.table(table.name), self.store.read(parts[table.name])]
+    def _stage_survivors(
+        self, table: RecordTable, manifests: Mapping[str, Part]
+    ) -> tuple[Part, TableCounts]:
+        """Write a table's survivors, and count what was in fact written."""
+        survivors = stage_as_read(self.store, table.name, self.purge.survivors(table))
+        frames = [self.purge.source.table(table.name), self.store.read(survivors)]
         if table.file_columns:
-            frames.append(self.store.read(parts[MEDIA_MANIFEST]).where(is_from(table)))
+            frames.append(self.store.read(manifests[MEDIA_MANIFEST]).where(is_from(table)))
         elif table == MESSAGES:
-            frames.append(self.store.read(parts[VOICEMAIL_MANIFEST]))
+            frames.append(self.store.read(manifests[VOICEMAIL_MANIFEST]))
         before, kept, *listed = count_each(frames)
-        return TableCounts(table.name, before, before - kept, kept, sum(listed))
+        return survivors, TableCounts(table.name, before, before - kept, kept, sum(listed))
 
     def _count_logs(self) -> TableCounts:
         before, purged = count_each([self.purge.source.table(LOG_FILES), self.expired_logs()])

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from callsweep.operators.purge import Purge
 from callsweep.sinks.store import Part, TableStore
 from callsweep.sources.dataset import Frames
-from callsweep.sources.schemas import RecordTable
-
-DAY = "start_day"
+from callsweep.sources.schemas import DAY, RecordTable
 
 
 def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part:
@@ -20,10 +18,9 @@ def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part
     return store.stage(table.name, by_day, partition_by=DAY)
 
 
-def is_stored_by_day(store: TableStore, table: RecordTable) -> bool:
-    """Whether ``store`` holds ``table`` in parts written by ``stage_by_day``."""
-    parts = store.parts(table.name)
-    return bool(parts) and all(DAY in part.fields().names for part in parts)
+def stage_as_read(store: TableStore, name: str, rows: DataFrame) -> Part:
+    """Stage rows of a record table without a shuffle, by day if that is how they were read."""
+    return store.stage(name, rows, partition_by=DAY if DAY in rows.columns else None)
 
 
 def stage_survivors(purge: Purge, table: RecordTable, store: TableStore) -> list[Part]:
@@ -34,17 +31,16 @@ def stage_survivors(purge: Purge, table: RecordTable, store: TableStore) -> list
     new folder. Any other table is rewritten whole. Nothing changes until the parts are published,
     so a purge that stops midway loses no row.
     """
-    if not is_stored_by_day(store, table):
-        return [store.stage(table.name, purge.survivors(table))]
     parts = store.parts(table.name)
-    expired = purge.expired(table).where(F.col(DAY) <= purge.plan.latest_cutoff().cast("date"))
+    if not parts or DAY not in parts[0].fields().names:
+        return [stage_as_read(store, table.name, purge.survivors(table))]
     # One row per calendar day, whatever the size of the table.
-    days = expired.select(DAY).distinct().select(F.col(DAY).cast("string")).collect()
+    days = purge.expired(table).select(DAY).distinct().select(F.col(DAY).cast("string")).collect()
     if not days:
         return parts
     changed = {f"{DAY}={day}" for (day,) in days}
     changed_days = store.read(*(part.only(changed) for part in parts))
     survivors = Purge(Frames({table.name: changed_days}), purge.plan).survivors(table)
     untouched = [part.only(set(part.partitions) - changed) for part in parts]
-    rewritten = store.stage(table.name, survivors, partition_by=DAY)
+    rewritten = stage_as_read(store, table.name, survivors)
     return [*(part for part in untouched if part.partitions), rewritten]

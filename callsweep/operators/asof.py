@@ -1,15 +1,18 @@
 """An as-of aggregate: a range join's answer without its pairs."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsweep.operators.frames import union_all
-from callsweep.operators.joins import split_hot_keys
+from callsweep.operators.frames import shuffle_partitions, union_all
+from callsweep.operators.joins import salt_keys
 
-# Positions are microseconds, so a block spans about 18 minutes.
-_BLOCK_BITS = 30
+_BLOCKS_PER_PARTITION = 4
+_MOST_BLOCKS = 4_096
 
 
 def aggregate_as_of(
@@ -17,19 +20,21 @@ def aggregate_as_of(
 ) -> DataFrame:
     """``probes`` with ``value``: the points of their key at or before their position, combined.
 
-    Both frames have the ``keys`` and a non-null ``position``; ``points`` also has ``value``.
-    ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. A probe that no point precedes gets null.
+    Both frames have the ``keys`` and a non-null, numeric ``position``; ``points`` also has
+    ``value``. ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. A probe that no point precedes
+    gets null.
 
-    A window over a whole key would put a hot key in one task. So the time axis is cut into
-    blocks. One window runs over a key's block totals, which the calendar bounds, and carries
-    them into the next blocks; another runs within each block. Points at the same position are
-    combined first, and a block crowded with probes is salted.
+    A window over a whole key would put a hot key in one task. So the positions are cut into blocks
+    of about equally many rows. One window runs over a key's block totals and carries them into the
+    later blocks; another runs within each block. Points at the same position are combined first,
+    and the probes of a crowded position are salted.
     """
+    positions = union_all(frame.select("position") for frame in (probes, points))
+    blocks, salts_by_block = even_blocks(positions)
     cell = [*keys, "block"]
-    block = F.shiftright("position", _BLOCK_BITS)
     value = combine("value").alias("value")
-    probes = probes.withColumns({"block": block, "is_probe": F.lit(True)})
-    points = points.groupBy(*keys, "position").agg(value).withColumn("block", block)
+    probes = blocks.transform(probes).withColumn("is_probe", F.lit(True))
+    points = blocks.transform(points.groupBy(*keys, "position").agg(value))
 
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,10 +48,12 @@ def aggregate_as_of(
         .drop("probed")
     )
 
-    probes, known, partition = split_hot_keys(probes, union_all([points, carried]), cell)
+    probes, known, salt = salt_keys(
+        probes, union_all([points, carried]), F.col("block").cast("bigint"), salts_by_block
+    )
     # Nulls sort first: the carried value opens its block, and a point precedes a probe on a tie.
     so_far = (
-        Window.partitionBy(*partition)
+        Window.partitionBy(*cell, *salt)
         .orderBy("position", "is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -54,5 +61,21 @@ def aggregate_as_of(
         union_all([probes, known])
         .withColumn("value", combine("value").over(so_far))
         .where("is_probe")
-        .drop("is_probe", *(name for name in partition if name not in keys))
+        .drop("is_probe", "block", *salt)
     )
+
+
+def even_blocks(rows: DataFrame) -> tuple[Bucketizer, dict[int, int]]:
+    """Blocks of ``position`` that hold about equally many ``rows``, and the salts of crowded ones.
+
+    The edges are quantiles. A position that is several quantiles at once cannot be cut, so it gets
+    a block of its own and as many salts.
+    """
+    count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_BLOCKS)
+    shares = [number / count for number in range(1, count)]
+    quantiles = Counter(rows.approxQuantile("position", shares, 0.5 / count) or [0.0])
+    crowded = {position: times for position, times in quantiles.items() if times > 1}
+    just_after = (math.nextafter(position, math.inf) for position in crowded)
+    edges = sorted({-math.inf, *quantiles, *just_after, math.inf})
+    salts = {block: crowded[edge] for block, edge in enumerate(edges) if edge in crowded}
+    return Bucketizer(splits=edges, inputCol="position", outputCol="block"), salts

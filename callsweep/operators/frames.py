@@ -29,6 +29,11 @@ def local_rows(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``frame`` starts out with."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def count_each(frames: Sequence[DataFrame]) -> list[int]:
     """The row count of every frame, from a single Spark query."""
     labelled = union_all(frame.select(F.lit(n).alias("n")) for n, frame in enumerate(frames))

@@ -9,12 +9,12 @@ Two session settings tune them:
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsweep.operators.frames import local_rows
+from callsweep.operators.frames import local_rows, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.callsweep.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.callsweep.hotKeyRows"
@@ -58,44 +58,53 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(lookup) <= threshold:
         return rows.join(lookup, list(on), how)
-    rows, lookup, keys = split_hot_keys(rows, lookup, on)
-    return rows.join(lookup, keys, how).drop("_salt")
+    rows, lookup, salt = salt_hot_keys(rows, lookup, on)
+    return rows.join(lookup, [*on, *salt], how).drop(*salt)
 
 
-def split_hot_keys(
+def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Spread each hot key's ``rows`` over several salts, and copy its ``lookup`` rows to each.
+    """``salt_keys`` for the keys that a count finds hot in ``rows``.
 
-    Returns both frames and the columns to shuffle them by. The salt comes from the row's input
-    partition, so it parts exact copies too and is the same when a lost task runs again. The keys
-    of a stream cannot be counted in advance, so all of them get a few salts.
+    The keys of a stream cannot be counted in advance, so all of them get a few salts.
     """
-    hot_keys = [] if rows.isStreaming else _hot_keys(rows, on)
-    if not hot_keys and not rows.isStreaming:
-        return rows, lookup, list(on)
-    salts_by_key = F.broadcast(local_rows(rows.sparkSession, hot_keys, "_key bigint, _salts int"))
-    salts = F.coalesce("_salts", F.lit(_STREAM_SALTS if rows.isStreaming else 1))
+    if rows.isStreaming:
+        return _salted(rows, lookup, F.lit(_STREAM_SALTS))
+    key, hot_rows = F.xxhash64(*on), _setting(rows, HOT_KEY_SETTING)
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+    salts = {
+        hashed: min(math.ceil(count / hot_rows), shuffle_partitions(rows))
+        for hashed, count in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    }
+    return salt_keys(rows, lookup, key, salts)
+
+
+def salt_keys(
+    rows: DataFrame, lookup: DataFrame, key: Column, salts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Spread the ``rows`` of some keys over that many ``salts``, and copy their ``lookup`` rows.
+
+    Returns both frames, and the columns (none without salts) to add to their shuffle keys.
+    """
+    if not salts:
+        return rows, lookup, []
+    wanted = F.broadcast(local_rows(rows.sparkSession, salts.items(), "_key bigint, _salts int"))
+    rows, lookup = (frame.join(wanted, key == F.col("_key"), "left") for frame in (rows, lookup))
+    rows, lookup, salt = _salted(rows, lookup, F.coalesce("_salts", F.lit(1)))
+    return rows.drop(*wanted.columns), lookup.drop(*wanted.columns), salt
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        sized = frame.join(salts_by_key, F.xxhash64(*on) == F.col("_key"), "left")
-        return sized.select(frame["*"], salt.alias("_salt"))
 
+def _salted(
+    rows: DataFrame, lookup: DataFrame, salts: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt by input partition, which parts exact copies too and is the same when a task reruns."""
     return (
-        salted(rows, F.spark_partition_id() % salts),
-        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*on, "_salt"],
+        rows.withColumn("_salt", F.spark_partition_id() % salts),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        ["_salt"],
     )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key with the number of salts that it needs."""
-    hot_rows = _setting(rows, HOT_KEY_SETTING)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > hot_rows)
-    hottest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return [(key, min(math.ceil(count / hot_rows), partitions)) for key, count in hottest]
-
-
 def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -17,7 +17,7 @@ from callsweep.operators.frames import union_all
 from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
 from callsweep.plans.schedules import schedule_plan
 from callsweep.sources.dataset import TableSource
-from callsweep.sources.schemas import RECORD_TABLES, RecordTable
+from callsweep.sources.schemas import DAY, RECORD_TABLES, RecordTable
 
 
 def as_records(rows: DataFrame, table: RecordTable, as_of: datetime) -> DataFrame:
@@ -94,7 +94,11 @@ class Purge:
         return self._keep_expired(candidates, F.col("row_time"))
 
     def _candidates(self, table: RecordTable) -> DataFrame:
-        return self.source.table(table.name).where(table.at_or_before(self.plan.latest_cutoff()))
+        """The rows old enough for some tenant's cutoff. Newer day partitions are not read."""
+        rows, latest = self.source.table(table.name), self.plan.latest_cutoff()
+        if DAY in rows.columns:
+            rows = rows.where(F.col(DAY) <= latest.cast("date"))
+        return rows.where(table.at_or_before(latest))
 
     def _keep_expired(self, rows: DataFrame, time: Column) -> DataFrame:
         return self.plan.attach(rows, "inner").where(time <= F.col(CUTOFF))

@@ -103,6 +103,7 @@ class TableStore:
         with self._lock:
             parts = [part for part in self._parts if part.table not in replaced]
             parts += [*replace, *append]
+            _check_columns(parts, added=append)
             notes = {**self.notes, **(notes or {})}
             state = json.dumps({"notes": notes, "parts": [asdict(part) for part in parts]})
             filesystem.create_text(self.spark, self._state_path(self._version + 1), state)
@@ -178,6 +179,15 @@ class TableStore:
         return f"{self.root}/_published/{version:010d}.json"
 
 
+def _check_columns(parts: Sequence[Part], added: Sequence[Part]) -> None:
+    """Refuse ``added`` parts whose columns are not their table's, as reading would lose some."""
+    for part in added:
+        first = next(other for other in parts if other.table == part.table)
+        expected, found = ({c.name: c.dataType for c in p.fields()} for p in (first, part))
+        if found != expected:
+            raise ValueError(f"cannot append {found} to {part.table}, which has {expected}")
+
+
 def open_store(spark: SparkSession, output: str | None) -> TableStore:
     """The store at ``output``, or a new one in the shared scratch space."""
     store = TableStore(spark, output or Workspace(spark, "output").path)

@@ -49,6 +49,9 @@ SCHEMAS = {
     ),
 }
 
+# A record table may be partitioned by this further column: the UTC date of the row's time.
+DAY = "start_day"
+
 
 def schema_of(table: str) -> StructType:
     """The declared schema of ``table``."""

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from callsweep.functions.paths import parent_directory
-from callsweep.operators.frames import local_rows, union_all
+from callsweep.operators.frames import local_rows, shuffle_partitions, union_all
 from callsweep.sinks.store import TableStore
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.schemas import DEFAULT_LAYOUT, StorageLayout
@@ -118,14 +118,13 @@ def _in_tasks(
 ) -> DataFrame:
     """Spread ``rows`` evenly by path, and stream each task's share through ``work``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = work(row for batch in batches for row in zip(*batch.to_pydict().values()))
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(partitions, "path").mapInArrow(run, schema)
+    return rows.repartition(shuffle_partitions(rows), "path").mapInArrow(run, schema)
 
 
 def _list_directories(directories: Iterable[tuple]) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from callsweep.operators.asof import aggregate_as_of
+from callsweep.operators.asof import aggregate_as_of, even_blocks
 from callsweep.operators.chains import label_chains
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.joins import (
@@ -16,7 +16,7 @@ from callsweep.operators.joins import (
     HOT_KEY_SETTING,
     join_skewed,
     join_tenants,
-    split_hot_keys,
+    salt_hot_keys,
 )
 from tests.support import physical_plan, rows_of
 
@@ -34,10 +34,10 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
 def test_exact_copies_of_a_hot_key_are_spread_and_other_keys_are_not_copied(spark, configure):
     configure({HOT_KEY_SETTING: 100})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
-    rows, lookup, keys = split_hot_keys(
+    rows, lookup, salt = salt_hot_keys(
         spark.range(2400, numPartitions=8).select(key), spark.range(2400), ["id"]
     )
-    assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] == 200
+    assert rows.groupBy("id", *salt).count().agg(F.max("count")).first()[0] == 200
     assert lookup.count() == 2400 + 3
 
 
@@ -63,18 +63,33 @@ def test_as_of_aggregate_matches_trying_every_pair(spark, as_if_large, combine,
     points = [(draw.choice("aab"), position(), draw.randrange(100)) for _ in range(60)]
     probes = [(draw.choice("aabc"), position(), number) for number in range(200)]
     probes += [("a", -(2**63), 200), ("a", 20 * 2**30, 201), ("a", 2**63 - 1, 202)]
+    probes += [(draw.choice("ab"), points[0][1], number) for number in range(203, 400)]
+    # Too close for a double to tell apart.
+    points += [("b", 2**60, 1000), ("b", 2**60 + 2, -2000)]
+    probes += [("b", 2**60 + offset - 1, 400 + offset) for offset in range(4)]
     found = aggregate_as_of(
         local_rows(spark, probes, "key string, position long, probe int"),
         local_rows(spark, points, "key string, position long, value long"),
         ["key"],
         combine,
     )
+    assert "_salt" in physical_plan(found)
     assert found.columns == ["key", "position", "probe", "value"]
     earlier = [[v for k, p, v in points if k == key and p <= place] for key, place, _ in probes]
     expected = [(n, brute_force(values) if values else None) for n, values in enumerate(earlier)]
     assert rows_of(found, "probe", "value") == expected
 
 
+def test_blocks_are_even_however_the_positions_crowd(spark):
+    third = F.col("id") % 3
+    position = F.when(third == 0, 777).when(third == 1, 10**12 + F.col("id"))
+    rows = spark.range(30_000).select(position.otherwise(F.col("id") * 10**9).alias("position"))
+    blocks, salts = even_blocks(rows)
+    sizes = dict(blocks.transform(rows).groupBy("block").count().collect())
+    assert [sizes[block] for block in salts] == [10_000]
+    assert max(size / salts.get(block, 1) for block, size in sizes.items()) <= 2 * 30_000 / 16
+
+
 def connected_groups(links):
     """The groups found by merging sets, one link at a time."""
     group_of = {}

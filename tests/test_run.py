@@ -1,5 +1,6 @@
 """Whole retention runs: their outputs, failures and restarts."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from callsweep.plans.retention import Policy
 from callsweep.presets import AS_OF
 from callsweep.sinks.store import TableStore
 from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import CDR, RECORD_TABLES
+from callsweep.sources.schemas import CDR, DAY, RECORD_TABLES
 from tests.small_system import LOGS, MAILBOX, MEDIA, SMALL_SYSTEM
-from tests.support import days_ago, file_states, rows_of, values_of, write_table
+from tests.support import days_ago, file_states, physical_plan, rows_of, values_of, write_table
 
 FULL_REPORT = [
     ("call_recordings", 2, 1, 1, 1),
@@ -65,12 +66,22 @@ def test_survivors_keep_columns_that_are_not_declared(dataset, store):
     assert rows_of(store.table("voicemail_manifest")) == [("old", MAILBOX)]
 
 
+def test_input_partitioned_by_day_is_pruned_and_stays_partitioned(spark, dataset, store, tmp_path):
+    legs = dataset.table(CDR.name).withColumn(DAY, CDR.time().cast("date"))
+    legs.write.partitionBy(DAY).parquet(f"{tmp_path}/legs")
+    by_day = Dataset(spark, dataset.folder, {CDR.name: f"{tmp_path}/legs"})
+    run = start_policy_run(by_day, Policy(90), AS_OF, store).finish_or_raise()
+    assert re.search(r"PartitionFilters: [^]]*<= 2024-10-03", physical_plan(run.purge.purged(CDR)))
+    assert [part.partitions for part in store.parts(CDR.name)] == [[f"{DAY}=2024-10-03"]]
+    assert rows_of(store.table("report")) == FULL_REPORT
+
+
 def test_manifests_are_complete_before_survivors_are_written(dataset, store, monkeypatch):
     events, stage = [], store.stage
 
-    def recorded(table, rows):
+    def recorded(table, rows, **layout):
         events.append(f"begin {table}")
-        part = stage(table, rows)
+        part = stage(table, rows, **layout)
         events.append(f"end {table}")
         return part
 

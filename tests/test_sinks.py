@@ -38,6 +38,14 @@ def test_replacing_a_table_removes_no_file_and_lists_the_old_folders(spark, outp
     assert store.unused_folders() == sorted(store.folders_of(old) + store.folders_of(abandoned))
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, output):
+    store = TableStore(spark, output)
+    store.save(numbers=spark.range(1))
+    with pytest.raises(ValueError, match="cannot append"):
+        store.publish(append=[store.stage("numbers", spark.range(1).withColumn("more", F.lit(1)))])
+    assert rows_of(TableStore(spark, output).table("numbers")) == [(0,)]
+
+
 def test_a_second_writer_is_refused(spark, output):
     first, second = TableStore(spark, output), TableStore(spark, output)
     first.publish(notes={"writer": 1})

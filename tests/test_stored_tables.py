@@ -6,7 +6,7 @@ import pytest
 
 from callsweep.jobs.archive import archive_expired, restore_archived
 from callsweep.jobs.daily import LEDGER, purge_survivors
-from callsweep.jobs.survivors import DAY, stage_by_day, stage_survivors
+from callsweep.jobs.survivors import stage_by_day, stage_survivors
 from callsweep.jobs.usage import TOTALS, purge_into_totals
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
@@ -14,7 +14,7 @@ from callsweep.plans.scope import INCLUDE
 from callsweep.presets import AS_OF
 from callsweep.sinks.store import TableStore
 from callsweep.sources.dataset import Dataset, LatestTables
-from callsweep.sources.schemas import CDR
+from callsweep.sources.schemas import CDR, DAY
 from tests.support import TICK, days_ago, file_states, rows_of, values_of
 
 LEGS = [
@@ -81,7 +81,8 @@ def test_days_after_the_cutoff_are_not_read(dataset, by_day):
     for path in file_states(day_folders(by_day)["2024-12-31"]):
         with open(path, "w") as file:
             file.write("damage made up for the test")
-    by_day.publish(replace=staged_purge(dataset, by_day, 90))
+    purge_survivors(dataset, by_day, Policy(90), AS_OF, [CDR])
+    assert by_day.table("media_manifest").count() == 3
     assert "2024-09-23" not in day_folders(by_day)
 
 
