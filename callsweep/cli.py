@@ -79,6 +79,7 @@ def _parser() -> ArgumentParser:
     add(commands.resume)
     add(commands.verify)
     add(commands.orders)
+    add(commands.confirm).add_argument("--later-scan", required=True, help="output of a new scan")
 
     job = add(commands.job, data, policy, schedule, time, layout)
     job.add_argument("name", choices=NAMED_JOBS, metavar="NAME", help="one of: %(choices)s")

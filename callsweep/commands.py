@@ -5,6 +5,9 @@ import os
 from argparse import Namespace
 from dataclasses import fields
 
+from pyspark.sql import DataFrame
+
+from callsweep.audits.removal import removal_findings
 from callsweep.audits.verification import run_findings
 from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.arguments import ALL_KEYWORD
@@ -14,6 +17,7 @@ from callsweep.jobs.policy import run_typed_policy
 from callsweep.jobs.run import ExitStatus, PurgeRun
 from callsweep.jobs.schedule import start_schedule_run, write_policy_report
 from callsweep.jobs.work_orders import write_run_orders
+from callsweep.operators.listings import all_entries
 from callsweep.plans.requests import parse_policy
 from callsweep.plans.retention import Policy
 from callsweep.plans.schedules import schedule_plan
@@ -74,9 +78,7 @@ def resume(options: Namespace, store: TableStore) -> ExitStatus:
 def verify(options: Namespace, store: TableStore) -> ExitStatus:
     """Check a finished run's survivors against its input; any finding counts as a failure."""
     store.save(findings=run_findings(PurgeRun(store)))
-    findings = store.table("findings")
-    findings.groupBy("table_name", "finding").count().show()
-    return ExitStatus.OK if findings.isEmpty() else ExitStatus.JOB_FAILED
+    return _judged_by(store.table("findings"), "table_name", "finding")
 
 
 def orders(options: Namespace, store: TableStore) -> ExitStatus:
@@ -85,6 +87,14 @@ def orders(options: Namespace, store: TableStore) -> ExitStatus:
     return ExitStatus.OK
 
 
+def confirm(options: Namespace, store: TableStore) -> ExitStatus:
+    """Check a run's work orders against a later scan; any finding counts as a failure."""
+    before = all_entries(PurgeRun(store).purge.source)
+    after = all_entries(Dataset(store.spark, options.later_scan))
+    store.save(removal_findings=removal_findings(store.table("work_orders"), before, after))
+    return _judged_by(store.table("removal_findings"), "file_kind", "finding")
+
+
 def job(options: Namespace, store: TableStore) -> ExitStatus:
     """Run a named job or report, and publish its result under that name."""
     named_job = NAMED_JOBS[options.name]
@@ -156,9 +166,7 @@ def scan(options: Namespace, store: TableStore) -> ExitStatus:
     """Walk the mounted storage and publish the three file listings; any error is a failure."""
     mounts = Mounts(options.shared_mount.rstrip("/"), options.nodes_mount.rstrip("/"))
     scan_storage(store, mounts, _layout(options))
-    errors = store.table("scan_errors")
-    errors.show(truncate=False)
-    return ExitStatus.OK if errors.isEmpty() else ExitStatus.JOB_FAILED
+    return _judged_by(store.table("scan_errors"), "error")
 
 
 def load(options: Namespace, store: TableStore) -> ExitStatus:
@@ -187,6 +195,11 @@ def _finish(started: PurgeRun) -> ExitStatus:
     return status
 
 
+def _judged_by(faults: DataFrame, *kind: str) -> ExitStatus:
+    faults.groupBy(*kind).count().show(truncate=False)
+    return ExitStatus.OK if faults.isEmpty() else ExitStatus.JOB_FAILED
+
+
 def _policy(options: Namespace, source: TableSource) -> Policy:
     return parse_policy(source.table("domains"), options.days, options.domains, options.exclude)
 

@@ -13,6 +13,7 @@ from callsweep import presets
 from callsweep.functions.paths import join_path, path_problem
 from callsweep.jobs.run import PurgeRun
 from callsweep.operators.frames import union_all
+from callsweep.operators.listings import FILE_KEY
 from callsweep.operators.logs import expired_logs, log_manifest
 from callsweep.operators.media import file_owners
 from callsweep.operators.purge import Purge
@@ -66,9 +67,7 @@ def write_work_orders(
     # A server's name becomes a directory of the order, so it must not lead anywhere else.
     odd_node = ~F.col("node_name").rlike(r"\A\w[\w.-]*\z")
     decision = F.when(odd_node, "odd_node_name").otherwise(F.col("decision")).alias("decision")
-    staged = store.stage(
-        "work_orders", union_all(decided).select("file_kind", "node_name", "file_path", decision)
-    )
+    staged = store.stage("work_orders", union_all(decided).select(*FILE_KEY, decision))
     due = store.read(staged).where(F.col("decision") == REMOVE)
     shared = F.col("node_name").isNull()
     due.where(shared).select("file_path").write.text(f"{store.root}/orders/shared", lineSep="\0")

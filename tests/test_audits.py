@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from callsweep.audits.removal import removal_findings
 from callsweep.audits.verification import purge_findings
 from callsweep.audits.volume import purge_audit_sample
+from callsweep.operators.frames import local_rows
 from callsweep.operators.purge import Purge
 from callsweep.plain_sql import with_rules
 from callsweep.plans.retention import Policy
@@ -44,6 +46,27 @@ def test_each_kind_of_fault_is_found(spark, tmp_path):
         purge_findings(original.table(CDR.name), copy.withColumn("extra", F.lit(1)), CDR, plan)
 
 
+def test_a_removal_is_checked_against_its_orders(spark):
+    def listing(*names):
+        rows = [("log", "one", name) for name in names] + [("log", "two", "done")]
+        return local_rows(spark, rows * 2, "file_kind string, node_name string, file_path string")
+
+    decisions = dict.fromkeys(["done", "absent", "stuck"], "remove")
+    decisions |= dict.fromkeys(["held", "held and lost"], "still_needed")
+    orders = local_rows(
+        spark,
+        [("log", "one", *order) for order in decisions.items()],
+        "file_kind string, node_name string, file_path string, decision string",
+    )
+    before = listing("done", "stuck", "held", "held and lost", "bystander", "lost")
+    after = listing("stuck", "held", "bystander", "new")
+    assert rows_of(removal_findings(orders, before, after), "file_path", "finding") == [
+        ("held and lost", "removed_despite_hold"),
+        ("lost", "removed_unasked"),
+        ("stuck", "not_removed"),
+    ]
+
+
 def test_the_sample_is_of_the_right_size_and_unbiased(spark):
     data_dir = given_tables("sf0.01")
     ranked = """

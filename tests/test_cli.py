@@ -81,6 +81,8 @@ def test_orders_are_written_only_for_a_finished_run(spark, command, published, d
     assert main(["resume", "--output", output], spark) == 0
     assert main(["orders", "--output", output], spark) == 0
     assert published("work_orders", "decision").count("remove") == 3
+    assert main(["confirm", "--later-scan", data_dir, "--output", output], spark) == 4
+    assert published("removal_findings", "finding") == ["not_removed"] * 3
 
 
 def test_a_daily_job_purges_only_the_given_day_unless_told_more(command, published):
