@@ -1,22 +1,30 @@
 """Which tenants a policy covers.
 
 A policy here is any row with a ``scope_mode`` and an array of ``names``. Policies meet tenants in
-an equi-join on *audiences*. Every tenant is in two: that of its name, and one of a few hash
-groups. An include list addresses names, while ``all`` and ``exclude`` address the groups.
+an equi-join on *audiences*. A tenant is in the audience of its name, and in one group per level of
+a tree over the hash of its name. An include list addresses names, while ``all`` and ``exclude``
+address groups.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsweep.operators.joins import join_tenants
+from callsweep.operators.joins import estimated_bytes, join_tenants
 
 ALL = "all"
 INCLUDE = "include"
 EXCLUDE = "exclude"
 SCOPE_MODES = (ALL, INCLUDE, EXCLUDE)
 
-_NAMED_GROUPS = [f"group:{number}" for number in range(32)]
-_UNNAMED_GROUP = "group:unnamed"
+# Groups are numbered like a heap: the root is 1, and the children of n are 32n to 32n + 31.
+_BITS_PER_LEVEL = 5
+_FAN_OUT = 2**_BITS_PER_LEVEL
+_ROOT_GROUP = 1
+_UNNAMED_GROUP = 0
+_MOST_LEVELS = 4
+_STORED_BYTES_PER_TENANT = 32
 
 
 def covers(scope_mode: Column, names: Column, domain_name: Column) -> Column:
@@ -25,15 +33,6 @@ def covers(scope_mode: Column, names: Column, domain_name: Column) -> Column:
     return ((scope_mode == ALL) | (listed == (scope_mode == INCLUDE))).eqNullSafe(True)
 
 
-def audience_members(domains: DataFrame) -> DataFrame:
-    """One row per tenant (``domain_uuid``, ``domain_name``) and ``audience`` that it is in."""
-    name = F.col("domain_name")
-    audiences = F.when(name.isNull(), F.array(F.lit(_UNNAMED_GROUP))).otherwise(
-        F.array(_group_audience(name), name_audience(name))
-    )
-    return domains.select("domain_uuid", name, F.explode(audiences).alias("audience"))
-
-
 def name_audience(domain_name: Column) -> Column:
     """The audience of all tenants of one name."""
     return F.concat(F.lit("name:"), domain_name)
@@ -41,49 +40,90 @@ def name_audience(domain_name: Column) -> Column:
 
 def covered_tenants(policies: DataFrame, domains: DataFrame) -> DataFrame:
     """One row per policy and tenant (``domain_uuid``, ``domain_name``) that it covers."""
-    members = audience_members(domains)
+    addressed = _addressed(policies, if_excluding=_children(F.lit(_ROOT_GROUP)))
+    members = Audiences(domains, levels=1).members()
     return (
-        join_tenants(_addressed(policies), members, on="audience", sized_by=domains)
+        join_tenants(addressed, members, on="audience", sized_by=domains)
         .where(covers(F.col("scope_mode"), F.col("names"), F.col("domain_name")))
         .drop("audience", "names")
     )
 
 
-def covered_audiences(policies: DataFrame, domains: DataFrame) -> DataFrame:
-    """One row per policy and ``audience`` that it covers whole; each covered tenant is in one.
+class Audiences:
+    """The compact form of ``covered_tenants``, for policies that come in large numbers.
 
-    This is the compact form of ``covered_tenants`` for policies that come in large numbers: only
-    the groups that hold an excluded name are broken up into their other names.
+    By default the tree is just deep enough for its last groups to hold a few dozen names. An
+    excluded name then costs a few dozen audiences per level, however many tenants there are.
     """
-    spoiled = F.when(F.col("scope_mode") == EXCLUDE, F.transform("names", _group_audience))
-    addressed = _addressed(policies.withColumn("spoiled", spoiled)).withColumn(
-        "broken_group", F.when(F.array_contains("spoiled", F.col("audience")), F.col("audience"))
-    )
-    members = (
-        domains.select(F.col("domain_name").alias("member"))
-        .dropna()
-        .distinct()
-        .withColumn("broken_group", _group_audience(F.col("member")))
-    )
-    return (
-        join_tenants(addressed, members, "left", on="broken_group", sized_by=domains)
-        .where(F.col("broken_group").isNull() | ~F.array_contains("names", F.col("member")))
-        .withColumn("audience", F.coalesce(name_audience(F.col("member")), "audience"))
-        .drop("names", "spoiled", "broken_group", "member")
-    )
-
-
-def _group_audience(domain_name: Column) -> Column:
-    number = F.pmod(F.xxhash64(domain_name), F.lit(len(_NAMED_GROUPS)))
-    return F.concat(F.lit("group:"), number.cast("string"))
-
 
-def _addressed(policies: DataFrame) -> DataFrame:
-    """One row per policy and audience in which it may cover a tenant."""
-    named_groups = F.split(F.lit(",".join(_NAMED_GROUPS)), ",")
+    def __init__(self, domains: DataFrame, levels: int | None = None) -> None:
+        self._domains = domains
+        self._levels = levels or _levels_for(domains)
+
+    def members(self) -> DataFrame:
+        """One row per tenant (``domain_uuid``, ``domain_name``) and ``audience`` that it is in."""
+        name = F.col("domain_name")
+        groups = (_group(name, level).cast("string") for level in range(1, self._levels + 1))
+        audiences = F.when(name.isNull(), F.array(F.lit(str(_UNNAMED_GROUP)))).otherwise(
+            F.array(name_audience(name), *groups)
+        )
+        return self._domains.select("domain_uuid", name, F.explode(audiences).alias("audience"))
+
+    def covered_by(self, policies: DataFrame) -> DataFrame:
+        """One row per policy and ``audience`` that it covers whole; each covered tenant is in one.
+
+        A group that holds an excluded name is broken up into its children or, on the last level,
+        into its other names.
+        """
+        spoiled = F.array(F.lit(_ROOT_GROUP))
+        intact = []
+        for level in range(1, self._levels + 1):
+            below, spoiled = F.flatten(F.transform(spoiled, _children)), _groups_of_names(level)
+            intact.append(F.array_except(below, spoiled))
+        # A spoiled group of the last level is marked by its sign, and joins its members below.
+        groups = F.concat(*intact, F.transform(spoiled, F.negative))
+        member = F.col("member")
+        members = (
+            self._domains.select(F.col("domain_name").alias("member"))
+            .dropna()
+            .distinct()
+            .withColumn("audience", (-_group(member, self._levels)).cast("string"))
+        )
+        addressed = _addressed(policies, if_excluding=groups)
+        return (
+            join_tenants(addressed, members, "left", on="audience", sized_by=self._domains)
+            .where(member.isNull() | ~F.array_contains("names", member))
+            .withColumn("audience", F.coalesce(name_audience(member), "audience"))
+            .drop("names", "member")
+        )
+
+
+def _levels_for(domains: DataFrame) -> int:
+    """A guess from the table's stored size. Any depth gives the same tenants."""
+    tenants = max(estimated_bytes(domains) // _STORED_BYTES_PER_TENANT, 1)
+    return min(max(math.ceil(math.log(tenants, _FAN_OUT)) - 1, 1), _MOST_LEVELS)
+
+
+def _group(domain_name: Column, level: int) -> Column:
+    bits = level * _BITS_PER_LEVEL
+    return F.shiftrightunsigned(F.xxhash64(domain_name), 64 - bits) + (_ROOT_GROUP << bits)
+
+
+def _groups_of_names(level: int) -> Column:
+    return F.array_distinct(F.transform("names", lambda name: _group(name, level)))
+
+
+def _children(group: Column) -> Column:
+    first = group.cast("bigint") * _FAN_OUT
+    return F.sequence(first, first + _FAN_OUT - 1)
+
+
+def _addressed(policies: DataFrame, if_excluding: Column) -> DataFrame:
+    """One row per policy and ``audience``: its names, all groups, or those ``if_excluding``."""
+    everyone = F.concat(_children(F.lit(_ROOT_GROUP)), F.array(F.lit(_UNNAMED_GROUP)))
     audiences = (
-        F.when(F.col("scope_mode") == ALL, F.array_append(named_groups, _UNNAMED_GROUP))
-        .when(F.col("scope_mode") == EXCLUDE, named_groups)
+        F.when(F.col("scope_mode") == ALL, everyone.cast("array<string>"))
+        .when(F.col("scope_mode") == EXCLUDE, if_excluding.cast("array<string>"))
         .otherwise(F.transform(F.array_distinct("names"), name_audience))
     )
     return policies.withColumn("audience", F.explode(audiences))

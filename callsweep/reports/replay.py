@@ -23,7 +23,7 @@ from callsweep.functions.times import age_days, epoch_micros, instant
 from callsweep.operators.asof import aggregate_as_of
 from callsweep.operators.joins import join_tenants
 from callsweep.plans.requests import requested_policies
-from callsweep.plans.scope import audience_members, covered_audiences
+from callsweep.plans.scope import Audiences
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR
@@ -47,7 +47,8 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
     periods = {days for (days,) in policies.select("retention_days").distinct().collect()}
     bands = _PeriodBands(sorted(periods | {0}))
 
-    reached = covered_audiences(policies, domains).select(
+    audiences = Audiences(domains)
+    reached = audiences.covered_by(policies).select(
         "audience",
         F.struct("requested_at", "request_id").alias("value"),
         *_coordinates(F.col("retention_days"), F.col("requested_at"), F.col("cutoff")),
@@ -55,7 +56,7 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
 
     start = CDR.time()
     stored = F.greatest(start, "insert_date")
-    members = audience_members(domains).drop("domain_name")
+    members = audiences.members().drop("domain_name")
     dated = legs.where(start.isNotNull()).select(
         CDR.key, "domain_uuid", *_coordinates(age_days(start, stored), stored, start)
     )

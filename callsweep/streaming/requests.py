@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callsweep.functions.times import UNIX_EPOCH, instant
 from callsweep.jobs.intake import stage_checked_requests
 from callsweep.plans.requests import as_policies
-from callsweep.plans.scope import audience_members, covered_audiences
+from callsweep.plans.scope import Audiences
 from callsweep.sinks.store import TableStore
 from callsweep.streaming.runner import StagedBatch, follow, stage_appended
 
@@ -23,12 +23,13 @@ def follow_request_cutoffs(
     therefore never moves back, and the lowest ``request_id`` with it. Requests that reach back
     before 1970 are left out. Invalid requests are quarantined in ``rejected_requests``.
     """
-    members = audience_members(domains).drop("domain_name")
+    audiences = Audiences(domains)
+    members = audiences.members().drop("domain_name")
 
     def stage(batch: DataFrame) -> StagedBatch:
         accepted, rejected = stage_checked_requests(batch, domains, store)
         policies = as_policies(store.read(accepted)).where(F.col("cutoff") >= instant(UNIX_EPOCH))
-        reached = covered_audiences(policies, domains).withColumns(
+        reached = audiences.covered_by(policies).withColumns(
             {"request_count": F.lit(1), "purged_through": F.col("cutoff")}
         )
         arrived = _furthest(reached, "audience").join(members, "audience").drop("audience")
