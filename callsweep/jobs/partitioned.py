@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.jobs.survivors import stage_by_day, stage_survivors
+from callsweep.operators.frames import union_all
+from callsweep.operators.manifests import MEDIA_MANIFEST
+from callsweep.operators.media import media_manifest
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import open_store
 from callsweep.sinks.workspace import Workspace
 from callsweep.sources.dataset import Dataset, LatestTables
 from callsweep.sources.schemas import CDR, DAY
@@ -21,27 +24,40 @@ def purge_partitioned_cdr(
     *,
     policy: Policy = presets.ALL_TENANTS_POLICY,
     as_of: datetime = presets.AS_OF,
+    output: str | None = None,
 ) -> DataFrame:
-    """Store the call records by day, purge that table, and report what became of each day.
+    """Purge the call records that ``output`` holds by day, and report what became of each day.
 
-    The table is this run's own, so the dropped and replaced folders are removed at once.
+    They are first stored there if it holds none, and the purged rows' files are added to the media
+    manifest. Without an ``output`` the table is this run's own, so the dropped and replaced folders
+    are removed at once; otherwise they are left for ``TableStore.unused_folders`` to list.
     """
-    dataset, workspace = Dataset(spark, data_dir, whole_rows=True), Workspace(spark, "cdr-by-day")
-    store = TableStore(spark, workspace.path)
-    legs = dataset.table(CDR.name)
-    store.publish(replace=[stage_by_day(store, CDR, legs)])
-    purge = Purge.by_policy(LatestTables(store, dataset), policy, as_of)
-    store.publish(replace=stage_survivors(purge, CDR, store))
-    workspace.discard(store.unused_folders())
-
-    before = legs.groupBy(CDR.time().cast("date").alias(DAY)).agg(F.count("*").alias("rows_before"))
-    after = store.table(CDR.name).groupBy(F.col(DAY).alias("day_left")).count()
-    rows_after = F.coalesce("count", F.lit(0))
+    workspace = None if output else Workspace(spark, "cdr-by-day")
+    store = open_store(spark, output or workspace.path)
+    tables = LatestTables(store, Dataset(spark, data_dir, whole_rows=True))
+    before = tables.table(CDR.name)
+    if not store.parts(CDR.name) or DAY not in before.columns:
+        store.publish(replace=[stage_by_day(store, CDR, before)])
+    purge = Purge.by_policy(tables, policy, as_of)
+    manifest = store.stage(MEDIA_MANIFEST, media_manifest(purge, [CDR]))
+    store.publish(replace=stage_survivors(purge, CDR, store), append=[manifest])
+    if workspace:
+        workspace.discard(store.unused_folders())
+    return _outcomes(before.withColumn(DAY, CDR.time().cast("date")), store.table(CDR.name))
+
+
+def _outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     outcome = (
-        F.when(rows_after == 0, "dropped")
-        .when(rows_after == F.col("rows_before"), "untouched")
+        F.when(F.col("rows_after") == 0, "dropped")
+        .when(F.col("rows_after") == F.col("rows_before"), "untouched")
         .otherwise("rewritten")
     )
-    return before.join(after, F.col(DAY).eqNullSafe(F.col("day_left")), "left").select(
-        DAY, "rows_before", rows_after.alias("rows_after"), outcome.alias("outcome")
+    return (
+        union_all(
+            rows.select(DAY, F.lit(1).alias(name))
+            for name, rows in {"rows_before": before, "rows_after": after}.items()
+        )
+        .groupBy(DAY)
+        .agg(F.count("rows_before").alias("rows_before"), F.count("rows_after").alias("rows_after"))
+        .withColumn("outcome", outcome)
     )

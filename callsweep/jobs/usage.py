@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from callsweep import presets
 from callsweep.jobs.survivors import stage_survivors
+from callsweep.operators.manifests import MEDIA_MANIFEST
+from callsweep.operators.media import media_manifest
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore, open_store
@@ -22,10 +24,10 @@ _MEASURES = ("legs", "billed_seconds", "recorded_legs")
 def purge_into_totals(
     original: TableSource, store: TableStore, policy: Policy, as_of: datetime
 ) -> None:
-    """Add the expired call records to the stored totals, and drop them from the live table.
+    """Add the expired call records to the stored totals, list their files, and drop them.
 
-    Both change in one step, so a leg is always in exactly one of the two and a repeated purge
-    adds nothing. Copies of a leg expire together and count once.
+    All that happens in one step, so a leg is always either live or in the totals, and a repeated
+    purge adds nothing. Copies of a leg expire together and count once.
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
     expired = purge.expired(CDR)
@@ -45,8 +47,8 @@ def purge_into_totals(
         .groupBy(*_KEY)
         .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
     )
-    totals = store.stage(TOTALS, merged)
-    store.publish(replace=[totals, *stage_survivors(purge, CDR, store)])
+    totals, files = store.stage_all({TOTALS: merged, MEDIA_MANIFEST: media_manifest(purge, [CDR])})
+    store.publish(replace=[totals, *stage_survivors(purge, CDR, store)], append=[files])
 
 
 def usage_totals_before_purge(

@@ -62,7 +62,8 @@ def _possible_ids(name: Column, other_lengths: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(name) - length + 1)
         return F.transform(starts, lambda start: name.substr(start, length))
 
-    # The lookahead also finds uuids that overlap.
-    uuids = F.regexp_extract_all(name, F.lit(f"(?=({UUID_PATTERN}))"), 1)
+    # Each dash is tried as a uuid's ninth character and nothing else is consumed, so that uuids
+    # that overlap are found too.
+    uuids = F.regexp_extract_all(name, F.lit(f"-(?<=(?=({UUID_PATTERN})).{{9}})"), 1)
     fitting = F.filter(other_lengths, lambda length: length <= F.length(name))
     return F.array_union(uuids, F.flatten(F.transform(fitting, stretches)))

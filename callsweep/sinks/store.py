@@ -57,6 +57,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.notes: Mapping[str, Any] = {}
         self._parts: list[Part] = []
+        self._opened: dict[str, tuple[list[Part], DataFrame]] = {}
         self._version = 0
         self._lock = threading.Lock()
         if published := filesystem.child_names(spark, f"{self.root}/_published"):
@@ -123,9 +124,13 @@ class TableStore:
 
     def table(self, name: str) -> DataFrame:
         """The published rows of a table."""
-        if not self.parts(name):
+        parts = self.parts(name)
+        if not parts:
             raise KeyError(f"no table {name} is published in {self.root}")
-        return self.read(*self.parts(name))
+        # Parts never change, so a table's many folders need listing only once per version.
+        if name not in self._opened or self._opened[name][0] != parts:
+            self._opened[name] = parts, self.read(*parts)
+        return self._opened[name][1]
 
     def with_published(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the published rows of a table, if there is one yet."""

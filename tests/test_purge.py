@@ -86,6 +86,7 @@ def test_voicemail_files_match_as_by_trying_every_pair(spark):
     ids = [first, overlapping, first.upper(), f"{first}\n", "", "aa", "%", ".*", "📞", "x" * 99]
     names = [f"msg_{first}.wav", f".{first}", first + overlapping[8:], f"f{first}0{first}"]
     names += [first.upper(), f"{first}\n", "", "aaa", "100%", "a.*b", "é📞", "greeting.wav"]
+    names += [f"📞{first}", f"-📞-{overlapping}-", first[1:]]
     messages = [(key, "/vm/a") for key in ids] + [("greeting", None), ("wav", "/vm/b")]
     files = [(folder, name, 1) for folder in ("/vm/a", "/vm/a/old", "/vm/b") for name in names]
     matches = match_files(

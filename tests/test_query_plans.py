@@ -19,9 +19,7 @@ from callsweep.sources.schemas import CDR, MESSAGES, RECORD_TABLES
 from tests.support import given_tables, physical_plan
 
 REPORTS = [
-    name
-    for name, job in NAMED_JOBS.items()
-    if "output" not in inspect.signature(job).parameters and name != "purge_partitioned_cdr"
+    name for name, job in NAMED_JOBS.items() if "output" not in inspect.signature(job).parameters
 ]
 
 

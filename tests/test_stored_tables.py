@@ -1,11 +1,13 @@
 """Purges that build on stored state: partitions, ledgers, totals and archives."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from callsweep.jobs.archive import archive_expired, restore_archived
 from callsweep.jobs.daily import LEDGER, purge_survivors
+from callsweep.jobs.partitioned import purge_partitioned_cdr
 from callsweep.jobs.survivors import stage_by_day, stage_survivors
 from callsweep.jobs.usage import TOTALS, purge_into_totals
 from callsweep.operators.purge import Purge
@@ -97,6 +99,30 @@ def test_a_day_that_was_appended_to_is_purged_in_all_its_parts(dataset, by_day):
     assert live_keys(by_day) == sorted(["next", "orphan", "undated", "young"] * 2)
 
 
+def test_a_table_from_an_earlier_run_is_purged_further_but_loses_no_file(spark, dataset, output):
+    purge_partitioned_cdr(spark, dataset.folder, policy=Policy(150), output=output)
+    files = file_states(output)
+    assert rows_of(purge_partitioned_cdr(spark, dataset.folder, output=output)) == [
+        (None, 1, 1, "untouched"),
+        (date(2024, 6, 15), 1, 1, "untouched"),
+        (date(2024, 9, 23), 2, 0, "dropped"),
+        (date(2024, 10, 3), 2, 1, "rewritten"),
+        (date(2024, 12, 31), 1, 1, "untouched"),
+    ]
+    assert files.items() <= file_states(output).items()
+    manifest = TableStore(spark, output).table("media_manifest")
+    assert values_of(manifest, "row_uuid") == ["ancient", "old", "old"]
+
+
+def test_a_table_of_the_same_run_holds_only_the_kept_rows_on_disk(spark, dataset):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    purge_partitioned_cdr(spark, dataset.folder)
+    (folder,) = set(shared.iterdir()) - earlier
+    on_disk = spark.read.parquet(str(folder / CDR.name), recursiveFileLookup=True)
+    assert values_of(on_disk, CDR.key) == ["next", "orphan", "undated", "young"]
+
+
 def test_daily_runs_keep_every_manifest_and_a_repeat_writes_nothing(dataset, store):
     tomorrow = AS_OF + timedelta(days=1)
     for as_of in (AS_OF, tomorrow):
@@ -128,6 +154,7 @@ def test_totals_count_each_leg_once_over_several_purges(dataset, store):
         ("a", date(2024, 9, 1), "local", 1, 20, 1),
         ("b", date(2024, 10, 1), "local", 2, 40, 1),
     ]
+    assert values_of(store.table("media_manifest"), "row_uuid") == ["ancient", "next", "old", "old"]
     assert live_keys(store) == ["orphan", "undated", "young"]
 
 
