@@ -1,6 +1,7 @@
 """Streams: copies in later batches, late rows, restarts and replays."""
 
 import os
+import time
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -37,8 +38,9 @@ class Inbox:
 
     def deliver(self, table, *rows) -> Path:
         path = self.folder / table / f"{next(self.numbers)}.parquet"
-        write_table(path, table, rows)
-        return path
+        unfinished = path.with_name(f"_{path.name}")
+        write_table(unfinished, table, rows)
+        return unfinished.rename(path)
 
     def stream(self, table):
         return read_arrivals(self.spark, table, str(self.folder / table), files_per_batch=1)
@@ -144,6 +146,21 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, inbox, d
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_with_an_interval_keeps_following(spark, inbox, domains, output):
+    inbox.deliver("xml_cdr", FIRST)
+    store, plan = TableStore(spark, output), Policy(90).plan(domains, AS_OF)
+    stream = follow_cdr_manifest(inbox.stream("xml_cdr"), plan, store, every="1 second")
+    try:
+        stream.processAllAvailable()
+        inbox.deliver("xml_cdr", FIRST, SECOND)
+        deadline = time.monotonic() + 60
+        while len(store.parts(CDR_MANIFEST)) < 2 and time.monotonic() < deadline:
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values_of(store.table(CDR_MANIFEST), "xml_cdr_uuid") == ["first", "second"]
+
+
 def test_a_requested_cutoff_never_moves_back(inbox, catch_up, monkeypatch):
     monkeypatch.setattr("callsweep.streaming.runner.MOST_PARTS", 1)
     inbox.deliver("purge_requests", (5, AS_OF, "30", "all", "b.test"), (6, AS_OF, "x", "all"))
