@@ -15,7 +15,7 @@ from callsweep.functions.times import UTC, as_utc
 from callsweep.jobs.run import ExitStatus
 from callsweep.plans.requests import PolicyRejected
 from callsweep.session import build_session
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import TableStore, WrongOutput
 from callsweep.sources.database import Database
 from callsweep.sources.schemas import RECORD_TABLE_NAMES, SCHEMAS, StorageLayout
 
@@ -32,6 +32,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except PolicyRejected as rejection:
         logger.error("policy rejected, so nothing is written: %s", rejection)
         return ExitStatus.REJECTED
+    except WrongOutput as error:
+        logger.error("%s", error)
+        return ExitStatus.BAD_USAGE
 
 
 def _time(text: str) -> datetime:

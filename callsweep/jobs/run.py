@@ -29,7 +29,7 @@ from callsweep.operators.purge import Purge, is_from
 from callsweep.operators.voicemail import match_files
 from callsweep.parallel import in_parallel
 from callsweep.plans.retention import RetentionPlan
-from callsweep.sinks.store import Part, TableStore
+from callsweep.sinks.store import Part, TableStore, WrongOutput
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import (
     CDR,
@@ -68,6 +68,7 @@ class ExitStatus(IntEnum):
     """How a run ended."""
 
     OK = 0
+    BAD_USAGE = 2
     REJECTED = 3
     JOB_FAILED = 4
 
@@ -103,7 +104,7 @@ class PurgeRun:
 
     def __init__(self, store: TableStore) -> None:
         if "run" not in store.notes:
-            raise ValueError(f"{store.root} holds no retention run")
+            raise WrongOutput(f"{store.root} holds no retention run")
         settings = store.notes["run"]
         days = store.table("tenant_days")
         as_of = datetime.fromisoformat(settings["as_of"])
@@ -134,9 +135,9 @@ class PurgeRun:
         published with it. Logs are kept if ``log_days`` is None.
         """
         if "run" in store.notes:
-            raise ValueError(f"{store.root} already holds a run: resume it or use another folder")
+            raise WrongOutput(f"{store.root} already holds a run: resume it or use another folder")
         if store.table_names():
-            raise ValueError(f"{store.root} holds other tables: a run needs a folder of its own")
+            raise WrongOutput(f"{store.root} holds other tables: a run needs a folder of its own")
         settings = {
             "reason": reason,
             "folder": dataset.folder,

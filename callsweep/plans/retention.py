@@ -16,7 +16,10 @@ CUTOFF = "_cutoff"
 
 @dataclass(frozen=True)
 class Policy:
-    """Purge what is at least ``days`` old: for all tenants, the ``names``, or all but those."""
+    """Purge what is at least ``days`` old: for all tenants, the ``names``, or all but those.
+
+    The names are taken on trust. ``parse_policy`` makes a policy whose names are known to exist.
+    """
 
     days: int
     scope_mode: str = ALL
@@ -27,6 +30,8 @@ class Policy:
             raise ValueError(f"days must be from 0 to {LONGEST_RETENTION_DAYS}, not {self.days}")
         if self.scope_mode not in SCOPE_MODES:
             raise ValueError(f"scope_mode must be one of {SCOPE_MODES}, not {self.scope_mode!r}")
+        if isinstance(self.names, str):
+            raise ValueError(f"names must be a tuple of names, not the text {self.names!r}")
         if self.scope_mode == ALL and self.names:
             raise ValueError("a policy for all tenants takes no names")
 

@@ -30,6 +30,10 @@ from callsweep.sinks.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 
+class WrongOutput(ValueError):
+    """What an output folder already holds, or lacks, rules out the job that was asked for."""
+
+
 @dataclass(frozen=True)
 class Part:
     """Rows of ``table`` from one write: a ``folder`` of the store, or its named ``partitions``."""
@@ -190,7 +194,7 @@ def _check_columns(parts: Sequence[Part], added: Sequence[Part]) -> None:
         first = next(other for other in parts if other.table == part.table)
         expected, found = ({c.name: c.dataType for c in p.fields()} for p in (first, part))
         if found != expected:
-            raise ValueError(f"cannot append {found} to {part.table}, which has {expected}")
+            raise WrongOutput(f"cannot append {found} to {part.table}, which has {expected}")
 
 
 def open_store(spark: SparkSession, output: str | None) -> TableStore:

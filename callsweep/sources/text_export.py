@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsweep.operators.frames import union_all
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import TableStore, WrongOutput
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -72,7 +72,7 @@ def load_export(folder: str, schema: StructType, store: TableStore, table: str)
     """
     loaded_note = f"loaded:{table}:{folder.rstrip('/')}"
     if loaded_note in store.notes:
-        raise ValueError(f"{folder} has already been loaded into {table}")
+        raise WrongOutput(f"{folder} has already been loaded into {table}")
     parts = store.stage_split(
         read_export(store.spark, folder, schema),
         passes=F.col("status") == LOADED,

@@ -126,6 +126,6 @@ def read_file_references(store: TableStore, as_of: datetime) -> DataFrame:
 
 def _stored(plan: RetentionPlan, store: TableStore) -> RetentionPlan:
     """``plan`` with its tenant table published, so that no batch resolves the policies again."""
-    store.save(tenant_days=plan.tenant_days)
-    tenant_days = store.table("tenant_days")
+    store.save(stream_tenant_days=plan.tenant_days)
+    tenant_days = store.table("stream_tenant_days")
     return replace(plan, tenant_days=tenant_days, sized_by=tenant_days)

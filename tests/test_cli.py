@@ -127,7 +127,7 @@ def test_follow_works_off_an_inbox(command, published, tmp_path):
     assert published("cdr_manifest", "xml_cdr_uuid") == ["old"]
 
 
-def test_loads_and_daily_purges_can_share_the_data_folder(spark, data_dir, tmp_path):
+def test_loads_and_daily_purges_can_share_the_data_folder(spark, data_dir, tmp_path, caplog):
     in_place = ["--data", data_dir, "--output", data_dir, "--days", "90", "--domains", "all"]
     for day in ("2024-01-01", "2024-06-01"):
         export = tmp_path / f"{day}.txt"
@@ -136,8 +136,8 @@ def test_loads_and_daily_purges_can_share_the_data_folder(spark, data_dir, tmp_p
         daily = ["consecutive_daily_runs", "--as-of", day, "--set", 'table_names=["fax_logs"]']
         assert main(["job", *daily, *in_place], spark) == 0
         assert values_of(Dataset(spark, data_dir).table("fax_logs"), "fax_log_uuid") == [day]
-    with pytest.raises(ValueError, match="folder of its own"):
-        main(["run", *in_place], spark)
+    assert main(["run", *in_place], spark) == 2
+    assert "folder of its own" in caplog.text
 
 
 def test_load_appends_an_export(spark, tmp_path, output):
