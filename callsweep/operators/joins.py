@@ -3,7 +3,7 @@
 Two session settings tune them:
 
 ``spark.callsweep.broadcastLimitBytes``
-    the stored size up to which a tenant table is broadcast;
+    the stored size up to which a lookup table, such as the tenants, is broadcast;
 ``spark.callsweep.hotKeyRows``
     the number of rows above which a key is spread over several tasks.
 """
@@ -38,15 +38,27 @@ def join_tenants(
     on: str = "domain_uuid",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a tenant table: by broadcast if that is small, else by ``join_skewed``.
+    """Join ``rows`` to a tenant table, as ``join_lookup`` does."""
+    return join_lookup(rows, tenants, [on], how, sized_by=sized_by)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``: by broadcast if that is small, else by ``join_skewed``.
 
     Spark cannot size a table that comes out of joins and aggregates, and would shuffle ``rows``
     before finding it small. ``sized_by`` is then the stored table that bounds it.
     """
-    size = estimated_bytes(tenants if sized_by is None else sized_by)
+    size = estimated_bytes(lookup if sized_by is None else sized_by)
     if size <= _setting(rows, BROADCAST_LIMIT_SETTING):
-        return rows.join(F.broadcast(tenants), on, how)
-    return join_skewed(rows, tenants, [on], how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_skewed(rows, lookup, on, how)
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

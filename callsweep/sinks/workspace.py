@@ -1,28 +1,37 @@
 """Scratch space on the storage that all executors share."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsweep.sinks import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SINGLE_PROCESS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session without separate executors may leave it unset. It then gets a temporary folder
+    that lasts as long as this process.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callsweep-"))
-    return spark.sparkContext.getCheckpointDir()
+    with _SINGLE_PROCESS_LOCK:
+        return _single_process_folder().name
+
+
+@cache
+def _single_process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="callsweep-", ignore_cleanup_errors=True)
 
 
 class Workspace:
