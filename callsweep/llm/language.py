@@ -22,6 +22,8 @@ from callsweep.operators.frames import local_rows
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
 _GRAM_LENGTHS = (2, 3, 4, 5)
+# Every example moves the linear layer, but only a few move any one embedding.
+_LAYER_RATE_SHARE = 0.1
 _CALIBRATION_SNIPPETS = 4096
 
 
@@ -39,7 +41,7 @@ class Training:
     dimensions: int = 16
     steps: int = 400
     batch_size: int = 64
-    learning_rate: float = 1.0
+    learning_rate: float = 2.0
     seed: int = 0
 
 
@@ -198,7 +200,7 @@ def _descend(
         errors[np.arange(size), truth] -= 1
         rate = training.learning_rate * (1 - step / training.steps)
         embeddings[touched] -= shares.T @ (rate * errors @ layer.T)
-        layer -= rate * averages.T @ errors
+        layer -= _LAYER_RATE_SHARE * rate * averages.T @ errors / size
     return embeddings, layer
 
 
@@ -209,7 +211,7 @@ def _calibrate(logits: np.ndarray, lengths: np.ndarray, truth: np.ndarray) -> tu
         chances = _calibrated(logits, lengths, *setting)[np.arange(len(truth)), truth]
         return -np.log(chances + 1e-4).sum()
 
-    return min(product(np.geomspace(0.25, 8, 16).tolist(), (0, 2, 4, 8, 16, 32, 64)), key=loss)
+    return min(product(np.geomspace(0.25, 32, 22).tolist(), (0, 2, 4, 8, 16, 32, 64)), key=loss)
 
 
 def _calibrated(
