@@ -9,7 +9,7 @@ blocked when even the lower posterior bound of its host's share is too high.
 Labels are summed per host before anything is shuffled, so a huge host is one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
@@ -68,10 +68,11 @@ def mentions_any(text: Column, terms: Sequence[str] = SPAM_TERMS) -> Column:
 
 @dataclass(frozen=True)
 class HostReputation:
-    """Label counts of sites, domains and suffixes, and the prior ``strengths`` of these levels."""
+    """Label ``counts`` and prior ``strengths`` of sites, domains and suffixes, and the totals."""
 
     counts: Sequence[DataFrame]
     strengths: Sequence[float]
+    totals: Mapping[str, float]
     long_suffixes: Sequence[str]
 
     @classmethod
@@ -94,16 +95,15 @@ class HostReputation:
             long_suffixes,
         )
         counts, strengths = [], []
-        for depth in range(len(_LEVELS)):
-            sums = (F.sum(name).cast("double").alias(name) for name in ("pages", "bad"))
+        sums = [F.sum(name).cast("double").alias(name) for name in ("pages", "bad")]
+        for depth, parent in enumerate(_LEVELS[1:]):
             counts.append(workspace.keep(evidence.groupBy(*_LEVELS[depth:]).agg(*sums)))
-            if depth + 1 < len(_LEVELS):
-                strengths.append(_prior_strength(counts[-1], _LEVELS[depth + 1]))
-                worth = _worth_to_parent(F.col("pages"), strengths[-1])
-                evidence = counts[-1].withColumns(
-                    {name: F.col(name) * worth for name in ("pages", "bad")}
-                )
-        return cls(counts, strengths, long_suffixes)
+            strengths.append(_prior_strength(counts[-1], parent))
+            worth = _worth_to_parent(F.col("pages"), strengths[-1])
+            evidence = counts[-1].withColumns(
+                {name: F.col(name) * worth for name in ("pages", "bad")}
+            )
+        return cls(counts, strengths, evidence.agg(*sums).fillna(0).first().asDict(), long_suffixes)
 
     def posteriors(self, hosts: DataFrame) -> DataFrame:
         """``alpha`` and ``beta`` of the posterior share of bad pages, for each ``host``.
@@ -116,6 +116,8 @@ class HostReputation:
             joined = join_lookup(joined, lookup, [level], "left")
 
         def count(depth: int, name: str) -> Column:
+            if depth == len(self.counts):
+                return F.lit(self.totals[name])
             return F.coalesce(F.col(f"of_{_LEVELS[depth]}.{name}"), F.lit(0.0))
 
         def of_siblings(depth: int, name: str) -> Column:

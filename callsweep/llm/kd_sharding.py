@@ -71,10 +71,11 @@ def shard_by_kd_tree(
             raise ValueError(f"{leaves} shards are not between 1 and {MOST_SHARDS}")
         cells = stored.withColumn("cells", F.array(*map(_cell, axes, lows, highs)))
         group_limit = max(heaviest, _WHOLE_GROUP_SHARE * total / leaves)
-        points = Workspace(spark, "shard-points").keep(_points(cells, group_limit, scratch))
+        # A node is named by its first shard and its number of leaves.
+        root = {"shard": F.lit(0), "leaves": F.lit(leaves)}
+        points = _points(cells, group_limit, scratch).withColumns(root)
+        placed = Workspace(spark, "shard-points").keep(points)
 
-    # A node is named by its first shard and its number of leaves.
-    placed = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
     for _ in range((leaves - 1).bit_length()):
         placed = _descend(placed, _cuts(placed.where(F.col("leaves") > 1)))
     block_bits = (rows // leaves).bit_length() // 2
