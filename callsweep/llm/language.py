@@ -170,7 +170,7 @@ def _snippets(
     truth, snippets = random.integers(len(by_language), size=count), []
     for language, (which, where, size) in zip(truth, random.random((count, 3))):
         text = by_language[language][int(which * len(by_language[language]))]
-        length = int(4 * (longest / 4) ** size)
+        length = int(longest**size)
         start = int(where * max(len(text) - length, 0))
         word_start = text.rfind(" ", max(start - 20, 0), start)
         word_end = text.find(" ", start + length, start + length + 20)

@@ -25,9 +25,11 @@ def signatures(slots, *bags):
 def classes_of_all_pairs(texts):
     words = [re.findall(r"[^\W_]+", text.lower()) for text in texts]
     bags = [Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))) for own in words]
-    classes = list(range(len(texts)))
+    classes, sets = list(range(len(texts))), list(map(frozenset, bags))
+    holders = Counter(shingle for own in sets for shingle in own)
+    sets = [{hash(shingle) for shingle in own if holders[shingle] > 1} for own in sets]
     for (a, one), (b, other) in combinations(enumerate(bags), 2):
-        if classes[a] != classes[b] and not one.keys().isdisjoint(other):
+        if classes[a] != classes[b] and sets[a] & sets[b]:
             if 5 * (one & other).total() >= 4 * (one | other).total():
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if found == high else found for found in classes]
