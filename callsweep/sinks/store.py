@@ -10,6 +10,7 @@ and one small numbered JSON file then says which folders make up each table::
 Nothing is overwritten or removed. A store takes one writing process at a time.
 """
 
+import dataclasses
 import json
 import logging
 import threading
@@ -29,6 +30,9 @@ from callsweep.sinks.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MERGE_NOTE = "merge:"
+
 
 class WrongOutput(ValueError):
     """What an output folder already holds, or lacks, rules out the job that was asked for."""
@@ -36,21 +40,61 @@ class WrongOutput(ValueError):
 
 @dataclass(frozen=True)
 class Part:
-    """Rows of ``table`` from one write: a ``folder`` of the store, or its named ``partitions``."""
+    """Rows of ``table`` from one write: a ``folder`` of the store, or its named ``partitions``.
+
+    The folder of a ``borrowed`` part is a full path outside the store. ``writes`` counts the
+    earlier parts that were compacted into this one.
+    """
 
     table: str
     folder: str
     schema: str
     partitions: Sequence[str] | None = None
+    borrowed: bool = False
+    writes: int = 1
 
     def fields(self) -> StructType:
         """The columns of the rows."""
         return StructType.fromJson(json.loads(self.schema))
 
+    def with_columns(self, names: Collection[str]) -> "Part":
+        """This part, showing only some of the columns that its files hold."""
+        shown = StructType([column for column in self.fields() if column.name in names])
+        return dataclasses.replace(self, schema=shown.json())
+
     def only(self, partitions: Collection[str]) -> "Part":
         """This part, cut down to those of the ``partitions`` that it has."""
         kept = [name for name in self.partitions if name in partitions]
-        return Part(self.table, self.folder, self.schema, kept)
+        return dataclasses.replace(self, partitions=kept)
+
+
+def without_partitions(parts: Sequence[Part], partitions: Collection[str]) -> list[Part]:
+    """What is left of partitioned ``parts`` once these ``partitions`` are taken out."""
+    rest = (part.only(set(part.partitions).difference(partitions)) for part in parts)
+    return [part for part in rest if part.partitions]
+
+
+def partition_names(rows: DataFrame, column: str) -> set[str]:
+    """The partitions that ``rows`` fall into. Only for a date, whose values the calendar bounds."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    return {f"{column}={value or _NULL_PARTITION}" for (value,) in values}
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with the same ``key`` combine: by the SQL aggregate named for each other column."""
+
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        merged = (F.call_function(how, F.col(c)).alias(c) for c, how in self.aggregates.items())
+        return rows.groupBy(*self.key).agg(*merged)
+
+    def note_for(self, table: str) -> dict[str, Any]:
+        """The note that makes every reader of a store apply this rule to ``table``."""
+        return {f"{_MERGE_NOTE}{table}": asdict(self)}
 
 
 class TableStore:
@@ -62,10 +106,9 @@ class TableStore:
         self.notes: Mapping[str, Any] = {}
         self._parts: list[Part] = []
         self._opened: dict[str, tuple[list[Part], DataFrame]] = {}
-        self._version = 0
+        self._version = self._latest_version()
         self._lock = threading.Lock()
-        if published := filesystem.child_names(spark, f"{self.root}/_published"):
-            self._version = int(published[-1].removesuffix(".json"))
+        if self._version:
             state = json.loads(filesystem.read_text(spark, self._state_path(self._version)))
             self.notes = state["notes"]
             self._parts = [Part(**part) for part in state["parts"]]
@@ -127,14 +170,22 @@ class TableStore:
         return [part for part in self._parts if part.table == table]
 
     def table(self, name: str) -> DataFrame:
-        """The published rows of a table."""
+        """The published rows of a table, merged by key if a ``MergeRule`` is noted for it."""
         parts = self.parts(name)
         if not parts:
             raise KeyError(f"no table {name} is published in {self.root}")
         # Parts never change, so a table's many folders need listing only once per version.
         if name not in self._opened or self._opened[name][0] != parts:
             self._opened[name] = parts, self.read(*parts)
-        return self._opened[name][1]
+        rows, rule = self._opened[name][1], self.notes.get(f"{_MERGE_NOTE}{name}")
+        return MergeRule(**rule).apply(rows) if rule else rows
+
+    def lend(self, table: str) -> list[Part]:
+        """The published parts of ``table`` in a form that another store can publish."""
+        return [
+            dataclasses.replace(part, folder=self._path(part), borrowed=True)
+            for part in self.parts(table)
+        ]
 
     def with_published(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the published rows of a table, if there is one yet."""
@@ -161,13 +212,17 @@ class TableStore:
             return [self._path(part)]
         return [f"{self._path(part)}/{name}" for name in part.partitions]
 
+    def annex_of(self, part: Part) -> str:
+        """A folder for files of another format that are published and replaced with ``part``."""
+        return f"{self._path(part)}/_annex"
+
     def unused_folders(self) -> list[str]:
         """Folders of published tables that hold replaced or unfinished data.
 
         They still hold purged rows, so whoever owns the storage should remove them. Ask only
         while no job is writing, because staged parts look unfinished.
         """
-        writes = {self._path(part) for part in self._parts}
+        writes = {self._path(part) for part in self._parts if not part.borrowed}
         in_use = {folder for part in self._parts for folder in self.folders_of(part)}
         unused = []
         for home in sorted({write.rpartition("/")[0] for write in writes}):
@@ -182,7 +237,20 @@ class TableStore:
         return [f"{folder}/{name}" for name in filesystem.child_names(self.spark, folder)]
 
     def _path(self, part: Part) -> str:
-        return f"{self.root}/{part.folder}"
+        return part.folder if part.borrowed else f"{self.root}/{part.folder}"
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1 without a gap, so a binary search spares listing them all."""
+
+        def is_published(version: int) -> bool:
+            return filesystem.exists(self.spark, self._state_path(version))
+
+        version, step = 0, 1
+        while is_published(version + step):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * is_published(version + step)
+        return version
 
     def _state_path(self, version: int) -> str:
         return f"{self.root}/_published/{version:010d}.json"

@@ -8,8 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from callsweep.sinks.store import TableStore
-from callsweep.sources.schemas import SCHEMAS, schema_of
+from callsweep.sinks import filesystem
+from callsweep.sinks.store import Part, TableStore
+from callsweep.sources.schemas import DAY, SCHEMAS, schema_of
 
 
 class TableSource(Protocol):
@@ -44,14 +45,38 @@ class Dataset:
             self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there at all."""
+        return self._is_published(name) or filesystem.exists(self.spark, self._location(name))
+
+    def day_parts(self, name: str) -> list[Part]:
+        """The table's day partitions for a store to borrow; none unless it is stored by day."""
+        rows = self.table(name)
+        if DAY not in rows.columns:
+            return []
+        if self._is_published(name):
+            parts = self._published.lend(name)
+        else:
+            days = filesystem.child_names(self.spark, self._location(name))
+            parts = [Part(name, self._location(name), rows.schema.json(), days, borrowed=True)]
+        partitions = (entry for part in parts for entry in part.partitions or [])
+        by_day = all(entry.startswith(f"{DAY}=") for entry in partitions)
+        return parts if by_day and all(part.partitions is not None for part in parts) else []
+
+    def _is_published(self, name: str) -> bool:
+        return name not in self.locations and bool(self._published.parts(name))
+
+    def _location(self, name: str) -> str:
+        return self.locations.get(name, f"{self.folder}/{name}.parquet")
+
     @cached_property
     def _published(self) -> TableStore:
         return TableStore(self.spark, self.folder)
 
     def _read(self, name: str) -> DataFrame:
-        if name not in self.locations and self._published.parts(name):
+        if self._is_published(name):
             return self._published.table(name)
-        location = self.locations.get(name, f"{self.folder}/{name}.parquet")
+        location = self._location(name)
         if not self.whole_rows:
             return self.spark.read.schema(SCHEMAS[name]).parquet(location)
         declared = schema_of(name)
@@ -74,10 +99,16 @@ class LatestTables:
 
 @dataclass(frozen=True)
 class Frames:
-    """Tables that the caller already holds as DataFrames, whether batches or streams."""
+    """Tables that the caller already holds as DataFrames, whether batches or streams.
+
+    Any other table comes from ``others``.
+    """
 
     frames: Mapping[str, DataFrame]
+    others: TableSource | None = None
 
     def table(self, name: str) -> DataFrame:
         """The frame given for ``name``."""
-        return self.frames[name]
+        if self.others is None or name in self.frames:
+            return self.frames[name]
+        return self.others.table(name)

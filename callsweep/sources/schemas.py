@@ -1,6 +1,7 @@
 """The phone system's data model: table schemas, record tables and storage layout."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ class RecordTable:
         stored = F.col(self.time_column)
         return times.from_epoch(stored) if self.time_is_epoch else stored
 
+    def day(self) -> Column:
+        """The row's ``DAY``. Absurdly late times, such as milliseconds for seconds, share one."""
+        day = self.time().cast("date")
+        return F.when(day > F.lit(date.max), F.lit(date.max)).otherwise(day)
+
     def age_days(self, now: Column) -> Column:
         """The row's age in whole days."""
         age = times.epoch_age_days if self.time_is_epoch else times.age_days

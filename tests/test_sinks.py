@@ -46,6 +46,12 @@ def test_rows_with_other_columns_cannot_be_appended(spark, output):
     assert rows_of(TableStore(spark, output).table("numbers")) == [(0,)]
 
 
+def test_the_latest_of_many_versions_is_found(spark, output):
+    for number in range(20):
+        TableStore(spark, output).publish(notes={"number": number})
+        assert TableStore(spark, output).notes == {"number": number}
+
+
 def test_a_second_writer_is_refused(spark, output):
     first, second = TableStore(spark, output), TableStore(spark, output)
     first.publish(notes={"writer": 1})
@@ -82,15 +88,13 @@ def test_a_workspace_refuses_to_remove_what_is_not_its_own(spark, tmp_path):
 
 def test_a_single_machine_gets_one_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
     assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
