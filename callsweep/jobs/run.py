@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from enum import IntEnum
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from callsweep.jobs.survivors import stage_as_read
+from callsweep.jobs.survivors import expired_by_day, stage_as_read, stage_changed_days
 from callsweep.operators.frames import count_each, local_rows
 from callsweep.operators.logs import expired_logs, log_manifest
 from callsweep.operators.manifests import (
@@ -73,6 +74,10 @@ class ExitStatus(IntEnum):
     JOB_FAILED = 4
 
 
+class JobFailed(RuntimeError):
+    """Some job of a run has not finished."""
+
+
 class TableCounts(NamedTuple):
     """One line of the report."""
 
@@ -168,10 +173,10 @@ class PurgeRun:
             raise self.failure()
         return self
 
-    def failure(self) -> RuntimeError:
+    def failure(self) -> JobFailed:
         """An error that tells which jobs have not finished, and why."""
         errors = {job: self._note(job).get("error") for job in self.unfinished_jobs()}
-        return RuntimeError(f"the run in {self.store.root} has unfinished jobs: {errors}")
+        return JobFailed(f"the run in {self.store.root} has unfinished jobs: {errors}")
 
     def unfinished_jobs(self) -> list[str]:
         """The jobs that failed or were never completed."""
@@ -206,7 +211,7 @@ class PurgeRun:
         counts = [table_counts for _, table_counts in purged]
         if LOG_FILES in names:
             counts.append(self._count_logs())
-        return StagedJob([*parts.values(), *(survivors for survivors, _ in purged)], counts)
+        return StagedJob([*parts.values(), *chain(*(kept for kept, _ in purged))], counts)
 
     def expired_logs(self) -> DataFrame:
         """The rows of the log listing that this run purges."""
@@ -215,14 +220,22 @@ class PurgeRun:
 
     def _stage_survivors(
         self, table: RecordTable, manifests: Mapping[str, Part]
-    ) -> tuple[Part, TableCounts]:
-        """Write a table's survivors, and count what was in fact written."""
-        survivors = stage_as_read(self.store, table.name, self.purge.survivors(table))
-        frames = [self.purge.source.table(table.name), self.store.read(survivors)]
+    ) -> tuple[list[Part], TableCounts]:
+        """Write a table's survivors, and count what was in fact written.
+
+        Of a table stored by day, the days without an expired row are borrowed and not copied.
+        """
+        source, store = self.purge.source, self.store
+        if days := source.day_parts(table.name):
+            changed = expired_by_day(self.purge, table)
+            survivors = stage_changed_days(days, changed, self.purge.plan, store)
+        else:
+            survivors = [stage_as_read(store, table.name, self.purge.survivors(table))]
+        frames = [source.table(table.name), store.read(*survivors)]
         if table.file_columns:
-            frames.append(self.store.read(manifests[MEDIA_MANIFEST]).where(is_from(table)))
+            frames.append(store.read(manifests[MEDIA_MANIFEST]).where(is_from(table)))
         elif table == MESSAGES:
-            frames.append(self.store.read(manifests[VOICEMAIL_MANIFEST]))
+            frames.append(store.read(manifests[VOICEMAIL_MANIFEST]))
         before, kept, *listed = count_each(frames)
         return survivors, TableCounts(table.name, before, before - kept, kept, sum(listed))
 

@@ -1,12 +1,15 @@
 """Writing the rows that a purge keeps, for a table stored by day at the cost of only some days."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsweep.operators.purge import Purge
-from callsweep.sinks.store import Part, TableStore
+from callsweep.plans.retention import RetentionPlan
+from callsweep.sinks.store import Part, TableStore, without_partitions
 from callsweep.sources.dataset import Frames
-from callsweep.sources.schemas import DAY, RecordTable
+from callsweep.sources.schemas import DAY, RECORD_TABLES_BY_NAME, RecordTable
 
 
 def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part:
@@ -14,7 +17,7 @@ def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part
 
     Rebalancing gives a quiet day one file and splits a busy day over several tasks.
     """
-    by_day = rows.withColumn(DAY, table.time().cast("date")).hint("rebalance", DAY)
+    by_day = rows.withColumn(DAY, table.day()).hint("rebalance", DAY)
     return store.stage(table.name, by_day, partition_by=DAY)
 
 
@@ -32,15 +35,29 @@ def stage_survivors(purge: Purge, table: RecordTable, store: TableStore) -> list
     so a purge that stops midway loses no row.
     """
     parts = store.parts(table.name)
-    if not parts or DAY not in parts[0].fields().names:
+    if not is_by_day(parts):
         return [stage_as_read(store, table.name, purge.survivors(table))]
-    # One row per calendar day, whatever the size of the table.
-    days = purge.expired(table).select(DAY).distinct().select(F.col(DAY).cast("string")).collect()
-    if not days:
-        return parts
-    changed = {f"{DAY}={day}" for (day,) in days}
+    return stage_changed_days(parts, expired_by_day(purge, table), purge.plan, store)
+
+
+def is_by_day(parts: Sequence[Part]) -> bool:
+    """Whether ``parts`` make up a table that is stored by day."""
+    return bool(parts) and DAY in parts[0].fields().names
+
+
+def expired_by_day(purge: Purge, table: RecordTable) -> dict[str, int]:
+    """The expired rows of each day partition that has any. The calendar bounds their number."""
+    counts = purge.expired(table).groupBy(DAY).count().withColumn(DAY, F.col(DAY).cast("string"))
+    return {f"{DAY}={day}": rows for day, rows in counts.collect()}
+
+
+def stage_changed_days(
+    parts: Sequence[Part], changed: Collection[str], plan: RetentionPlan, store: TableStore
+) -> list[Part]:
+    """``parts`` with the survivors of their ``changed`` partitions in place of those."""
+    if not changed:
+        return list(parts)
+    table = RECORD_TABLES_BY_NAME[parts[0].table]
     changed_days = store.read(*(part.only(changed) for part in parts))
-    survivors = Purge(Frames({table.name: changed_days}), purge.plan).survivors(table)
-    untouched = [part.only(set(part.partitions) - changed) for part in parts]
-    rewritten = stage_as_read(store, table.name, survivors)
-    return [*(part for part in untouched if part.partitions), rewritten]
+    survivors = Purge(Frames({table.name: changed_days}), plan).survivors(table)
+    return [*without_partitions(parts, changed), stage_as_read(store, table.name, survivors)]

@@ -11,6 +11,7 @@ from callsweep.jobs.offboarding import offboard_disabled_tenants
 from callsweep.jobs.policy import retention_run, start_policy_run
 from callsweep.jobs.run import ExitStatus, PurgeRun
 from callsweep.jobs.schedule import daily_schedule_run, start_schedule_run, write_policy_report
+from callsweep.jobs.survivors import stage_by_day
 from callsweep.plans.retention import Policy
 from callsweep.presets import AS_OF
 from callsweep.sinks.store import TableStore
@@ -76,6 +77,22 @@ def test_input_partitioned_by_day_is_pruned_and_stays_partitioned(spark, dataset
     assert rows_of(store.table("report")) == FULL_REPORT
 
 
+@pytest.mark.parametrize("published", [False, True], ids=["plain folders", "published"])
+def test_days_without_an_expired_row_are_borrowed_not_copied(spark, dataset, store, published):
+    legs, locations = dataset.table(CDR.name), {CDR.name: f"{dataset.folder}/legs"}
+    if published:
+        source, locations = TableStore(spark, dataset.folder), {}
+        source.publish(replace=[stage_by_day(source, CDR, legs)])
+    else:
+        legs.withColumn(DAY, CDR.day()).write.partitionBy(DAY).parquet(locations[CDR.name])
+    by_day = Dataset(spark, dataset.folder, locations)
+    start_policy_run(by_day, Policy(90, "include", ("a.test",)), AS_OF, store).finish_or_raise()
+    reopened = TableStore(spark, store.root)
+    assert values_of(reopened.table(CDR.name), CDR.key) == ["other", "young"]
+    assert [day.name for day in Path(store.root).rglob(f"{DAY}=*")] == [f"{DAY}=2024-09-23"]
+    assert reopened.unused_folders() == []
+
+
 def test_manifests_are_complete_before_survivors_are_written(dataset, store, monkeypatch):
     events, stage = [], store.stage
 
