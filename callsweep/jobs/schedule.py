@@ -4,7 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsweep import presets
@@ -18,16 +18,18 @@ from callsweep.functions.times import (
 )
 from callsweep.jobs.run import PurgeRun
 from callsweep.operators.frames import each_of, union_all
+from callsweep.plans.retention import RetentionPlan
 from callsweep.plans.schedules import (
     check_policies,
     governing_policy,
     is_valid,
+    least_valid_days,
     plan_of_policies,
     valid_coverage,
 )
 from callsweep.plans.scope import ALL, covered_tenants
-from callsweep.sinks.store import TableStore, open_store
-from callsweep.sources.dataset import Dataset
+from callsweep.sinks.store import Part, TableStore, open_store
+from callsweep.sources.dataset import Dataset, TableSource
 from callsweep.sources.schemas import DEFAULT_LAYOUT, LOG_FILES, RECORD_TABLE_NAMES, StorageLayout
 
 logger = logging.getLogger(__name__)
@@ -47,25 +49,33 @@ def start_schedule_run(
     The run also publishes ``policies``: the schedule as it stood, with the ``problem`` of each
     invalid policy. Every policy cuts the logs, so the shortest one decides for them.
     """
-    staged = store.stage("policies", check_policies(dataset, schedule))
-    policies = store.read(staged)
-    least_days, invalid = policies.agg(_least_valid_days(), F.count_if(~is_valid())).first()
-    if invalid:
-        logger.warning("skipping %d invalid policies; the table 'policies' says why", invalid)
-    if least_days is None:
-        logger.warning("schedule %s has no valid policy, so nothing is purged", schedule)
-    plan = plan_of_policies(policies, dataset.table("domains"), as_of, zone)
+    plan, log_days, policies = stage_schedule(dataset, schedule, as_of, store, zone)
     return PurgeRun.start(
         dataset,
-        replace(plan, least_days=least_days or 0),
+        plan,
         store,
         reason=f"schedule {schedule}",
-        log_days=least_days,
+        log_days=log_days,
         layout=layout,
-        attachments=[staged],
+        attachments=[policies],
     )
 
 
+def stage_schedule(
+    source: TableSource, schedule: str, as_of: datetime, store: TableStore, zone: str
+) -> tuple[RetentionPlan, int | None, Part]:
+    """The plan of a schedule, its period for the logs, and its checked ``policies``, staged."""
+    staged = store.stage("policies", check_policies(source, schedule))
+    policies = store.read(staged)
+    least_days, invalid = policies.agg(least_valid_days(), F.count_if(~is_valid())).first()
+    if invalid:
+        logger.warning("skipping %d invalid policies; the table 'policies' says why", invalid)
+    if least_days is None:
+        logger.warning("schedule %s has no valid policy, so nothing is purged", schedule)
+    plan = plan_of_policies(policies, source.table("domains"), as_of, zone)
+    return replace(plan, least_days=least_days or 0), least_days, staged
+
+
 def write_policy_report(run: PurgeRun) -> None:
     """Add ``policy_report``, the rows that each policy purged, to a finished schedule run."""
     store = run.store
@@ -109,7 +119,7 @@ def resolve_tenant_cutoffs(
     policies = check_policies(dataset)
     # A placeholder policy per schedule gives every tenant a row, and carries the log period.
     placeholders = policies.groupBy("schedule_name").agg(
-        _least_valid_days().alias("log_days"), F.lit(ALL).alias("scope_mode")
+        least_valid_days().alias("log_days"), F.lit(ALL).alias("scope_mode")
     )
     candidates = union_all([policies.where(is_valid()), placeholders])
     period_seconds = F.col("governing.retention_days").cast("bigint") * SECONDS_PER_DAY
@@ -132,10 +142,6 @@ def resolve_tenant_cutoffs(
     return store.table("tenant_cutoffs")
 
 
-def _least_valid_days() -> Column:
-    return F.min(F.when(is_valid(), F.col("retention_days")))
-
-
 def _purged_by_policy(run: PurgeRun, policies: DataFrame) -> DataFrame:
     """Credit each purged row to the first of its tenant's policies for which it is old enough.
 

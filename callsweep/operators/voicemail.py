@@ -38,26 +38,33 @@ def match_files(directories: DataFrame, listing: DataFrame) -> DataFrame:
     A file belongs to a message if it lies directly in the message's directory, is not hidden,
     and has the message id anywhere in its name. Testing that pair by pair is quadratic in a busy
     mailbox. Instead each name gives up the stretches that could be an id, and those are joined by
-    equality: the stretches shaped like a uuid and, if some ids have another shape, all stretches
-    as long as one of those. Should one message own a great many files, adaptive execution splits
-    that part of the join.
+    equality: the stretches shaped like a uuid and, in a directory where some ids have another
+    shape, all stretches as long as one of those. Should one directory or message own a great many
+    files, adaptive execution splits that part of the join.
     """
-    other_lengths = directories.where(~F.col(MESSAGES.key).rlike(rf"\A{UUID_PATTERN}\z")).agg(
-        F.collect_set(F.length(MESSAGES.key))
+    candidates = possible_ids(directories, listing)
+    messages = directories.withColumnRenamed("mailbox_dir", "dir_path")
+    return candidates.join(messages, [MESSAGES.key, "dir_path"])
+
+
+def possible_ids(directories: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each visible file with every stretch of its name that could be an id in its directory."""
+    other_lengths = (
+        directories.where(~F.col(MESSAGES.key).rlike(rf"\A{UUID_PATTERN}\z"))
+        .groupBy(F.col("mailbox_dir").alias("dir_path"))
+        .agg(F.collect_set(F.length(MESSAGES.key)).alias("other_lengths"))
     )
-    possible_ids = _possible_ids(F.col("file_name"), F.col("other_lengths"))
-    candidates = (
+    stretches = _stretches(F.col("file_name"), F.coalesce("other_lengths", F.array()))
+    return (
         listing.where(~F.col("file_name").startswith("."))
         .select("dir_path", "file_name", "size_bytes")
         .distinct()
-        .withColumn("other_lengths", other_lengths.scalar())
-        .select("dir_path", "file_name", "size_bytes", F.explode(possible_ids).alias(MESSAGES.key))
+        .join(other_lengths, "dir_path", "left")
+        .select("dir_path", "file_name", "size_bytes", F.explode(stretches).alias(MESSAGES.key))
     )
-    messages = directories.withColumnRenamed("mailbox_dir", "dir_path")
-    return candidates.join(messages, [MESSAGES.key, "dir_path"])
 
 
-def _possible_ids(name: Column, other_lengths: Column) -> Column:
+def _stretches(name: Column, other_lengths: Column) -> Column:
     def stretches(length: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(name) - length + 1)
         return F.transform(starts, lambda start: name.substr(start, length))

@@ -4,6 +4,7 @@ Successive purges remove the union of what each would remove, so a whole schedul
 the shortest period that covers each tenant, and needs only one pass over the records.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,11 @@ def valid_coverage(policies: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
+def least_valid_days() -> Column:
+    """Aggregate: the shortest period of the valid policies; null if there is none."""
+    return F.min(F.when(is_valid(), F.col("retention_days")))
+
+
 def governing_policy() -> Column:
     """Aggregate: the ``retention_days`` and ``policy_id`` of the first of the shortest policies."""
     return F.min(F.when(F.col("policy_id").isNotNull(), F.struct("retention_days", "policy_id")))
@@ -69,7 +75,10 @@ def governing_policy() -> Column:
 def plan_of_policies(
     policies: DataFrame, domains: DataFrame, as_of: datetime, zone: str = UTC
 ) -> RetentionPlan:
-    """The plan of running all valid policies of ``check_policies`` at ``as_of``."""
+    """The plan of running all valid policies of ``check_policies`` at ``as_of``.
+
+    Its ``least_days`` is left at 0, so it prunes no scan until that is set.
+    """
     tenant_days = (
         union_all([valid_coverage(policies, domains), domains])
         .groupBy("domain_uuid", "domain_name")
@@ -79,5 +88,8 @@ def plan_of_policies(
 
 
 def schedule_plan(source: TableSource, schedule: str, as_of: datetime) -> RetentionPlan:
-    """The plan of running the named ``schedule`` at ``as_of``."""
-    return plan_of_policies(check_policies(source, schedule), source.table("domains"), as_of)
+    """The plan of running the named ``schedule`` at ``as_of``, pruned by its shortest period."""
+    policies = check_policies(source, schedule)
+    (least_days,) = policies.agg(least_valid_days()).first()
+    plan = plan_of_policies(policies, source.table("domains"), as_of)
+    return replace(plan, least_days=least_days or 0)

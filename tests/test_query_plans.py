@@ -11,12 +11,12 @@ from callsweep.jobs.manifests import voicemail_files_to_remove
 from callsweep.operators.frames import local_rows
 from callsweep.operators.media import media_manifest
 from callsweep.operators.purge import Purge
-from callsweep.operators.voicemail import match_files
+from callsweep.operators.voicemail import match_files, possible_ids
 from callsweep.presets import AS_OF, STANDARD_POLICY
 from callsweep.reports.previews import purge_preview_by_tenant
 from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import CDR, MESSAGES, RECORD_TABLES
-from tests.support import given_tables, physical_plan
+from callsweep.sources.schemas import CDR, DAY, MESSAGES, RECORD_TABLES
+from tests.support import given_tables, physical_plan, values_of
 
 REPORTS = [
     name for name, job in NAMED_JOBS.items() if "output" not in inspect.signature(job).parameters
@@ -61,6 +61,25 @@ def test_under_a_schedule_the_records_go_from_scan_to_counters_unshuffled(spark,
     assert "BroadcastHashJoin" in below_the_counters and "Exchange" not in below_the_counters
 
 
+def test_a_schedule_skips_the_days_after_its_shortest_valid_period(spark, data_dir, tmp_path):
+    legs = Dataset(spark, data_dir).table(CDR.name).limit(3).withColumn(DAY, CDR.day())
+    legs.write.partitionBy(DAY).parquet(f"{tmp_path}/xml_cdr.parquet")
+    by_day = Dataset(spark, data_dir, {CDR.name: f"{tmp_path}/xml_cdr.parquet"})
+    plan = physical_plan(media_manifest(Purge.by_schedule(by_day, "daily", AS_OF)))
+    assert re.search(r"PartitionFilters: [^]]*<= 2024-12-02", scan_of(plan, CDR.name))
+
+
+def test_an_odd_message_id_costs_only_its_own_directory(spark):
+    message = "00000000-1111-2222-3333-444444444444"
+    files = [(directory, f"msg_{message}.wav", 1) for directory in ("/usual", "/odd")]
+    listing = local_rows(spark, files, "dir_path string, file_name string, size_bytes bigint")
+    homes = [(message, "/usual"), ("1111", "/odd")]
+    homes = local_rows(spark, homes, f"{MESSAGES.key} string, mailbox_dir string")
+    candidates = dict(possible_ids(homes, listing).groupBy("dir_path").count().collect())
+    assert candidates["/usual"] == 1 < candidates["/odd"]
+    assert values_of(match_files(homes, listing), MESSAGES.key) == [message, "1111"]
+
+
 def test_voicemail_files_are_joined_by_message_and_not_only_by_directory(spark, data_dir):
     plan = physical_plan(voicemail_files_to_remove(spark, data_dir))
     assert re.search(r"Join \[voicemail_message_uuid#\d+, dir_path#\d+\]", plan)
