@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsweep.operators.frames import union_all
-from callsweep.operators.joins import join_skewed
+from callsweep.operators.joins import join_lookup
 from callsweep.sinks.workspace import Workspace
 
 
@@ -18,7 +18,11 @@ def label_chains(links: DataFrame) -> DataFrame:
     pass doubles the stride, so a depth of n takes about log2(n) passes. A pass reads only what the
     one before it wrote, so a few deep chains do not cost a shuffle of all nodes each time.
     """
-    workspace = Workspace(links.sparkSession, "chains")
+    with Workspace(links.sparkSession, "chain-passes") as scratch:
+        return Workspace(links.sparkSession, "chains").keep(_settle(links, scratch))
+
+
+def _settle(links: DataFrame, workspace: Workspace) -> DataFrame:
     nothing = F.lit(None).cast(links.schema["node"].dataType)
     nodes = workspace.keep(
         links.select(
@@ -54,7 +58,7 @@ def _advance(open_nodes: DataFrame, targets: DataFrame) -> DataFrame:
         .when(inherits, F.col("target.chain"))
         .when(F.col("target.least") == F.col("least"), F.col("least"))
     )
-    return join_skewed(open_nodes, by_pointer, ["ahead"], "left").select(
+    return join_lookup(open_nodes, by_pointer, ["ahead"], "left").select(
         "node",
         F.col("target.ahead").alias("ahead"),
         F.least("least", "target.least").alias("least"),

@@ -13,15 +13,14 @@ stored on time probes two, and a late one a few more.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import datetime
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsweep.functions.times import age_days, epoch_micros, instant
+from callsweep.functions.times import age_days, epoch_micros
 from callsweep.operators.asof import aggregate_as_of
-from callsweep.operators.joins import join_tenants
+from callsweep.operators.joins import join_lookup, join_tenants
 from callsweep.plans.requests import requested_policies
 from callsweep.plans.scope import Audiences
 from callsweep.sinks.workspace import Workspace
@@ -32,20 +31,27 @@ from callsweep.sources.schemas import CDR
 def replay_purge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call record that some valid request deletes, with the earliest such request."""
     dataset = Dataset(spark, data_dir)
-    policies = Workspace(spark, "replay").keep(
-        requested_policies(dataset).where(F.col("cutoff") >= instant(datetime.min))
-    )
-    return first_reaching_request(dataset.table(CDR.name), policies, dataset.table("domains"))
+    legs = dataset.table(CDR.name)
+    (first_start,) = legs.agg(epoch_micros(F.min(CDR.time()))).first()
+    can_reach = epoch_micros(F.col("cutoff")) >= F.lit(first_start)
+    reaching = requested_policies(dataset).where(can_reach)
+    with Workspace(spark, "replay-steps") as scratch:
+        first = first_reaching_request(
+            legs, scratch.keep(reaching), dataset.table("domains"), scratch
+        )
+        return Workspace(spark, "replay").keep(first)
 
 
-def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFrame) -> DataFrame:
+def first_reaching_request(
+    legs: DataFrame, policies: DataFrame, domains: DataFrame, scratch: Workspace
+) -> DataFrame:
     """Per leg that a policy reaches: the ``request_id`` and time of the first, ties to the lowest.
 
-    ``policies`` are rows of ``requested_policies`` with a cutoff in year 1 or later, so the
-    calendar bounds the number of different periods among them.
+    ``policies`` are the rows of ``requested_policies`` whose cutoff is not before the first leg,
+    so the length of the history bounds the number of different periods among them.
     """
     periods = {days for (days,) in policies.select("retention_days").distinct().collect()}
-    bands = _PeriodBands(sorted(periods | {0}))
+    bands, cell = _PeriodBands(sorted(periods | {0})), ["audience", "band"]
 
     audiences = Audiences(domains)
     reached = audiences.covered_by(policies).select(
@@ -53,6 +59,8 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
         F.struct("requested_at", "request_id").alias("value"),
         *_coordinates(F.col("retention_days"), F.col("requested_at"), F.col("cutoff")),
     )
+    points = scratch.keep(bands.points(reached))
+    furthest = scratch.keep(points.groupBy(*cell).agg(F.min("position").alias("furthest")))
 
     start = CDR.time()
     stored = F.greatest(start, "insert_date")
@@ -61,9 +69,14 @@ def first_reaching_request(legs: DataFrame, policies: DataFrame, domains: DataFr
         CDR.key, "domain_uuid", *_coordinates(age_days(start, stored), stored, start)
     )
     waiting = join_tenants(dated, members, sized_by=domains).drop("domain_uuid")
+    # A probe that even the furthest request of its band does not reach is never shuffled.
+    probes = scratch.keep(
+        join_lookup(bands.probes(waiting), furthest, cell)
+        .where(F.col("position") >= F.col("furthest"))
+        .drop("furthest")
+    )
     return (
-        aggregate_as_of(bands.probes(waiting), bands.points(reached), ["audience", "band"], F.min)
-        .where(F.col("value").isNotNull())
+        aggregate_as_of(probes, points, cell, F.min)
         .groupBy(CDR.key)
         .agg(F.min("value").alias("first"))
         .select(CDR.key, "first.request_id", F.col("first.requested_at").alias("purged_at"))
