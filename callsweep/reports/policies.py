@@ -8,34 +8,64 @@ from pyspark.sql import functions as F
 from callsweep import presets
 from callsweep.functions.aggregates import total
 from callsweep.functions.arguments import ALL_KEYWORD, is_tenant_name
+from callsweep.functions.text import ascii_lower, trimmed
 from callsweep.operators.frames import union_all
 from callsweep.operators.purge import all_records
-from callsweep.plans.schedules import check_policies, governing_policy, is_valid, valid_coverage
-from callsweep.plans.scope import INCLUDE, covered_tenants
+from callsweep.plans.schedules import (
+    check_policies,
+    governing_policy,
+    is_valid,
+    least_valid_days,
+    valid_coverage,
+)
+from callsweep.plans.scope import ALL, INCLUDE, SCOPE_MODES, covered_tenants
 from callsweep.sources.dataset import Dataset
 from callsweep.sources.schemas import CDR, RECORD_TABLE_NAMES
 
 
-def policy_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policies that a run skips, with the first thing wrong with each and what is at stake.
+def policy_problems(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = presets.AS_OF
+) -> DataFrame:
+    """The policies that a run skips, with the first thing wrong with each, ranked by its effect.
+
+    ``tenants_meant`` counts the tenants that the policy would cover, and ``records_staying`` their
+    rows that are old enough for it and that no valid policy of its schedule purges. ``priority``
+    numbers a schedule's policies by those two, so that the one that matters most is mended first.
 
-    ``tenants_listed`` counts the existing tenants on the policy's list, and ``records_held`` their
-    rows in all record tables, so that the policy that matters most can be mended first.
+    A mode is read without regard to case and outer space. An unreadable one is taken for
+    ``include`` if there is a list, else for ``all``. Bad days count as 0, the most they could mean.
     """
     dataset = Dataset(spark, data_dir)
-    by_name = (
-        dataset.table("domains")
-        .join(_records_held(dataset), "domain_uuid", "left")
-        .groupBy("domain_name")
-        .agg(F.count("*").alias("tenants"), total("records_held").alias("records"))
+    typed_mode = ascii_lower(trimmed(F.col("scope_mode")))
+    meant = {
+        "scope_mode": F.when(typed_mode.isin(*SCOPE_MODES), typed_mode)
+        .when(F.col("domain_list").isNull(), ALL)
+        .otherwise(INCLUDE),
+        "names": F.coalesce("names", F.array()),
+        "retention_days": F.greatest("retention_days", F.lit(0)),
+    }
+    policies = check_policies(dataset).withColumns(meant)
+    in_force = least_valid_days().over(Window.partitionBy("schedule_name", "domain_uuid"))
+    ages = all_records(dataset, as_of).groupBy("domain_uuid", "age_days").count()
+    by_tenant = (
+        covered_tenants(policies, dataset.table("domains"))
+        .withColumn("days_in_force", in_force)
+        .where(~is_valid())
+        .join(ages, "domain_uuid", "left")
+        .groupBy("policy_id", "domain_uuid")
+        .agg(_purged_only("count", "retention_days", "days_in_force").alias("records"))
+    )
+    by_effect = Window.partitionBy("schedule_name").orderBy(
+        F.desc("records_staying"), F.desc("tenants_meant"), "policy_id"
     )
     return (
-        check_policies(dataset)
-        .where(~is_valid())
-        .withColumn("domain_name", F.explode_outer(F.array_distinct("names")))
-        .join(by_name, "domain_name", "left")
+        policies.where(~is_valid())
+        .join(by_tenant, "policy_id", "left")
         .groupBy("policy_id", "schedule_name", "problem")
-        .agg(total("tenants").alias("tenants_listed"), total("records").alias("records_held"))
+        .agg(
+            F.count("domain_uuid").alias("tenants_meant"), total("records").alias("records_staying")
+        )
+        .withColumn("priority", F.row_number().over(by_effect))
     )
 
 
@@ -71,7 +101,7 @@ def overridden_policies(
     return (
         overridden.join(_legs_by_age(dataset, as_of), "domain_uuid", "left")
         .groupBy(*overridden.columns)
-        .agg(_legs_purged_only("governing_days", "granted_days").alias("cdr_rows_lost"))
+        .agg(_purged_only("legs", "governing_days", "granted_days").alias("cdr_rows_lost"))
     )
 
 
@@ -99,8 +129,8 @@ def schedule_change_impact(
         changed.join(_legs_by_age(dataset, as_of), "domain_uuid", "left")
         .groupBy(*changed.columns)
         .agg(
-            _legs_purged_only("proposed_days", "daily_days").alias("rows_newly_purged"),
-            _legs_purged_only("daily_days", "proposed_days").alias("rows_spared"),
+            _purged_only("legs", "proposed_days", "daily_days").alias("rows_newly_purged"),
+            _purged_only("legs", "daily_days", "proposed_days").alias("rows_spared"),
         )
     )
 
@@ -141,7 +171,7 @@ def _legs_by_age(dataset: Dataset, as_of: datetime) -> DataFrame:
     )
 
 
-def _legs_purged_only(days: str, not_by_days: str) -> Column:
-    """Aggregate: the legs that one period purges and the other does not. Null purges nothing."""
+def _purged_only(counts: str, days: str, not_by_days: str) -> Column:
+    """Aggregate: the rows that one period purges and the other does not. Null purges nothing."""
     purged, also_purged = (F.col("age_days") >= F.col(name) for name in (days, not_by_days))
-    return total("legs", where=purged & ~also_purged.eqNullSafe(True))
+    return total(counts, where=purged & ~also_purged.eqNullSafe(True))
