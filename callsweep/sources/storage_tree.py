@@ -9,6 +9,7 @@ import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ from callsweep.sources.schemas import DEFAULT_LAYOUT, StorageLayout
 # The task functions below travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NAMES_SCHEMA = "path string, kind string, error string"
-_ENTRY_SCHEMA = f"{_NAMES_SCHEMA}, size_bytes bigint, mtime timestamp_ntz"
+_NAMES_SCHEMA = "path binary, kind string, error string"
+_ENTRY_SCHEMA = "path string, kind string, error string, size_bytes bigint, mtime timestamp_ntz"
 _UNVISITED = "unvisited"
 _EXTRA_DIRECTORIES_PER_TASK = 2_000
 _BATCH_ROWS = 10_000
@@ -49,13 +50,24 @@ class Mounts:
 def scan_storage(store: TableStore, mounts: Mounts, layout: StorageLayout = DEFAULT_LAYOUT) -> None:
     """Publish ``media_files``, ``voicemail_files`` and ``log_files`` as found on the storage.
 
-    Directories and files that could not be read are published as ``scan_errors``.
+    What could not be read is published as ``scan_errors``, by its ``path`` on the executors and by
+    the ``node_name`` and ``file_path`` under which the listings would show it. Of a server, only
+    the way to its log directories is walked.
     """
     roots = [mounts.shared + layout.media_root, mounts.nodes]
     if not layout.voicemail_root.startswith(f"{layout.media_root}/"):
         roots.append(mounts.shared + layout.voicemail_root)
+    servers, log_dir = f"{mounts.nodes}/", layout.log_dir
+    shared = tuple(f"{root}/" for root in roots if root != mounts.nodes)
+
+    def is_wanted(path: str) -> bool:
+        if path.startswith(shared) or "/" not in path.removeprefix(servers):
+            return True
+        inner = f"/{path.removeprefix(servers).partition('/')[2]}"
+        return inner.startswith(log_dir) or log_dir.startswith(f"{inner}/")
+
     with Workspace(store.spark, "walk") as workspace:
-        store.save(**_listings(walk(store.spark, roots, workspace), mounts, layout))
+        store.save(**_listings(walk(store.spark, roots, workspace, is_wanted), mounts, layout))
 
 
 def _listings(entries: DataFrame, mounts: Mounts, layout: StorageLayout) -> dict[str, DataFrame]:
@@ -69,6 +81,11 @@ def _listings(entries: DataFrame, mounts: Mounts, layout: StorageLayout) -> dict
     file_name = F.substring_index(path, "/", -1).alias("file_name")
     node_name = F.get(F.split(path, "/"), 1)
     log_dir = parent_directory(F.substr(path, F.length(node_name) + 2))
+    is_shared = F.lit(False)
+    for root in (layout.media_root, layout.voicemail_root):
+        is_shared |= F.concat(path, F.lit("/")).startswith(f"{mounts.shared}{root}/")
+    on_server = F.substr(path, F.lit(len(mounts.nodes) + 2))
+    server = F.substring_index(on_server, "/", 1)
     return dict(
         media_files=under(mounts.shared, layout.media_root)
         .where(F.col("is_file") & ~_lies_under(layout.voicemail_root))
@@ -86,24 +103,38 @@ def _listings(entries: DataFrame, mounts: Mounts, layout: StorageLayout) -> dict
             "size_bytes",
             "mtime",
         ),
-        scan_errors=entries.where(F.col("error").isNotNull()).select("path", "error"),
+        scan_errors=entries.where(F.col("error").isNotNull()).select(
+            "path",
+            "error",
+            F.when(~is_shared, server).alias("node_name"),
+            F.when(is_shared, F.substr(path, F.lit(len(mounts.shared) + 1)))
+            .otherwise(F.substr(on_server, F.length(server) + 1))
+            .alias("file_path"),
+        ),
     )
 
 
-def walk(spark: SparkSession, roots: Sequence[str], workspace: Workspace) -> DataFrame:
+def walk(
+    spark: SparkSession,
+    roots: Sequence[str],
+    workspace: Workspace,
+    is_wanted: Callable[[str], bool] = lambda path: True,
+) -> DataFrame:
     """Every entry below ``roots``: ``path``, ``kind``, ``size_bytes``, ``mtime`` and ``error``.
 
     ``kind`` is ``file``, ``directory`` or ``other``; links are not followed. A directory that
-    cannot be listed gives a further row of the kind ``unreadable``.
+    cannot be listed gives a further row of the kind ``unreadable``. An entry that is not wanted is
+    neither returned nor entered. Bytes of a path that are not UTF-8 show as U+FFFD.
 
     In each pass a task lists its share of the open directories, descends a bounded way further,
     and hands back the rest to be shared out again. Sizes and times, which cost a request per
     file, are fetched last and evenly, so a huge directory does not hold up one task.
     """
-    frontier = local_rows(spark, zip(roots), "path string")
+    frontier = local_rows(spark, zip(map(str.encode, roots)), "path binary")
+    list_wanted = partial(_list_directories, is_wanted)
     found = []
     while not found or not frontier.isEmpty():
-        listed = workspace.keep(_in_tasks(frontier, _list_directories, _NAMES_SCHEMA))
+        listed = workspace.keep(_in_tasks(frontier, list_wanted, _NAMES_SCHEMA))
         found.append(listed.where(F.col("kind") != _UNVISITED))
         frontier = listed.where(F.col("kind") == _UNVISITED).select("path")
     return workspace.keep(_in_tasks(union_all(found), _measure, _ENTRY_SCHEMA))
@@ -127,11 +158,13 @@ def _in_tasks(
     return rows.repartition(shuffle_partitions(rows), "path").mapInArrow(run, schema)
 
 
-def _list_directories(directories: Iterable[tuple]) -> Iterator[tuple]:
-    queue: deque[str] = deque()
+def _list_directories(
+    is_wanted: Callable[[str], bool], directories: Iterable[tuple]
+) -> Iterator[tuple]:
+    queue: deque[bytes] = deque()
     allowance = _EXTRA_DIRECTORIES_PER_TASK
 
-    def queued() -> Iterator[str]:
+    def queued() -> Iterator[bytes]:
         while queue:
             yield queue.popleft()
 
@@ -139,8 +172,9 @@ def _list_directories(directories: Iterable[tuple]) -> Iterator[tuple]:
         try:
             with os.scandir(directory) as entries:
                 for entry in entries:
-                    path = os.fsencode(entry.path).decode(errors="replace")
-                    kind = _kind_of(entry)
+                    if not is_wanted(entry.path.decode(errors="replace")):
+                        continue
+                    path, kind = entry.path, _kind_of(entry)
                     yield path, kind, None
                     if kind == "directory" and allowance > 0:
                         allowance -= 1
@@ -158,9 +192,10 @@ def _kind_of(entry: os.DirEntry) -> str:
 
 
 def _measure(entries: Iterable[tuple]) -> Iterator[tuple]:
-    for path, kind, listing_error in entries:
+    for raw_path, kind, listing_error in entries:
+        path = raw_path.decode(errors="replace")
         try:
-            status = os.lstat(path)
+            status = os.lstat(raw_path)
         except OSError as error:
             yield path, kind, error.strerror, None, None
         else:
