@@ -1,74 +1,102 @@
-r"""Delimited text exports that survive any content.
+r"""Delimited text exports that survive any content, in PostgreSQL's ``COPY`` text format.
 
 Each record is one UTF-8 line of ``|``-separated fields, so large files can be split among tasks.
-Null is ``\N``, and the characters that would break a line or a field are octal escapes, which
-is a subset of PostgreSQL's ``COPY`` text format. Nothing is trimmed or quoted.
+Null is ``\N`` and booleans are ``t`` and ``f``. In text, the backslash, the separator and U+0008 to
+U+000D are written ``\\ \| \b \t \n \v \f \r``; their octal escapes are read too. Nothing is trimmed
+or quoted.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from callsweep.operators.frames import union_all
-from callsweep.sinks.store import TableStore, WrongOutput
+from callsweep.sinks.store import Part, TableStore, WrongOutput
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
 _SEPARATOR = "|"
 _NULL = r"\N"
-# The backslash comes first when writing and last when reading. A byte order mark is escaped
-# because readers drop one at the start of a file.
-_ESCAPES = {
-    "\\": r"\134",
-    _SEPARATOR: r"\174",
-    "\n": r"\012",
-    "\r": r"\015",
-    "\N{BYTE ORDER MARK}": r"\357\273\277",
+_CONTROLS = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\v": r"\v", "\f": r"\f", "\r": r"\r"}
+_ESCAPES = {"\\": r"\\", _SEPARATOR: r"\|", **_CONTROLS}
+# Readers drop a byte order mark at the start of a file, so no line may begin with a bare one.
+_MARK, _OCTAL_MARK = "\N{BYTE ORDER MARK}", r"\357\273\277"
+
+# A line is decoded in two steps. The first leaves backslashes and separators as octal escapes, so
+# that every bare separator ends a field.
+_LINE_ESCAPES = {
+    r"\\": r"\134",
+    r"\|": r"\174",
+    _OCTAL_MARK: _MARK,
+    **{escaped: plain for plain, escaped in _CONTROLS.items()},
+    **{rf"\{ord(plain):03o}": plain for plain in _CONTROLS},
 }
-_UNKNOWN_ESCAPE = r"\\(?!N|134|174|012|015|357|273|277)"
+_FIELD_ESCAPES = {r"\174": _SEPARATOR, r"\134": "\\"}
+_UNKNOWN_ESCAPE = r"\\(?!134|174|(?<![^|]\\)N(?![^|]))"
+# A cast alone would accept a bare year, and silently drop a zone.
+_TIME = r"\A[+-]?\d{4,}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write all columns of ``rows`` as text files in a new ``folder``."""
-    fields = (_encode(F.col(name).cast("string")) for name in rows.columns)
-    rows.select(F.concat_ws(_SEPARATOR, *fields)).write.text(folder)
+    lines = rows.select(F.concat_ws(_SEPARATOR, *map(_encode, rows.schema)).alias("line"))
+    line = F.col("line")
+    unmarked = F.concat(F.lit(_OCTAL_MARK), F.substr(line, F.lit(2)))
+    lines.select(F.when(line.startswith(_MARK), unmarked).otherwise(line)).write.text(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The exported records in the declared ``schema``, with their ``status``.
+    """The exported records as ``read_lines`` gives them, with ``raw_line`` only if quarantined."""
+    raw_line = F.when(F.col("status") == QUARANTINED, F.col("raw_line"))
+    return read_lines(spark, folder, schema).withColumn("raw_line", raw_line)
 
-    A record is quarantined if it has the wrong number of fields, an escape of another format, or a
-    field that is not of its type. Such a field is null, the others are kept, and ``raw_line`` has
-    the line as it was.
+
+def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Each line's record in the declared ``schema``, with its ``status`` and the ``raw_line``.
+
+    A record is quarantined if it is not UTF-8, or has the wrong number of fields, an unknown
+    escape, or a field that is not of its type. Such a field is null, and the others are kept.
     """
-    lines = spark.read.text(folder).select(
-        F.col("value").alias("raw_line"), F.split("value", rf"\{_SEPARATOR}").alias("fields")
+    lines = (
+        spark.read.text(folder)
+        .select(F.col("value").alias("raw_line"))
+        .withColumn("line", _unescaped(F.col("raw_line"), _LINE_ESCAPES))
+        # Filters do not pass a generator, so none of them decodes and splits the line again.
+        .withColumn("fields", F.explode(F.array(F.split("line", rf"\{_SEPARATOR}"))))
     )
     texts = [_decode(F.get("fields", position)) for position in range(len(schema))]
-    values = [text.try_cast(field.dataType) for text, field in zip(texts, schema, strict=True)]
+    values = [_parse(text, field) for text, field in zip(texts, schema, strict=True)]
     unreadable = [
         text.isNotNull() & value.isNull()
         for text, value, field in zip(texts, values, schema, strict=True)
         if field.dataType.typeName() != "string"
     ]
-    misshapen = (F.size("fields") != len(schema)) | F.col("raw_line").rlike(_UNKNOWN_ESCAPE)
-    broken = reduce(or_, unreadable, misshapen)
+    misshapen = (F.size("fields") != len(schema)) | F.col("line").rlike(_UNKNOWN_ESCAPE)
+    broken = reduce(or_, unreadable, misshapen | ~F.is_valid_utf8("raw_line"))
     return lines.select(
         *(value.alias(name) for value, name in zip(values, schema.names, strict=True)),
         F.when(broken, QUARANTINED).otherwise(LOADED).alias("status"),
         "raw_line",
-    ).withColumn("raw_line", F.when(F.col("status") == QUARANTINED, F.col("raw_line")))
+    )
 
 
-def load_export(folder: str, schema: StructType, store: TableStore, table: str) -> DataFrame:
+def load_export(
+    folder: str,
+    schema: StructType,
+    store: TableStore,
+    table: str,
+    arrange: Callable[[Part], Part] = lambda part: part,
+) -> DataFrame:
     """Append an export to the typed ``table``, and its unreadable records to a quarantine.
 
     Returns this export's records as they were stored, with their ``status``. An export can be
-    loaded only once, so that a retry does not double its rows.
+    loaded only once, so that a retry does not double its rows. ``arrange`` may lay out the staged
+    rows anew before they are appended.
     """
     loaded_note = f"loaded:{table}:{folder.rstrip('/')}"
     if loaded_note in store.notes:
@@ -80,21 +108,37 @@ def load_export(folder: str, schema: StructType, store: TableStore, table: str)
         set_aside=f"{table}_quarantine",
         why=["status", "raw_line"],
     )
-    store.publish(append=parts, notes={loaded_note: True})
+    store.publish(append=[arrange(parts[0]), parts[1]], notes={loaded_note: True})
     return union_all(
         store.read(part).select(*schema.names, F.lit(status).alias("status"))
         for part, status in zip(parts, (LOADED, QUARANTINED), strict=True)
     )
 
 
-def _encode(text: Column) -> Column:
-    for plain, escaped in _ESCAPES.items():
-        text = F.replace(text, F.lit(plain), F.lit(escaped))
+def _encode(field: StructField) -> Column:
+    text = F.col(f"`{field.name}`").cast("string")
+    if field.dataType.typeName() == "boolean":
+        text = F.left(text, F.lit(1))
+    elif field.dataType.typeName() == "string":
+        text = _replaced(text, _ESCAPES)
     return F.coalesce(text, F.lit(_NULL))
 
 
 def _decode(field: Column) -> Column:
-    text = field
-    for plain, escaped in reversed(_ESCAPES.items()):
-        text = F.replace(text, F.lit(escaped), F.lit(plain))
-    return F.when(~field.contains("\\"), field).when(field != _NULL, text)
+    return F.when(field != _NULL, _unescaped(field, _FIELD_ESCAPES))
+
+
+def _parse(text: Column, field: StructField) -> Column:
+    value = text.try_cast(field.dataType)
+    is_time = field.dataType.typeName() == "timestamp_ntz"
+    return F.when(text.rlike(_TIME), value) if is_time else value
+
+
+def _unescaped(text: Column, escapes: dict[str, str]) -> Column:
+    return F.when(text.contains("\\"), _replaced(text, escapes)).otherwise(text)
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

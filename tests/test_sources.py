@@ -39,8 +39,8 @@ def test_text_that_looks_like_escapes_comes_back_unchanged(spark, output):
 
 
 def test_unreadable_records_are_quarantined_with_their_line(spark, tmp_path, output):
-    # Damaged lines made up for the test: a bad time, too few and too many fields, an odd escape.
-    damaged = ["c|unknown", "d", r"e|\N|x", r"f\t|\N"]
+    # Damaged lines made up for the test: bad times, too few and too many fields, odd escapes.
+    damaged = ["c|unknown", "d", r"e|\N|x", r"f\q|\N", r"g\N|\N", "h|2024-03-10 02:30:00+02"]
     lines = ["a|2024-03-10 02:30:00.000001", r"b|\N", *damaged]
     (tmp_path / "export.txt").write_text("\n".join(lines))
     store, schema = TableStore(spark, output), StructType.fromDDL("key string, at timestamp_ntz")
@@ -51,6 +51,17 @@ def test_unreadable_records_are_quarantined_with_their_line(spark, tmp_path, out
         load_export(str(tmp_path / "export.txt"), schema, store, "legs")
 
 
+def test_the_escapes_of_a_bulk_copy_are_read_and_written(spark, tmp_path, output):
+    line = r"a\\\|\\N\b\t\n\v\f\r|t|2024-01-31 23:59:05.25|\N|"
+    (tmp_path / "copy.txt").write_text(f"{line}\n")
+    schema = StructType.fromDDL("text string, ok boolean, at timestamp_ntz, n int, empty string")
+    rows = read_export(spark, str(tmp_path / "copy.txt"), schema)
+    at = datetime(2024, 1, 31, 23, 59, 5, 250_000)
+    assert rows_of(rows) == [("a\\|\\N\b\t\n\v\f\r", True, at, None, "", LOADED, None)]
+    write_export(rows.select(schema.names), output)
+    assert values_of(spark.read.text(output), "value") == [line]
+
+
 def make_file(path: Path, content: str = "") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content)
@@ -82,11 +93,41 @@ def test_a_scan_finds_hidden_and_empty_files_and_follows_no_link(spark, tmp_path
     assert store.table("scan_errors").isEmpty()
 
 
+def test_of_a_server_only_the_way_to_its_logs_is_walked(spark, tmp_path, output, monkeypatch):
+    walked = []
+
+    def recorded_walk(*arguments):
+        entries = walk(*arguments)
+        walked.extend(values_of(entries, "path"))
+        return entries
+
+    monkeypatch.setattr("callsweep.sources.storage_tree.walk", recorded_walk)
+    server = tmp_path / "nodes" / "one"
+    for name in ("usr/lib/x", "var/cache/y", "var/log/other", "var/log/switch/switch.log.1"):
+        make_file(server / name)
+    (tmp_path / "var/lib/switch").mkdir(parents=True)
+    scan_storage(TableStore(spark, output), Mounts(str(tmp_path), str(server.parent)))
+    way = ("", "var", "var/log", "var/log/switch", "var/log/switch/switch.log.1")
+    assert walked == [str(server / step) for step in way]
+
+
+def test_a_directory_whose_name_is_not_utf8_is_walked(spark, tmp_path):
+    make_file(tmp_path / os.fsdecode(b"caf\xe9") / "a.wav", "abc")
+    with Workspace(spark, "trial") as workspace:
+        files = walk(spark, [str(tmp_path)], workspace).where("kind = 'file'")
+        found = rows_of(files, "path", "size_bytes", "error")
+    assert found == [(f"{tmp_path}/caf\N{REPLACEMENT CHARACTER}/a.wav", 3, None)]
+
+
 def test_a_missing_mount_is_reported(spark, tmp_path, output):
     store = TableStore(spark, output)
     scan_storage(store, Mounts(f"{tmp_path}/shared", f"{tmp_path}/nodes"), LAYOUT)
     missing = [f"{tmp_path}/nodes", f"{tmp_path}/shared/media"]
     assert values_of(store.table("scan_errors"), "path") == missing
+    assert rows_of(store.table("scan_errors"), "node_name", "file_path") == [
+        (None, "/media"),
+        ("", ""),
+    ]
 
 
 def test_a_tree_too_large_for_one_task_is_walked_whole(spark, tmp_path):
