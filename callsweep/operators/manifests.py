@@ -13,6 +13,8 @@ MEDIA_MANIFEST = "media_manifest"
 VOICEMAIL_MANIFEST = "voicemail_manifest"
 VOICEMAIL_FILE_MANIFEST = "voicemail_file_manifest"
 LOG_MANIFEST = "log_manifest"
+CDR_MANIFEST = "cdr_manifest"
+MEDIA_PATH_MANIFESTS = (MEDIA_MANIFEST, CDR_MANIFEST, "removal_manifest")
 
 
 def manifests_of(

@@ -1,6 +1,6 @@
 """Streams of call records and recordings.
 
-Exports overlap, so a row may come again in any later batch. Each stream remembers the rows that
+Exports overlap, so a row may come again in any later batch. Each stream remembers the keys that
 it has seen, and counts a row once however late its copy is. A row keeps the period that its
 tenant had when it arrived.
 """
@@ -13,35 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsweep.functions.times import days_before, due_date, instant
+from callsweep.operators.manifests import CDR_MANIFEST
 from callsweep.operators.media import has_file
 from callsweep.operators.purge import Purge, is_from
 from callsweep.plans.retention import RetentionPlan
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import MergeRule, TableStore
 from callsweep.sources.dataset import Frames
 from callsweep.sources.schemas import AUDIO_TABLES, CDR, RECORDINGS
 from callsweep.streaming.runner import (
-    RunningTotals,
     StagedBatch,
-    first_arrivals,
-    follow,
+    follow_first_arrivals,
+    period_of,
     stage_appended,
+    stage_upsert,
 )
 
-CDR_MANIFEST = "cdr_manifest"
-EXPIRY_LEDGER = RunningTotals(
-    "expiry_ledger",
-    key=("domain_uuid", "due_date"),
-    merges={"legs_due": F.sum, "recorded_legs": F.sum, "arrived_overdue": F.sum},
+EXPIRY_LEDGER = "expiry_ledger"
+FILE_REFERENCES = "file_references"
+
+_LEDGER_RULE = MergeRule(
+    ("domain_uuid", "due_date"),
+    {"legs_due": "sum", "recorded_legs": "sum", "arrived_overdue": "sum"},
 )
-FILE_REFERENCES = RunningTotals(
-    "file_references",
-    key=("file_path",),
-    merges={
-        "recording_rows": F.sum,
-        "cdr_rows": F.sum,
-        "last_reference": F.max,
-        "last_expiry": F.max,
-        "all_expire": F.bool_and,
+_REFERENCE_RULE = MergeRule(
+    ("file_path",),
+    {
+        "recording_rows": "sum",
+        "cdr_rows": "sum",
+        "last_reference": "max",
+        "last_expiry": "max",
+        "all_expire": "bool_and",
     },
 )
 
@@ -58,9 +59,11 @@ def follow_cdr_manifest(
     )
 
     def stage(batch: DataFrame) -> StagedBatch:
-        return stage_appended(store, [store.stage(CDR_MANIFEST, batch)])
+        return stage_appended(store, store.stage(CDR_MANIFEST, batch))
 
-    return follow(CDR_MANIFEST, first_arrivals(manifest, [CDR.key]), stage, store, every)
+    return follow_first_arrivals(
+        CDR_MANIFEST, manifest, [CDR.key], "start_stamp", stage, store, every
+    )
 
 
 def follow_expiry_ledger(
@@ -68,7 +71,8 @@ def follow_expiry_ledger(
 ) -> StreamingQuery:
     """Start counting in ``EXPIRY_LEDGER`` the call records due per tenant and midnight purge.
 
-    ``arrived_overdue`` counts those that were stored only after that midnight.
+    ``arrived_overdue`` counts those that were stored only after that midnight. The ledger is
+    partitioned by due date, and a batch merges its counts into the partitions that it touches.
     """
     overdue = F.col("insert_date") > F.col("due_date").cast("timestamp_ntz")
     entries = (
@@ -78,13 +82,23 @@ def follow_expiry_ledger(
         .where(F.col("due_date").isNotNull())
         .select(
             CDR.key,
-            *EXPIRY_LEDGER.key,
+            "start_stamp",
+            *_LEDGER_RULE.key,
             F.lit(1).alias("legs_due"),
             CDR.file_path().isNotNull().cast("int").alias("recorded_legs"),
             F.when(overdue, 1).otherwise(0).alias("arrived_overdue"),
         )
     )
-    return EXPIRY_LEDGER.follow(first_arrivals(entries, [CDR.key]), store, every)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return _LEDGER_RULE.apply(rows).select("*", period_of(store, F.col("due_date")))
+
+    def stage(batch: DataFrame) -> StagedBatch:
+        return stage_upsert(store, EXPIRY_LEDGER, totals(batch), totals)
+
+    return follow_first_arrivals(
+        EXPIRY_LEDGER, entries, [CDR.key], "start_stamp", stage, store, every
+    )
 
 
 def follow_file_references(
@@ -94,7 +108,12 @@ def follow_file_references(
     store: TableStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start tracking the rows that name each audio file, for ``read_file_references``."""
+    """Start tracking the rows that name each audio file in ``FILE_REFERENCES``.
+
+    A batch's files are scattered over any partitioning, so merging them in place would rewrite the
+    whole table each time. The store notes the merge rule instead, and gives every reader one row
+    per file; compaction applies the same rule.
+    """
     expiry = days_before(F.col("row_time"), -F.col("retention_days"))
     owners = (
         Purge(Frames({RECORDINGS.name: recordings, CDR.name: legs}), _stored(plan, store))
@@ -111,7 +130,15 @@ def follow_file_references(
             expiry.isNotNull().alias("all_expire"),
         )
     )
-    return FILE_REFERENCES.follow(first_arrivals(owners, ["table_name", "row_uuid"]), store, every)
+
+    def stage(batch: DataFrame) -> StagedBatch:
+        totals = store.stage(FILE_REFERENCES, _REFERENCE_RULE.apply(batch))
+        rule = StagedBatch(notes=_REFERENCE_RULE.note_for(FILE_REFERENCES))
+        return stage_appended(store, totals, _REFERENCE_RULE.apply) + rule
+
+    return follow_first_arrivals(
+        FILE_REFERENCES, owners, ["table_name", "row_uuid"], "last_reference", stage, store, every
+    )
 
 
 def read_file_references(store: TableStore, as_of: datetime) -> DataFrame:
@@ -120,7 +147,7 @@ def read_file_references(store: TableStore, as_of: datetime) -> DataFrame:
     It is once all those rows have expired, so a late row that has not withdraws that again.
     """
     removable = F.col("all_expire") & (F.col("last_expiry") <= instant(as_of))
-    files = FILE_REFERENCES.read(store)
+    files = store.table(FILE_REFERENCES)
     return files.withColumn("removable", removable).drop("all_expire", "last_expiry")
 
 

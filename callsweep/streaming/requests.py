@@ -34,8 +34,8 @@ def follow_request_cutoffs(
         )
         arrived = _furthest(reached, "audience").join(members, "audience").drop("audience")
         cutoffs = _furthest(store.with_published(CUTOFFS, arrived), "domain_uuid")
-        compacted, appended = stage_appended(store, [accepted, rejected])
-        return StagedBatch([store.stage(CUTOFFS, cutoffs), *compacted], appended)
+        sorted_requests = stage_appended(store, accepted) + stage_appended(store, rejected)
+        return StagedBatch([store.stage(CUTOFFS, cutoffs)]) + sorted_requests
 
     return follow(CUTOFFS, requests, stage, store, every)
 

@@ -1,43 +1,78 @@
-"""Reading arriving files, telling new rows from copies, and storing each batch exactly once."""
+"""Reading arriving files, telling new rows from copies, and storing each batch exactly once.
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
+No row is ever too late, so there is no watermark by which Spark's own state could expire. A stream
+keeps its memory in tables instead, partitioned by time, and publishes it with each batch's results.
+A batch reads and rewrites only the partitions that its rows fall into.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsweep.sinks.store import Part, TableStore
+from callsweep.parallel import in_parallel
+from callsweep.sinks.store import Part, TableStore, partition_names, without_partitions
+from callsweep.sinks.workspace import Workspace
 from callsweep.sources.schemas import SCHEMAS
 
-MOST_PARTS = 100
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+PARTITION_DAYS_SETTING = "spark.callsweep.streamPartitionDays"
+PERIOD = "period"
+PARTS_PER_TIER = 8
 
 
-class StagedBatch(NamedTuple):
+@dataclass(frozen=True)
+class StagedBatch:
     """What one batch has written: parts that replace their table, and parts that add to it."""
 
     replace: Sequence[Part] = ()
     append: Sequence[Part] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def __add__(self, other: "StagedBatch") -> "StagedBatch":
+        return StagedBatch(
+            [*self.replace, *other.replace],
+            [*self.append, *other.append],
+            {**self.notes, **other.notes},
+        )
 
 
 def stage_appended(
+    store: TableStore, part: Part, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> StagedBatch:
+    """Append ``part`` to its table, compacting the newest parts through ``merge`` now and then.
+
+    Only parts that hold equally many batches are compacted together, like the carry of a counter.
+    So both the number of parts and the times that a row is rewritten grow as a logarithm.
+    """
+    parts, writes, count = [*store.parts(part.table), part], 1, 1
+    while sum(earlier.writes == writes for earlier in parts[:-count]) >= PARTS_PER_TIER - 1:
+        writes, count = writes * PARTS_PER_TIER, count + PARTS_PER_TIER - 1
+    if count == 1:
+        return StagedBatch(append=[part])
+    compacted = store.stage(part.table, merge(store.read(*parts[-count:])))
+    return StagedBatch([*parts[:-count], replace(compacted, writes=writes)])
+
+
+def period_of(store: TableStore, day: Column) -> Column:
+    """The first day of the partition that ``day`` belongs to, as the column ``PERIOD``."""
+    length = F.lit(_partition_days(store))
+    return F.date_sub(day, F.pmod(F.unix_date(day), length)).alias(PERIOD)
+
+
+def stage_upsert(
     store: TableStore,
-    parts: Sequence[Part],
+    table: str,
+    rows: DataFrame,
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StagedBatch:
-    """Append ``parts`` to their tables, rewriting a table through ``merge`` once it has many."""
-    crowded = [part for part in parts if len(store.parts(part.table)) >= MOST_PARTS]
-    compacted = {p.table: merge(store.read(*store.parts(p.table), p)) for p in crowded}
-    return StagedBatch(store.stage_all(compacted), [part for part in parts if part not in crowded])
+    """Add ``rows`` to a table by rewriting, through ``merge``, each ``PERIOD`` that they touch."""
+    touched = partition_names(rows, PERIOD)
+    merged = merge(rows.unionByName(_stored_in(store, table, touched, like=rows)))
+    written = store.stage(table, merged.hint("rebalance", PERIOD), partition_by=PERIOD)
+    return StagedBatch([*without_partitions(store.parts(table), touched), written])
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -52,23 +87,6 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     )
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row of a stream per ``key``, only in the batch that first brings it.
-
-    ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges
-    them first. The current time is the batch's own, which is saved with the stream's progress, so
-    a row is new as long as all its sightings are in one batch.
-    """
-    others = (F.first(name).alias(name) for name in rows.columns if name not in key)
-    return (
-        rows.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"), *others)
-        .where("is_new")
-        .select(rows.columns)
-    )
-
-
 def follow(
     name: str,
     rows: DataFrame,
@@ -80,66 +98,61 @@ def follow(
 
     A batch's number is published with its results, under the stream's ``name``, so a batch that
     is replayed after a crash is not stored twice. The stream looks for new files ``every`` so
-    often, such as ``"5 minutes"``; without that it works off what has arrived and stops. No row
-    is ever too late, so state has no watermark to expire by, and is kept in RocksDB unless the
-    session has made its own choice.
+    often, such as ``"5 minutes"``; without that it works off what has arrived and stops.
     """
     last_batch = f"last_batch:{name}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get(last_batch, -1):
-            store.publish(*stage_batch(batch), notes={last_batch: batch_id})
-        else:
-            # The stream's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(process)
+            staged = stage_batch(batch)
+            notes = {**staged.notes, last_batch: batch_id}
+            store.publish(staged.replace, staged.append, notes=notes)
+
+    return (
+        rows.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _session_defaults(rows.sparkSession, _STATE_SETTINGS):
-        return writer.start()
-
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set those ``settings`` that are unset, for as long as a stream needs to take its copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
+def follow_first_arrivals(
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    stage_batch: Callable[[DataFrame], StagedBatch],
+    store: TableStore,
+    every: str | None,
+) -> StreamingQuery:
+    """``follow``, with each ``key`` only in the batch that first brings it.
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """A stored table with one row per ``key``, into which batches are upserted.
-
-    ``merges`` gives the aggregate that combines the values of each other column. A batch only
-    appends its own totals and reading merges them, so its cost does not grow with the table.
+    The keys, and nothing else, are remembered in ``<name>_seen``. Copies of a row share its
+    ``time``, so they are looked for in that partition alone.
     """
+    memory = f"{name}_seen"
+
+    def stage(batch: DataFrame) -> StagedBatch:
+        dated = batch.select("*", period_of(store, F.col(time).cast("date")))
+        seen = _stored_in(store, memory, partition_names(dated, PERIOD), like=dated).select(*key)
+        with Workspace(store.spark, "batch") as scratch:
+            new = scratch.keep(dated.distinct().join(seen, list(key), "left_anti"))
+            steps = (
+                lambda: stage_upsert(store, memory, new.select(*key, PERIOD)),
+                lambda: stage_batch(new.select(batch.columns)),
+            )
+            settings = StagedBatch(notes={PARTITION_DAYS_SETTING: _partition_days(store)})
+            return sum(in_parallel(store.spark, lambda step: step(), steps), settings)
 
-    name: str
-    key: Sequence[str]
-    merges: Mapping[str, Callable[[str], Column]]
+    return follow(name, rows, stage, store, every)
 
-    def follow(self, rows: DataFrame, store: TableStore, every: str | None) -> StreamingQuery:
-        """Start upserting each batch of the stream ``rows``."""
-        return follow(self.name, rows, lambda batch: self.stage_upsert(store, batch), store, every)
 
-    def stage_upsert(self, store: TableStore, rows: DataFrame) -> StagedBatch:
-        """Stage the addition of ``rows`` to the totals of their keys."""
-        return stage_appended(store, [store.stage(self.name, self._merged(rows))], self._merged)
+def _partition_days(store: TableStore) -> int:
+    """The session's setting holds for a new store, and from then on for good."""
+    chosen = store.spark.conf.get(PARTITION_DAYS_SETTING, "1")
+    return int(store.notes.get(PARTITION_DAYS_SETTING, chosen))
 
-    def read(self, store: TableStore) -> DataFrame:
-        """The current row of each key."""
-        return self._merged(store.table(self.name))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = (merge(column).alias(column) for column, merge in self.merges.items())
-        return rows.groupBy(*self.key).agg(*merged)
+def _stored_in(store: TableStore, table: str, partitions: set[str], like: DataFrame) -> DataFrame:
+    parts = store.parts(table)
+    return store.read(*(part.only(partitions) for part in parts)) if parts else like.limit(0)

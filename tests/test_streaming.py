@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
@@ -12,18 +12,24 @@ from pyspark.errors import StreamingQueryException
 from callsweep.operators.frames import local_rows
 from callsweep.plans.retention import Policy
 from callsweep.presets import AS_OF
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import MergeRule, TableStore
 from callsweep.streaming.records import (
     CDR_MANIFEST,
     EXPIRY_LEDGER,
+    FILE_REFERENCES,
     follow_cdr_manifest,
     follow_expiry_ledger,
     follow_file_references,
     read_file_references,
 )
 from callsweep.streaming.requests import CUTOFFS, follow_request_cutoffs
-from callsweep.streaming.runner import read_arrivals
-from tests.support import TICK, days_ago, rows_of, values_of, write_table
+from callsweep.streaming.runner import (
+    PARTITION_DAYS_SETTING,
+    PERIOD,
+    read_arrivals,
+    stage_appended,
+)
+from tests.support import TICK, days_ago, file_states, rows_of, values_of, write_table
 
 OLD = days_ago(90)
 FIRST = ("first", "a", OLD, "/rec", "room.wav")
@@ -70,6 +76,15 @@ def catch_up(spark, inbox, domains, output):
     return run
 
 
+def ledger_of(store):
+    return rows_of(store.table(EXPIRY_LEDGER).drop(PERIOD))
+
+
+def partition_folders(store, table):
+    folders = (folder for part in store.parts(table) for folder in store.folders_of(part))
+    return {folder.rpartition("=")[2]: folder for folder in folders}
+
+
 def test_each_expired_record_is_listed_once_across_batches_and_restarts(inbox, catch_up):
     inbox.deliver("xml_cdr", FIRST, FIRST, ("young", "a", OLD + TICK, "/rec", "young.wav"))
     inbox.deliver("xml_cdr", FIRST, ("no file", "a", OLD))
@@ -88,7 +103,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(inbox, catch_up, monkeypatch,
     publish = TableStore.publish
 
     def crash_in_second_batch(store, *parts, notes=None, **named):
-        crashes = notes == {"last_batch:expiry_ledger": 1}
+        crashes = (notes or {}).get("last_batch:expiry_ledger") == 1
         if published or not crashes:
             publish(store, *parts, notes=notes, **named)
         if crashes:
@@ -101,7 +116,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(inbox, catch_up, monkeypatch,
         patch.setattr(TableStore, "publish", crash_in_second_batch)
         catch_up(follow_expiry_ledger, "xml_cdr")
     inbox.deliver("xml_cdr", SECOND, ("next day", "a", OLD + TICK))
-    assert rows_of(EXPIRY_LEDGER.read(catch_up(follow_expiry_ledger, "xml_cdr"))) == [
+    assert ledger_of(catch_up(follow_expiry_ledger, "xml_cdr")) == [
         ("a", date(2025, 1, 1), 3, 2, 1),
         ("a", date(2025, 1, 2), 1, 0, 0),
     ]
@@ -111,7 +126,7 @@ def test_streams_that_share_an_output_keep_their_own_progress(inbox, catch_up):
     inbox.deliver("xml_cdr", FIRST)
     catch_up(follow_cdr_manifest, "xml_cdr")
     store = catch_up(follow_expiry_ledger, "xml_cdr")
-    assert store.table(CDR_MANIFEST).count() == EXPIRY_LEDGER.read(store).count() == 1
+    assert store.table(CDR_MANIFEST).count() == store.table(EXPIRY_LEDGER).count() == 1
 
 
 def test_a_late_kept_row_withdraws_removability(inbox, catch_up, as_if_large):
@@ -137,15 +152,46 @@ def test_a_file_becomes_removable_with_time_and_a_new_period_doubles_no_row(inbo
         assert rows_of(files, "cdr_rows", "removable") == [(1, removable)]
 
 
-def test_state_is_kept_off_the_heap_without_changing_the_session(spark, inbox, domains, output):
+def test_a_stream_remembers_only_keys_and_holds_no_state(spark, inbox, domains, output):
     inbox.deliver("xml_cdr", FIRST)
-    settings, plan = spark.conf.getAll, Policy(90).plan(domains, AS_OF)
-    stream = follow_cdr_manifest(inbox.stream("xml_cdr"), plan, TableStore(spark, output))
+    settings, store = spark.conf.getAll, TableStore(spark, output)
+    stream = follow_cdr_manifest(inbox.stream("xml_cdr"), Policy(90).plan(domains, AS_OF), store)
     stream.awaitTermination()
-    assert "rocksdb" in stream.lastProgress.json
+    assert stream.lastProgress.stateOperators == []
+    assert rows_of(store.table("cdr_manifest_seen")) == [("first", OLD.date())]
     assert spark.conf.getAll == settings
 
 
+def test_a_batch_reads_and_rewrites_only_the_partitions_that_it_touches(inbox, catch_up):
+    inbox.deliver("xml_cdr", FIRST, ("earlier", "a", days_ago(91)))
+    store = catch_up(follow_expiry_ledger, "xml_cdr")
+    ledger = partition_folders(store, EXPIRY_LEDGER)
+    seen = partition_folders(store, "expiry_ledger_seen")
+    for path in file_states(seen["2024-10-02"]):
+        Path(path).write_text("damage made up for the test")
+    inbox.deliver("xml_cdr", FIRST, SECOND)
+    store = catch_up(follow_expiry_ledger, "xml_cdr")
+    assert ledger_of(store) == [("a", date(2024, 12, 31), 1, 0, 0), ("a", AS_OF.date(), 2, 2, 0)]
+    unchanged = ledger.items() & partition_folders(store, EXPIRY_LEDGER).items()
+    assert [day for day, _ in unchanged] == ["2024-12-31"]
+
+
+def test_a_store_keeps_the_partition_length_that_it_began_with(inbox, catch_up, configure):
+    for days in (30, 1):
+        configure({PARTITION_DAYS_SETTING: days})
+        inbox.deliver("xml_cdr", FIRST, ("before 1970", "a", datetime(1969, 12, 31), "/rec", "x"))
+        assert catch_up(follow_cdr_manifest, "xml_cdr").table(CDR_MANIFEST).count() == 2
+
+
+def test_every_reader_sees_one_row_per_file(inbox, catch_up):
+    inbox.deliver("call_recordings")
+    for leg in (FIRST, ("undated", "a", None, "/rec", "room.wav")):
+        inbox.deliver("xml_cdr", leg)
+        inbox.deliver("xml_cdr", leg)
+    files = catch_up(follow_file_references, "call_recordings", "xml_cdr").table(FILE_REFERENCES)
+    assert rows_of(files, "file_path", "cdr_rows", "all_expire") == [("/rec/room.wav", 2, False)]
+
+
 def test_a_stream_with_an_interval_keeps_following(spark, inbox, domains, output):
     inbox.deliver("xml_cdr", FIRST)
     store, plan = TableStore(spark, output), Policy(90).plan(domains, AS_OF)
@@ -162,7 +208,7 @@ def test_a_stream_with_an_interval_keeps_following(spark, inbox, domains, output
 
 
 def test_a_requested_cutoff_never_moves_back(inbox, catch_up, monkeypatch):
-    monkeypatch.setattr("callsweep.streaming.runner.MOST_PARTS", 1)
+    monkeypatch.setattr("callsweep.streaming.runner.PARTS_PER_TIER", 2)
     inbox.deliver("purge_requests", (5, AS_OF, "30", "all", "b.test"), (6, AS_OF, "x", "all"))
     catch_up(follow_request_cutoffs, "purge_requests")
     inbox.deliver(
@@ -181,12 +227,14 @@ def test_a_requested_cutoff_never_moves_back(inbox, catch_up, monkeypatch):
     assert values_of(store.table("rejected_requests"), "request_id") == [6]
 
 
-def test_running_totals_are_compacted_without_changing(spark, output, monkeypatch):
-    monkeypatch.setattr("callsweep.streaming.runner.MOST_PARTS", 2)
-    store, ledger = TableStore(spark, output), EXPIRY_LEDGER
-    schema = "domain_uuid string, due_date date, " + ", ".join(f"{n} int" for n in ledger.merges)
-    for tenant in "aabaa":
-        batch = local_rows(spark, [(tenant, None, 2, 1, 0)], schema)
-        store.publish(*ledger.stage_upsert(store, batch))
-        assert len(store.parts(ledger.name)) <= 2
-    assert rows_of(ledger.read(store)) == [("a", None, 8, 4, 0), ("b", None, 2, 1, 0)]
+def test_only_parts_of_equal_size_are_compacted_together(spark, output, monkeypatch):
+    monkeypatch.setattr("callsweep.streaming.runner.PARTS_PER_TIER", 2)
+    store, rule = TableStore(spark, output), MergeRule(["tenant"], {"legs": "sum"})
+    sizes = []
+    for tenant in "aabaab":
+        part = store.stage("totals", local_rows(spark, [(tenant, 2)], "tenant string, legs bigint"))
+        staged = stage_appended(store, part, rule.apply)
+        store.publish(staged.replace, staged.append, rule.note_for("totals"))
+        sizes.append([part.writes for part in store.parts("totals")])
+    assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2]]
+    assert rows_of(TableStore(spark, output).table("totals")) == [("a", 8), ("b", 4)]
