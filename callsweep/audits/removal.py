@@ -3,34 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsweep.jobs.work_orders import REMOVE
+from callsweep.functions.paths import directory_and_ancestors
+from callsweep.jobs.work_orders import CONFIRMED, FAILED, REMOVE, UNVERIFIED
 from callsweep.operators.frames import union_all
+from callsweep.operators.joins import join_lookup
 from callsweep.operators.listings import FILE_KEY
 
+NOT_REMOVED = "not_removed"
 
-def removal_findings(orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+
+def removal_findings(
+    orders: DataFrame, before: DataFrame, after: DataFrame, scan_errors: DataFrame | None = None
+) -> DataFrame:
     """The files for which the listings ``before`` and ``after`` a removal defy its work ``orders``.
 
     ``finding`` is ``not_removed`` if the file was to go and is still listed,
     ``removed_despite_hold`` if it was held back and is gone, and ``removed_unasked`` if no order
-    names it and it is gone. A file that was absent all along, or is new, is no finding.
+    names it and it is gone. A file that was absent all along, or is new, is no finding. One that
+    is missing from a place in the later ``scan_errors`` is not known to be gone: ``unverified``.
     """
     sightings = union_all(
         [
             orders.select(*FILE_KEY, (F.col("decision") == REMOVE).alias("ordered")),
             before.select(*FILE_KEY, F.lit(True).alias("was_there")),
+        ]
+    )
+    unseen = sightings.limit(0) if scan_errors is None else _out_of_sight(sightings, scan_errors)
+    sightings = union_all(
+        [
+            sightings,
             after.select(*FILE_KEY, F.lit(True).alias("is_there")),
+            unseen.select(*FILE_KEY, F.lit(True).alias("unseen")),
         ]
     )
-    ordered, gone = F.col("ordered"), F.col("was_there") & F.col("is_there").isNull()
+    ordered, was_there, absent = F.col("ordered"), F.col("was_there"), F.col("is_there").isNull()
     finding = (
-        F.when(ordered & F.col("is_there"), "not_removed")
-        .when(gone & ~ordered, "removed_despite_hold")
-        .when(gone & ordered.isNull(), "removed_unasked")
+        F.when(ordered & ~absent, NOT_REMOVED)
+        .when(absent & F.col("unseen") & (ordered | was_there), UNVERIFIED)
+        .when(absent & was_there & ~ordered, "removed_despite_hold")
+        .when(absent & was_there & ordered.isNull(), "removed_unasked")
     )
     return (
         sightings.groupBy(*FILE_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("ordered", "was_there", "is_there")))
+        .agg(*(F.max(name).alias(name) for name in ("ordered", "was_there", "is_there", "unseen")))
         .select(*FILE_KEY, finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
+
+
+def removal_outcomes(orders: DataFrame, findings: DataFrame) -> DataFrame:
+    """Outcomes for ``record_outcomes``: an ordered file is confirmed unless it has a finding."""
+    doubt = F.when(F.col("finding") == NOT_REMOVED, FAILED).otherwise(UNVERIFIED)
+    hopes = orders.where(F.col("decision") == REMOVE).withColumn("outcome", F.lit(CONFIRMED))
+    return union_all([hopes, findings.withColumn("outcome", doubt)]).select(*FILE_KEY, "outcome")
+
+
+def _out_of_sight(files: DataFrame, scan_errors: DataFrame) -> DataFrame:
+    """The ``files`` at or below a path that the scan could not read."""
+    storage = F.coalesce(F.concat(F.lit("/nodes/"), "node_name"), F.lit("/shared"))
+    place = F.concat(storage, "file_path")
+    unreadable = scan_errors.select(F.rtrim(place, F.lit("/")).alias("place"))
+    ancestors = files.withColumn("place", F.explode(directory_and_ancestors(place)))
+    return join_lookup(ancestors, unreadable, ["place"], "left_semi")

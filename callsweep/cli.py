@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from callsweep import commands, presets
 from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.times import UTC, as_utc
-from callsweep.jobs.run import ExitStatus
+from callsweep.jobs.run import ExitStatus, JobFailed
 from callsweep.plans.requests import PolicyRejected
 from callsweep.session import build_session
 from callsweep.sinks.store import TableStore, WrongOutput
@@ -35,6 +35,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except WrongOutput as error:
         logger.error("%s", error)
         return ExitStatus.BAD_USAGE
+    except JobFailed as error:
+        logger.error("%s", error)
+        return ExitStatus.JOB_FAILED
 
 
 def _time(text: str) -> datetime:
@@ -81,8 +84,17 @@ def _parser() -> ArgumentParser:
     add(commands.schedule, data, schedule, time, zone, layout)
     add(commands.resume)
     add(commands.verify)
-    add(commands.orders)
-    add(commands.confirm).add_argument("--later-scan", required=True, help="output of a new scan")
+    add(commands.daily, data, schedule, time, zone, layout).add_argument(
+        "--new-rows", required=True, help="folder with the <table>.parquet that have come in"
+    )
+    add(commands.dump, policy, time, zone, layout).add_argument(
+        "--dump", required=True, help="folder with a text file or folder for each table"
+    )
+
+    orders, confirm = add(commands.orders, time, layout), add(commands.confirm, time)
+    confirm.add_argument("--later-scan", required=True, help="output of a new scan")
+    for command in (orders, confirm):
+        command.add_argument("--data", help="the purge's input folder, unless OUTPUT holds a run")
 
     job = add(commands.job, data, policy, schedule, time, layout)
     job.add_argument("name", choices=NAMED_JOBS, metavar="NAME", help="one of: %(choices)s")
@@ -100,11 +112,11 @@ def _parser() -> ArgumentParser:
         add(command, data, policy, time, zone).add_argument("table", choices=RECORD_TABLE_NAMES)
 
     database = add(commands.database, policy, time, zone, layout)
-    database.add_argument(
-        "--url", required=True, help=f"JDBC URL; the password is in ${commands.PASSWORD_VARIABLE}"
-    )
-    database.add_argument("--table-prefix", default=Database.table_prefix)
-    database.add_argument("--slices", type=int, default=Database.slices, help="reads per table")
+    url_help = f"JDBC URL of the records; the password is in ${commands.PASSWORD_VARIABLE}"
+    for command in (database, orders):
+        command.add_argument("--url", required=command is database, help=url_help)
+        command.add_argument("--table-prefix", default=Database.table_prefix)
+        command.add_argument("--slices", type=int, default=Database.slices, help="reads per table")
 
     follow = add(commands.follow, data, schedule, time)
     follow.add_argument("name", choices=commands.STREAMS)

@@ -6,24 +6,42 @@ from argparse import Namespace
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callsweep.audits.removal import removal_findings
+from callsweep.audits.removal import removal_findings, removal_outcomes
 from callsweep.audits.verification import run_findings
 from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.jobs.archive import archive_expired, restore_archived
-from callsweep.jobs.live_database import purge_database
+from callsweep.jobs.daily_load import LOADED_TABLES, run_day
+from callsweep.jobs.dump import (
+    DUMP_QUARANTINE,
+    DUMP_REPORT,
+    DUMPED_TABLES,
+    Dump,
+    kept_dump,
+    purge_dump,
+)
+from callsweep.jobs.live_database import holds_database_purge, purge_database
 from callsweep.jobs.policy import run_typed_policy
 from callsweep.jobs.run import ExitStatus, PurgeRun
 from callsweep.jobs.schedule import start_schedule_run, write_policy_report
-from callsweep.jobs.work_orders import write_run_orders
+from callsweep.jobs.survivors import is_by_day, stage_by_day
+from callsweep.jobs.work_orders import (
+    WORK_ORDERS,
+    order_lists,
+    place_orders,
+    record_outcomes,
+    without_confirmed,
+)
 from callsweep.operators.listings import all_entries
 from callsweep.plans.requests import parse_policy
 from callsweep.plans.retention import Policy
 from callsweep.plans.schedules import schedule_plan
-from callsweep.sinks.store import TableStore
+from callsweep.sinks.store import Part, TableStore, WrongOutput
+from callsweep.sinks.workspace import Workspace
 from callsweep.sources.database import Database
-from callsweep.sources.dataset import Dataset, TableSource
+from callsweep.sources.dataset import Dataset, Frames, LatestTables, TableSource
 from callsweep.sources.schemas import (
     CDR,
     RECORD_TABLES_BY_NAME,
@@ -81,18 +99,48 @@ def verify(options: Namespace, store: TableStore) -> ExitStatus:
     return _judged_by(store.table("findings"), "table_name", "finding")
 
 
+def daily(options: Namespace, store: TableStore) -> ExitStatus:
+    """Add a day's new rows to the tables that OUTPUT holds by day, and apply a schedule."""
+    new = Dataset(store.spark, options.new_rows, whole_rows=True)
+    new_rows = {name: new.table(name) for name in LOADED_TABLES if new.has(name)}
+    system = Dataset(store.spark, options.data)
+    settings = {"zone": options.zone, "layout": _layout(options)}
+    ledger = run_day(system, new_rows, options.schedule, options.as_of, store, **settings)
+    ledger.where(F.col("run_date") == options.as_of.date()).show()
+    return ExitStatus.OK
+
+
+def dump(options: Namespace, store: TableStore) -> ExitStatus:
+    """Purge a bulk-copy text dump of the database into a new one, after listing the files."""
+    source = Dump(store.spark, options.dump)
+    settings = {"zone": options.zone, "layout": _layout(options)}
+    with Workspace(store.spark, "dump-lines") as scratch:
+        purge_dump(source, _policy(options, source), options.as_of, store, scratch, **settings)
+    store.table(DUMP_REPORT).show()
+    print(kept_dump(store).folder)
+    return _judged_by(store.table(DUMP_QUARANTINE), "table_name")
+
+
 def orders(options: Namespace, store: TableStore) -> ExitStatus:
-    """Screen the files of a finished run, and list the safe ones for the removal tool."""
-    write_run_orders(PurgeRun(store)).groupBy("file_kind", "decision").count().show()
+    """Screen the unconfirmed files of OUTPUT's manifests, and list the safe ones for removal."""
+    layout = PurgeRun(store).layout if "run" in store.notes else _layout(options)
+    placed = place_orders(store, _live_tables(options, store), options.as_of, layout)
+    placed.groupBy("file_kind", "decision").count().show()
+    print(order_lists(store))
     return ExitStatus.OK
 
 
 def confirm(options: Namespace, store: TableStore) -> ExitStatus:
-    """Check a run's work orders against a later scan; any finding counts as a failure."""
-    before = all_entries(PurgeRun(store).purge.source)
-    after = all_entries(Dataset(store.spark, options.later_scan))
-    store.save(removal_findings=removal_findings(store.table("work_orders"), before, after))
-    return _judged_by(store.table("removal_findings"), "file_kind", "finding")
+    """Check the orders against a later scan and record the outcomes; any finding is a failure."""
+    if not store.parts(WORK_ORDERS):
+        raise WrongOutput(f"{store.root} holds no orders")
+    later, placed = Dataset(store.spark, options.later_scan), store.table(WORK_ORDERS)
+    errors = later.table("scan_errors") if later.has("scan_errors") else None
+    before = without_confirmed(store, all_entries(_input_of(options, store)))
+    store.save(removal_findings=removal_findings(placed, before, all_entries(later), errors))
+    findings = store.table("removal_findings")
+    record_outcomes(store, removal_outcomes(placed, findings), options.as_of.date())
+    return _judged_by(findings, "file_kind", "finding")
 
 
 def job(options: Namespace, store: TableStore) -> ExitStatus:
@@ -138,9 +186,7 @@ def restore(options: Namespace, store: TableStore) -> ExitStatus:
 
 def database(options: Namespace, store: TableStore) -> ExitStatus:
     """Delete the expired rows from the live database, after listing their files."""
-    password = os.environ.get(PASSWORD_VARIABLE)
-    properties = {} if password is None else {"password": password}
-    live = Database(store.spark, options.url, properties, options.table_prefix, options.slices)
+    live = _database(options, store)
     settings = {"zone": options.zone, "layout": _layout(options)}
     purge_database(live, _policy(options, live), options.as_of, store, **settings).show()
     return ExitStatus.OK
@@ -171,7 +217,13 @@ def scan(options: Namespace, store: TableStore) -> ExitStatus:
 
 def load(options: Namespace, store: TableStore) -> ExitStatus:
     """Append a delimited text export to a typed table, setting unreadable records aside."""
-    loaded = load_export(options.export, schema_of(options.table), store, options.table)
+
+    def as_stored(part: Part) -> Part:
+        if not is_by_day(store.parts(part.table)):
+            return part
+        return stage_by_day(store, RECORD_TABLES_BY_NAME[part.table], store.read(part))
+
+    loaded = load_export(options.export, schema_of(options.table), store, options.table, as_stored)
     loaded.groupBy("status").count().show()
     return ExitStatus.OK
 
@@ -182,6 +234,10 @@ def folders(options: Namespace, store: TableStore) -> ExitStatus:
         for part in store.parts(table):
             for folder in store.folders_of(part):
                 print(f"{table}\t{folder}")
+    if store.parts(WORK_ORDERS):
+        print(f"(order lists)\t{order_lists(store)}")
+    if store.parts(DUMP_REPORT):
+        print(f"(kept dump)\t{kept_dump(store).folder}")
     for folder in store.unused_folders():
         print(f"(unused)\t{folder}")
     return ExitStatus.OK
@@ -195,6 +251,33 @@ def _finish(started: PurgeRun) -> ExitStatus:
     return status
 
 
+def _database(options: Namespace, store: TableStore) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    properties = {} if password is None else {"password": password}
+    return Database(store.spark, options.url, properties, options.table_prefix, options.slices)
+
+
+def _input_of(options: Namespace, store: TableStore) -> TableSource:
+    if options.data:
+        return Dataset(store.spark, options.data)
+    if "run" not in store.notes:
+        raise WrongOutput(f"{store.root} does not record its input: name it with --data")
+    return PurgeRun(store).purge.source
+
+
+def _live_tables(options: Namespace, store: TableStore) -> TableSource:
+    """The records that still exist: in the database, in the kept dump, or among the survivors."""
+    if "run" in store.notes and PurgeRun(store).unfinished_jobs():
+        raise PurgeRun(store).failure()
+    if holds_database_purge(store) and not options.url:
+        raise WrongOutput(f"{store.root} comes from a database: name that with --url")
+    tables = LatestTables(store, _input_of(options, store))
+    if not options.url and not store.parts(DUMP_REPORT):
+        return tables
+    records = _database(options, store) if options.url else kept_dump(store)
+    return Frames({name: records.table(name) for name in DUMPED_TABLES}, tables)
+
+
 def _judged_by(faults: DataFrame, *kind: str) -> ExitStatus:
     faults.groupBy(*kind).count().show(truncate=False)
     return ExitStatus.OK if faults.isEmpty() else ExitStatus.JOB_FAILED

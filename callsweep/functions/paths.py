@@ -1,4 +1,4 @@
-"""File paths as exact text: joined and examined, never normalised."""
+"""File paths as exact text: joined and examined, and normalised only to protect files."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,20 @@ def directory_and_ancestors(directory: Column) -> Column:
     return F.array_remove(beginnings, "")
 
 
+def normalised(path: Column) -> Column:
+    """The absolute path that ``path`` spells, without empty, ``.`` and ``..`` steps."""
+
+    def step(so_far: Column, name: Column) -> Column:
+        return (
+            F.when(name.isin("", "."), so_far)
+            .when(name == "..", parent_directory(so_far))
+            .otherwise(join_path(so_far, name))
+        )
+
+    is_odd = path.startswith("/") & path.rlike(r"/\.{0,2}(/|\z)")
+    return F.when(is_odd, F.aggregate(F.split(path, "/"), F.lit(""), step)).otherwise(path)
+
+
 def path_problem(path: Column, root: str) -> Column:
     """Why removing ``path`` could hit something other than a file under ``root``; else null."""
     return (

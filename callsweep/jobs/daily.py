@@ -1,5 +1,6 @@
 """A purge that runs day after day on its own survivors, and keeps a ledger."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import chain
@@ -26,6 +27,8 @@ from callsweep.sources.schemas import (
 
 LEDGER = "ledger"
 
+logger = logging.getLogger(__name__)
+
 
 def purge_survivors(
     original: TableSource,
@@ -39,6 +42,7 @@ def purge_survivors(
 
     The new survivors, the added manifests and the merged ``ledger`` are published in one step, so
     a day can be repeated or missed. A table in which nothing has expired since is left as it is.
+    Rows added to ``original`` after the first time are not seen; ``daily_load`` takes in new rows.
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
 
@@ -85,6 +89,8 @@ def consecutive_daily_runs(
     """
     dataset, store = Dataset(spark, data_dir, whole_rows=True), open_store(spark, output)
     tables = [RECORD_TABLES_BY_NAME[name] for name in table_names]
+    if store.root != data_dir.rstrip("/") and any(map(store.parts, table_names)):
+        logger.warning("purging the stored survivors only; 'daily' takes in new rows as well")
     for offset in day_offsets:
         purge_survivors(dataset, store, policy, as_of + timedelta(days=offset), tables, layout)
     return store.table(LEDGER)

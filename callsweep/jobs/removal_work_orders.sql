@@ -1,15 +1 @@
-WITH owners(file_kind, node_name, file_path, gone) AS (
-    SELECT 'media', NULL, file_path, coalesce(purged AND NOT listed, false) FROM records
-    UNION ALL
-    SELECT 'voicemail', NULL, dir_path || '/' || file_name, coalesce(purged AND NOT listed, false)
-    FROM message_files
-    UNION ALL
-    SELECT 'log', node_name, dir_path || '/' || file_name, purged FROM rotated_logs
-)
-SELECT file_kind, node_name, file_path,
-    CASE WHEN NOT regexp_full_match(node_name, '\w[\w.-]*') THEN 'odd_node_name'
-        ELSE coalesce(any_value(problem), if(bool_and(gone), 'remove', 'still_needed'))
-    END AS decision
-FROM owners JOIN path_problems USING (file_kind, file_path)
-GROUP BY file_kind, node_name, file_path
-HAVING bool_or(gone)
+SELECT file_kind, node_name, file_path, decision FROM file_decisions

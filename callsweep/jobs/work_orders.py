@@ -1,29 +1,65 @@
-"""The last step before files go: one screened list for the storage's own removal tool.
+"""The last step before files go: from a store's manifests to one list for the removal tool.
 
 The library never removes a file that the data names. A path in a record is untrusted text, and
 the right to delete from the storage should not lie with an analytics cluster.
+
+Files come from the published manifests alone, whichever job wrote them, and stay in a backlog until
+their removal is confirmed. Each set of orders holds the whole open backlog, less the files that a
+live record still needs. So a failure is tried again, a held file is released once its last record
+has gone, and a confirmed file is never ordered again.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsweep import presets
-from callsweep.functions.paths import join_path, path_problem
-from callsweep.jobs.run import PurgeRun
-from callsweep.operators.frames import union_all
+from callsweep.functions.paths import join_path, normalised, parent_directory, path_problem
+from callsweep.functions.times import instant
+from callsweep.operators.frames import local_rows, union_all
+from callsweep.operators.joins import join_tenants
 from callsweep.operators.listings import FILE_KEY
 from callsweep.operators.logs import expired_logs, log_manifest
-from callsweep.operators.media import file_owners
+from callsweep.operators.manifests import (
+    LOG_MANIFEST,
+    MEDIA_PATH_MANIFESTS,
+    VOICEMAIL_FILE_MANIFEST,
+    VOICEMAIL_MANIFEST,
+    manifests_of,
+)
 from callsweep.operators.purge import Purge
 from callsweep.operators.voicemail import mailbox_directories, match_files
+from callsweep.parallel import in_parallel
 from callsweep.plans.retention import Policy
-from callsweep.sinks.store import TableStore, open_store
-from callsweep.sources.dataset import Dataset
-from callsweep.sources.schemas import DEFAULT_LAYOUT, LOG_FILES, MESSAGES, StorageLayout
+from callsweep.sinks.store import Part, TableStore, WrongOutput, open_store, without_partitions
+from callsweep.sinks.workspace import Workspace
+from callsweep.sources.dataset import Dataset, Frames, TableSource
+from callsweep.sources.schemas import (
+    DEFAULT_LAYOUT,
+    LOG_FILES,
+    MEDIA_TABLES,
+    MESSAGES,
+    RECORD_TABLES,
+    VOICEMAIL_FILES,
+    StorageLayout,
+)
+
+WORK_ORDERS = "work_orders"
+BACKLOG = "removal_backlog"
+REMOVE, STILL_NEEDED = "remove", "still_needed"
+HELD, ORDERED = "held", "ordered"
+CONFIRMED, FAILED, UNVERIFIED = "confirmed", "failed", "unverified"
 
-REMOVE = "remove"
+_BACKLOG_SCHEMA = (
+    "file_kind string, node_name string, file_path string, mtime timestamp_ntz, "
+    "times_ordered int, last_ordered timestamp_ntz, confirmed_on date, status string"
+)
+_MANIFESTS = (*MEDIA_PATH_MANIFESTS, VOICEMAIL_MANIFEST, VOICEMAIL_FILE_MANIFEST, LOG_MANIFEST)
+_PLANNED = "orders_planned_for"
+_TAKEN_IN = "manifests_in_backlog"
+_OPEN = {"is_open=true"}
 
 
 def removal_work_orders(
@@ -35,67 +71,230 @@ def removal_work_orders(
     layout: StorageLayout = DEFAULT_LAYOUT,
     output: str | None = None,
 ) -> DataFrame:
-    """Every file that a policy reaches, screened and listed by ``write_work_orders``."""
-    dataset = Dataset(spark, data_dir)
+    """Write a policy's manifests, and the orders that are due once it has purged the rows.
+
+    Run again on the same ``output``, as with a corrected policy, it withdraws the earlier orders.
+    """
+    dataset, store = Dataset(spark, data_dir), open_store(spark, output)
+    if store.table_names() and _PLANNED not in store.notes:
+        raise WrongOutput(f"{store.root} holds other tables: use another folder, or 'orders'")
     purge = Purge.by_policy(dataset, policy, as_of)
-    old_logs = expired_logs(dataset.table(LOG_FILES), policy.days, as_of, layout)
-    return write_work_orders(purge, old_logs, layout, open_store(spark, output))
+    logs = log_manifest(expired_logs(dataset.table(LOG_FILES), policy.days, as_of, layout))
+    manifests = store.stage_all({**manifests_of(purge, RECORD_TABLES, layout), LOG_MANIFEST: logs})
+    withdrawn = [part.only(set(part.partitions) - _OPEN) for part in store.parts(BACKLOG)]
+    store.publish(replace=[*manifests, *withdrawn], notes={_PLANNED: repr(policy)})
+    survivors = Frames({table.name: purge.survivors(table) for table in RECORD_TABLES}, dataset)
+    return place_orders(store, survivors, as_of, layout)
 
 
-def write_run_orders(run: PurgeRun) -> DataFrame:
-    """``write_work_orders`` for a run, which must have dropped all its rows first."""
-    if run.unfinished_jobs():
-        raise run.failure()
-    return write_work_orders(run.purge, run.expired_logs(), run.layout, run.store)
+def place_orders(
+    store: TableStore,
+    live: TableSource,
+    as_of: datetime,
+    layout: StorageLayout = DEFAULT_LAYOUT,
+    *,
+    trust_listing: bool = False,
+) -> DataFrame:
+    """Publish and return ``WORK_ORDERS``: each file of the open ``BACKLOG`` with a ``decision``.
 
+    The decision is ``remove``, ``still_needed`` if a record in ``live`` owns the file under any
+    spelling, or what is unsafe about its path. With ``trust_listing``, paths are exact text instead
+    and are not screened; a media path then counts only if the listing in ``live`` has it.
 
-def write_work_orders(
-    purge: Purge, old_logs: DataFrame, layout: StorageLayout, store: TableStore
-) -> DataFrame:
-    """Publish and return each media, voicemail and log file that is due, with a ``decision``.
+    The paths to remove are also written as NUL-terminated text for ``xargs -0``; see
+    ``order_lists``. Lists, orders and backlog replace their forerunners in one step. Orders placed
+    again with the same ``as_of`` do not count as a further attempt.
+    """
+    if not any(map(store.parts, _MANIFESTS)):
+        raise WrongOutput(f"{store.root} holds no manifest")
+    new_files = _new_files(store, live)
+    if trust_listing:
+        listed = live.table("media_files").select("file_path")
+        media = new_files.where(_is("media")).join(listed, "file_path", "left_semi")
+        new_files = media.unionByName(new_files.where(~_is("media")))
+    with Workspace(store.spark, "open-files") as scratch:
+        files = scratch.keep(_with_open_backlog(store, new_files))
+        orders = store.stage(WORK_ORDERS, _decide(files, live, layout, trust_listing))
 
-    The decision is ``remove``, ``still_needed`` if a kept record also owns the file, or what is
-    unsafe about its path. The paths to remove are also written as NUL-terminated text, ready for
-    ``xargs -0``: to ``orders/shared`` and, for logs, as ``<server><path>`` to ``orders/nodes``.
+    now, due = instant(as_of), F.col("decision") == REMOVE
+    again = due & (F.col("last_ordered").isNull() | (F.col("last_ordered") < now))
+    backlog = store.read(orders).withColumns(
+        {
+            "times_ordered": F.col("times_ordered") + again.cast("int"),
+            "last_ordered": F.when(again, now).otherwise(F.col("last_ordered")),
+            "status": F.when(again | (due & (F.col("status") == HELD)), ORDERED)
+            .when(due, F.col("status"))
+            .otherwise(HELD),
+        }
+    )
+    _write_lists(store.read(orders).where(due), store.annex_of(orders))
+    taken_in = [part.folder for name in _MANIFESTS for part in store.parts(name)]
+    store.publish(
+        replace=[orders.with_columns([*FILE_KEY, "decision"]), *_stage_backlog(store, backlog)],
+        notes={_TAKEN_IN: taken_in},
+    )
+    return store.table(WORK_ORDERS)
+
+
+def order_lists(store: TableStore) -> str:
+    """The folder of the current lists: paths in ``shared``, and ``<server><path>`` in ``nodes``."""
+    return store.annex_of(*store.parts(WORK_ORDERS))
+
+
+def record_outcomes(store: TableStore, outcomes: DataFrame, day: date) -> DataFrame:
+    """Merge what became of the ordered files into ``BACKLOG``, and return that.
+
+    ``outcomes`` has ``FILE_KEY`` and an ``outcome``: ``confirmed``, ``failed`` or ``unverified``.
+    Any other counts as unverified, and a file is confirmed only if all its outcomes say so. Those
+    of files that are not on order are ignored, so recording them again changes nothing.
     """
-    logs = log_manifest(old_logs).withColumns({"purged_rows": F.lit(1), "kept_rows": F.lit(0)})
-    decided = [
-        _decide(file_owners(purge), "media", layout.media_root),
-        _decide(_voicemail_owners(purge, layout), "voicemail", layout.voicemail_root),
-        _decide(logs, "log", layout.log_dir),
-    ]
+    if not store.parts(BACKLOG):
+        raise WrongOutput(f"{store.root} holds no orders")
+    outcome = F.col("outcome")
+    worst = (
+        F.when(F.bool_and(outcome.eqNullSafe(CONFIRMED)), CONFIRMED)
+        .when(F.bool_or(outcome == FAILED), FAILED)
+        .otherwise(UNVERIFIED)
+    )
+    known = outcomes.groupBy(_file()).agg(worst.alias("outcome"))
+    status = F.coalesce(F.when(F.col("status") != HELD, outcome), "status")
+    backlog = (
+        _backlog(store, is_open=True)
+        .withColumn("file", _file())
+        .join(known, "file", "left")
+        .withColumns({"status": status, "confirmed_on": F.when(status == CONFIRMED, F.lit(day))})
+    )
+    store.publish(replace=_stage_backlog(store, backlog))
+    return store.table(BACKLOG)
+
+
+def without_confirmed(store: TableStore, files: DataFrame) -> DataFrame:
+    """The rows of ``files`` whose removal has not been confirmed."""
+    confirmed = _backlog(store, is_open=False).select(_file())
+    return files.withColumn("file", _file()).join(confirmed, "file", "left_anti").drop("file")
+
+
+def _new_files(store: TableStore, live: TableSource) -> DataFrame:
+    """The files of the manifests that were published since the last orders."""
+    taken_in = set(store.notes.get(_TAKEN_IN, []))
+    parts = {
+        name: [part for part in store.parts(name) if part.folder not in taken_in]
+        for name in _MANIFESTS
+    }
+    new = {name: store.read(*parts[name]) for name in _MANIFESTS if parts[name]}
+    # Some jobs note only the messages, and leave it to this step to find their files.
+    if len(parts[VOICEMAIL_MANIFEST]) > len(parts[VOICEMAIL_FILE_MANIFEST]):
+        found = match_files(new[VOICEMAIL_MANIFEST], live.table(VOICEMAIL_FILES))
+        noted = new.get(VOICEMAIL_FILE_MANIFEST, found.limit(0))
+        new[VOICEMAIL_FILE_MANIFEST] = found.unionByName(noted)
+    full_path = join_path(F.col("dir_path"), F.col("file_name")).alias("file_path")
+    shapes = {
+        **dict.fromkeys(MEDIA_PATH_MANIFESTS, ("media", "file_path")),
+        VOICEMAIL_FILE_MANIFEST: ("voicemail", full_path),
+        LOG_MANIFEST: ("log", "node_name", "file_path", "mtime"),
+    }
+    files = (
+        new[name].select(F.lit(kind).alias("file_kind"), *columns)
+        for name, (kind, *columns) in shapes.items()
+        if name in new
+    )
+    nothing = local_rows(store.spark, [], _BACKLOG_SCHEMA)
+    return union_all([nothing, *files]).groupBy(*FILE_KEY).agg(F.max("mtime").alias("mtime"))
+
+
+def _with_open_backlog(store: TableStore, new_files: DataFrame) -> DataFrame:
+    """One row per file that is still to go. A log name that was used again is a new file."""
+    version = F.struct(*FILE_KEY, "mtime").alias("version")
+    confirmed = _backlog(store, is_open=False).select(version)
+    unconfirmed = new_files.select("*", version).join(confirmed, "version", "left_anti")
+    known = _backlog(store, is_open=True)
+    return (
+        union_all([known, unconfirmed])
+        .groupBy(*FILE_KEY)
+        .agg(*(F.max(name).alias(name) for name in known.columns if name not in FILE_KEY))
+        .fillna({"times_ordered": 0, "status": HELD})
+    )
+
+
+def _decide(
+    files: DataFrame, live: TableSource, layout: StorageLayout, trust_listing: bool
+) -> DataFrame:
+    spelling = (lambda path: path) if trust_listing else normalised
+    owner = ["file_kind", "file_path"] if trust_listing else ["file_path"]
+    needed = _needed(files, live, layout, spelling).select(*owner).distinct()
+    needed = needed.withColumn("hold", F.lit(STILL_NEEDED))
+    problems = [] if trust_listing else [_problem(layout)]
+    decision = F.coalesce(*problems, "hold", F.lit(REMOVE)).alias("decision")
+    return files.join(needed, owner, "left").select(*files.columns, decision)
+
+
+def _needed(
+    files: DataFrame, live: TableSource, layout: StorageLayout, spelling: Callable[[Column], Column]
+) -> DataFrame:
+    """The media paths that live records name, and the voicemail ``files`` that they own."""
+    media = (
+        live.table(table.name).select(F.lit("media").alias("file_kind"), table.file_path())
+        for table in MEDIA_TABLES
+    )
+    named = union_all(rows.toDF("file_kind", "file_path") for rows in media).dropna()
+    messages = live.table(MESSAGES.name).select(MESSAGES.key, "voicemail_uuid", "domain_uuid")
+    tenants = live.table("domains").select("domain_uuid", "domain_name")
+    homes = mailbox_directories(join_tenants(messages, tenants), live.table("voicemails"), layout)
+    path = F.col("file_path")
+    as_listing = files.where(_is("voicemail")).select(
+        parent_directory(path).alias("dir_path"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.lit(0).alias("size_bytes"),
+    )
+    owned = match_files(homes.withColumn("mailbox_dir", spelling(F.col("mailbox_dir"))), as_listing)
+    voicemail = owned.select(F.lit("voicemail"), join_path(F.col("dir_path"), F.col("file_name")))
+    return named.withColumn("file_path", spelling(path)).union(voicemail)
+
+
+def _problem(layout: StorageLayout) -> Column:
+    path = F.col("file_path")
+    # Only a message can tell whether a voicemail file is needed, so no other record may order one.
+    trespass = F.when(path.startswith(f"{layout.voicemail_root}/"), "voicemail_area")
     # A server's name becomes a directory of the order, so it must not lead anywhere else.
     odd_node = ~F.col("node_name").rlike(r"\A\w[\w.-]*\z")
-    decision = F.when(odd_node, "odd_node_name").otherwise(F.col("decision")).alias("decision")
-    staged = store.stage("work_orders", union_all(decided).select(*FILE_KEY, decision))
-    due = store.read(staged).where(F.col("decision") == REMOVE)
-    shared = F.col("node_name").isNull()
-    due.where(shared).select("file_path").write.text(f"{store.root}/orders/shared", lineSep="\0")
-    on_nodes = due.where(~shared).select(F.concat("node_name", "file_path"))
-    on_nodes.write.text(f"{store.root}/orders/nodes", lineSep="\0")
-    store.publish(replace=[staged])
-    return store.table("work_orders")
-
-
-def _voicemail_owners(purge: Purge, layout: StorageLayout) -> DataFrame:
-    """Per voicemail file: the ``purged_rows`` and ``kept_rows`` among its messages."""
-    source = purge.source
-    directories = mailbox_directories(purge.judged(MESSAGES), source.table("voicemails"), layout)
     return (
-        match_files(directories, source.table("voicemail_files"))
-        .groupBy(join_path(F.col("dir_path"), F.col("file_name")).alias("file_path"))
-        .agg(
-            F.count_if("purged").alias("purged_rows"),
-            F.count_if(~F.col("purged")).alias("kept_rows"),
-        )
+        F.when(_is("media"), F.coalesce(path_problem(path, layout.media_root), trespass))
+        .when(_is("voicemail"), path_problem(path, layout.voicemail_root))
+        .when(odd_node, "odd_node_name")
+        .otherwise(path_problem(path, layout.log_dir))
     )
 
 
-def _decide(owners: DataFrame, file_kind: str, root: str) -> DataFrame:
-    needed = F.when(F.col("kept_rows") > 0, "still_needed").otherwise(REMOVE)
-    return owners.where(F.col("purged_rows") > 0).withColumns(
-        {
-            "file_kind": F.lit(file_kind),
-            "decision": F.coalesce(path_problem(F.col("file_path"), root), needed),
-        }
+def _write_lists(due: DataFrame, folder: str) -> None:
+    lists = {
+        "shared": due.where(~_is("log")).select("file_path"),
+        "nodes": due.where(_is("log")).select(F.concat("node_name", "file_path")),
+    }
+    in_parallel(
+        due.sparkSession,
+        lambda name: lists[name].write.text(f"{folder}/{name}", lineSep="\0"),
+        lists,
     )
+
+
+def _backlog(store: TableStore, is_open: bool) -> DataFrame:
+    if not store.parts(BACKLOG):
+        return local_rows(store.spark, [], _BACKLOG_SCHEMA)
+    return store.table(BACKLOG).where(F.col("is_open") == is_open).drop("is_open")
+
+
+def _stage_backlog(store: TableStore, once_open: DataFrame) -> list[Part]:
+    """Replace the open files. Confirmed ones lie in partitions of their own, and stay there."""
+    columns = [column.split()[0] for column in _BACKLOG_SCHEMA.split(", ")]
+    rows = once_open.select(*columns, (F.col("status") != CONFIRMED).alias("is_open"))
+    confirmed = without_partitions(store.parts(BACKLOG), _OPEN)
+    return [*confirmed, store.stage(BACKLOG, rows, partition_by="is_open")]
+
+
+def _is(file_kind: str) -> Column:
+    return F.col("file_kind") == file_kind
+
+
+def _file() -> Column:
+    """``FILE_KEY`` as one value, in which a null server equals a null server."""
+    return F.struct(*FILE_KEY).alias("file")

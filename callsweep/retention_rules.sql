@@ -74,6 +74,36 @@ path_problems AS (
         UNION SELECT 'log', dir_path || '/' || file_name FROM log_files
     )
 ),
+-- Under the standard policy: every owner of every file, and what is to be done with those due.
+file_owners(file_kind, node_name, file_path, gone) AS (
+    SELECT 'media', NULL, file_path, coalesce(purged AND NOT listed, false) FROM records
+    UNION ALL
+    SELECT 'voicemail', NULL, dir_path || '/' || file_name, coalesce(purged AND NOT listed, false)
+    FROM message_files
+    UNION ALL
+    SELECT 'log', node_name, dir_path || '/' || file_name, true FROM rotated_logs WHERE purged
+),
+needed_paths AS (
+    SELECT list_reduce(string_split(file_path, '/'), lambda so_far, step: CASE
+        WHEN step IN ('', '.') THEN so_far
+        WHEN step = '..' THEN regexp_replace(so_far, '/[^/]*$', '')
+        ELSE so_far || '/' || step END) AS file_path
+    FROM file_owners WHERE NOT gone AND starts_with(file_path, '/')
+),
+file_decisions AS (
+    SELECT DISTINCT file_kind, node_name, file_path,
+        CASE
+            WHEN NOT regexp_full_match(node_name, '\w[\w.-]*') THEN 'odd_node_name'
+            WHEN problem IS NOT NULL THEN problem
+            WHEN file_kind = 'media'
+                AND starts_with(file_path, '/var/lib/switch/storage/voicemail/default/')
+                THEN 'voicemail_area'
+            WHEN file_path IN (FROM needed_paths) THEN 'still_needed'
+            ELSE 'remove'
+        END AS decision
+    FROM file_owners JOIN path_problems USING (file_kind, file_path)
+    WHERE gone
+),
 policy_items AS (
     SELECT policy_id, trim(item, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS item
     FROM (SELECT policy_id, unnest(string_split(domain_list, ',')) AS item FROM retention_policies)

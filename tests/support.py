@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from callsweep.jobs.work_orders import order_lists
 from callsweep.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from callsweep.presets import AS_OF
+from callsweep.sinks.store import TableStore
 from callsweep.sources.schemas import SCHEMAS
 
 TICK = timedelta(microseconds=1)
@@ -108,3 +110,9 @@ def file_states(folder: str | Path) -> dict[str, tuple[int, int]]:
     """The size and time of change of every file under ``folder``."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
+
+
+def listed_orders(store: TableStore, place: str = "shared") -> list[str]:
+    """The sorted paths in one of the lists that the removal tool is given."""
+    text = "".join(path.read_text() for path in Path(order_lists(store), place).glob("part-*"))
+    return sorted(text.split("\0")[:-1])

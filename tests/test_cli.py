@@ -63,6 +63,11 @@ def test_a_failed_job_ends_with_4_until_it_is_resumed(spark, command, published,
     assert sum(published("policy_report", "rows_purged")) == sum(published("report", "rows_purged"))
 
 
+def test_a_named_job_that_fails_ends_with_4(command, data_dir):
+    Path(data_dir, "log_files.parquet").write_text("damage made up for the test")
+    assert command("job", "retention_run", "--days", "90", "--domains", "all") == 4
+
+
 def test_verify_compares_a_run_with_its_input(spark, command, published, data_dir, output):
     assert command("run", "--days", "90", "--domains", "all") == 0
     assert main(["verify", "--output", output], spark) == 0
@@ -76,8 +81,8 @@ def test_orders_are_written_only_for_a_finished_run(spark, command, published, d
     faxes.write_text("damage made up for the test")
     assert command("run", "--days", "90", "--domains", "all") == 4
     write_table(faxes, "fax_files", SMALL_SYSTEM["fax_files"])
-    with pytest.raises(RuntimeError, match="unfinished"):
-        main(["orders", "--output", output], spark)
+    assert main(["orders", "--output", output], spark) == 4
+    assert not TableStore(spark, output).parts("work_orders")
     assert main(["resume", "--output", output], spark) == 0
     assert main(["orders", "--output", output], spark) == 0
     assert published("work_orders", "decision").count("remove") == 3

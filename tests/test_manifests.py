@@ -1,7 +1,5 @@
 """What the manifest and intake jobs write besides their result."""
 
-from pathlib import Path
-
 import pytest
 
 from callsweep.jobs.intake import validate_purge_requests
@@ -17,7 +15,7 @@ from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore
 from callsweep.sources.dataset import Dataset
 from tests.small_system import LOGS, MAILBOX, MEDIA, SMALL_SYSTEM, YOUNG
-from tests.support import rows_of, values_of
+from tests.support import listed_orders, rows_of, values_of
 
 
 @pytest.fixture
@@ -59,12 +57,9 @@ def test_work_orders_hold_only_safe_files_that_nobody_needs(spark, data_dir, out
         (f"{MEDIA}/room.wav", "still_needed"),
     ]
 
-    def ordered(place):
-        text = "".join(path.read_text() for path in Path(output, "orders", place).glob("part-*"))
-        return sorted(text.split("\0")[:-1])
-
-    assert ordered("shared") == [f"{MEDIA}/old.wav", f"{MAILBOX}/msg_old.wav"]
-    assert ordered("nodes") == [f"node{LOGS}/switch.log.2"]
+    store = TableStore(spark, output)
+    assert listed_orders(store, "shared") == [f"{MEDIA}/old.wav", f"{MAILBOX}/msg_old.wav"]
+    assert listed_orders(store, "nodes") == [f"node{LOGS}/switch.log.2"]
 
 
 def test_requests_are_written_apart_by_their_status(spark, data_dir, output):
