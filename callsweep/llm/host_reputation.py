@@ -238,7 +238,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = (
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )

@@ -103,7 +103,9 @@ def _points(cells: DataFrame, group_limit: float, scratch: Workspace) -> DataFra
     """Give each item its tie-breaker, and put the members of a light group on one point."""
     groups = scratch.keep(
         cells.groupBy("group")
-        .agg(F.count("*").alias("members"), F.sum("weight").alias("sum"), F.min("cells").alias("at"))
+        .agg(
+            F.count("*").alias("members"), F.sum("weight").alias("sum"), F.min("cells").alias("at")
+        )
         .where((F.col("members") > 1) & (F.col("sum") <= group_limit))
         .select("group", "at")
     )

@@ -174,7 +174,8 @@ def _snippets(
         start = int(where * max(len(text) - length, 0))
         word_start = text.rfind(" ", max(start - 20, 0), start)
         word_end = text.find(" ", start + length, start + length + 20)
-        snippets.append(text[start if word_start < 0 else word_start : max(word_end, start + length)])
+        end = max(word_end, start + length)
+        snippets.append(text[start if word_start < 0 else word_start : end])
     return snippets, truth
 
 

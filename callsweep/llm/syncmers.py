@@ -45,13 +45,14 @@ def closed_syncmers(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> C
         smers = F.transform(
             _starts(words, s), lambda start: F.xxhash64(*(words[start + n] for n in range(s)))
         )
-        whole = F.array(_anchor(F.lit(0), F.xxhash64(words)))
+        has_words, whole = F.size(words) > 0, F.array(_anchor(F.lit(0), F.xxhash64(words)))
         return _let(
             _let(smers, syncmers),
-            lambda found: F.when((F.size(found) == 0) & (F.size(words) > 0), whole).otherwise(found),
+            lambda found: F.when(has_words & (F.size(found) == 0), whole).otherwise(found),
         )
 
-    return _let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0), anchors)
+    lower_case = F.lower(F.coalesce(text, F.lit("")))
+    return _let(F.regexp_extract_all(lower_case, F.lit(_WORD), 0), anchors)
 
 
 def likeness(left: Column, right: Column) -> Column:

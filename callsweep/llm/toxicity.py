@@ -158,7 +158,7 @@ class ToxicityModel:
     def verdict(self, text: Column) -> Column:
         """A struct of ``score`` (0 to 1), ``evidence`` and the significant ``passages`` of a text.
 
-        A passage has its ``start`` and ``end`` in code points, its ``log_odds``, and the ``p_value``
+        A passage has its ``start`` and ``end`` in code points, ``log_odds``, and the ``p_value``
         of finding as high a one by chance in a clean text of this length. A null or empty text has
         no passage and the lowest score.
         """
@@ -214,7 +214,8 @@ def fit_toxicity(
         lexicon = Lexicon(
             words.view(np.uint64), toxic, clean, *totals, prior, significance, least_log_odds
         )
-        return ToxicityModel(lexicon, _calibrate(lexicon, examples) if len(words) else GumbelCurve())
+        curve = _calibrate(lexicon, examples) if len(words) else GumbelCurve()
+        return ToxicityModel(lexicon, curve)
 
 
 def _passages(

@@ -67,7 +67,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
 
     Of pages with equal payloads, the one with the least id (null first, then by URL) is a response
     and the others are revisits of it; so are repeats of its row. Null html is an empty payload, and
-    a null or empty URL is written as ``about:blank``. No pages give an empty manifest. Other columns
+    a null or empty URL becomes ``about:blank``. No pages give an empty manifest. Other columns
     are not read. A folder that already holds an archive is refused.
     """
     spark = pages.sparkSession

@@ -92,7 +92,8 @@ class Words:
         counts = np.maximum(words - width + 1, 1)
         firsts = runs_from(self.offsets[:-1], counts)
         widths = np.repeat(np.minimum(words, width), counts)
-        shingles, offsets = SpanHasher(self.hashes).hash(firsts, firsts + widths), offsets_of(counts)
+        shingles = SpanHasher(self.hashes).hash(firsts, firsts + widths)
+        offsets = offsets_of(counts)
         for text in np.flatnonzero(words == 0):
             shingles[offsets[text]] = xxhash.xxh64_intdigest(self.texts[text].encode())
         return shingles, offsets

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import re
 from collections.abc import Iterable, Sequence
 from random import Random
 
@@ -48,4 +49,4 @@ def given_rows(scale: str, table: str) -> list[dict]:
 def assert_native(result: DataFrame) -> None:
     """The plan runs no Python and pairs no rows blindly."""
     plan = physical_plan(result)
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan), plan

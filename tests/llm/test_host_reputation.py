@@ -60,7 +60,8 @@ def test_hosts_lean_on_their_relatives_until_their_own_pages_speak(spark, as_if_
     }
     urls = [f"https://{host}/" for host in hosts]
     reputation = fitted(spark, tallies)
-    found = reputation.judge(frame(spark, enumerate(urls), "page_id bigint, url string"), credibility=0.8)
+    pages = frame(spark, enumerate(urls), "page_id bigint, url string")
+    found = reputation.judge(pages, credibility=0.8)
     assert [row.verdict for row in sorted(found.collect())] == list(hosts.values())
 
 
@@ -68,7 +69,7 @@ def test_the_prior_is_learned_from_the_data_and_beats_raw_shares(spark):
     random = np.random.default_rng(1)
     shares = random.beta(6, 14, size=600)
     bad = random.binomial(15, shares)
-    reputation = fitted(spark, {f"{n}.one.test": (count, 15 - count) for n, count in enumerate(bad)})
+    reputation = fitted(spark, {f"{n}.one.test": (own, 15 - own) for n, own in enumerate(bad)})
     assert reputation.strengths[0] == pytest.approx(20, rel=0.3)
     found = judged(spark, reputation, [f"http://{n}.one.test" for n in range(600)])
     shrunk, strength = np.array([row.bad_share for row in found]), reputation.strengths[0]

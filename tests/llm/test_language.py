@@ -19,7 +19,8 @@ QUICK = Training(steps=150)
 def docs(spark):
     names = list(ALPHABETS) * 50
     rows = [(n, name, prose(n, 80, ALPHABETS[name])) for n, name in enumerate(names)]
-    return frame(spark, [*rows, rows[0], (None, None, "abc"), (-1, "one", None), (-2, "x", "1")], SCHEMA)
+    odd = [rows[0], (None, None, "abc"), (-1, "one", None), (-2, "x", "1")]
+    return frame(spark, rows + odd, SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,9 @@ def test_more_languages_than_dimensions(spark, docs):
     assert [result.lang for result in identified(spark, narrow, texts)] == list(ALPHABETS)
 
 
-@pytest.mark.parametrize("rows, result", [([], ("und", 0, True)), ([(1, "x", "a")], ("x", 1, False))])
+@pytest.mark.parametrize(
+    "rows, result", [([], ("und", 0, True)), ([(1, "x", "a")], ("x", 1, False))]
+)
 def test_no_language_or_a_single_one(spark, rows, result):
     model = fit_languages(frame(spark, rows, SCHEMA), QUICK)
     assert identified(spark, model, ["word"]) == [result]

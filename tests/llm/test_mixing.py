@@ -22,7 +22,8 @@ def words_in(text):
 
 def redistributed(sizes, weights, budget):
     """Clamp one overflowing source at a time, until none is left."""
-    targets = {source: budget * weight / sum(weights.values()) for source, weight in weights.items()}
+    level = budget / sum(weights.values())
+    targets = {source: level * weight for source, weight in weights.items()}
     for source, target in targets.items():
         if target > 2 * sizes[source]:
             others = {other: weight for other, weight in weights.items() if other != source}

@@ -66,7 +66,8 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 def test_the_shared_documents(spark):
     texts = [row["text"] for row in given_rows("sf0.01", "documents")]
-    assert rows_of(bag_minhash_classes(spark, given_tables("sf0.01"))) == classes_of_all_pairs(texts)
+    found = bag_minhash_classes(spark, given_tables("sf0.01"))
+    assert rows_of(found) == classes_of_all_pairs(texts)
 
 
 def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large):

@@ -78,7 +78,8 @@ def test_the_shared_documents_are_packed_whole_with_little_padding(spark, vocabu
 
 def test_odd_and_repeated_rows_come_back_from_their_sequences(spark, vocabulary):
     rows = [*enumerate(odd_texts()), (None, "no id"), *[(50, "the same row")] * 3000]
-    docs, packing = frame(spark, rows, "doc_id bigint, text string"), Packing(1, 256, pool_bytes=8000)
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    packing = Packing(end_id=1, sequence_tokens=256, pool_bytes=8000)
     pieces = pack_documents(docs, vocabulary, packing)
     assert rows_of(pack_documents(docs.repartition(5), vocabulary, packing)) == rows_of(pieces)
     sequences = dict(assemble_sequences(pieces).select("sequence_id", "ids").collect())
@@ -87,7 +88,7 @@ def test_odd_and_repeated_rows_come_back_from_their_sequences(spark, vocabulary)
         (piece.doc_id or -1, piece.start + n, token)
         for piece in pieces.collect()
         for n, token in enumerate(
-            np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset).tolist()
+            np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset)
         )
     ]
     expected = [

@@ -27,7 +27,7 @@ def test_recall_on_the_shared_table(spark):
     vectors = np.array([row["embedding"] for row in given_rows("sf0.1", "embeddings")])
     hits = rows_of(permutation_neighbours(spark, given_tables("sf0.1")))
     queries = range(0, len(vectors), 100)
-    assert [hit[:2] for hit in hits] == [(query, rank) for query in queries for rank in range(1, 11)]
+    assert [hit[:2] for hit in hits] == [(query, n + 1) for query in queries for n in range(10)]
     assert recall(hits, vectors) >= 0.95
 
 

@@ -57,6 +57,7 @@ def test_likeness_and_digest_follow_the_shared_words(spark):
     rows = [(0, first, first), (1, f"{first} {second}", f"{first} {third}"), (2, first, third)]
     pairs = local_rows(spark, [*rows, (3, None, ""), (4, "", "a")], "n int, a string, b string")
     a, b = closed_syncmers(F.col("a")), closed_syncmers(F.col("b"))
-    found = rows_of(pairs.select("n", likeness(a, b), fingerprint_digest(a) == fingerprint_digest(b)))
+    same_digest = fingerprint_digest(a) == fingerprint_digest(b)
+    found = rows_of(pairs.select("n", likeness(a, b), same_digest))
     third_shared = (1, pytest.approx(1 / 3, abs=0.05), False)
     assert found == [(0, 1, True), third_shared, (2, 0, False), (3, 1, True), (4, 0, False)]

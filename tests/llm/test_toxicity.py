@@ -42,7 +42,8 @@ def model(spark):
     texts += [texts[0]] * 200
     labels = [(n, int(n < 60 or n >= 400)) for n in range(600)]
     odd_labels = [(0, 0), (70, None), (9999, 1), (None, 1), (600, 1), (601, 0)]
-    return fit_toxicity(documents(spark, texts + [None, ""]), frame(spark, labels + odd_labels, LABELS))
+    docs = documents(spark, [*texts, None, ""])
+    return fit_toxicity(docs, frame(spark, labels + odd_labels, LABELS))
 
 
 def verdicts(spark, model, texts):

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import re
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -50,7 +51,7 @@ def test_every_payload_comes_back_through_its_own_or_its_referred_record(spark,
     stored = {record.record_id: record.payload for record in records}
     found = [(row.page_id, stored[row.refers_to_record or row.record_id]) for row in records]
     assert len(stored) == len(pages)
-    assert sorted(found, key=str) == sorted(((n, (html or "").encode()) for n, _, html in pages), key=str)
+    assert Counter(found) == Counter((n, (html or "").encode()) for n, _, html in pages)
     assert {(row.url, row.record_type) for row in records if row.page_id == 50} == {
         ("http://a.test/%20%C3%A9%0D%0AWARC-Type:%20x", kind) for kind in ("response", "revisit")
     }
