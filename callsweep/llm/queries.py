@@ -10,6 +10,7 @@ from callsweep.llm.mixing import Mix, cyclic_weights, word_count
 from callsweep.llm.near_duplicates import near_duplicate_classes
 from callsweep.llm.packing import Packing, pack_documents
 from callsweep.llm.permutation_index import PermutationIndex
+from callsweep.llm.syncmers import closed_syncmers, fingerprint_digest
 from callsweep.llm.tables import fold, read_table
 from callsweep.llm.tokens import Vocabulary
 from callsweep.llm.toxicity import ToxicityModel, fit_toxicity
@@ -29,6 +30,13 @@ URL_RULES = (
 )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's syncmer ``anchors``, and a digest of them."""
+    anchors = closed_syncmers(F.col("text")).alias("anchors")
+    found = read_table(spark, data_dir, "documents").select("doc_id", anchors)
+    return found.withColumn("fingerprint", fingerprint_digest(F.col("anchors")))
+
+
 def permutation_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")

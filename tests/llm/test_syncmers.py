@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from callsweep.llm.__main__ import main
 from callsweep.llm.syncmers import closed_syncmers, fingerprint_digest, likeness, matching_passages
 from callsweep.operators.frames import local_rows
-from tests.llm.corpus import assert_native, documents, odd_texts, prose
-from tests.support import rows_of
+from tests.llm.corpus import assert_native, documents, given_rows, odd_texts, prose
+from tests.support import given_tables, rows_of
 
 
 def anchors_of(spark, texts, **sizes):
@@ -61,3 +62,10 @@ def test_likeness_and_digest_follow_the_shared_words(spark):
     found = rows_of(pairs.select("n", likeness(a, b), same_digest))
     third_shared = (1, pytest.approx(1 / 3, abs=0.05), False)
     assert found == [(0, 1, True), third_shared, (2, 0, False), (3, 1, True), (4, 0, False)]
+
+
+def test_the_command_writes_equal_fingerprints_for_equal_texts(spark, output):
+    main(["document_fingerprints", "--data", given_tables("sf0.001"), "--output", output], spark)
+    texts = [row["text"] for row in given_rows("sf0.001", "documents")]
+    digests = [digest for _, digest in rows_of(spark.read.parquet(output), "doc_id", "fingerprint")]
+    assert len(set(zip(texts, digests, strict=True))) == len(set(texts)) < len(texts)
