@@ -225,7 +225,8 @@ def _passages(
         return _NO_EVIDENCE, []
     # The pooled words between two hits are summed into one score.
     steps = np.empty(2 * len(hits) - 1)
-    steps[::2], steps[1::2] = scores, (np.diff(hits) - 1) * drift
+    steps[::2] = np.minimum(scores, _drift_since_last_use(words.hashes[hits], hits, drift))
+    steps[1::2] = (np.diff(hits) - 1) * drift
     by_chance = math.log(words.offsets[text + 1] - words.offsets[text])
     excesses, passages = [], []
     for first, last, before, after in maximal_segments(steps.tolist()):
@@ -237,6 +238,19 @@ def _passages(
     return sum(excess for excess in excesses if excess > 0) or max(excesses), passages
 
 
+def _drift_since_last_use(hashes: np.ndarray, places: np.ndarray, drift: float) -> np.ndarray:
+    """The most that a repeat of a word may score; there is no limit for its first use.
+
+    Words come in bursts, so their repeats are no fresh evidence. A repeat only wins back what has
+    drifted away since, and no word adds up to more than its own score.
+    """
+    order = hashes.argsort(kind="stable")
+    repeats = hashes[order][1:] == hashes[order][:-1]
+    limits = np.full(len(places), np.inf)
+    limits[order[1:][repeats]] = (np.diff(places[order])[repeats] - 1) * abs(drift)
+    return limits
+
+
 def _weigh_by_family(labelled: DataFrame, scratch: Workspace) -> DataFrame:
     """Share one vote among the texts with the same least shingle, which are mostly copies.
 

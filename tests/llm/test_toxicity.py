@@ -59,6 +59,11 @@ def test_every_passage_of_a_long_text_is_found_with_its_place(spark, model):
     assert verdict.score > 0.9 and all(found.p_value < 0.01 for found in verdict.passages)
 
 
+def test_repeats_of_one_word_add_no_evidence(spark, model):
+    once, often = verdicts(spark, model, ["zorq " + "fine " * 99, "zorq fine " * 50])
+    assert often.evidence < once.evidence + 1
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
     (verdict,) = verdicts(spark, model, [prose(0, 60)])
     assert verdict.score < 0.5 and verdict.passages == []
