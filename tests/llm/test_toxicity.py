@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, frame, given_rows, odd_texts, prose
 from tests.support import given_tables, rows_of
 
 # Insults made up for the test.
-INSULTS = ["zorq", "wuxx", "vyzz"]
+INSULTS = ["zorq", "wuxx", "vyzz", "qrux"]
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -52,7 +52,7 @@ def verdicts(spark, model, texts):
 
 
 def test_every_passage_of_a_long_text_is_found_with_its_place(spark, model):
-    passages = ["Zorq, é wuxx vyzz ZORQ", "vyzz wuxx wuxx zorq"]
+    passages = ["Zorq, é wuxx vyzz QRUX", "vyzz qrux wuxx zorq"]
     text = f"📞 {prose(1000, 20_000)} {passages[0]}. {prose(1001, 20_000)} {passages[1]}"
     (verdict,) = verdicts(spark, model, [text])
     assert [text[found.start : found.end] for found in verdict.passages] == passages
