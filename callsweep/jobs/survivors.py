@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsweep.operators.frames import shuffle_partitions
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import Part, TableStore, without_partitions
@@ -15,9 +16,11 @@ from callsweep.sources.schemas import DAY, RECORD_TABLES_BY_NAME, RecordTable
 def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part:
     """Stage rows of ``table`` partitioned by their UTC date, which becomes the column ``DAY``.
 
-    Rebalancing gives a quiet day one file and splits a busy day over several tasks.
+    Ranges of day and key give a quiet day one file and split a busy day over several tasks. Their
+    number is fixed, because many small days are slow to write however few bytes they hold.
     """
-    by_day = rows.withColumn(DAY, table.day()).hint("rebalance", DAY)
+    dated = rows.withColumn(DAY, table.day())
+    by_day = dated.repartitionByRange(shuffle_partitions(rows), DAY, table.key)
     return store.stage(table.name, by_day, partition_by=DAY)
 
 
@@ -60,4 +63,6 @@ def stage_changed_days(
     table = RECORD_TABLES_BY_NAME[parts[0].table]
     changed_days = store.read(*(part.only(changed) for part in parts))
     survivors = Purge(Frames({table.name: changed_days}), plan).survivors(table)
-    return [*without_partitions(parts, changed), stage_as_read(store, table.name, survivors)]
+    rewritten = stage_as_read(store, table.name, survivors)
+    untouched = without_partitions(parts, changed)
+    return [*untouched, rewritten] if rewritten.partitions or not untouched else untouched

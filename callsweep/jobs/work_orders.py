@@ -29,6 +29,7 @@ from callsweep.operators.manifests import (
     VOICEMAIL_MANIFEST,
     manifests_of,
 )
+from callsweep.operators.media import listed_sizes
 from callsweep.operators.purge import Purge
 from callsweep.operators.voicemail import mailbox_directories, match_files
 from callsweep.parallel import in_parallel
@@ -109,9 +110,8 @@ def place_orders(
         raise WrongOutput(f"{store.root} holds no manifest")
     new_files = _new_files(store, live)
     if trust_listing:
-        listed = live.table("media_files").select("file_path")
-        media = new_files.where(_is("media")).join(listed, "file_path", "left_semi")
-        new_files = media.unionByName(new_files.where(~_is("media")))
+        listed = new_files.join(listed_sizes(live), "file_path", "left")
+        new_files = listed.where(F.col("listed") | ~_is("media")).select(new_files.columns)
     with Workspace(store.spark, "open-files") as scratch:
         files = scratch.keep(_with_open_backlog(store, new_files))
         orders = store.stage(WORK_ORDERS, _decide(files, live, layout, trust_listing))

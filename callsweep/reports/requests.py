@@ -63,15 +63,14 @@ def purge_request_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = requested_policies(dataset).select(
         "request_id", cutoff.alias("position"), F.inline(_signed_sets())
     )
-    sized_terms = Workspace(spark, "request-terms").keep(
-        join_tenants(terms, set_sizes, "left", on="tenant_set", sized_by=domains)
-    )
-    return (
-        aggregate_as_of(sized_terms, points, ["tenant_set"], F.sum)
-        .withColumns({name: F.col("sign") * F.col(name) for name in ("tenants", "value")})
-        .groupBy("request_id")
-        .agg(total("tenants").alias("tenants_covered"), total("value").alias("cdr_rows"))
-    )
+    sized_terms = join_tenants(terms, set_sizes, "left", on="tenant_set", sized_by=domains)
+    with Workspace(spark, "request-terms") as scratch:
+        return Workspace(spark, "request-impact").keep(
+            aggregate_as_of(scratch.keep(sized_terms), points, ["tenant_set"], F.sum)
+            .withColumns({name: F.col("sign") * F.col(name) for name in ("tenants", "value")})
+            .groupBy("request_id")
+            .agg(total("tenants").alias("tenants_covered"), total("value").alias("cdr_rows"))
+        )
 
 
 def _signed_sets() -> Column:
