@@ -113,8 +113,10 @@ class Mix:
             return cls(Workspace(spark, "mix").keep(planned), seed)
 
     def copies(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs`` as the struct ``doc``, with its ``copies``, and the ``source_size``
-        and ``target`` of its source. A source that the plan does not know gets no copies."""
+        """Each row of ``docs`` as the struct ``doc``, with its ``copies``.
+
+        ``source_size`` and ``target`` come along. A source that the plan lacks gets no copies.
+        """
         keyed = docs.select(F.struct(docs["*"]).alias("doc"), _source_key(), _draw(self.seed))
         again = (F.col("draw") < F.col("stop")) | (F.col("draw") == F.col("filler"))
         copies = F.coalesce("epochs", F.lit(0)) + F.when(again, 1).otherwise(0)
@@ -142,9 +144,7 @@ def _last_epoch(draws: DataFrame, targets: DataFrame, scratch: Workspace) -> Dat
         .groupBy("key", "buckets", "due", bucket.alias("bucket"))
         .agg(F.sum("size").alias("size"))
     )
-    last_buckets = scratch.keep(
-        _still_due(by_bucket, "bucket").where(_overflows()).drop("size")
-    )
+    last_buckets = scratch.keep(_still_due(by_bucket, "bucket").where(_overflows()).drop("size"))
     by_draw = (
         join_lookup(draws, last_buckets, ["key"])
         .where(bucket == F.col("bucket"))

@@ -11,7 +11,7 @@ Gumbel curve fitted to the labelled documents turns it into a probability.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -308,7 +308,7 @@ def _calibrate(lexicon: Lexicon, examples: DataFrame) -> GumbelCurve:
         rounded = F.round(F.least(evidence["evidence"], F.lit(_AMPLE_EVIDENCE)), 1)
         return examples.where(F.col("toxic") == toxic).withColumn("evidence", rounded)
 
-    histogram: Sequence[tuple] = sorted(
+    histogram = sorted(
         of_class(True).union(of_class(False)).groupBy("evidence", "toxic").sum("weight").collect()
     )
     return GumbelCurve.fit(*map(np.array, zip(*histogram)))

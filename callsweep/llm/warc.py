@@ -36,7 +36,7 @@ from callsweep.sinks import filesystem
 from callsweep.sinks.workspace import Workspace
 
 MANIFEST = "manifest"
-_MANIFEST_SCHEMA = "name string, shard bigint, records bigint, bytes bigint, sha256 string"
+_MANIFEST_SCHEMA = "shard bigint, name string, records bigint, bytes bigint, sha256 string"
 _RECORD_SCHEMA = (
     "page_id bigint, url string, record_type string, record_id string, payload binary, "
     "payload_bytes bigint, payload_digest string, refers_to bigint, refers_to_record string"
@@ -103,7 +103,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an archive: ``name``, ``shard``, ``records``, ``bytes`` and ``sha256``."""
+    """The files of an archive: ``shard``, ``name``, ``records``, ``bytes`` and ``sha256``."""
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
 
 
@@ -150,7 +150,7 @@ def _write_shards(
         waiting, number = next(members, None), 0
         while waiting:
             entry, waiting = _write_file(uri, f"{shard:05d}-{number:05d}", waiting, members, layout)
-            yield pa.RecordBatch.from_pylist([{"name": entry.pop("name"), "shard": shard, **entry}])
+            yield pa.RecordBatch.from_pylist([{"shard": shard, **entry}])
             number += 1
 
 
