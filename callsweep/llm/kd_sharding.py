@@ -6,6 +6,7 @@ A level costs two aggregations over a narrow table, however many nodes it has: a
 coordinates finds the value at which to cut, and one of a tie-breaking hash divides the rows that
 share that value. So a source that holds a third of the corpus is cut like anything else.
 
+A window sees one node's histogram, of a few thousand buckets at most, and never its rows.
 Only the cuts, fewer than there are shards, are collected and broadcast.
 """
 
