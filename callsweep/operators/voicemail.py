@@ -39,8 +39,8 @@ def match_files(directories: DataFrame, listing: DataFrame) -> DataFrame:
     and has the message id anywhere in its name. Testing that pair by pair is quadratic in a busy
     mailbox. Instead each name gives up the stretches that could be an id, and those are joined by
     equality: the stretches shaped like a uuid and, in a directory where some ids have another
-    shape, all stretches as long as one of those. Should one directory or message own a great many
-    files, adaptive execution splits that part of the join.
+    shape, all stretches as long as one of those. Should one message own a great many files,
+    adaptive execution splits that part of the join.
     """
     candidates = possible_ids(directories, listing)
     messages = directories.withColumnRenamed("mailbox_dir", "dir_path")
@@ -49,19 +49,16 @@ def match_files(directories: DataFrame, listing: DataFrame) -> DataFrame:
 
 def possible_ids(directories: DataFrame, listing: DataFrame) -> DataFrame:
     """Each visible file with every stretch of its name that could be an id in its directory."""
-    other_lengths = (
-        directories.where(~F.col(MESSAGES.key).rlike(rf"\A{UUID_PATTERN}\z"))
-        .groupBy(F.col("mailbox_dir").alias("dir_path"))
-        .agg(F.collect_set(F.length(MESSAGES.key)).alias("other_lengths"))
-    )
-    stretches = _stretches(F.col("file_name"), F.coalesce("other_lengths", F.array()))
-    return (
-        listing.where(~F.col("file_name").startswith("."))
-        .select("dir_path", "file_name", "size_bytes")
-        .distinct()
-        .join(other_lengths, "dir_path", "left")
-        .select("dir_path", "file_name", "size_bytes", F.explode(stretches).alias(MESSAGES.key))
-    )
+    columns = ["dir_path", "file_name", "size_bytes"]
+    files = listing.where(~F.col("file_name").startswith(".")).select(columns).distinct()
+    odd_ids, lengths = directories.where(~F.col(MESSAGES.key).rlike(rf"\A{UUID_PATTERN}\z")), []
+    if not odd_ids.isEmpty():
+        by_directory = odd_ids.groupBy(F.col("mailbox_dir").alias("dir_path")).agg(
+            F.collect_set(F.length(MESSAGES.key)).alias("lengths")
+        )
+        files, lengths = join_skewed(files, by_directory, ["dir_path"], "left"), ["lengths"]
+    stretches = _stretches(F.col("file_name"), F.coalesce(*lengths, F.array().cast("array<int>")))
+    return files.select(*columns, F.explode(stretches).alias(MESSAGES.key))
 
 
 def _stretches(name: Column, other_lengths: Column) -> Column:

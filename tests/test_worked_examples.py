@@ -1,7 +1,14 @@
 """Reports and audits on rows worked out by hand, each with a boundary, a null and a tie."""
 
+from datetime import timedelta
+
+import pytest
+
 from callsweep.audits.files import missing_media_files, orphan_media_files, stranded_voicemail_files
 from callsweep.audits.splits import fax_history_split_by_purge, recording_cdr_mismatches
+from callsweep.estimates.summaries import approx_age_quantiles, approx_purge_counts
+from callsweep.jobs.archive import archive_and_restore_cdr
+from callsweep.jobs.drills import resume_stopped_run, run_with_failed_job
 from callsweep.jobs.manifests import file_removal_manifest
 from callsweep.jobs.policy import clean_recordings_and_cdr, clean_voicemail_messages
 from callsweep.plans.retention import Policy
@@ -12,8 +19,17 @@ from callsweep.reports.policies import (
     schedule_change_impact,
     unaddressable_tenants,
 )
-from callsweep.reports.previews import mailbox_purge_summary
-from tests.small_system import MAILBOX
+from callsweep.reports.previews import cdr_survivors, mailbox_purge_summary, never_purged_rows
+from callsweep.reports.replay import replay_purge_requests
+from callsweep.reports.requests import normalize_purge_requests, unknown_requested_domains
+from callsweep.reports.storage import (
+    directory_space_after_purge,
+    log_space_by_node,
+    reclaimable_bytes_by_tenant,
+)
+from callsweep.reports.what_if import local_time_cutoffs, scope_mode_counts
+from callsweep.sinks.store import TableStore
+from tests.small_system import LOGS, MAILBOX
 from tests.support import TICK, days_ago, epoch, rows_of, values_of
 
 DOMAINS = [("a", "a.test"), ("b", "b.test"), ("c", "c.test"), ("unnamed", None)]
@@ -193,3 +209,138 @@ def test_media_files_are_matched_as_exact_text(spark, tables):
     assert rows_of(missing, "file_path", "problem") == [("/r//x", "absent"), ("/r/empty", "empty")]
     purged = clean_recordings_and_cdr(spark, data_dir, policy=Policy(90))
     assert rows_of(purged, "row_uuid", "file_path") == [*[("due", "/r/x")] * 3, ("half", None)]
+
+
+@pytest.fixture
+def one_leg_per_fate(tables):
+    """The schedule covers only the first tenant; each leg is named after why it would stay."""
+    legs = [
+        *[("purged", "a", DUE, "/r/a", "x")] * 2,
+        ("too_young", "a", NOT_DUE, "/r/b", "y"),
+        ("no_time", "a", None, "/r/a", "x"),
+        ("not_covered", "unnamed", days_ago(180)),
+        ("unknown_tenant", "gone", DUE),
+        ("no_tenant", None, None),
+    ]
+    return tables(
+        domains=[("a", "alder.example"), ("unnamed", None)],
+        retention_policies=[(1, "daily", 90, "include", "alder.example")],
+        xml_cdr=legs,
+        media_files=[("/r/a/x", 5), ("/r/a/x", 5), ("/r/b/y", None)],
+    )
+
+
+def of_legs(report):
+    return rows_of(report.where("table_name = 'xml_cdr'").drop("table_name"))
+
+
+def test_each_surviving_leg_gets_the_first_reason_that_applies(spark, one_leg_per_fate):
+    reasons = rows_of(cdr_survivors(spark, one_leg_per_fate), "xml_cdr_uuid", "kept_because")
+    assert len(reasons) == 5 and all(name == reason for name, reason in reasons)
+    assert of_legs(never_purged_rows(spark, one_leg_per_fate)) == [
+        (None, "no_tenant", 1),
+        ("a", "no_time", 1),
+        ("gone", "unknown_tenant", 1),
+        ("unnamed", "not_covered", 1),
+    ]
+
+
+def test_counts_under_other_scopes_periods_and_zones(spark, one_leg_per_fate):
+    assert of_legs(scope_mode_counts(spark, one_leg_per_fate)) == [
+        ("all", 3, 4, 2),
+        ("exclude", 0, 7, 0),
+        ("include", 2, 5, 1),
+        ("none", 0, 7, 0),
+    ]
+    by_period = of_legs(approx_purge_counts(spark, one_leg_per_fate))
+    assert by_period == [(90, 7, 3), (180, 7, 1), (365, 7, 0)]
+    ages = of_legs(approx_age_quantiles(spark, one_leg_per_fate))
+    assert ages == [("a", 3, 90, 90, 90), ("unnamed", 1, 180, 180, 180)]
+    by_zone = local_time_cutoffs(spark, one_leg_per_fate).where("retention_days = 90")
+    assert rows_of(by_zone, "zone_name", "record_cutoff", "file_cutoff", "cdr_purged") == [
+        ("America/New_York", DUE - timedelta(hours=1), DUE, 1),
+        ("Australia/Sydney", DUE + timedelta(hours=1), DUE, 4),
+        ("UTC", DUE, DUE, 3),
+    ]
+
+
+def test_a_file_counts_once_and_is_freed_by_any_purged_owner(spark, one_leg_per_fate):
+    held = rows_of(reclaimable_bytes_by_tenant(spark, one_leg_per_fate))
+    assert held == [("a", "alder.example", 2, 5, 1, 5)]
+    assert rows_of(directory_space_after_purge(spark, one_leg_per_fate)) == [
+        ("/r", 2, 5, 1, 0, False),
+        ("/r/a", 1, 5, 0, 0, True),
+        ("/r/b", 1, 0, 1, 0, False),
+    ]
+
+
+def test_the_rehearsals_count_each_repeat_of_a_row(spark, one_leg_per_fate):
+    assert of_legs(resume_stopped_run(spark, one_leg_per_fate)) == [(3, 4, 1)]
+    assert rows_of(run_with_failed_job(spark, one_leg_per_fate)) == [
+        ("fax", "failed", 0, 4),
+        ("logs", "ok", 0, 4),
+        ("recordings_and_cdr", "ok", 3, 4),
+        ("voicemail", "ok", 0, 4),
+    ]
+    assert rows_of(archive_and_restore_cdr(spark, one_leg_per_fate)) == [
+        (None, 0, 1, 0),
+        ("a", 2, 4, 2),
+        ("gone", 0, 1, 0),
+        ("unnamed", 1, 0, 0),
+    ]
+
+
+def test_each_log_entry_falls_into_the_first_category_that_applies(spark, tables):
+    entries = [
+        (f"{LOGS}-old", "switch.log.1", False, 1, None),
+        (LOGS, "switch.log.2", None, 2, DUE),
+        (LOGS, "switch.log", True, 3, DUE),
+        (LOGS, "Switch.log.3", True, 4, DUE),
+        (LOGS, "switch.log.4", True, 5, DUE),
+        (LOGS, "switch.log.5", True, 6, NOT_DUE),
+        (LOGS, "switch.log.6", True, None, None),
+    ]
+    space = log_space_by_node(spark, tables(log_files=[("node", *entry) for entry in entries] * 2))
+    assert rows_of(space.drop("node_name")) == [
+        ("expired", 1, 5, DUE),
+        ("live", 1, 3, DUE),
+        ("not_a_file", 1, 2, DUE),
+        ("other_directory", 1, 1, None),
+        ("other_name", 1, 4, DUE),
+        ("retained", 2, 6, NOT_DUE),
+    ]
+
+
+def test_valid_requests_are_tidied_and_unknown_names_located(spark, tables):
+    requests = [
+        (1, None, " 010", "b.test ,\ta.test,b.test"),
+        (2, None, "2147483648", " all", "a.test"),
+        (3, None, "2147483647", "all"),
+        (4, None, None, "a.test, all, A.test, all", "all"),
+    ]
+    data_dir = tables(domains=DOMAINS, purge_requests=requests)
+    assert rows_of(normalize_purge_requests(spark, data_dir)) == [
+        (1, 10, "include", "b.test, a.test, b.test", 2),
+        (2, None, "exclude", "a.test", 1),
+        (3, 2147483647, "all", None, 0),
+    ]
+    assert rows_of(unknown_requested_domains(spark, data_dir)) == [
+        (4, "domains", 2, "all", True),
+        (4, "domains", 3, "A.test", False),
+        (4, "domains", 4, "all", False),
+        (4, "exclude", 1, "all", True),
+    ]
+
+
+def test_a_request_whose_cutoff_lies_before_the_first_year_still_reaches_a_leg(spark, tables):
+    data_dir = tables(domains=DOMAINS, purge_requests=[(1, DUE, "800000", "all")])
+    start = "TIMESTAMP_NTZ '2024-10-03 00:00:00' - make_dt_interval(800000 - int(id))"
+    TableStore(spark, data_dir).save(
+        xml_cdr=spark.range(2).selectExpr(
+            "string(id) AS xml_cdr_uuid",
+            "'a' AS domain_uuid",
+            f"{start} AS start_stamp",
+            f"{start} AS insert_date",
+        )
+    )
+    assert rows_of(replay_purge_requests(spark, data_dir)) == [("0", 1, DUE)]
