@@ -10,12 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from callsweep.llm.words import byte_slices, offsets_of
 
 _SLICE_BYTES = 32 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 13
+# An optional space and then Latin letters up to U+023F, as UTF-8.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF]){1,64}$"
 
 
 @dataclass(frozen=True)
@@ -23,8 +27,8 @@ class Vocabulary:
     """A tokenizer's definition. It travels with the tasks, so executors need not have the file.
 
     A byte-level tokenizer never joins tokens across the start of a word. With such a one
-    (``by_words``), each distinct word of a batch is encoded only once, which gives the same ids
-    several times faster.
+    (``by_words``), each distinct word of a batch is encoded only once, and plain words, which need
+    nothing but the merges, by ``tiktoken``. That gives the same ids several times faster.
     """
 
     definition: str
@@ -65,7 +69,41 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding | None:
+        """The tokenizer's merges for words on lines of their own, if its ids are their ranks."""
+        model = json.loads(self.definition)["model"]
+        merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
+        ranks = [model["vocab"].get(token) for token in merged]
+        if not self.by_words or not ranks or ranks != list(range(256, 256 + len(ranks))):
+            return None
+        # Visible Latin-1 characters stand for their own byte, and U+0100 onwards for the others.
+        hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
+        to_bytes = dict(enumerate(hidden, 256))
+        tokens = {
+            token.translate(to_bytes).encode("latin-1"): number
+            for token, number in model["vocab"].items()
+            if number <= ranks[-1]
+        }
+        return tiktoken.Encoding(
+            "plain words", pat_str=".+|\n", mergeable_ranks=tokens, special_tokens={}
+        )
+
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        if self._merger is None or not is_plain.any():
+            return self._tokenize(chunks)
+        both = [self._tokenize(chunks.filter(~is_plain)), self._merge(chunks.filter(is_plain))]
+        return pa.concat_arrays(both).take(is_plain.argsort(kind="stable").argsort())
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        lines = b"\n".join([*words.to_pylist(), b""]).decode()
+        ids = self._merger.encode_to_numpy(lines, disallowed_special=()).astype(self.id_type)
+        is_end = ids == self._merger.encode_single_token("\n")
+        counts = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        return _binary_array(ids[~is_end], offsets_of(counts) * ids.itemsize)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, self.id_type)], [np.empty(0, np.int64)]
         for rows in byte_slices(chunks, _ENCODED_BYTES_AT_ONCE):
             words = [chunk.decode(errors="replace") for chunk in chunks[rows].to_pylist()]
@@ -85,7 +123,7 @@ def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places at which a byte-level tokenizer splits whatever else surrounds them.
 
     These are the ``bounds`` of the texts; before a space that is next to a visible ASCII character;
-    between an ASCII letter and a full stop or comma; and after a line feed between two visible ones.
+    between an ASCII letter and a full stop or comma; and after a line feed between visible ones.
     """
     visible, space = content - 33 < 94, content == ord(" ")
     cut = np.zeros(len(content) + 1, bool)
