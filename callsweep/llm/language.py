@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsweep.llm.batches import prefer_small_batches
 from callsweep.llm.words import LETTERS, Words, decoded_slices, offsets_of, owners_of, runs_from
 from callsweep.operators.frames import local_rows
 
@@ -108,6 +109,7 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     Rows with a null language or without a letter teach nothing. If no others exist, the model
     knows no language and calls every text undetermined. The same rows give the same model.
     """
+    prefer_small_batches(docs.sparkSession)
     excerpts = _sample(docs, training)
     if not excerpts:
         return LanguageModel([UNDETERMINED], np.zeros((1, 1)), np.zeros((1, 1)))

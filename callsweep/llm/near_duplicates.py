@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsweep.llm.bag_minhash import Bags
+from callsweep.llm.batches import prefer_small_batches
 from callsweep.llm.components import connected_components
 from callsweep.llm.words import decoded_slices, scramble
 from callsweep.operators.joins import join_lookup, join_skewed
@@ -57,6 +58,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     equal texts, and null counts as empty. Repeated rows get the same class. A row without an id
     takes the class of an exact copy that has one, or else null. Other columns are not read.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     with Workspace(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.keep(texts.mapInArrow(partial(_sketch, matching), _SKETCH_SCHEMA))

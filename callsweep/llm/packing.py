@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from callsweep.llm.tokens import Vocabulary
+from callsweep.llm.batches import prefer_small_batches
+from callsweep.llm.tokens import Encoder, Vocabulary
 
 
 def _schema(*numbers: str) -> pa.Schema:
@@ -76,6 +77,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing) ->
     A null or empty text is just the end id. Each repeat of a row is packed again, and a null id is
     carried along. Ties are broken by a seeded hash. Other columns are not read.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 16)).first()[0] or 1
     pools = math.ceil(size / packing.pool_bytes)
@@ -147,9 +149,9 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     end = np.array(packing.end_id, vocabulary.id_type).tobytes()
     width, step = len(end), packing.sequence_tokens
-    pieces = []
+    encoder, pieces = Encoder(vocabulary), []
     for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(batch["text"])):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids += end
             tokens = len(ids) // width
             for start in range(0, tokens, step):

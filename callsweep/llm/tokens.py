@@ -2,9 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +15,8 @@ from tokenizers import Tokenizer
 
 from callsweep.llm.words import byte_slices, offsets_of
 
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 6 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 13
 # An optional space and then Latin letters up to U+023F, as UTF-8.
 _PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF]){1,64}$"
@@ -26,21 +26,21 @@ _PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x8
 class Vocabulary:
     """A tokenizer's definition. It travels with the tasks, so executors need not have the file.
 
-    A byte-level tokenizer never joins tokens across the start of a word. With such a one
-    (``by_words``), each distinct word of a batch is encoded only once, and plain words, which need
-    nothing but the merges, by ``tiktoken``. That gives the same ids several times faster.
+    A byte-level tokenizer never joins tokens across the start of a word, so it can work
+    ``by_words``. If its ids are also the ranks of its merges, ``ranked_tokens`` has their bytes.
     """
 
     definition: str
     id_type: str
     by_words: bool
+    ranked_tokens: Sequence[bytes]
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
         """Read the file ``name`` in ``folder``, by default that named by ``TOKENIZER_DIR``."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        model, splitter = settings["model"], settings["pre_tokenizer"] or {}
         by_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -48,46 +48,52 @@ class Vocabulary:
             and not settings["normalizer"]
             and not any(map(_reaches_across_words, settings["added_tokens"]))
         )
-        size = len(settings["model"]["vocab"]) + len(settings["added_tokens"])
-        return cls(definition, "<u2" if size <= 1 << 16 else "<u4", by_words)
+        size = len(model["vocab"]) + len(settings["added_tokens"])
+        id_type = "<u2" if size <= 1 << 16 else "<u4"
+        return cls(definition, id_type, by_words, _ranked_tokens(model) if by_words else [])
+
+
+class Encoder:
+    """Gives the tokenizer's own ids, several times faster where the vocabulary allows.
+
+    A distinct word is encoded once and then remembered, up to a limit. Plain words, which need
+    nothing but the merges, are left to ``tiktoken``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.id_type, self._by_words = vocabulary.id_type, vocabulary.by_words
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merger = None
+        if ranks := {token: rank for rank, token in enumerate(vocabulary.ranked_tokens)}:
+            self._merger = tiktoken.Encoding(
+                "a word per line", pat_str=".+|\n", mergeable_ranks=ranks, special_tokens={}
+            )
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each binary text, packed as ``id_type``; none are added. Null is empty."""
         for rows in byte_slices(texts, _SLICE_BYTES):
             some = pa.concat_arrays([texts[rows].fill_null(b"").cast(pa.binary())])
             bounds, content = _buffers(some)
-            cuts = _word_cuts(content, bounds) if self.by_words else np.unique(bounds)
+            cuts = _word_cuts(content, bounds) if self._by_words else np.unique(bounds)
             chunks = _binary_array(content, cuts).dictionary_encode()
-            id_bounds, ids = _buffers(self._encode_each(chunks.dictionary).take(chunks.indices))
+            id_bounds, ids = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))
             for start, end in pairwise(id_bounds[np.searchsorted(cuts, bounds)].tolist()):
                 yield ids[start:end].tobytes()
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _merger(self) -> tiktoken.Encoding | None:
-        """The tokenizer's merges for words on lines of their own, if its ids are their ranks."""
-        model = json.loads(self.definition)["model"]
-        merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
-        ranks = [model["vocab"].get(token) for token in merged]
-        if not self.by_words or not ranks or ranks != list(range(256, 256 + len(ranks))):
-            return None
-        # Visible Latin-1 characters stand for their own byte, and U+0100 onwards for the others.
-        hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
-        to_bytes = dict(enumerate(hidden, 256))
-        tokens = {
-            token.translate(to_bytes).encode("latin-1"): number
-            for token, number in model["vocab"].items()
-            if number <= ranks[-1]
-        }
-        return tiktoken.Encoding(
-            "plain words", pat_str=".+|\n", mergeable_ranks=tokens, special_tokens={}
-        )
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct ``chunks``."""
+        matches = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        entries = np.full(len(chunks), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = chunks.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(entries)
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -114,6 +120,18 @@ class Vocabulary:
         return _binary_array(packed, offsets_of(np.concatenate(counts)) * packed.itemsize)
 
 
+def _ranked_tokens(model: dict) -> list[bytes]:
+    """The tokens of a byte-level model by id; none unless each merge makes the next id."""
+    ids = model["vocab"]
+    merged = [ids.get("".join(pair).replace(" ", "")) for pair in model.get("merges", [])]
+    if not merged or merged != list(range(256, 256 + len(merged))):
+        return []
+    # Visible Latin-1 characters stand for their own byte, and U+0100 onwards for the others.
+    hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
+    to_bytes, tokens = dict(enumerate(hidden, 256)), sorted(ids, key=ids.get)[: merged[-1] + 1]
+    return [token.translate(to_bytes).encode("latin-1") for token in tokens]
+
+
 def _reaches_across_words(added_token: dict) -> bool:
     looks_around = any(added_token[flag] for flag in ("single_word", "lstrip", "rstrip"))
     return looks_around or any(mark in added_token["content"] for mark in " \n.,")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from callsweep.llm.batches import prefer_small_batches
 from callsweep.llm.words import Words, decoded_slices, owners_of
 from callsweep.operators.joins import join_lookup
 from callsweep.sinks.workspace import Workspace
@@ -198,6 +199,7 @@ def fit_toxicity(
     are no labels, and of conflicting ones toxic wins. Unless both classes occur, nothing can
     be learned and every text scores 0.
     """
+    prefer_small_batches(docs.sparkSession)
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     labelled = join_lookup(docs.select("doc_id", "text"), known.dropna(), ["doc_id"])
     with Workspace(docs.sparkSession, "toxicity") as scratch:

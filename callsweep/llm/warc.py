@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callsweep.llm.batches import prefer_small_batches
 from callsweep.llm.ordering import Ranges
 from callsweep.llm.warc_records import Capture, format_record, format_warcinfo, parse_records
 from callsweep.operators.frames import shuffle_partitions, union_all
@@ -71,6 +72,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     are not read. A folder that already holds an archive is refused.
     """
     spark = pages.sparkSession
+    prefer_small_batches(spark)
     storage, manifest = filesystem.locate(spark, f"{folder}/{MANIFEST}")
     if storage.exists(manifest):
         raise FileExistsError(f"{folder} already holds an archive")

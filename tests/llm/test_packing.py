@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from callsweep.llm.packing import Packing, assemble_sequences, balance, pack_documents
 from callsweep.llm.queries import PACKING, TOKENIZER_FILE, cost_balanced_packing
-from callsweep.llm.tokens import Vocabulary
+from callsweep.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import documents, frame, given_rows, odd_texts
 from tests.support import given_tables, rows_of
 
@@ -35,8 +35,9 @@ def test_ids_are_those_of_the_tokenizer(name):
     vocabulary, draw = Vocabulary.load(name), Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(12))) for _ in range(20_000)]
     texts += ["".join(map(chr, draw.choices(range(32, 0x250), k=9))) for _ in range(5000)]
-    for batch in ([*odd_texts(), *texts, " " * 100_000], [None], []):
-        encoded = vocabulary.encode(pa.array(batch, pa.string()).cast(pa.binary()))
+    encoder = Encoder(vocabulary)
+    for batch in ([None], texts[::2], [*odd_texts(), *texts, " " * 100_000], [None], []):
+        encoded = encoder.encode(pa.array(batch, pa.string()).cast(pa.binary()))
         found = [np.frombuffer(ids, vocabulary.id_type).tolist() for ids in encoded]
         assert found == plain_ids(vocabulary, batch)
 
