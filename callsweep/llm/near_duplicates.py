@@ -73,9 +73,9 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
         )
         members = _shared_buckets(sketches.where(F.col("doc_id") == F.col("original")), scratch)
         bags = scratch.keep(
-            _among(texts, members, scratch).mapInArrow(
-                partial(_shingle_sets, matching), "doc_id bigint, shingles array<bigint>"
-            )
+            _among(texts, members, scratch)
+            .mapInArrow(partial(_shingle_sets, matching), "doc_id bigint, shingles array<bigint>")
+            .distinct()
         )
         classes = connected_components(_links_to_leaders(members, bags, matching, scratch), scratch)
         merges = scratch.keep(_remaining_links(members, classes, bags, matching, scratch))
@@ -184,12 +184,10 @@ def _links_to_leaders(
         .select("doc_id", "leader")
         .distinct()
     )
-    own = _among(bags, pairs, scratch).distinct()
-    leading = _among(bags, pairs.select(F.col("leader").alias("doc_id")), scratch).distinct()
     overlap = F.size(F.array_intersect("shingles", "leader_shingles"))
     return (
-        join_skewed(pairs, scratch.keep(leading.toDF("leader", "leader_shingles")), ["leader"], "inner")
-        .join(own, "doc_id")
+        join_skewed(pairs, bags.toDF("leader", "leader_shingles"), ["leader"], "inner")
+        .join(bags, "doc_id")
         .where(_reaches(overlap, F.size("shingles") + F.size("leader_shingles"), matching))
         .select("doc_id", "leader")
     )
@@ -201,11 +199,13 @@ def _remaining_links(
     """Links between ``classes`` that arise from any two members of a bucket."""
     followers = members.where(F.col("doc_id") != F.col("leader"))
     followers = _with_class(followers, classes, "doc_id", "class_id")
-    followers = _in_open_buckets(_with_class(followers, classes, "leader", "main_class"), scratch)
-    bags = scratch.keep(_among(bags, followers, scratch).distinct())
+    followers = _with_class(followers, classes, "leader", "main_class")
+    unsettled = scratch.keep(_open_buckets(followers, matching).select("bucket"))
+    followers = join_lookup(followers, unsettled, ["bucket"], "left_semi")
+    bags = _among(bags, followers, scratch)
     loners = scratch.keep(_loners(bags, matching))
-    followers = _in_open_buckets(join_lookup(followers, loners, ["doc_id"], "left_anti"), scratch)
-    places = _tile_pairs(followers, matching, scratch)
+    followers = join_lookup(followers, loners, ["doc_id"], "left_anti")
+    places = _tile_pairs(followers, scratch.keep(_open_buckets(followers, matching)))
 
     def merge(rows: pa.Table) -> pa.Table:
         return _merge_classes(rows, matching)
@@ -216,21 +216,36 @@ def _remaining_links(
     return compared.groupBy("bucket", "tile_pair").applyInArrow(merge, "high bigint, low bigint")
 
 
-def _in_open_buckets(members: DataFrame, scratch: Workspace) -> DataFrame:
-    """The members of buckets with several classes. Of buckets with equal members, one is enough."""
-    buckets = scratch.keep(
+def _open_buckets(members: DataFrame, matching: Matching) -> DataFrame:
+    """The buckets with several classes, and their tiles. Of equal buckets, one is enough.
+
+    In a large bucket, the leader's class gets tiles of its own, which need not meet each other.
+    """
+    load = F.greatest(F.col("weight") / matching.tile_shingles, F.lit(1 / matching.tile_documents))
+    others, main = (F.sum(F.when(side, load).otherwise(0)) for side in (~_is_main(), _is_main()))
+    is_small = others + main <= 1
+    tiling = F.struct(
+        "bucket",
+        F.when(is_small, 1).otherwise(F.ceil(others)).alias("mixed_tiles"),
+        F.when(is_small, 0).otherwise(F.ceil(main)).alias("main_tiles"),
+    )
+    return (
         members.groupBy("bucket")
         .agg(
             F.min("class_id").alias("least"),
             F.max("class_id").alias("greatest"),
             F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+            tiling.alias("tiling"),
         )
         .where(F.col("least") < F.col("greatest"))
         .groupBy("least", "greatest", "roster")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
+        .agg(F.min("tiling").alias("tiling"))
+        .select("tiling.*")
     )
-    return scratch.keep(join_lookup(members, buckets, ["bucket"], "left_semi"))
+
+
+def _is_main() -> Column:
+    return F.col("class_id") == F.col("main_class")
 
 
 def _loners(bags: DataFrame, matching: Matching) -> DataFrame:
@@ -251,23 +266,10 @@ def _loners(bags: DataFrame, matching: Matching) -> DataFrame:
     return unshared.join(sizes, "doc_id").where(matchless).select("doc_id")
 
 
-def _tile_pairs(members: DataFrame, matching: Matching, scratch: Workspace) -> DataFrame:
-    """Cut each bucket into tiles, and list for each member the pairs of tiles that need it.
-
-    In a large bucket, the leader's class gets tiles of its own, which need not meet each other.
-    """
-    load = F.greatest(F.col("weight") / matching.tile_shingles, F.lit(1 / matching.tile_documents))
-    is_main = F.col("class_id") == F.col("main_class")
-    others, main = (F.sum(F.when(side, load).otherwise(0)) for side in (~is_main, is_main))
-    is_small = others + main <= 1
-    tilings = scratch.keep(
-        members.groupBy("bucket").agg(
-            F.when(is_small, 1).otherwise(F.ceil(others)).alias("mixed_tiles"),
-            F.when(is_small, 0).otherwise(F.ceil(main)).alias("main_tiles"),
-        )
-    )
+def _tile_pairs(members: DataFrame, tilings: DataFrame) -> DataFrame:
+    """Deal each bucket's members into its tiles, and list the pairs of tiles that need each."""
     mixed, draw = F.col("mixed_tiles"), F.xxhash64("doc_id")
-    apart = is_main & (F.col("main_tiles") > 0)
+    apart = _is_main() & (F.col("main_tiles") > 0)
     tile = F.when(apart, mixed + F.pmod(draw, "main_tiles")).otherwise(F.pmod(draw, mixed))
     tiles = mixed + F.col("main_tiles")
     tile_pairs = F.transform(
