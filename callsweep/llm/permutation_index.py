@@ -9,8 +9,8 @@ inverted file from pivots to vectors. A popular pivot or a much-copied vector is
 over all segments. Queries meet the segments in blocks, and neither side is broadcast.
 """
 
+import io
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,7 @@ from pyspark.sql import functions as F
 from callsweep.llm.words import offsets_of, runs_from
 from callsweep.operators.frames import shuffle_partitions
 
-_SEGMENT_SCHEMA = (
-    "segment bigint, vec_ids array<bigint>, vectors binary, "
-    "list_starts array<bigint>, members binary, places binary"
-)
+_SEGMENT_SCHEMA = "segment bigint, content binary"
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _TASK_BYTES = 64 << 20
 _QUERIES_AT_ONCE = 512
@@ -91,7 +88,8 @@ class PermutationIndex:
         pivots = Pivots(points, min(prefix, len(points)))
 
         def post(key: tuple, members: pa.Table) -> pa.Table:
-            return _inverted_file(pivots, key[0].as_py(), members)
+            content = Segment.of(pivots, members).to_bytes()
+            return pa.table({"segment": [key[0].as_py()], "content": [content]})
 
         count = max(1, math.ceil(rows / segment_rows))
         segments = usable.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
@@ -142,17 +140,30 @@ class Segment:
     places: np.ndarray
 
     @classmethod
-    def read(cls, table: pa.Table) -> Iterator["Segment"]:
-        """The segments in some rows of an index."""
-        for row in table.to_struct_array():
-            ids = row["vec_ids"].values.to_numpy()
-            yield cls(
-                ids,
-                np.frombuffer(row["vectors"].as_py(), "<f8").reshape(len(ids), -1),
-                row["list_starts"].values.to_numpy(),
-                np.frombuffer(row["members"].as_py(), "<i4"),
-                np.frombuffer(row["places"].as_py(), "<i2"),
-            )
+    def of(cls, pivots: Pivots, rows: pa.Table) -> "Segment":
+        """Post ``rows`` under their nearest pivots, in the narrowest types that lose nothing."""
+        ids, vectors = pivots.matrix(rows)
+        posted = pivots.order(vectors).ravel()
+        members, places = np.divmod(posted.argsort(kind="stable"), pivots.prefix)
+        single = vectors.astype(np.float32)
+        return cls(
+            ids,
+            single if np.array_equal(single, vectors) else vectors,
+            offsets_of(np.bincount(posted, minlength=len(pivots.points))),
+            members.astype(np.min_scalar_type(len(ids))),
+            places.astype(np.min_scalar_type(pivots.prefix)),
+        )
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Segment":
+        """The inverse of ``to_bytes``."""
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        """The arrays in NumPy's own archive format."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        return content.getvalue()
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance from ``order``, reading only the lists of its pivots.
@@ -162,7 +173,7 @@ class Segment:
         prefix = len(order)
         lengths = self.list_starts[order + 1] - self.list_starts[order]
         postings = runs_from(self.list_starts[order], lengths)
-        own_places = np.repeat(np.arange(prefix, dtype=np.int16), lengths)
+        own_places = np.repeat(np.arange(prefix, dtype=self.places.dtype), lengths)
         saved = prefix - np.maximum(self.places[postings], own_places)
         return prefix * (prefix + 1) - 2 * np.bincount(
             self.members[postings], saved, len(self.vec_ids)
@@ -180,27 +191,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _inverted_file(pivots: Pivots, segment: int, rows: pa.Table) -> pa.Table:
-    ids, vectors = pivots.matrix(rows)
-    posted = pivots.order(vectors).ravel()
-    members, places = np.divmod(posted.argsort(kind="stable"), pivots.prefix)
-    return pa.table(
-        {
-            "segment": [segment],
-            "vec_ids": [ids],
-            "vectors": [vectors.astype("<f8").tobytes()],
-            "list_starts": [offsets_of(np.bincount(posted, minlength=len(pivots.points)))],
-            "members": [members.astype("<i4").tobytes()],
-            "places": [places.astype("<i2").tobytes()],
-        }
-    )
-
-
 def _search_slab(
     pivots: Pivots, block: pa.Table, slab: pa.Table, k: int, rerank_share: float
 ) -> pa.Table:
     query_ids, queries = pivots.matrix(block)
-    segments = list(Segment.read(slab)) if slab.num_rows else []
+    segments = [Segment.from_bytes(content.as_py()) for content in slab["content"]]
     found = [(query_ids[:0], query_ids[:0], np.empty(0))]
     for first in range(0, len(queries) if segments else 0, _QUERIES_AT_ONCE):
         some = queries[first : first + _QUERIES_AT_ONCE]

@@ -48,7 +48,7 @@ def test_the_inverted_file_gives_the_footrule_distance(spark):
     vectors = np.random.default_rng(2).normal(size=(80, 5))
     table = frame(spark, enumerate(vectors.tolist()), SCHEMA)
     index = PermutationIndex.build(table, pivot_count=30, prefix=8)
-    (segment,) = Segment.read(index.segments.toArrow())
+    segment = Segment.from_bytes(index.segments.first().content)
     orders = index.pivots.order(vectors)
     places = np.full((80, 30), 8)
     np.put_along_axis(places, orders, np.arange(8), axis=1)
