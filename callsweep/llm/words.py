@@ -17,7 +17,9 @@ LETTERS_AND_DIGITS = "LMN"
 
 # The increment of the SplitMix64 generator; being odd, it also serves as a polynomial's base.
 STEP = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 18
+# Even an empty text needs working memory, such as for its signature.
+_BYTES_PER_TEXT = 512
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -46,16 +48,16 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def byte_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive rows of about ``limit`` bytes; a longer text is never cut."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+def byte_slices(texts: pa.Array, limit: int, overhead: int = 0) -> Iterator[slice]:
+    """Consecutive rows of about ``limit`` bytes, each with ``overhead``; no text is ever cut."""
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + overhead)[:-1]
     firsts = np.unique(starts // limit, return_index=True)[1].tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
 def decoded_slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Slices small enough for the processor's cache, each with its texts. Null reads as empty."""
-    for rows in byte_slices(texts, _SLICE_BYTES):
+    for rows in byte_slices(texts, _SLICE_BYTES, _BYTES_PER_TEXT):
         yield rows, [(text or b"").decode(errors="replace") for text in texts[rows].to_pylist()]
 
 

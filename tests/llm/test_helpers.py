@@ -2,12 +2,13 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from callsweep.llm.components import connected_components
 from callsweep.llm.ordering import Ranges, number_rows
-from callsweep.llm.words import Words
+from callsweep.llm.words import Words, decoded_slices
 from callsweep.operators.frames import local_rows
 from callsweep.sinks.workspace import Workspace
 from tests.support import rows_of
@@ -42,6 +43,13 @@ def test_a_word_has_one_hash_in_any_case_and_place():
     assert len(set(words.hashes)) == 3
 
 
+def test_slices_hold_every_text_whole_and_few_even_if_all_are_tiny():
+    texts = [None] * 5000 + [b"x" * 1_000_000, b"broken \xff"]
+    slices = [own for _, own in decoded_slices(pa.array(texts, pa.binary()))]
+    assert sum(slices, []) == [""] * 5000 + ["x" * 1_000_000, "broken \N{REPLACEMENT CHARACTER}"]
+    assert max(map(len, slices)) <= 512
+
+
 def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     path = Random(1).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, n) for n in range(500, 600)), (7000, 7000), (None, 1)]
