@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from callsweep.llm.words import byte_slices, offsets_of
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 6 << 20
+_SLICE_BYTES = 1 << 20
+_REMEMBERED_BYTES = 3 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 13
 # An optional space and then Latin letters up to U+023F, as UTF-8.
 _PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF]){1,64}$"
