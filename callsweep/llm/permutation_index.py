@@ -42,10 +42,9 @@ class Pivots:
         return np.take_along_axis(nearest, places, axis=1)
 
     def matrix(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct ids of ``rows`` in ascending order, and their vectors padded with zeros."""
-        rows = rows.sort_by("variant")
-        ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-        lists = rows["embedding"].take(firsts).combine_chunks()
+        """The ids of ``rows`` in ascending order, and their vectors padded with zeros."""
+        rows = rows.sort_by("vec_id")
+        ids, lists = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
         vectors = np.zeros((len(ids), self.points.shape[1]))
         given = np.arange(vectors.shape[1]) < lists.value_lengths().to_numpy()[:, None]
         vectors[given] = lists.flatten().to_numpy()
@@ -78,9 +77,8 @@ class PermutationIndex:
         non-finite component, take no part. Shorter vectors are padded with zeros. Of rows with the
         same id one counts, the same one in every run. Other columns are not read.
         """
-        usable = _usable(vectors)
-        rows, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "variant").limit(4 * pivot_count)
+        usable, rows, width = _one_per_id(_usable(vectors))
+        drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(4 * pivot_count)
         distinct = dict.fromkeys(map(tuple, drawn.toArrow()["embedding"].to_pylist()))
         points = np.zeros((max(1, min(len(distinct), pivot_count)), width or 1))
         for point, vector in zip(points, distinct):
@@ -105,9 +103,9 @@ class PermutationIndex:
         those longer than any indexed vector, give no rows.
         """
         pivots, width = self.pivots, self.pivots.points.shape[1]
-        asked = _usable(queries).where(F.size("embedding") <= width)
+        asked, query_count, _ = _one_per_id(_usable(queries).where(F.size("embedding") <= width))
         rows_per_task = _TASK_BYTES // (8 * width + 6 * pivots.prefix)
-        blocks = max(1, math.ceil(asked.count() / rows_per_task))
+        blocks = max(1, math.ceil(query_count / rows_per_task))
         slabs = math.ceil(self.segment_count * self.segment_rows / rows_per_task)
         slabs = min(max(slabs, shuffle_partitions(queries) // blocks), self.segment_count)
 
@@ -185,12 +183,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall(embedding, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0)
     return vectors.where(usable).select(
-        F.col("vec_id").cast("bigint").alias("vec_id"),
-        embedding.alias("embedding"),
-        F.xxhash64(embedding).alias("variant"),
+        F.col("vec_id").cast("bigint").alias("vec_id"), embedding.alias("embedding")
     )
 
 
+def _one_per_id(vectors: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """One row for each id, the number of those rows, and the length of the longest vector.
+
+    Repeats are thinned out before they are shuffled, so a much-repeated id neither fills a task nor
+    crowds the other vectors out of the pivots' sample. Without repeats only the ids are shuffled.
+    """
+    rows, ids, width = vectors.agg(
+        F.count("*"), F.count_distinct("vec_id"), F.max(F.size("embedding"))
+    ).first()
+    if rows > ids:
+        chosen = F.min_by("embedding", F.xxhash64("embedding")).alias("embedding")
+        vectors = vectors.groupBy("vec_id").agg(chosen)
+    return vectors, ids, width
+
+
 def _search_slab(
     pivots: Pivots, block: pa.Table, slab: pa.Table, k: int, rerank_share: float
 ) -> pa.Table:

@@ -55,6 +55,17 @@ def test_the_inverted_file_gives_the_footrule_distance(spark):
     assert segment.footrule(orders[0]).tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
 
 
+def test_much_repeated_ids_give_the_index_of_their_single_rows(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 5))
+    single = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    repeated = frame(spark, list(enumerate(vectors.tolist())) * 100, SCHEMA)
+    settings = {"pivot_count": 20, "prefix": 8, "segment_rows": 30}
+    plain, flooded = (PermutationIndex.build(table, **settings) for table in (single, repeated))
+    assert flooded.segment_count == 2
+    assert np.array_equal(flooded.pivots.points, plain.pivots.points)
+    assert rows_of(flooded.search(repeated)) == rows_of(plain.search(single))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (2, [3.0]), (1, [3.0, 8.0]), (None, [3.0, 4.0])]
