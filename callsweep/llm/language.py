@@ -104,7 +104,7 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn ``lang`` from ``text``; ``doc_id`` only seeds the sample.
+    """Learn ``lang`` from ``text``. ``doc_id``, or without one the text, only seeds the sample.
 
     Rows with a null language or without a letter teach nothing. If no others exist, the model
     knows no language and calls every text undetermined. The same rows give the same model.
@@ -133,7 +133,8 @@ def _sample(docs: DataFrame, training: Training) -> dict[str, list[str]]:
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     rates = [(lang, training.sample_rows / len(counts) / rows) for lang, rows in counts]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id"), 11)
+    stand_in = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id", stand_in), 11)
     room = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", (draw % room + 1).cast("int"), training.excerpt_chars)
     sample = (

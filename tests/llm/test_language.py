@@ -69,6 +69,13 @@ def test_the_model_does_not_depend_on_the_layout(docs, model):
     assert np.array_equal(fit_languages(docs.repartition(5), QUICK).embeddings, model.embeddings)
 
 
+def test_rows_without_ids_are_sampled_one_by_one(spark, docs):
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    model = fit_languages(nameless, Training(steps=150, sample_rows=40))
+    texts = [prose(7, 200, letters) for letters in ALPHABETS.values()]
+    assert [result.lang for result in identified(spark, model, texts)] == list(ALPHABETS)
+
+
 def test_more_languages_than_dimensions(spark, docs):
     narrow = fit_languages(docs, Training(steps=150, dimensions=3))
     texts = [prose(7, 200, letters) for letters in ALPHABETS.values()]
