@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from callsweep import commands, presets
 from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.times import UTC, as_utc
+from callsweep.jobs.compaction import SMALL_ROWS
 from callsweep.jobs.run import ExitStatus, JobFailed
 from callsweep.plans.requests import PolicyRejected
 from callsweep.session import build_session
@@ -87,6 +88,9 @@ def _parser() -> ArgumentParser:
     add(commands.daily, data, schedule, time, zone, layout).add_argument(
         "--new-rows", required=True, help="folder with the <table>.parquet that have come in"
     )
+    add(commands.compact).add_argument(
+        "--small-rows", type=int, default=SMALL_ROWS, help="a folder with fewer rows is merged"
+    )
     add(commands.dump, policy, time, zone, layout).add_argument(
         "--dump", required=True, help="folder with a text file or folder for each table"
     )

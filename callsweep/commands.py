@@ -13,6 +13,7 @@ from callsweep.audits.verification import run_findings
 from callsweep.catalog import NAMED_JOBS
 from callsweep.functions.arguments import ALL_KEYWORD
 from callsweep.jobs.archive import archive_expired, restore_archived
+from callsweep.jobs.compaction import compact_days
 from callsweep.jobs.daily_load import LOADED_TABLES, run_day
 from callsweep.jobs.dump import (
     DUMP_QUARANTINE,
@@ -110,6 +111,12 @@ def daily(options: Namespace, store: TableStore) -> ExitStatus:
     return ExitStatus.OK
 
 
+def compact(options: Namespace, store: TableStore) -> ExitStatus:
+    """Merge the small folders that late rows have left in the tables that OUTPUT holds by day."""
+    compact_days(store, options.small_rows).groupBy("table_name").sum().show()
+    return ExitStatus.OK
+
+
 def dump(options: Namespace, store: TableStore) -> ExitStatus:
     """Purge a bulk-copy text dump of the database into a new one, after listing the files."""
     source = Dump(store.spark, options.dump)

@@ -121,6 +121,22 @@ def run_day(
     return store.table(RUN_LEDGER)
 
 
+def notes_for_same_rows(store: TableStore, moved: Mapping[str, Sequence[Part]]) -> dict:
+    """The notes to publish with tables whose rows have only ``moved`` into other parts.
+
+    Without them the next run would take the tables for changed, and read them whole. A table that
+    another job has changed since the last run still counts as changed.
+    """
+    if _LAST_RUN not in store.notes:
+        return {}
+    last_run = store.notes[_LAST_RUN]
+    tables = dict(last_run["tables"])
+    for name, parts in moved.items():
+        if noted := _as_last_left(store, name):
+            tables[name] = {**noted, "parts": _fingerprint(parts)}
+    return {_LAST_RUN: {**last_run, "tables": tables}}
+
+
 def _arrivals(store: TableStore, name: str, rows: DataFrame | None) -> DataFrame:
     """The new rows of a table, with the columns that it is stored with."""
     parts = store.parts(name)

@@ -74,10 +74,15 @@ def without_partitions(parts: Sequence[Part], partitions: Collection[str]) -> li
     return [part for part in rest if part.partitions]
 
 
+def partition_name(column: str, date: str | None) -> str:
+    """The folder of the rows whose ``column`` holds this date."""
+    return f"{column}={date or _NULL_PARTITION}"
+
+
 def partition_names(rows: DataFrame, column: str) -> set[str]:
     """The partitions that ``rows`` fall into. Only for a date, whose values the calendar bounds."""
     values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    return {f"{column}={value or _NULL_PARTITION}" for (value,) in values}
+    return {partition_name(column, value) for (value,) in values}
 
 
 @dataclass(frozen=True)
