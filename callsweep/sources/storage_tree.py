@@ -28,10 +28,13 @@ from callsweep.sources.schemas import DEFAULT_LAYOUT, StorageLayout
 # The task functions below travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NAMES_SCHEMA = "path binary, kind string, error string"
 _ENTRY_SCHEMA = "path string, kind string, error string, size_bytes bigint, mtime timestamp_ntz"
+# A row that a task leaves to others has only its kind and, as ``handed_back``, its exact path.
+_LISTED_SCHEMA = f"{_ENTRY_SCHEMA}, handed_back binary"
 _UNVISITED = "unvisited"
 _EXTRA_DIRECTORIES_PER_TASK = 2_000
+_ENTRIES_THAT_END_A_DESCENT = 20_000
+_MEASURED_WHILE_LISTING = 1_000
 _BATCH_ROWS = 10_000
 
 
@@ -127,17 +130,26 @@ def walk(
     neither returned nor entered. Bytes of a path that are not UTF-8 show as U+FFFD.
 
     In each pass a task lists its share of the open directories, descends a bounded way further,
-    and hands back the rest to be shared out again. Sizes and times, which cost a request per
-    file, are fetched last and evenly, so a huge directory does not hold up one task.
+    and hands back the rest to be shared out again. Sizes and times cost a request per file, which
+    is cheap only while the storage has that directory in its cache. So they are fetched as it is
+    listed. Most of a huge directory is shared out afterwards instead, in runs of neighbouring
+    paths, so that it does not hold up one task.
     """
     frontier = local_rows(spark, zip(map(str.encode, roots)), "path binary")
+    tasks = shuffle_partitions(frontier)
     list_wanted = partial(_list_directories, is_wanted)
-    found = []
-    while not found or not frontier.isEmpty():
-        listed = workspace.keep(_in_tasks(frontier, list_wanted, _NAMES_SCHEMA))
-        found.append(listed.where(F.col("kind") != _UNVISITED))
-        frontier = listed.where(F.col("kind") == _UNVISITED).select("path")
-    return workspace.keep(_in_tasks(union_all(found), _measure, _ENTRY_SCHEMA))
+    handed_back = F.col("handed_back")
+    passes = []
+    while not passes or not frontier.isEmpty():
+        shares = frontier.repartition(tasks, "path")
+        listed = workspace.keep(_in_tasks(shares, list_wanted, _LISTED_SCHEMA))
+        passes.append(listed.where(F.col("kind") != _UNVISITED))
+        frontier = listed.where(F.col("kind") == _UNVISITED).select(handed_back.alias("path"))
+    found = union_all(passes)
+    measured = found.where(handed_back.isNull()).drop("handed_back")
+    rest = found.where(handed_back.isNotNull()).select(handed_back.alias("path"), "kind")
+    runs = rest.repartitionByRange(tasks, "path")
+    return measured.unionByName(workspace.keep(_in_tasks(runs, _measure_each, _ENTRY_SCHEMA)))
 
 
 def _lies_under(directory: str) -> Column:
@@ -147,7 +159,7 @@ def _lies_under(directory: str) -> Column:
 def _in_tasks(
     rows: DataFrame, work: Callable[[Iterable[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Spread ``rows`` evenly by path, and stream each task's share through ``work``."""
+    """Stream each task's share of ``rows`` through ``work``, in the order of their paths."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +167,7 @@ def _in_tasks(
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(shuffle_partitions(rows), "path").mapInArrow(run, schema)
+    return rows.sortWithinPartitions("path").mapInArrow(run, schema)
 
 
 def _list_directories(
@@ -163,26 +175,38 @@ def _list_directories(
 ) -> Iterator[tuple]:
     queue: deque[bytes] = deque()
     allowance = _EXTRA_DIRECTORIES_PER_TASK
+    listed = 0
 
     def queued() -> Iterator[bytes]:
-        while queue:
+        while queue and listed < _ENTRIES_THAT_END_A_DESCENT:
             yield queue.popleft()
 
     for directory in chain((path for (path,) in directories), queued()):
+        measure_until = listed + _MEASURED_WHILE_LISTING
         try:
             with os.scandir(directory) as entries:
                 for entry in entries:
                     if not is_wanted(entry.path.decode(errors="replace")):
                         continue
                     path, kind = entry.path, _kind_of(entry)
-                    yield path, kind, None
+                    listed += 1
+                    if listed <= measure_until:
+                        yield *_measure(path, kind), None
+                    else:
+                        yield _hand_back(path, kind)
                     if kind == "directory" and allowance > 0:
                         allowance -= 1
                         queue.append(path)
                     elif kind == "directory":
-                        yield path, _UNVISITED, None
+                        yield _hand_back(path, _UNVISITED)
         except OSError as error:
-            yield directory, "unreadable", error.strerror
+            yield *_measure(directory, "unreadable", error.strerror), None
+    for directory in queue:
+        yield _hand_back(directory, _UNVISITED)
+
+
+def _hand_back(raw_path: bytes, kind: str) -> tuple:
+    return None, kind, None, None, None, raw_path
 
 
 def _kind_of(entry: os.DirEntry) -> str:
@@ -191,12 +215,14 @@ def _kind_of(entry: os.DirEntry) -> str:
     return "directory" if entry.is_dir(follow_symlinks=False) else "other"
 
 
-def _measure(entries: Iterable[tuple]) -> Iterator[tuple]:
-    for raw_path, kind, listing_error in entries:
-        path = raw_path.decode(errors="replace")
-        try:
-            status = os.lstat(raw_path)
-        except OSError as error:
-            yield path, kind, error.strerror, None, None
-        else:
-            yield path, kind, listing_error, status.st_size, status.st_mtime_ns // 1_000
+def _measure_each(entries: Iterable[tuple]) -> Iterator[tuple]:
+    return (_measure(raw_path, kind) for raw_path, kind in entries)
+
+
+def _measure(raw_path: bytes, kind: str, listing_error: str | None = None) -> tuple:
+    path = raw_path.decode(errors="replace")
+    try:
+        status = os.lstat(raw_path)
+    except OSError as error:
+        return path, kind, error.strerror, None, None
+    return path, kind, listing_error, status.st_size, status.st_mtime_ns // 1_000

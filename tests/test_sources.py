@@ -136,3 +136,30 @@ def test_a_tree_too_large_for_one_task_is_walked_whole(spark, tmp_path):
     with Workspace(spark, "trial") as workspace:
         found = values_of(walk(spark, [str(tmp_path)], workspace), "path")
     assert found == sorted(map(str, tmp_path.rglob("*")))
+
+
+def test_an_ordinary_directory_is_measured_as_it_is_listed(spark, tmp_path):
+    stored = []
+
+    class CountingWorkspace(Workspace):
+        def keep(self, frame):
+            kept = super().keep(frame)
+            stored.append(kept.count())
+            return kept
+
+    for number in range(30):
+        make_file(tmp_path / str(number % 3) / str(number), "x" * number)
+    with CountingWorkspace(spark, "trial") as workspace:
+        files = walk(spark, [str(tmp_path)], workspace).where("kind = 'file'")
+        assert values_of(files, "size_bytes") == list(range(30))
+    assert sum(stored) == stored[0] == 33
+
+
+def test_a_huge_directory_and_all_below_it_are_measured_whole(spark, tmp_path):
+    names = [*map(str, range(20_100)), *(f"sub{number}/deeper/file" for number in range(20))]
+    for name in names:
+        make_file(tmp_path / name)
+        os.truncate(tmp_path / name, len(name))
+    with Workspace(spark, "trial") as workspace:
+        found = rows_of(walk(spark, [str(tmp_path)], workspace), "path", "size_bytes", "error")
+    assert found == sorted((str(path), path.stat().st_size, None) for path in tmp_path.rglob("*"))
