@@ -14,10 +14,13 @@ _MAX_THREADS = 8
 
 
 def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = _MAX_THREADS,
 ) -> list[Result]:
     """``action`` of each item, in order. An error is raised once all actions have ended."""
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each wrapper takes its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

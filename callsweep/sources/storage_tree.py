@@ -35,6 +35,7 @@ _UNVISITED = "unvisited"
 _EXTRA_DIRECTORIES_PER_TASK = 2_000
 _ENTRIES_THAT_END_A_DESCENT = 20_000
 _MEASURED_WHILE_LISTING = 1_000
+_PATHS_WORTH_A_TASK = 5_000
 _BATCH_ROWS = 10_000
 
 
@@ -136,22 +137,33 @@ def walk(
     paths, so that it does not hold up one task.
     """
     frontier = local_rows(spark, zip(map(str.encode, roots)), "path binary")
-    tasks = shuffle_partitions(frontier)
+    open_directories = len(roots)
     list_wanted = partial(_list_directories, is_wanted)
     handed_back = F.col("handed_back")
     passes = []
-    while not passes or not frontier.isEmpty():
-        shares = frontier.repartition(tasks, "path")
+    while not passes or open_directories:
+        shares = frontier.repartition(_tasks_for(frontier, open_directories), "path")
         listed = workspace.keep(_in_tasks(shares, list_wanted, _LISTED_SCHEMA))
         passes.append(listed.where(F.col("kind") != _UNVISITED))
         frontier = listed.where(F.col("kind") == _UNVISITED).select(handed_back.alias("path"))
+        open_directories = frontier.count()
     found = union_all(passes)
     measured = found.where(handed_back.isNull()).drop("handed_back")
     rest = found.where(handed_back.isNotNull()).select(handed_back.alias("path"), "kind")
-    runs = rest.repartitionByRange(tasks, "path")
+    runs = rest.repartitionByRange(_tasks_for(rest, rest.count()), "path")
     return measured.unionByName(workspace.keep(_in_tasks(runs, _measure_each, _ENTRY_SCHEMA)))
 
 
+def _tasks_for(paths: DataFrame, count: int) -> int:
+    """How many tasks share ``count`` paths: more than there are cores only if each has enough.
+
+    Every task costs a call to Python and a stored file, however little it is given.
+    """
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    worthwhile = max(cores, count // _PATHS_WORTH_A_TASK)
+    return max(1, min(count, worthwhile, shuffle_partitions(paths)))
+
+
 def _lies_under(directory: str) -> Column:
     return F.col("path").startswith(f"{directory}/")
 

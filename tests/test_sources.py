@@ -163,3 +163,21 @@ def test_a_huge_directory_and_all_below_it_are_measured_whole(spark, tmp_path):
     with Workspace(spark, "trial") as workspace:
         found = rows_of(walk(spark, [str(tmp_path)], workspace), "path", "size_bytes", "error")
     assert found == sorted((str(path), path.stat().st_size, None) for path in tmp_path.rglob("*"))
+
+
+def test_a_small_tree_takes_few_tasks_in_a_session_set_up_for_large_ones(
+    spark, tmp_path, configure
+):
+    tasks = []
+
+    class CountingWorkspace(Workspace):
+        def keep(self, frame):
+            tasks.append(frame.rdd.getNumPartitions())
+            return super().keep(frame)
+
+    configure({"spark.sql.shuffle.partitions": 100})
+    for number in range(1200):
+        make_file(tmp_path / str(number), "x" * number)
+    with CountingWorkspace(spark, "trial") as workspace:
+        assert values_of(walk(spark, [str(tmp_path)], workspace), "size_bytes") == list(range(1200))
+    assert tasks == [1, spark.sparkContext.defaultParallelism]
