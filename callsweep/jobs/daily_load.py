Count a daily run's rows in one pass

Symptom: purge_partitioned_daily read each run's new rows five times: for the manifests, twice for the ledger's counts, to sample write ranges, and to write them.
Evidence: at ten times sf0.1 it read 28,948,035 rows in 207 scans and 253 stages, from about 2.1 million input rows.
Fix: one grouped count by table and day now feeds the ledger, sizes the write ranges in place of the sampling pass, and keeps new rows out of the manifests' scan when none has expired. A busy day is still split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1168 -> 1151 s, shuffle 1.36 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 5.87 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2657 -> 2602 s, shuffle 9.15 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 60.22 -> 35.23 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 1190 -> 1206 s, shuffle 1.31 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 5.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -6,13 +6,13 @@ Its cost follows a day's traffic, not the size of the tables.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsweep.functions.times import UTC, as_utc
@@ -54,6 +54,23 @@ _LAST_RUN = "last_daily_run"
 _TENANT_DAYS = "daily_tenant_days"
 
 
+class _Change(NamedTuple):
+    """The ``days`` of a table that lose a row, all their ``stored`` rows, and the ``new`` rows."""
+
+    days: Collection[str]
+    stored: DataFrame
+    new: DataFrame
+
+
+class _Counts(NamedTuple):
+    """What becomes of the rows of a ``_Change``."""
+
+    loaded: int
+    purged: int
+    expired_on_arrival: int
+    kept_by_day: dict[str | None, int]
+
+
 class _Outcome(NamedTuple):
     parts: list[Part]
     loaded: int
@@ -94,13 +111,21 @@ def run_day(
     arrivals = {name: _arrivals(store, name, new_rows.get(name)) for name in LOADED_TABLES}
     at_risk = {table.name: _at_risk(store, table, spans, arrivals) for table in RECORD_TABLES}
 
-    candidates = {name: union_all([rows, arrivals[name]]) for name, rows in at_risk.items()}
+    def change_of(table: RecordTable) -> tuple[str, _Change]:
+        return table.name, _change(store, table, at_risk[table.name], arrivals[table.name], plan)
+
+    changes = dict(in_parallel(store.spark, change_of, RECORD_TABLES))
+    counts = _count_rows(changes, plan)
+    candidates = {
+        name: union_all([stored, new]) if counts[name].expired_on_arrival else stored
+        for name, (_, stored, new) in changes.items()
+    }
     logs = store.with_published(LOG_FILES, arrivals[LOG_FILES])
     old_logs = expired_logs(logs, log_days, as_of, layout)
     manifests = _stage_manifests(Purge(Frames(candidates, system), plan), old_logs, layout, store)
 
     def stage(table: RecordTable) -> _Outcome:
-        return _stage_records(store, table, at_risk[table.name], arrivals[table.name], plan)
+        return _stage_records(store, table, changes[table.name], counts[table.name], plan)
 
     outcomes = in_parallel(store.spark, stage, RECORD_TABLES)
     goes = is_rotated_log(layout) & is_old_file(log_days, as_of)
@@ -198,6 +223,56 @@ def _within(day: str, first: str, last: str) -> bool:
     return max(day, f"{DAY}={date.min}") >= first and day <= last
 
 
+def _change(
+    store: TableStore, table: RecordTable, at_risk: DataFrame, new: DataFrame, plan: RetentionPlan
+) -> _Change:
+    parts = store.parts(table.name)
+    days = expired_by_day(Purge(Frames({table.name: at_risk}), plan), table) if parts else {}
+    stored = store.read(*(part.only(days) for part in parts)) if days else new.limit(0)
+    return _Change(days, stored, new)
+
+
+def _count_rows(changes: Mapping[str, _Change], plan: RetentionPlan) -> dict[str, _Counts]:
+    """The counts of every record table, from a single pass over the rows' tenants and times."""
+    is_new, purged = F.col("is_new"), F.col("purged")
+    # A tenant that is listed under two names meets each row twice, but the row is loaded once.
+    names = Window.partitionBy("domain_uuid").orderBy("domain_name")
+    tenants = plan.tenant_days.withColumn("is_repeat", F.row_number().over(names) > 1)
+
+    def judged(table: RecordTable) -> DataFrame:
+        _, stored, new = changes[table.name]
+        rows = union_all(
+            frame.select("domain_uuid", table.time_column, DAY, F.lit(arrived).alias("is_new"))
+            for frame, arrived in ((stored, False), (new, True))
+        )
+        purge = Purge(Frames({table.name: rows}), replace(plan, tenant_days=tenants))
+        return purge.judged(table).withColumn("table_name", F.lit(table.name))
+
+    by_day = (
+        union_all(map(judged, RECORD_TABLES))
+        .groupBy("table_name", DAY)
+        .agg(
+            F.count_if(is_new & ~F.col("is_repeat").eqNullSafe(True)).alias("loaded"),
+            F.count_if(purged).alias("purged"),
+            F.count_if(is_new & purged).alias("expired_on_arrival"),
+            F.count_if(~purged).alias("kept"),
+        )
+        .withColumn(DAY, F.col(DAY).cast("string"))
+        .collect()
+    )
+
+    def totals(name: str) -> _Counts:
+        days = [day for day in by_day if day.table_name == name]
+        return _Counts(
+            loaded=sum(day.loaded for day in days),
+            purged=sum(day.purged for day in days),
+            expired_on_arrival=sum(day.expired_on_arrival for day in days),
+            kept_by_day={day[DAY]: day.kept for day in days},
+        )
+
+    return {name: totals(name) for name in changes}
+
+
 def _stage_manifests(
     purge: Purge, old_logs: DataFrame, layout: StorageLayout, store: TableStore
 ) -> list[Part]:
@@ -208,20 +283,13 @@ def _stage_manifests(
 
 
 def _stage_records(
-    store: TableStore, table: RecordTable, at_risk: DataFrame, new: DataFrame, plan: RetentionPlan
+    store: TableStore, table: RecordTable, change: _Change, counts: _Counts, plan: RetentionPlan
 ) -> _Outcome:
     """Write the new rows that stay, together with the survivors of the days that lose a row."""
-
-    def purge_of(rows: DataFrame) -> Purge:
-        return Purge(Frames({table.name: rows}), plan)
-
-    parts = store.parts(table.name)
-    changed = expired_by_day(purge_of(at_risk), table) if parts else {}
-    rewritten = [store.read(*(part.only(changed) for part in parts))] if changed else []
-    written = stage_by_day(store, table, purge_of(union_all([*rewritten, new])).survivors(table))
-    loaded, expired_on_arrival = count_each([new, purge_of(new).expired(table)])
-    purged = sum(changed.values()) + expired_on_arrival
-    return _Outcome([*without_partitions(parts, changed), written], loaded, purged)
+    purge = Purge(Frames({table.name: union_all([change.stored, change.new])}), plan)
+    written = stage_by_day(store, table, purge.survivors(table), counts.kept_by_day)
+    untouched = without_partitions(store.parts(table.name), change.days)
+    return _Outcome([*untouched, written], counts.loaded, counts.purged)
 
 
 def _as_last_left(store: TableStore, name: str) -> Mapping | None:

@@ -1,11 +1,12 @@
 """Writing the rows that a purge keeps, for a table stored by day at the cost of only some days."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsweep.operators.frames import shuffle_partitions
+from callsweep.operators.frames import local_rows, shuffle_partitions
 from callsweep.operators.purge import Purge
 from callsweep.plans.retention import RetentionPlan
 from callsweep.sinks.store import Part, TableStore, without_partitions
@@ -13,14 +14,25 @@ from callsweep.sources.dataset import Frames
 from callsweep.sources.schemas import DAY, RECORD_TABLES_BY_NAME, RecordTable
 
 
-def stage_by_day(store: TableStore, table: RecordTable, rows: DataFrame) -> Part:
+def stage_by_day(
+    store: TableStore,
+    table: RecordTable,
+    rows: DataFrame,
+    day_sizes: Mapping[str | None, int] | None = None,
+) -> Part:
     """Stage rows of ``table`` partitioned by their UTC date, which becomes the column ``DAY``.
 
     Ranges of day and key give a quiet day one file and split a busy day over several tasks. Their
     number is fixed, because many small days are slow to write however few bytes they hold.
+
+    Spark reads all ``rows`` an extra time to find the ranges. A caller that has counted the rows of
+    each date spares it that with ``day_sizes``, which only decide what task writes a row.
     """
     dated = rows.withColumn(DAY, table.day())
-    by_day = dated.repartitionByRange(shuffle_partitions(rows), DAY, table.key)
+    if day_sizes is None:
+        by_day = dated.repartitionByRange(shuffle_partitions(rows), DAY, table.key)
+    else:
+        by_day = _in_even_ranges(dated, table.key, day_sizes)
     return store.stage(table.name, by_day, partition_by=DAY)
 
 
@@ -66,3 +78,25 @@ def stage_changed_days(
     rewritten = stage_as_read(store, table.name, survivors)
     untouched = without_partitions(parts, changed)
     return [*untouched, rewritten] if rewritten.partitions or not untouched else untouched
+
+
+def _in_even_ranges(dated: DataFrame, key: str, day_sizes: Mapping[str | None, int]) -> DataFrame:
+    """Line the days up, and give each task an equal stretch of their rows."""
+    days = sorted((day for day, size in day_sizes.items() if size), key=str)
+    sizes = [day_sizes[day] for day in days]
+    lined_up = local_rows(
+        dated.sparkSession,
+        zip(days, sizes, accumulate(sizes, initial=0)),
+        "_day string, _size bigint, _rows_before bigint",
+    )
+    # Hashes match the rows without a date too.
+    same_day = F.xxhash64(DAY) == F.xxhash64(F.col("_day").try_cast("date"))
+    place = F.col("_rows_before") + F.pmod(F.xxhash64(key), "_size")
+    tasks = shuffle_partitions(dated)
+    task = F.coalesce((place * tasks / max(sum(sizes), 1)).cast("int"), F.lit(0))
+    return (
+        dated.join(F.broadcast(lined_up), same_day, "left")
+        .select(dated["*"], task.alias("_task"))
+        .repartitionById(tasks, "_task")
+        .drop("_task")
+    )
