@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from callsweep import presets
 from callsweep.functions.times import instant
 from callsweep.jobs.survivors import stage_survivors
+from callsweep.operators.frames import union_all
 from callsweep.operators.manifests import manifests_of
-from callsweep.operators.purge import Purge
+from callsweep.operators.purge import Purge, is_from
 from callsweep.parallel import in_parallel
 from callsweep.plans.retention import Policy
 from callsweep.sinks.store import TableStore, open_store
-from callsweep.sources.dataset import Dataset, LatestTables, TableSource
+from callsweep.sinks.workspace import Workspace
+from callsweep.sources.dataset import Dataset, Frames, LatestTables, TableSource
 from callsweep.sources.schemas import (
     AUDIO_TABLES,
     DEFAULT_LAYOUT,
@@ -26,6 +28,7 @@ from callsweep.sources.schemas import (
 )
 
 LEDGER = "ledger"
+_OWNERS = ("domain_uuid", "voicemail_uuid")
 
 logger = logging.getLogger(__name__)
 
@@ -45,29 +48,16 @@ def purge_survivors(
     Rows added to ``original`` after the first time are not seen; ``daily_load`` takes in new rows.
     """
     purge = Purge.by_policy(LatestTables(store, original), policy, as_of)
-
-    def is_up_to_date(table: RecordTable) -> bool:
-        purged_before = bool(store.parts(LEDGER) and store.parts(table.name))
-        return purged_before and purge.expired(table).isEmpty()
-
-    changed = [table for table in tables if not is_up_to_date(table)]
-    if not changed:
-        return
-    entries = purge.expired_records(changed).select(
-        instant(as_of).cast("date").alias("run_date"),
-        "table_name",
-        "domain_uuid",
-        F.lit(1).alias("rows_purged"),
-        F.col("row_time").alias("newest_purged"),
-    )
-    ledger = (
-        store.with_published(LEDGER, entries)
-        .groupBy("run_date", "table_name", "domain_uuid")
-        .agg(
-            F.sum("rows_purged").alias("rows_purged"), F.max("newest_purged").alias("newest_purged")
-        )
-    )
-    merged, *manifests = store.stage_all({LEDGER: ledger, **manifests_of(purge, changed, layout)})
+    purged_before = [table for table in tables if store.parts(LEDGER) and store.parts(table.name)]
+    with Workspace(store.spark, "expired") as scratch:
+        due = _newly_expired(purge, purged_before, scratch)
+        changed = [table for table in tables if table not in purged_before or table.name in due]
+        if not changed:
+            return
+        expiring = Purge(Frames(due, purge.source), purge.plan)
+        ledger = _merged_ledger(store, expiring.expired_records(changed), as_of)
+        outputs = {LEDGER: ledger, **manifests_of(expiring, changed, layout)}
+        merged, *manifests = store.stage_all(outputs)
     kept = in_parallel(store.spark, lambda table: stage_survivors(purge, table, store), changed)
     store.publish(replace=[merged, *chain(*kept)], append=manifests)
 
@@ -94,3 +84,42 @@ def consecutive_daily_runs(
     for offset in day_offsets:
         purge_survivors(dataset, store, policy, as_of + timedelta(days=offset), tables, layout)
     return store.table(LEDGER)
+
+
+def _newly_expired(
+    purge: Purge, tables: Sequence[RecordTable], scratch: Workspace
+) -> dict[str, DataFrame]:
+    """The rows that expired since ``tables`` were last purged, for each table that has any.
+
+    They are a small share of the rows, so they are found once and set aside with the columns that
+    the ledger and the manifests use. A first purge may take most of a table, so it copies nothing.
+    """
+    if not tables:
+        return {}
+
+    def expired(table: RecordTable) -> DataFrame:
+        rows = purge.at_risk(table)
+        used = {table.key, table.time_column, table.caller_column, *table.file_columns, *_OWNERS}
+        columns = [name for name in rows.columns if name in used]
+        return rows.select(F.lit(table.name).alias("table_name"), *columns)
+
+    rows = scratch.keep(union_all(map(expired, tables)))
+    found = {name for (name,) in rows.select("table_name").distinct().collect()}
+    return {table.name: rows.where(is_from(table)) for table in tables if table.name in found}
+
+
+def _merged_ledger(store: TableStore, expired: DataFrame, as_of: datetime) -> DataFrame:
+    entries = expired.select(
+        instant(as_of).cast("date").alias("run_date"),
+        "table_name",
+        "domain_uuid",
+        F.lit(1).alias("rows_purged"),
+        F.col("row_time").alias("newest_purged"),
+    )
+    return (
+        store.with_published(LEDGER, entries)
+        .groupBy("run_date", "table_name", "domain_uuid")
+        .agg(
+            F.sum("rows_purged").alias("rows_purged"), F.max("newest_purged").alias("newest_purged")
+        )
+    )

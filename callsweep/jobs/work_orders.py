@@ -10,6 +10,7 @@ has gone, and a confirmed file is never ordered again.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +58,7 @@ _BACKLOG_SCHEMA = (
     "file_kind string, node_name string, file_path string, mtime timestamp_ntz, "
     "times_ordered int, last_ordered timestamp_ntz, confirmed_on date, status string"
 )
+_BACKLOG_COLUMNS = [column.split()[0] for column in _BACKLOG_SCHEMA.split(", ")]
 _MANIFESTS = (*MEDIA_PATH_MANIFESTS, VOICEMAIL_MANIFEST, VOICEMAIL_FILE_MANIFEST, LOG_MANIFEST)
 _PLANNED = "orders_planned_for"
 _TAKEN_IN = "manifests_in_backlog"
@@ -114,23 +116,14 @@ def place_orders(
         new_files = listed.where(F.col("listed") | ~_is("media")).select(new_files.columns)
     with Workspace(store.spark, "open-files") as scratch:
         files = scratch.keep(_with_open_backlog(store, new_files))
-        orders = store.stage(WORK_ORDERS, _decide(files, live, layout, trust_listing))
+        placed = _with_order_counted(_decide(files, live, layout, trust_listing), as_of)
+        orders = store.stage_flagged(WORK_ORDERS, placed, "is_open")
 
-    now, due = instant(as_of), F.col("decision") == REMOVE
-    again = due & (F.col("last_ordered").isNull() | (F.col("last_ordered") < now))
-    backlog = store.read(orders).withColumns(
-        {
-            "times_ordered": F.col("times_ordered") + again.cast("int"),
-            "last_ordered": F.when(again, now).otherwise(F.col("last_ordered")),
-            "status": F.when(again | (due & (F.col("status") == HELD)), ORDERED)
-            .when(due, F.col("status"))
-            .otherwise(HELD),
-        }
-    )
-    _write_lists(store.read(orders).where(due), store.annex_of(orders))
+    _write_lists(store.read(orders).where(F.col("decision") == REMOVE), store.annex_of(orders))
     taken_in = [part.folder for name in _MANIFESTS for part in store.parts(name)]
+    # The orders and the open backlog are the same rows, so both tables show the same files.
     store.publish(
-        replace=[orders.with_columns([*FILE_KEY, "decision"]), *_stage_backlog(store, backlog)],
+        replace=[orders.with_columns([*FILE_KEY, "decision"]), *_stage_backlog(store, orders)],
         notes={_TAKEN_IN: taken_in},
     )
     return store.table(WORK_ORDERS)
@@ -163,8 +156,10 @@ def record_outcomes(store: TableStore, outcomes: DataFrame, day: date) -> DataFr
         .withColumn("file", _file())
         .join(known, "file", "left")
         .withColumns({"status": status, "confirmed_on": F.when(status == CONFIRMED, F.lit(day))})
+        .select(*_BACKLOG_COLUMNS, (F.col("status") != CONFIRMED).alias("is_open"))
     )
-    store.publish(replace=_stage_backlog(store, backlog))
+    merged = store.stage(BACKLOG, backlog, partition_by="is_open")
+    store.publish(replace=_stage_backlog(store, merged))
     return store.table(BACKLOG)
 
 
@@ -228,6 +223,21 @@ def _decide(
     return files.join(needed, owner, "left").select(*files.columns, decision)
 
 
+def _with_order_counted(decided: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``decided`` files with the backlog's columns as they are once the order is placed."""
+    now, due = instant(as_of), F.col("decision") == REMOVE
+    again = due & (F.col("last_ordered").isNull() | (F.col("last_ordered") < now))
+    return decided.withColumns(
+        {
+            "times_ordered": F.col("times_ordered") + again.cast("int"),
+            "last_ordered": F.when(again, now).otherwise(F.col("last_ordered")),
+            "status": F.when(again | (due & (F.col("status") == HELD)), ORDERED)
+            .when(due, F.col("status"))
+            .otherwise(HELD),
+        }
+    )
+
+
 def _needed(
     files: DataFrame, live: TableSource, layout: StorageLayout, spelling: Callable[[Column], Column]
 ) -> DataFrame:
@@ -283,12 +293,11 @@ def _backlog(store: TableStore, is_open: bool) -> DataFrame:
     return store.table(BACKLOG).where(F.col("is_open") == is_open).drop("is_open")
 
 
-def _stage_backlog(store: TableStore, once_open: DataFrame) -> list[Part]:
+def _stage_backlog(store: TableStore, once_open: Part) -> list[Part]:
     """Replace the open files. Confirmed ones lie in partitions of their own, and stay there."""
-    columns = [column.split()[0] for column in _BACKLOG_SCHEMA.split(", ")]
-    rows = once_open.select(*columns, (F.col("status") != CONFIRMED).alias("is_open"))
     confirmed = without_partitions(store.parts(BACKLOG), _OPEN)
-    return [*confirmed, store.stage(BACKLOG, rows, partition_by="is_open")]
+    shown = once_open.with_columns([*_BACKLOG_COLUMNS, "is_open"])
+    return [*confirmed, replace(shown, table=BACKLOG)]
 
 
 def _is(file_kind: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callsweep.functions.times import instant
 from callsweep.operators.frames import union_all
+from callsweep.operators.joins import join_tenants
 from callsweep.plans.retention import CUTOFF, Policy, RetentionPlan
 from callsweep.plans.schedules import schedule_plan
 from callsweep.sources.dataset import TableSource
@@ -76,6 +77,15 @@ class Purge:
         gone = self.plan.attach_cutoff(rows, "inner").where(table.time() <= F.col(CUTOFF))
         return gone.select(rows["*"])
 
+    def at_risk(self, table: RecordTable) -> DataFrame:
+        """The covered tenants' rows that are old enough for some cutoff, as they are stored.
+
+        Under a single policy these are the rows that go. A tenant listed twice doubles none.
+        """
+        covered = self.plan.tenant_days.dropna(subset="retention_days").select("domain_uuid")
+        rows = self._candidates(table)
+        return join_tenants(rows, covered, "left_semi", sized_by=self.plan.sized_by)
+
     def survivors(self, table: RecordTable) -> DataFrame:
         """The rows that stay, as they are stored."""
         rows = self.source.table(table.name)

@@ -126,6 +126,16 @@ class TableStore:
         partitions = filesystem.child_names(self.spark, path) if partition_by else None
         return Part(table, folder, rows.schema.json(), partitions)
 
+    def stage_flagged(self, table: str, rows: DataFrame, flag: str) -> Part:
+        """Stage all ``rows`` as the partition in which a further column ``flag`` is true.
+
+        Unlike a partitioned write, this does not sort them.
+        """
+        schema = rows.withColumn(flag, F.lit(True)).schema
+        part = Part(table, f"{table}/{uuid.uuid4().hex}", schema.json(), [f"{flag}=true"])
+        rows.write.parquet(*self.folders_of(part))
+        return part
+
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Part]:
         """Stage several tables at the same time."""
         return in_parallel(self.spark, lambda name: self.stage(name, tables[name]), tables)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from callsweep.session import local_session
 from tests.awkward_tables import awkward_tables
@@ -48,6 +48,27 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def passes_over(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """Tells how many of the test's Spark actions so far had files of a folder as their input."""
+    inputs = []
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(self, *args, **kwargs):
+            inputs.append((self._df if owner is DataFrameWriter else self).inputFiles())
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("parquet", "text"):
+        record(DataFrameWriter, name)
+    for name in ("collect", "count", "isEmpty"):
+        record(type(spark.range(0)), name)
+    return lambda folder: sum(any(folder in file for file in files) for files in inputs)
+
+
 @pytest.fixture
 def tables(tmp_path) -> Callable[..., str]:
     """Writes the tables given as keywords, and returns their folder."""

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from callsweep.cli import main
-from callsweep.jobs.daily import purge_survivors
+from callsweep.jobs.daily import LEDGER, purge_survivors
 from callsweep.jobs.work_orders import (
     BACKLOG,
+    WORK_ORDERS,
     order_lists,
     place_orders,
     record_outcomes,
@@ -18,8 +19,8 @@ from callsweep.operators.frames import local_rows
 from callsweep.plans.retention import Policy
 from callsweep.presets import AS_OF
 from callsweep.sinks.store import TableStore
-from callsweep.sources.dataset import Dataset, LatestTables
-from callsweep.sources.schemas import RECORD_TABLE_NAMES, RECORD_TABLES
+from callsweep.sources.dataset import Dataset, Frames, LatestTables
+from callsweep.sources.schemas import FAX_FILES, RECORD_TABLE_NAMES, RECORD_TABLES
 from tests.small_system import LOGS, MAILBOX, MEDIA, OLD, SMALL_SYSTEM, YOUNG
 from tests.support import listed_orders, rows_of, values_of
 
@@ -153,3 +154,43 @@ def test_tables_that_a_job_did_not_purge_still_hold_their_files(tables, command,
     assert command("job", job, *data, *POLICY) == 0
     assert command("orders", *data) == 0
     assert ordered() == [f"{MEDIA}/own.wav"]
+
+
+def test_a_later_purge_reads_its_tables_twice_and_the_orders_once_per_list(
+    spark, tables, output, passes_over
+):
+    dataset, store = Dataset(spark, tables(**SMALL_SYSTEM)), TableStore(spark, output)
+    purge_survivors(dataset, store, Policy(90), AS_OF, RECORD_TABLES)
+    stored = [part.folder for name in RECORD_TABLE_NAMES for part in store.parts(name)]
+    purge_survivors(dataset, store, Policy(90), AS_OF + timedelta(days=1), RECORD_TABLES)
+    assert [passes_over(folder) for folder in stored] == [2] * 5
+
+    orders = place_orders(store, LatestTables(store, dataset), AS_OF + timedelta(days=1))
+    assert passes_over(f"{output}/{WORK_ORDERS}/") == 2
+    backlog = TableStore(spark, output).table(BACKLOG)
+    assert orders.columns == ["file_kind", "node_name", "file_path", "decision"]
+    assert "decision" not in backlog.columns
+    assert values_of(backlog.where("is_open"), "file_path") == values_of(orders, "file_path") != []
+
+
+def test_a_later_purge_treats_copies_and_nulls_like_a_first_one(
+    spark, tables, tmp_path, as_if_large
+):
+    faxes = [
+        *[("copy", "a", YOUNG, "/copy")] * 2,
+        (None, "a", YOUNG, ""),
+        ("no file", "a", YOUNG, None),
+        ("undated", "a", None, "/undated"),
+        ("ownerless", None, YOUNG, "/ownerless"),
+        ("spared", "b", YOUNG, "/spared"),
+    ]
+    domains = [("a", "a.test"), ("a", "a.test"), ("b", "b.test"), (None, "c.test")]
+    dataset = Dataset(spark, tables(domains=domains, fax_files=faxes))
+    policy = Policy(90, "exclude", ("b.test",))
+    first, later = (TableStore(spark, str(tmp_path / name)) for name in ("first", "later"))
+    tenants_once = Frames({"domains": dataset.table("domains").distinct()}, dataset)
+    purge_survivors(tenants_once, later, policy, AS_OF, [FAX_FILES])
+    for store in (first, later):
+        purge_survivors(dataset, store, policy, AS_OF + timedelta(days=1), [FAX_FILES])
+    for name in (FAX_FILES.name, LEDGER, "media_manifest"):
+        assert rows_of(later.table(name)) == rows_of(first.table(name)) != []
