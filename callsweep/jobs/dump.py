@@ -1,11 +1,13 @@
 """Purging the database's own bulk-copy dump, so that what is left can be loaded again."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsweep.functions.times import UTC
 from callsweep.operators.frames import local_rows, union_all
@@ -28,6 +30,7 @@ from callsweep.sources.text_export import LOADED, read_lines
 DUMPED_TABLES = ("domains", "voicemails", *RECORD_TABLE_NAMES)
 DUMP_REPORT = "dump_report"
 DUMP_QUARANTINE = "dump_quarantine"
+_REPORT_SCHEMA = "table_name string, rows_purged bigint, lines_quarantined bigint"
 
 logger = logging.getLogger(__name__)
 
@@ -66,11 +69,19 @@ def purge_dump(
 
     Returns each readable record line: ``table_name``, ``dump_line``, ``is_purged``, ``file_path``.
     The text is parsed once, into ``workspace``, which must last as long as that result is read.
+    Lines are counted as they are parsed and copied, so the report needs no pass of its own.
     """
     if store.parts(DUMP_REPORT):
         raise WrongOutput(f"{store.root} already holds a purged dump: use another folder")
-    parsed = in_parallel(dump.spark, lambda name: workspace.keep(dump.lines(name)), DUMPED_TABLES)
-    lines = dict(zip(DUMPED_TABLES, parsed, strict=True))
+    is_unreadable = F.col("status") != LOADED
+    parsing = {name: Observation() for name in DUMPED_TABLES}
+
+    def parse(name: str) -> DataFrame:
+        counted = dump.lines(name).observe(parsing[name], F.count_if(is_unreadable).alias("lines"))
+        return workspace.keep(counted)
+
+    lines = dict(zip(DUMPED_TABLES, in_parallel(dump.spark, parse, DUMPED_TABLES), strict=True))
+    quarantined = {name: tally.get["lines"] for name, tally in parsing.items()}
     records = Frames({name: _readable(rows) for name, rows in lines.items()})
     purge = Purge(records, policy.plan(records.table("domains"), as_of, zone))
     judged = union_all(
@@ -83,21 +94,24 @@ def purge_dump(
         for table in RECORD_TABLES
     )
     unreadable = union_all(
-        rows.where(F.col("status") != LOADED).select(F.lit(name).alias("table_name"), "raw_line")
+        (rows.where(is_unreadable) if quarantined[name] else rows.limit(0)).select(
+            F.lit(name).alias("table_name"), "raw_line"
+        )
         for name, rows in lines.items()
     )
-    report, *parts = store.stage_all(
-        {
-            DUMP_REPORT: _report(judged, unreadable),
-            DUMP_QUARANTINE: unreadable,
-            **manifests_of(purge, RECORD_TABLES, layout),
-        }
-    )
-    kept = lines | {table.name: purge.survivors(table) for table in RECORD_TABLES}
+    manifests = manifests_of(purge, RECORD_TABLES, layout)
+    parts = store.stage_all({DUMP_QUARANTINE: unreadable, **manifests})
+
+    copying = {name: Observation() for name in RECORD_TABLE_NAMES}
+    survivors = {table.name: purge.survivors(table, copying[table.name]) for table in RECORD_TABLES}
+    kept = lines | survivors
+    report = store.reserve(DUMP_REPORT, StructType.fromDDL(_REPORT_SCHEMA))
     folder = store.annex_of(report)
     in_parallel(
         dump.spark, lambda name: kept[name].select("raw_line").write.text(f"{folder}/{name}"), kept
     )
+    purged = {name: tally.get["rows_purged"] for name, tally in copying.items()}
+    store.fill(report, _report(dump.spark, purged, quarantined))
     store.publish(append=[report, *parts])
     logger.info("the kept lines are in %s", folder)
     return judged
@@ -112,13 +126,8 @@ def _readable(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == LOADED).drop("status")
 
 
-def _report(judged: DataFrame, unreadable: DataFrame) -> DataFrame:
-    every_table = local_rows(judged.sparkSession, zip(DUMPED_TABLES), "table_name string")
-    return (
-        union_all([every_table, judged, unreadable])
-        .groupBy("table_name")
-        .agg(
-            F.count_if("is_purged").alias("rows_purged"),
-            F.count("raw_line").alias("lines_quarantined"),
-        )
-    )
+def _report(
+    spark: SparkSession, purged: Mapping[str, int], quarantined: Mapping[str, int]
+) -> DataFrame:
+    counts = [(name, purged.get(name, 0), quarantined[name]) for name in DUMPED_TABLES]
+    return local_rows(spark, counts, _REPORT_SCHEMA).coalesce(1)

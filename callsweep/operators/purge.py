@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callsweep.functions.times import instant
@@ -86,11 +86,17 @@ class Purge:
         rows = self._candidates(table)
         return join_tenants(rows, covered, "left_semi", sized_by=self.plan.sized_by)
 
-    def survivors(self, table: RecordTable) -> DataFrame:
-        """The rows that stay, as they are stored."""
-        rows = self.source.table(table.name)
-        kept = self.plan.attach_cutoff(rows, "left").where(~_has_expired(table.time()))
-        return kept.select(rows["*"])
+    def survivors(self, table: RecordTable, tally: Observation | None = None) -> DataFrame:
+        """The rows that stay, as they are stored.
+
+        While they are written, ``tally`` counts the others as ``rows_purged``. Write them without a
+        further shuffle, as Spark counts a repeated task once only in the last stage.
+        """
+        rows, expired = self.source.table(table.name), _has_expired(table.time())
+        judged = self.plan.attach_cutoff(rows, "left")
+        if tally is not None:
+            judged = judged.observe(tally, F.count_if(expired).alias("rows_purged"))
+        return judged.where(~expired).select(rows["*"])
 
     def judged_records(self, tables: Sequence[RecordTable] = RECORD_TABLES) -> DataFrame:
         """``judged`` over several tables, shaped by ``as_records``."""

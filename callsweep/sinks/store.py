@@ -155,6 +155,14 @@ class TableStore:
             for table, schema in schemas.items()
         ]
 
+    def reserve(self, table: str, schema: StructType) -> Part:
+        """A new part whose annex can be written first, for rows that are only known afterwards."""
+        return Part(table, f"{table}/{uuid.uuid4().hex}", schema.json())
+
+    def fill(self, reserved: Part, rows: DataFrame) -> None:
+        """Stage the rows of a part from ``reserve``."""
+        rows.write.parquet(self._path(reserved), mode="append")
+
     def publish(
         self,
         replace: Sequence[Part] = (),

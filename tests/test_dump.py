@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 
 from callsweep.cli import main
-from callsweep.jobs.dump import DUMP_QUARANTINE, DUMP_REPORT, kept_dump
+from callsweep.jobs.dump import DUMP_QUARANTINE, DUMP_REPORT, Dump, kept_dump, purge_dump
+from callsweep.plans.retention import Policy
+from callsweep.presets import AS_OF
 from callsweep.sinks.store import TableStore
+from callsweep.sinks.workspace import Workspace
 from tests.small_system import MAILBOX, MEDIA
-from tests.support import file_states, listed_orders, rows_of, values_of
+from tests.support import AS_IF_LARGE, file_states, listed_orders, rows_of, values_of
 
 # Lines made up for the test. The unreadable ones are damaged on purpose.
 KEPT = {
@@ -59,3 +62,39 @@ def test_files_are_listed_and_kept_lines_copied_unchanged(spark, dump_dir, table
     listings = tables(voicemail_files=[(MAILBOX, "msg_old.wav"), (MAILBOX, "msg_young.wav")])
     assert main(["orders", "--data", listings, "--output", output], spark) == 0
     assert listed_orders(TableStore(spark, output)) == [f"{MAILBOX}/msg_old.wav"]
+
+
+def test_parsed_lines_are_read_only_for_outputs_that_hold_them(
+    spark, dump_dir, output, passes_over
+):
+    parsed = Workspace(spark, "dump-lines")
+    purge_dump(Dump(spark, dump_dir), Policy(90), AS_OF, TableStore(spark, output), parsed)
+    passes = {
+        spark.read.parquet(str(folder)).columns[0]: passes_over(folder.name)
+        for folder in Path(parsed.path).iterdir()
+    }
+    # Besides their kept lines, the recordings have a manifest and the fax logs an unreadable line.
+    assert (passes["call_recording_uuid"], passes["fax_log_uuid"]) == (2, 2)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("listed", [0, 2])
+def test_the_report_with_nulls_copies_empty_tables_and_a_tenant_not_listed_once(
+    spark, dump_dir, output, configure, settings, listed
+):
+    configure(settings)
+    Path(dump_dir, "domains").write_text("a|a.test|t\n" * listed)
+    Path(dump_dir, "fax_files").write_text("damage made up for the test\n\n")
+    store, parsed = TableStore(spark, output), Workspace(spark, "dump-lines")
+    judged = purge_dump(Dump(spark, dump_dir), Policy(90), AS_OF, store, parsed)
+    assert rows_of(store.table(DUMP_REPORT)) == [
+        ("call_recordings", 2 * listed, 0),
+        ("domains", 0, 0),
+        ("fax_files", 0, 2),
+        ("fax_logs", listed, 1),
+        ("voicemail_messages", listed, 0),
+        ("voicemails", 0, 0),
+        ("xml_cdr", 0, 0),
+    ]
+    assert judged.where("is_purged").count() == 4 * listed
+    assert store.table(DUMP_QUARANTINE).count() == 3
